@@ -67,3 +67,12 @@ def unmatched_hours(trips: DataFrame, hourly: DataFrame, broadcast_limit: int =
     return keyed.join(weather, "hour_start", "left_anti").groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("trips")
     )
+
+
+def attach_hour_weather(
+    trips: DataFrame, hourly: DataFrame, columns: list[str], broadcast_limit: int = HOURLY_BROADCAST_LIMIT
+) -> DataFrame:
+    """Inner join of any trips with chosen weather columns of their pickup hour, keeping the trip columns."""
+    keyed = trips.filter(F.col("pickup_time").isNotNull()).withColumn("time", hour_start("pickup_time"))
+    weather = bounded_broadcast(hourly.select("time", *columns), broadcast_limit)
+    return keyed.join(weather, "time", "inner").drop("time")

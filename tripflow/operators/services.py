@@ -142,16 +142,20 @@ def approx_top_routes(trips: DataFrame, n: int = 10, max_items_tracked: int = 10
     ``approx_top_k`` keeps a bounded frequent-items sketch per partition and
     merges them, so memory depends on ``max_items_tracked`` and not on the
     number of routes.  Its count error is about ``3.5 / max_items_tracked``
-    of the row count (0.035% at the default).
+    of the row count (0.035% at the default).  The sketch takes scalar
+    items, so a route travels as the text of its four coordinates, which
+    casts back to the same doubles.
     """
-    route = F.struct(*[F.col(c) for c in ROUTE])
-    sketch = trips.select(route.alias("route")).agg(
+    key = F.concat(*[x for c in ROUTE for x in (F.col(c).cast("string"), F.lit("|"))][:-1])
+    sketch = trips.select(key.alias("route")).agg(
         F.expr(f"approx_top_k(route, {int(n)}, {int(max_items_tracked)})").alias("top")
     )
-    items = sketch.select(F.posexplode("top").alias("pos", "item"))
+    items = sketch.select(F.posexplode("top").alias("pos", "item")).select(
+        F.split(F.col("item.item"), "[|]").alias("parts"), F.col("item.count").alias("est"), "pos"
+    )
     return items.select(
-        *[F.col(f"item.item.{c}").alias(c) for c in ROUTE],
-        F.col("item.count").cast("bigint").alias("est"),
+        *[F.col("parts")[i].cast("double").alias(c) for i, c in enumerate(ROUTE)],
+        F.col("est").cast("bigint").alias("est"),
         (F.col("pos") + 1).cast("int").alias("rank"),
     )
 

@@ -2,24 +2,28 @@
 
 Fitting is MLlib's distributed k-means (k-means|| start, Lloyd iterations)
 on unscaled ``[latitude, longitude]`` in degrees.  Only the k centres reach
-the driver.  Assignment is an exact argmin written as a JVM expression over
-the centres: the squared distance to every centre is computed in the row and
-``least`` over ``(distance, zone)`` structs picks the nearest, with the lower
-zone id on an exact tie.  It needs no shuffle and no Python, and the centre
-list is bounded by k.
+the driver.  Assignment is an exact argmin over the centres, computed per
+Arrow batch with numpy: the squared distance to every centre, then the first
+minimum, so an exact tie goes to the lower zone id.  It needs no shuffle and
+ships only the k centres to the tasks.  (A plain column expression over 150
+centres is correct too, but its generated code grows with k until it no
+longer compiles, and MLlib's own ``transform`` rounds distances through a
+norm identity, which can break exact ties.)
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.geo import squared_distance
 
 Centers = list[tuple[float, float]]
 
@@ -54,36 +58,57 @@ def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
     return spark.createDataFrame(rows, "zone int, latitude double, longitude double")
 
 
-def nearest_zone(lat: Column, lon: Column, centers: Centers) -> Column:
-    """Id of the nearest centre by squared distance; the lower id wins a tie."""
-    if len(centers) == 1:
-        return F.lit(0)
-    candidates = [
-        F.struct(squared_distance(lat, lon, c_lat, c_lon).alias("d"), F.lit(i).alias("zone"))
-        for i, (c_lat, c_lon) in enumerate(centers)
-    ]
-    return F.least(*candidates).getField("zone")
+def _nearest_udf(centers: Centers):
+    """Arrow-batched nearest-centre search returning ``(zone, d2)`` per row.
+
+    For every batch of rows numpy forms the (rows x k) matrix of squared
+    distances ``(lat - c_lat)^2 + (lon - c_lon)^2`` and takes the first
+    minimum, which is the lower zone id on an exact tie.  Rows are processed
+    in slices so memory stays bounded for any k; a NULL coordinate gives a
+    NULL zone.  The centre array (k x 2) is the only state shipped to tasks.
+    """
+    table = np.asarray(centers, dtype="float64").reshape(-1, 2)
+    c_lat, c_lon = table[:, 0], table[:, 1]
+    step = max(1, 2_000_000 // max(1, len(table)))
+
+    @F.pandas_udf("zone int, d2 double")
+    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        la = lat.to_numpy(dtype="float64", na_value=np.nan)
+        lo = lon.to_numpy(dtype="float64", na_value=np.nan)
+        zone = np.zeros(len(la), dtype="int64")
+        dist = np.full(len(la), np.nan)
+        for i in range(0, len(la), step):
+            dlat = la[i : i + step, None] - c_lat[None, :]
+            dlon = lo[i : i + step, None] - c_lon[None, :]
+            d2 = dlat * dlat + dlon * dlon
+            best = d2.argmin(axis=1)
+            zone[i : i + step] = best
+            dist[i : i + step] = d2[np.arange(len(best)), best]
+        missing = np.isnan(la) | np.isnan(lo)
+        zones = pd.array(zone, dtype="Int32")
+        zones[missing] = pd.NA
+        dist[missing] = np.nan
+        return pd.DataFrame({"zone": zones, "d2": dist})
+
+    return nearest
 
 
-def nearest_sq_distance(lat: Column, lon: Column, centers: Centers) -> Column:
-    """Squared distance to the nearest centre."""
-    dists = [squared_distance(lat, lon, c_lat, c_lon) for c_lat, c_lon in centers]
-    return dists[0] if len(dists) == 1 else F.least(*dists)
+def nearest_zone(lat: Column, lon: Column, centers: Centers) -> Column:
+    """``struct(zone, d2)``: the nearest centre id (lower id on ties) and its squared distance."""
+    return _nearest_udf(centers)(lat, lon)
 
 
 def assign_zones(
     df: DataFrame, centers: Centers, lat: str = "pickup_latitude", lon: str = "pickup_longitude", name: str = "zone"
 ) -> DataFrame:
-    """Add the nearest zone id to every row; one row out per row in."""
-    return df.withColumn(name, nearest_zone(F.col(lat), F.col(lon), centers).cast("int"))
+    """Add the nearest zone id to every row; one row out per row in, no shuffle."""
+    return df.withColumn(name, nearest_zone(F.col(lat), F.col(lon), centers).getField("zone"))
 
 
 def zone_sse(df: DataFrame, centers: Centers, lat: str = "pickup_latitude", lon: str = "pickup_longitude") -> DataFrame:
     """Sum of squared distances to the nearest centre, and the number of points."""
-    return df.agg(
-        F.sum(nearest_sq_distance(F.col(lat), F.col(lon), centers)).alias("sse"),
-        F.count(F.lit(1)).alias("points"),
-    )
+    near = df.select(nearest_zone(F.col(lat), F.col(lon), centers).alias("n"))
+    return near.agg(F.sum("n.d2").alias("sse"), F.count(F.lit(1)).alias("points"))
 
 
 def sweep_k(

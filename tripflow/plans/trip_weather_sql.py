@@ -104,12 +104,6 @@ WITH_HOURLY_WEATHER = "WITH " + _hourly_weather_cte(False)
 WITH_LAST_VALID_WEATHER = "WITH " + _hourly_weather_cte(True)
 WITH_TRIP_WEATHER = "WITH " + _CLEAN_TRIPS_CTE + "," + _hourly_weather_cte(False) + "," + _TRIP_WEATHER_CTE
 
-INGEST_YELLOW_TRIPS_SQL = WITH_CLEAN_TRIPS + "\nSELECT * FROM clean_trips"
-
-PREPARE_HOURLY_WEATHER_SQL = WITH_HOURLY_WEATHER + "\nSELECT * FROM hourly_weather"
-
-LAST_VALID_HOURLY_WEATHER_SQL = WITH_LAST_VALID_WEATHER + "\nSELECT * FROM hourly_weather"
-
 BUILD_TRIP_WEATHER_SQL = WITH_TRIP_WEATHER + "\nSELECT * FROM trip_weather"
 
 CONDITIONS_TRIP_REPORT_SQL = (
@@ -187,8 +181,10 @@ SELECT CAST(floor(dropoff_latitude / 0.01) AS BIGINT) AS cell_lat,
 FROM clean_trips GROUP BY ALL"""
 )
 
-WEATHER_CODE_CLASSES_SQL = f"""
-SELECT HOURLYPRSENTWEATHERTYPE AS code,
-       {_WEATHER_CLASS.replace('code', 'HOURLYPRSENTWEATHERTYPE')} AS weather,
-       count(*) AS reports
-FROM weather_reports GROUP BY ALL"""
+WEATHER_INDEX_MAPPING_SQL = (
+    WITH_TRIP_WEATHER
+    + """,
+c AS (SELECT weather, count(*) AS trips FROM trip_weather GROUP BY ALL)
+SELECT weather, CAST(row_number() OVER (ORDER BY trips DESC, weather) - 1 AS DOUBLE) AS weather_index, trips
+FROM c"""
+)
