@@ -121,16 +121,17 @@ def sweep_k(
     """One k-means fit per (end, k); returns ``(end, k, sse)`` with ``sse`` the training cost.
 
     Each fit is itself distributed.  The fits are independent, so several
-    are submitted at once from a thread pool; Spark schedules their jobs
-    side by side, which keeps the cluster busy between the many short
-    iterations of small fits.  Inputs are cached once and released after.
+    are submitted at once from a thread pool (by default four per core,
+    at most 32); Spark schedules their jobs side by side, which keeps the
+    cluster busy between the many short iterations of small fits.  Inputs
+    are cached once and released after.
     """
     cached = {end: df.persist(StorageLevel.MEMORY_AND_DISK) for end, df in points_by_end.items()}
     try:
         for df in cached.values():
             df.count()
         spark = next(iter(cached.values())).sparkSession
-        workers = parallelism or max(2, min(16, spark.sparkContext.defaultParallelism))
+        workers = parallelism or min(32, max(4, 4 * spark.sparkContext.defaultParallelism))
 
         def fit(task: tuple[str, int]) -> tuple[str, int, float]:
             end, k = task
