@@ -107,16 +107,20 @@ def service_impact(
         F.count(F.when(both, 1)).alias("days"),
         F.coalesce(F.sum(F.when(both, F.col("n"))), F.lit(0)).cast("bigint").alias("trips"),
         F.sum(F.when(both, F.col("base"))).alias("base_trips"),
-        F.corr(n, b).alias("r"),
-        F.var_samp(n).alias("vn"),
-        F.var_samp(b).alias("vb"),
+        F.covar_samp(n, b).alias("cov"),
+        F.stddev_samp(n).alias("sn"),
+        F.stddev_samp(b).alias("sb"),
     )
+    # Pearson correlation as covariance over the product of deviations; a
+    # constant series has deviation 0, and try_divide turns that into NULL
+    # where ``corr`` would fail under ANSI mode.
+    r = F.try_divide(F.col("cov"), F.col("sn") * F.col("sb"))
     return agg.select(
         "service",
         "days",
         "trips",
         F.when(F.col("days") > 0, F.col("trips") / (F.col("trips") + F.col("base_trips"))).alias("share"),
-        F.when((F.col("days") >= 2) & (F.col("vn") > 0) & (F.col("vb") > 0), F.col("r")).alias("taxi_correlation"),
+        F.when((F.col("days") >= 2) & (F.col("sn") > 0) & (F.col("sb") > 0), r).alias("taxi_correlation"),
     )
 
 
