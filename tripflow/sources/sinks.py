@@ -57,6 +57,8 @@ def write_csv_report(df: DataFrame, base: str, single_file: bool = True) -> Data
     means the report is computed once, by the write.  ``single_file`` is for
     reports whose size is bounded by their key space (hours, classes,
     zones); it coalesces the already-aggregated rows into one file.
+    NULL is written as an empty field, so empty text reads back as NULL;
+    the published reports have no empty text keys.
     """
     spark = df.sparkSession
     schema = df.schema
