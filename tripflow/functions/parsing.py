@@ -1,11 +1,12 @@
 """Strict text parsers for numbers and wall-clock times.
 
 Raw trip and weather fields arrive as text.  Spark's own casts are lenient
-in ways that change results (``'12d'`` casts to 12.0, ``date_trunc`` on a
-zone-free time returns a zoned one), so every parser here first checks the
-exact layout with a regular expression and then builds the value from its
-parts.  Text that does not match becomes NULL; nothing throws, even with ANSI
-mode on.  All of it compiles to JVM expressions inside whole-stage codegen.
+in ways that change results (``'12d'`` casts to 12.0, a time cast accepts
+several layouts, ``date_trunc`` on a zone-free time returns a zoned one), so
+every parser here first checks the exact layout with one regular expression
+and only then casts, or builds the value from its parts.  Text that does not
+match becomes NULL; nothing throws, even with ANSI mode on.  All of it
+compiles to JVM expressions inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -46,39 +47,29 @@ def parse_decimal(c: ColumnOrName) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("double"))
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
-
-
-def _build(c: Column, pattern: str, order: tuple[int, int, int, int, int, int | None]) -> Column:
-    y, mo, d, h, mi, s = order
-    second = _part(c, pattern, s) if s is not None else F.lit(0)
-    return F.when(
-        c.rlike(pattern),
-        F.try_make_timestamp_ntz(
-            _part(c, pattern, y),
-            _part(c, pattern, mo),
-            _part(c, pattern, d),
-            _part(c, pattern, h),
-            _part(c, pattern, mi),
-            second,
-        ),
-    )
-
-
 def parse_iso_second(c: ColumnOrName) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' to TIMESTAMP_NTZ; other text (or an impossible date) to NULL."""
-    return _build(_col(c), ISO_SECOND_PATTERN, (1, 2, 3, 4, 5, 6))
+    """'yyyy-MM-dd HH:mm:ss' to TIMESTAMP_NTZ; other text (or an impossible date) to NULL.
+
+    The regular expression fixes the exact layout; the cast then reads the
+    fields without any time zone and gives NULL for dates such as Feb 30.
+    """
+    c = _col(c)
+    return F.when(c.rlike(ISO_SECOND_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_iso_minute(c: ColumnOrName) -> Column:
     """'yyyy-MM-dd HH:mm' to TIMESTAMP_NTZ; other text to NULL."""
-    return _build(_col(c), ISO_MINUTE_PATTERN, (1, 2, 3, 4, 5, None))
+    c = _col(c)
+    return F.when(c.rlike(ISO_MINUTE_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_us_second(c: ColumnOrName) -> Column:
     """'M/d/yyyy H:mm:ss' (leading zeros optional) to TIMESTAMP_NTZ; other text to NULL."""
-    return _build(_col(c), US_SECOND_PATTERN, (3, 1, 2, 4, 5, 6))
+    c = _col(c)
+    parts = F.split(c, "[/ :]")
+    field = [parts.getItem(i).cast("int") for i in range(6)]
+    month, day, year, hour, minute, second = field
+    return F.when(c.rlike(US_SECOND_PATTERN), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def hour_start(ts: ColumnOrName) -> Column:

@@ -25,18 +25,21 @@ TRIP_WEATHER_COLUMNS = [
 ]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
+    when the table turns out to be large.  ``max_rows=None`` means the
+    caller has already checked (and marked) the table.
     """
+    if max_rows is None:
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
-def join_weather(trips: DataFrame, hourly: DataFrame, broadcast_limit: int = HOURLY_BROADCAST_LIMIT) -> DataFrame:
+def join_weather(trips: DataFrame, hourly: DataFrame, broadcast_limit: int | None = HOURLY_BROADCAST_LIMIT) -> DataFrame:
     """Inner equi-join of trips with the weather of their pickup hour.
 
     A trip matches the hour with the same calendar year, month, day and
@@ -60,7 +63,7 @@ def join_weather(trips: DataFrame, hourly: DataFrame, broadcast_limit: int = HOU
     )
 
 
-def unmatched_hours(trips: DataFrame, hourly: DataFrame, broadcast_limit: int = HOURLY_BROADCAST_LIMIT) -> DataFrame:
+def unmatched_hours(trips: DataFrame, hourly: DataFrame, broadcast_limit: int | None = HOURLY_BROADCAST_LIMIT) -> DataFrame:
     """Clean trips whose pickup hour has no weather, counted per hour."""
     keyed = trips.filter(F.col("pickup_time").isNotNull()).select(hour_start("pickup_time").alias("hour_start"))
     weather = bounded_broadcast(hourly.select(F.col("time").alias("hour_start")), broadcast_limit)
@@ -70,7 +73,7 @@ def unmatched_hours(trips: DataFrame, hourly: DataFrame, broadcast_limit: int =
 
 
 def attach_hour_weather(
-    trips: DataFrame, hourly: DataFrame, columns: list[str], broadcast_limit: int = HOURLY_BROADCAST_LIMIT
+    trips: DataFrame, hourly: DataFrame, columns: list[str], broadcast_limit: int | None = HOURLY_BROADCAST_LIMIT
 ) -> DataFrame:
     """Inner join of any trips with chosen weather columns of their pickup hour, keeping the trip columns."""
     keyed = trips.filter(F.col("pickup_time").isNotNull()).withColumn("time", hour_start("pickup_time"))

@@ -13,8 +13,9 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.operators.joins import join_weather
+from tripflow.operators.joins import HOURLY_BROADCAST_LIMIT, join_weather
 from tripflow.operators.trips import clean_yellow_trips
 from tripflow.operators.weather import prepare_hourly_weather
 from tripflow.sources.layouts import YELLOW_TABLES
@@ -57,18 +58,25 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_weather(spark: SparkSession, folder: str, keep: str = "last") -> DataFrame:
-    """Prepared hourly weather, stored once per session in the shared folder."""
+    """Prepared hourly weather, stored once per session in the shared folder.
 
-    def build() -> str:
+    Its row count is taken once when it is stored; when it is within
+    ``HOURLY_BROADCAST_LIMIT`` the returned table carries a broadcast hint,
+    so every join with it ships it to the executors instead of shuffling
+    the trips.
+    """
+
+    def build() -> tuple[str, int]:
         hourly = prepare_hourly_weather(read_table(spark, folder, "weather_reports"), keep=keep)
         base = output_path(spark, folder, "tables", f"hourly_weather_{keep}")
-        write_table(hourly, base)
-        return latest_complete(spark, base)
+        stored = write_table(hourly, base)
+        return latest_complete(spark, base), stored.count()
 
-    path = memoized(spark, ("hourly_weather", folder, keep), build)
-    return spark.read.parquet(path)
+    path, rows = memoized(spark, ("hourly_weather", folder, keep), build)
+    table = spark.read.parquet(path)
+    return F.broadcast(table) if rows <= HOURLY_BROADCAST_LIMIT else table
 
 
 def trip_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips joined to the weather of their pickup hour (lazy)."""
-    return join_weather(clean_trips(spark, folder), hourly_weather(spark, folder))
+    return join_weather(clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None)

@@ -61,7 +61,9 @@ def service_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_weather_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Service trips per weather class of the pickup hour."""
-    joined = attach_hour_weather(service_trips(spark, folder), hourly_weather(spark, folder), ["weather"])
+    joined = attach_hour_weather(
+        service_trips(spark, folder), hourly_weather(spark, folder), ["weather"], broadcast_limit=None
+    )
     return joined.groupBy("service", "weather").agg(F.count(F.lit(1)).alias("num"))
 
 

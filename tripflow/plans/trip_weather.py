@@ -26,7 +26,7 @@ def build_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_trip_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips lost by the weather join, per pickup hour."""
-    return unmatched_hours(clean_trips(spark, folder), hourly_weather(spark, folder))
+    return unmatched_hours(clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None)
 
 
 def _publish(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:

@@ -15,16 +15,18 @@ sink, so the same call also serves as a restart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.parsing import hour_start
 from tripflow.operators import services as SV
 from tripflow.operators import weather as W
 from tripflow.operators import zones as Z
+from tripflow.operators.demand import DEMAND_KEYS
 from tripflow.operators.joins import join_weather
 from tripflow.operators.trips import TRIP_COLUMNS, clean_yellow_trips, with_pickup_partition
 from tripflow.plans.common import hourly_weather
+from tripflow.plans.zones import saved_zone_model, zone_centers
 from tripflow.sources.layouts import YELLOW_TABLES
 from tripflow.sources.sinks import path_exists, write_table
 from tripflow.sources.tables import table_path
@@ -116,7 +118,8 @@ def streaming_hourly_pickup_counts(spark: SparkSession, folder: str) -> DataFram
 
 
 def conditions_updates(trips: DataFrame, hourly: DataFrame) -> DataFrame:
-    tw = join_weather(trips, hourly)
+    """Counts per weather class, hour and weekday; ``hourly`` is the static (broadcast) weather table."""
+    tw = join_weather(trips, hourly, broadcast_limit=None)
     return tw.groupBy("weather", "hour", "dayofweek").agg(F.count(F.lit(1)).alias("num"))
 
 
@@ -137,17 +140,13 @@ _ZONE_KEYS = ["year", "month", "day", "hour", "weather", "temp", "zone", "dayofw
 
 def zone_demand_updates(trips: DataFrame, hourly: DataFrame, centers: Z.Centers) -> DataFrame:
     """Zone-hour counts keyed by weather class; the class is numbered when the table is read."""
-    zoned = Z.assign_zones(join_weather(trips, hourly), centers)
+    zoned = Z.assign_zones(join_weather(trips, hourly, broadcast_limit=None), centers)
     return zoned.groupBy(*_ZONE_KEYS).agg(F.count(F.lit(1)).alias("num"))
 
 
 def demand_from_counts(counts: DataFrame) -> DataFrame:
     """Number weather classes by their total trips (most first, ties alphabetical) and key the demand rows."""
-    from tripflow.operators.demand import DEMAND_KEYS
-
     totals = counts.groupBy("weather").agg(F.sum("num").alias("trips"))
-    from pyspark.sql import Window
-
     mapping = totals.select(
         "weather",
         (F.row_number().over(Window.orderBy(F.desc("trips"), F.asc("weather"))) - 1).cast("double").alias("weather_index"),
@@ -157,8 +156,6 @@ def demand_from_counts(counts: DataFrame) -> DataFrame:
 
 def streaming_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly zone demand kept current from the trip streams with the saved zone model."""
-    from tripflow.plans.zones import saved_zone_model, zone_centers
-
     tag = saved_zone_model(spark, folder).rstrip("/").split("/")[-1]
     sink, checkpoint = _paths(spark, folder, f"zone_demand/{tag}")
     updates = zone_demand_updates(
