@@ -3,10 +3,12 @@
 Raw trip and weather fields arrive as text.  Spark's own casts are lenient
 in ways that change results (``'12d'`` casts to 12.0, a time cast accepts
 several layouts, ``date_trunc`` on a zone-free time returns a zoned one), so
-every parser here first checks the exact layout with one regular expression
-and only then casts, or builds the value from its parts.  Text that does not
-match becomes NULL; nothing throws, even with ANSI mode on.  All of it
-compiles to JVM expressions inside whole-stage codegen.
+every parser here first checks the exact layout and only then casts, or
+builds the value from its parts.  Layouts are checked with digit masks
+(``translate`` every digit to 9 and compare) rather than regular
+expressions: the same language, at a fraction of the cost per row.  Text
+that does not match becomes NULL; nothing throws, even with ANSI mode on.
+All of it compiles to JVM expressions inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -16,60 +18,73 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# A plain decimal number with optional sign, optionally padded with blanks:
-# '40.75', ' -73.9857 ', '12', '.5'.  Exponents, suffixes ('12.8s', '12d'),
-# letters ('4O.75') and empty text are rejected.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
+# A plain decimal number is an optional sign, digits with an optional point
+# (or a point and digits), optionally padded with blanks: '40.75',
+# ' -73.9857 ', '12', '.5'.  Exponents, suffixes ('12.8s', '12d'), letters
+# ('4O.75') and empty text are rejected.
 
+# Layout masks: the text with every digit replaced by 9 must equal one of them.
 # 'yyyy-MM-dd HH:mm:ss', every field zero padded (taxi trip times).
-ISO_SECOND_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-
+ISO_SECOND_MASK = "9999-99-99 99:99:99"
 # 'yyyy-MM-dd HH:mm' (station report times).
-ISO_MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
-
+ISO_MINUTE_MASK = "9999-99-99 99:99"
 # 'M/d/yyyy H:mm:ss', month, day and hour with or without a leading zero
 # (bike-share and ride-hail times).
-US_SECOND_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
+US_SECOND_MASKS = tuple(
+    f"{m}/{d}/9999 {h}:99:99" for m in ("9", "99") for d in ("9", "99") for h in ("9", "99")
+)
+# What may remain of a plain decimal once its digits are removed.
+DECIMAL_REST = ("", ".", "-", "-.", "+", "+.")
+
+DIGITS = "0123456789"
 
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _mask(c: Column) -> Column:
+    return F.translate(c, DIGITS, "9" * len(DIGITS))
+
+
 def is_decimal_text(c: ColumnOrName) -> Column:
-    """True when the text is a plain decimal number (NULL stays NULL)."""
-    return _col(c).rlike(DECIMAL_PATTERN)
+    """True when the text is a plain decimal number (NULL stays NULL).
+
+    After trimming blanks only digits, one leading sign and one point may
+    remain, and the cast must accept their order.
+    """
+    t = F.trim(_col(c))
+    return F.translate(t, DIGITS, "").isin(*DECIMAL_REST) & t.try_cast("double").isNotNull()
 
 
 def parse_decimal(c: ColumnOrName) -> Column:
     """Read text as a double; anything but a plain decimal number gives NULL."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("double"))
+    t = F.trim(_col(c))
+    return F.when(F.translate(t, DIGITS, "").isin(*DECIMAL_REST), t.try_cast("double"))
 
 
 def parse_iso_second(c: ColumnOrName) -> Column:
     """'yyyy-MM-dd HH:mm:ss' to TIMESTAMP_NTZ; other text (or an impossible date) to NULL.
 
-    The regular expression fixes the exact layout; the cast then reads the
-    fields without any time zone and gives NULL for dates such as Feb 30.
+    The digit mask fixes the exact layout; the cast then reads the fields
+    without any time zone and gives NULL for dates such as Feb 30.
     """
     c = _col(c)
-    return F.when(c.rlike(ISO_SECOND_PATTERN), c.try_cast("timestamp_ntz"))
+    return F.when(_mask(c) == ISO_SECOND_MASK, c.try_cast("timestamp_ntz"))
 
 
 def parse_iso_minute(c: ColumnOrName) -> Column:
     """'yyyy-MM-dd HH:mm' to TIMESTAMP_NTZ; other text to NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_MINUTE_PATTERN), c.try_cast("timestamp_ntz"))
+    return F.when(_mask(c) == ISO_MINUTE_MASK, c.try_cast("timestamp_ntz"))
 
 
 def parse_us_second(c: ColumnOrName) -> Column:
     """'M/d/yyyy H:mm:ss' (leading zeros optional) to TIMESTAMP_NTZ; other text to NULL."""
     c = _col(c)
     parts = F.split(c, "[/ :]")
-    field = [parts.getItem(i).cast("int") for i in range(6)]
-    month, day, year, hour, minute, second = field
-    return F.when(c.rlike(US_SECOND_PATTERN), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    month, day, year, hour, minute, second = [parts.getItem(i).cast("int") for i in range(6)]
+    return F.when(_mask(c).isin(*US_SECOND_MASKS), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def hour_start(ts: ColumnOrName) -> Column:

@@ -31,11 +31,13 @@ def demand_table(spark: SparkSession, folder: str) -> DataFrame:
     tag = _model_tag(spark, folder)
 
     def build() -> str:
-        tw = trip_weather(spark, folder)
-        zoned = Z.assign_zones(tw, zone_centers(spark, folder))
-        demand = D.hourly_demand(zoned, D.weather_index_mapping(tw))
+        zoned = Z.assign_zones(trip_weather(spark, folder), zone_centers(spark, folder))
+        demand = D.hourly_demand(zoned)
         base = output_path(spark, folder, "tables", "hourly_zone_demand", tag)
-        write_table(demand, base)
+        # The table is small (one row per zone-hour) but feeds many passes of
+        # forest training and scoring, so it is stored spread over all cores
+        # rather than in the one file an adaptive shuffle would coalesce to.
+        write_table(demand.repartition(spark.sparkContext.defaultParallelism), base)
         return latest_complete(spark, base)
 
     return spark.read.parquet(memoized(spark, ("demand", folder, tag), build))

@@ -110,3 +110,20 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str, accuracy: int
     return agg.select(F.posexplode("t").alias("i", "temp")).select(
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), F.col("temp").cast("double")
     )
+
+
+def weather_class_trip_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per weather hour of each class: trip-weather rows over the hours of that class.
+
+    Raw counts per class mostly measure how many hours each class had; the
+    rate per hour compares classes fairly.  Both sides come from the same
+    hourly weather table, so hours without trips still count as hours.
+    """
+    trips = R.counts_by_weather(trip_weather(spark, folder)).withColumnRenamed("num", "trips")
+    hours = hourly_weather(spark, folder).groupBy("weather").agg(F.count(F.lit(1)).alias("hours"))
+    return hours.join(trips, "weather", "left").select(
+        "weather",
+        "hours",
+        F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
+        (F.coalesce(F.col("trips"), F.lit(0)) / F.col("hours")).alias("trips_per_hour"),
+    )

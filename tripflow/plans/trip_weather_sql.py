@@ -188,3 +188,12 @@ c AS (SELECT weather, count(*) AS trips FROM trip_weather GROUP BY ALL)
 SELECT weather, CAST(row_number() OVER (ORDER BY trips DESC, weather) - 1 AS DOUBLE) AS weather_index, trips
 FROM c"""
 )
+
+WEATHER_CLASS_TRIP_RATE_SQL = (
+    WITH_TRIP_WEATHER
+    + """,
+h AS (SELECT weather, count(*) AS hours FROM hourly_weather GROUP BY ALL),
+t AS (SELECT weather, count(*) AS trips FROM trip_weather GROUP BY ALL)
+SELECT h.weather, h.hours, coalesce(t.trips, 0)::BIGINT AS trips, coalesce(t.trips, 0) / h.hours AS trips_per_hour
+FROM h LEFT JOIN t USING (weather)"""
+)

@@ -15,14 +15,14 @@ sink, so the same call also serves as a restart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.parsing import hour_start
 from tripflow.operators import services as SV
 from tripflow.operators import weather as W
 from tripflow.operators import zones as Z
-from tripflow.operators.demand import DEMAND_KEYS
+from tripflow.operators import demand as D
 from tripflow.operators.joins import join_weather
 from tripflow.operators.trips import TRIP_COLUMNS, clean_yellow_trips, with_pickup_partition
 from tripflow.plans.common import hourly_weather
@@ -135,23 +135,11 @@ def streaming_conditions_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- zone demand -------------------------------------------------------------
 
-_ZONE_KEYS = ["year", "month", "day", "hour", "weather", "temp", "zone", "dayofweek"]
-
 
 def zone_demand_updates(trips: DataFrame, hourly: DataFrame, centers: Z.Centers) -> DataFrame:
     """Zone-hour counts keyed by weather class; the class is numbered when the table is read."""
     zoned = Z.assign_zones(join_weather(trips, hourly, broadcast_limit=None), centers)
-    return zoned.groupBy(*_ZONE_KEYS).agg(F.count(F.lit(1)).alias("num"))
-
-
-def demand_from_counts(counts: DataFrame) -> DataFrame:
-    """Number weather classes by their total trips (most first, ties alphabetical) and key the demand rows."""
-    totals = counts.groupBy("weather").agg(F.sum("num").alias("trips"))
-    mapping = totals.select(
-        "weather",
-        (F.row_number().over(Window.orderBy(F.desc("trips"), F.asc("weather"))) - 1).cast("double").alias("weather_index"),
-    )
-    return counts.join(F.broadcast(mapping), "weather").select(*DEMAND_KEYS, "num")
+    return D.zone_hour_counts(zoned)
 
 
 def streaming_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,11 +153,11 @@ def streaming_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     counts = latest_per_key(
         spark,
         sink,
-        _ZONE_KEYS,
+        D.ZONE_HOUR_KEYS,
         ["num"],
         "year int, month int, day int, hour int, weather string, temp double, zone int, dayofweek int, num bigint",
     )
-    return demand_from_counts(counts)
+    return D.demand_from_counts(counts)
 
 
 # -- bike routes -------------------------------------------------------------
