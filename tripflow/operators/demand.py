@@ -17,7 +17,6 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.weather import WEATHER_CLASSES
 
 DEMAND_KEYS = ["year", "month", "day", "hour", "weather_index", "temp", "zone", "dayofweek"]
 FEATURES = ["hour", "temp", "weather_index", "dayofweek", "zone"]
@@ -164,7 +163,3 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each feature's share of the forest's total impurity reduction."""
     vec = model.stages[-1].featureImportances.toArray()
     return [(name, float(vec[i])) for i, name in enumerate(FEATURES)]
-
-
-def known_weather_classes() -> tuple[str, ...]:
-    return WEATHER_CLASSES

@@ -9,8 +9,6 @@ left to Catalyst, so a job that needs six trip columns scans only those.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -89,14 +87,3 @@ def read_raw_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.option("header", "true").csv(path)
     present = [f.name for f in RAW_WEATHER_SCHEMA.fields if f.name in df.columns]
     return df.select(*present)
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def exists(path: str) -> bool:
-    """Existence check for local paths; remote paths are assumed present."""
-    if path.startswith("file:"):
-        path = path[5:]
-    return os.path.exists(path) if path.startswith("/") else True
