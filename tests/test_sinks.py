@@ -9,7 +9,7 @@ from helpers import assert_same_rows
 from tripflow.operators import weather as W
 from tripflow.plans.weather import HourlyWeatherStore
 from tripflow.sources.sinks import land_partitioned, latest_complete, write_csv_report
-from tripflow.sources.tables import read_raw_weather_csv, read_trip_csv, read_typed_trip_csv
+from tripflow.sources.tables import read_hourly_weather_csv, read_raw_weather_csv, read_trip_csv, read_typed_trip_csv
 
 
 def test_csv_report_round_trip_keeps_types_and_nulls(spark, tmp_path):
@@ -76,3 +76,20 @@ def test_csv_readers(spark, tmp_path):
     weather.write_text(",STATION,DATE,HOURLYDRYBULBTEMPC\n0,S,2015-01-01 00:51,1.0\n")
     assert read_raw_weather_csv(spark, str(weather)).columns == ["STATION", "DATE", "HOURLYDRYBULBTEMPC"]
     assert read_raw_weather_csv(spark, str(weather)).select(F.col("DATE")).first()[0] == "2015-01-01 00:51"
+
+
+def test_prepared_weather_csv_reader(spark, tmp_path):
+    older = tmp_path / "older.csv"
+    # Prepared weather with two unnamed index columns, as pandas writes it.
+    older.write_text(
+        ",,DATE,WEATHER,TEMPC,dayofweek\n0,0,2015-01-05 23,fog,3.0,0\n1,1,2015-01-06 00,normal,M,1\n"
+    )
+    rows = read_hourly_weather_csv(spark, str(older)).collect()
+    assert [(r.time, r.weather, r.temp, r.dayofweek) for r in rows] == [(dt.datetime(2015, 1, 5, 23), "fog", 3.0, 0)]
+    ours = tmp_path / "ours"
+    hourly = spark.createDataFrame(
+        [(dt.datetime(2015, 1, 5, 23), "fog", 3.0, 0)], "time timestamp_ntz, weather string, temp double, dayofweek int"
+    )
+    write_csv_report(hourly, str(ours))
+    back = read_hourly_weather_csv(spark, str(ours) + "/*").collect()
+    assert back == hourly.collect()

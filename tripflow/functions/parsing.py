@@ -97,6 +97,27 @@ def hour_start(ts: ColumnOrName) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
+# Origin of the hour numbering used as a join key.
+HOUR_KEY_ORIGIN = "0001-01-01 00:00:00"
+
+
+def hour_key(ts: ColumnOrName) -> Column:
+    """Whole hours since 0001-01-01 of a zone-free time: equal for two times of the same clock hour.
+
+    One reference to ``ts`` (unlike a key built from year, month, day and
+    hour), so the time text behind it is parsed once wherever the key is
+    used, including the not-NULL filter Catalyst adds below a join.
+    """
+    origin = F.lit(HOUR_KEY_ORIGIN).cast("timestamp_ntz")
+    return F.timestamp_diff("HOUR", origin, _col(ts))
+
+
+def hour_from_key(key: ColumnOrName) -> Column:
+    """The hour start (zone-free) of an ``hour_key``."""
+    origin = F.lit(HOUR_KEY_ORIGIN).cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", _col(key), origin)
+
+
 def day_of_week(ts: ColumnOrName) -> Column:
     """Weekday with Monday = 0 ... Sunday = 6."""
     return F.weekday(_col(ts))

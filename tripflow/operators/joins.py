@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.parsing import hour_start
+from tripflow.functions.parsing import hour_from_key, hour_key
 
 # Hourly weather has one row per hour of its span (8,760 a year), whatever
 # the number of trips.  Up to this many rows (about 570 years of hours) it is
@@ -39,7 +39,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
     return df
 
 
-def join_weather(trips: DataFrame, hourly: DataFrame, broadcast_limit: int | None = HOURLY_BROADCAST_LIMIT) -> DataFrame:
+def join_weather(
+    trips: DataFrame, hourly: DataFrame, broadcast_limit: int | None = HOURLY_BROADCAST_LIMIT
+) -> DataFrame:
     """Inner equi-join of trips with the weather of their pickup hour.
 
     A trip matches the hour with the same calendar year, month, day and
@@ -48,9 +50,11 @@ def join_weather(trips: DataFrame, hourly: DataFrame, broadcast_limit: int | Non
     Weather has one row per hour, so the join never adds rows; hot pickup
     points do not matter because the join key is the hour.
     """
-    keyed = trips.filter(F.col("pickup_time").isNotNull()).withColumn("time", hour_start("pickup_time"))
-    weather = bounded_broadcast(hourly.select("time", "weather", "temp", "dayofweek"), broadcast_limit)
-    return keyed.join(weather, "time", "inner").select(
+    keyed = trips.withColumn("_hour", hour_key("pickup_time"))
+    weather = bounded_broadcast(
+        hourly.select(hour_key("time").alias("_hour"), "weather", "temp", "dayofweek"), broadcast_limit
+    )
+    return keyed.join(weather, "_hour", "inner").select(
         F.year("pickup_time").alias("year"),
         F.month("pickup_time").alias("month"),
         F.dayofmonth("pickup_time").alias("day"),
@@ -63,19 +67,20 @@ def join_weather(trips: DataFrame, hourly: DataFrame, broadcast_limit: int | Non
     )
 
 
-def unmatched_hours(trips: DataFrame, hourly: DataFrame, broadcast_limit: int | None = HOURLY_BROADCAST_LIMIT) -> DataFrame:
+def unmatched_hours(
+    trips: DataFrame, hourly: DataFrame, broadcast_limit: int | None = HOURLY_BROADCAST_LIMIT
+) -> DataFrame:
     """Clean trips whose pickup hour has no weather, counted per hour."""
-    keyed = trips.filter(F.col("pickup_time").isNotNull()).select(hour_start("pickup_time").alias("hour_start"))
-    weather = bounded_broadcast(hourly.select(F.col("time").alias("hour_start")), broadcast_limit)
-    return keyed.join(weather, "hour_start", "left_anti").groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("trips")
-    )
+    keyed = trips.select(hour_key("pickup_time").alias("_hour")).filter(F.col("_hour").isNotNull())
+    weather = bounded_broadcast(hourly.select(hour_key("time").alias("_hour")), broadcast_limit)
+    missing = keyed.join(weather, "_hour", "left_anti").groupBy("_hour").agg(F.count(F.lit(1)).alias("trips"))
+    return missing.select(hour_from_key("_hour").alias("hour_start"), "trips")
 
 
 def attach_hour_weather(
     trips: DataFrame, hourly: DataFrame, columns: list[str], broadcast_limit: int | None = HOURLY_BROADCAST_LIMIT
 ) -> DataFrame:
     """Inner join of any trips with chosen weather columns of their pickup hour, keeping the trip columns."""
-    keyed = trips.filter(F.col("pickup_time").isNotNull()).withColumn("time", hour_start("pickup_time"))
-    weather = bounded_broadcast(hourly.select("time", *columns), broadcast_limit)
-    return keyed.join(weather, "time", "inner").drop("time")
+    keyed = trips.withColumn("_hour", hour_key("pickup_time"))
+    weather = bounded_broadcast(hourly.select(hour_key("time").alias("_hour"), *columns), broadcast_limit)
+    return keyed.join(weather, "_hour", "inner").drop("_hour")

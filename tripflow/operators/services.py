@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geo import NYC_BOX, BoundingBox, inside_box
 from tripflow.functions.parsing import day_of_week, parse_us_second
+from tripflow.operators.joins import bounded_broadcast
 from tripflow.operators.trips import TRIP_COLUMNS
 
+# A docking-station table is a small dimension; up to this many stations it
+# is shipped to every executor, beyond it the name lookup shuffles.
+STATION_BROADCAST_LIMIT = 1_000_000
+
 SERVICE_COLUMNS = ["service", *TRIP_COLUMNS]
 ROUTE = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
 
@@ -172,5 +177,7 @@ def station_peak_hours(raw_bike: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("t").isNotNull()
     )
     peaks = peak_hours(timed.withColumn("hour", F.hour("t")), by=("start_station_id",), count_name="rides")
-    names = stations.select(F.col("station_id").alias("start_station_id"), "station_name")
+    names = bounded_broadcast(
+        stations.select(F.col("station_id").alias("start_station_id"), "station_name"), STATION_BROADCAST_LIMIT
+    )
     return peaks.join(names, "start_station_id", "left").select("start_station_id", "station_name", "hour", "rides")

@@ -87,3 +87,45 @@ def read_raw_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.option("header", "true").csv(path)
     present = [f.name for f in RAW_WEATHER_SCHEMA.fields if f.name in df.columns]
     return df.select(*present)
+
+
+# Prepared hourly weather as headed CSV, in either naming: this library's
+# report columns, or the older prepared layout (DATE, WEATHER, TEMPC).
+HOURLY_WEATHER_NAMES = {
+    "time": ("time", "DATE"),
+    "weather": ("weather", "WEATHER"),
+    "temp": ("temp", "TEMPC"),
+    "dayofweek": ("dayofweek",),
+}
+
+
+def read_hourly_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Prepared hourly weather CSV to ``(time, weather, temp, dayofweek)``.
+
+    Columns are found by name, so unnamed index columns written by other
+    tools are ignored.  ``time`` accepts 'yyyy-MM-dd HH', 'yyyy-MM-dd HH:mm'
+    and 'yyyy-MM-dd HH:mm:ss' (zone-free); temperatures that are not
+    numbers become NULL and those hours are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    from tripflow.functions.parsing import hour_start, parse_decimal
+
+    df = spark.read.option("header", "true").csv(path)
+    picked = {}
+    for target, names in HOURLY_WEATHER_NAMES.items():
+        found = next((n for n in names if n in df.columns), None)
+        if found is None:
+            raise ValueError(f"no column for {target} in {path}")
+        picked[target] = F.col(found)
+    time = F.when(picked["time"].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}\z"), F.concat(picked["time"], F.lit(":00")))
+    time = F.coalesce(time, picked["time"]).try_cast("timestamp_ntz")
+    return (
+        df.select(
+            hour_start(time).alias("time"),
+            picked["weather"].alias("weather"),
+            parse_decimal(picked["temp"]).alias("temp"),
+            picked["dayofweek"].try_cast("int").alias("dayofweek"),
+        )
+        .filter(F.col("time").isNotNull() & F.col("temp").isNotNull())
+    )
