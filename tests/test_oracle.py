@@ -1,4 +1,4 @@
-"""Every deterministic job against its reference SQL, run in DuckDB on the same tables.
+"""Every deterministic job against its expected-result SQL, run in DuckDB on the same tables.
 
 Runs on the smallest scale and on the table copy with NULLs, repeated rows
 and repeated keys.
@@ -60,7 +60,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     job, sql = CASES[name]
     got = job(spark, folder).toPandas()
     want = duck_views(folder).execute(sql).df()

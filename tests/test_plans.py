@@ -24,3 +24,22 @@ def test_reports_aggregate_partially_without_python(spark, sf001):
     plan = plan_of(trip_weather.R.counts_by_conditions(common.trip_weather(spark, sf001)))
     assert plan.count("HashAggregate") >= 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_no_job_plans_a_cartesian_product_or_row_python(spark, sf001):
+    from test_oracle import CASES
+
+    for name, (job, _) in sorted(CASES.items()):
+        plan = plan_of(job(spark, sf001))
+        assert "CartesianProduct" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan, name
+        assert "BatchEvalPython" not in plan, name
+
+
+def test_zone_assignment_is_arrow_batched_and_shuffle_free(spark, sf001):
+    from tripflow.operators import zones as Z
+
+    tw = common.trip_weather(spark, sf001)
+    plan = plan_of(Z.assign_zones(tw, [(40.7, -74.0), (40.8, -73.9)]))
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+    assert "Exchange hashpartitioning" not in plan

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest jobs; see ``trip_weather_sql``."""
+"""Expected-result SQL (DuckDB dialect) for the ingest jobs; see ``trip_weather_sql``."""
 
 from __future__ import annotations
 

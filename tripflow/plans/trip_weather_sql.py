@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trip-weather jobs.
+"""Expected-result SQL (DuckDB dialect) for the trip-weather jobs.
 
 Each constant states, as one self-contained query over the landing tables
 registered as views under their own names, what the job of the same name
