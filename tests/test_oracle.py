@@ -26,6 +26,7 @@ CASES = {
     "conditions_trip_report": (trip_weather.conditions_trip_report, trip_weather_sql.CONDITIONS_TRIP_REPORT_SQL),
     "weather_class_trip_counts": (trip_weather.weather_class_trip_counts, trip_weather_sql.WEATHER_CLASS_TRIP_COUNTS_SQL),
     "hourly_trip_counts": (trip_weather.hourly_trip_counts, trip_weather_sql.HOURLY_TRIP_COUNTS_SQL),
+    "hourly_weather_coverage": (trip_weather.hourly_weather_coverage, trip_weather_sql.HOURLY_WEATHER_COVERAGE_SQL),
     "weather_class_trip_rate": (trip_weather.weather_class_trip_rate, trip_weather_sql.WEATHER_CLASS_TRIP_RATE_SQL),
     "report_totals_agreement": (trip_weather.report_totals_agreement, trip_weather_sql.REPORT_TOTALS_AGREEMENT_SQL),
     "peak_hour_overall": (trip_weather.peak_hour_overall, trip_weather_sql.PEAK_HOUR_OVERALL_SQL),

@@ -84,3 +84,42 @@ def attach_hour_weather(
     keyed = trips.withColumn("_hour", hour_key("pickup_time"))
     weather = bounded_broadcast(hourly.select(hour_key("time").alias("_hour"), *columns), broadcast_limit)
     return keyed.join(weather, "_hour", "inner").drop("_hour")
+
+
+def monthly_weather_coverage(
+    spark_hours: DataFrame, hourly: DataFrame, trips: DataFrame, broadcast_limit: int | None = HOURLY_BROADCAST_LIMIT
+) -> DataFrame:
+    """Per calendar month: hours of the report span, hours with weather, and trips kept or lost by the join.
+
+    ``spark_hours`` holds one ``hour_start`` per hour of the report span.
+    Trips are scanned once: a left join with the (broadcast) hour keys
+    marks each trip as matched or not, and one aggregation counts both.
+    """
+    month_keys = [F.year("t").alias("year"), F.month("t").alias("month")]
+    span = spark_hours.select(F.col("hour_start").alias("t")).groupBy(*month_keys).agg(
+        F.count(F.lit(1)).alias("hours")
+    )
+    covered = hourly.select(F.col("time").alias("t")).groupBy(*month_keys).agg(
+        F.count(F.lit(1)).alias("weather_hours")
+    )
+    keys = bounded_broadcast(hourly.select(hour_key("time").alias("_hour"), F.lit(1).alias("_matched")), broadcast_limit)
+    timed = trips.select(F.col("pickup_time").alias("t")).filter(F.col("t").isNotNull())
+    marked = timed.withColumn("_hour", hour_key("t")).join(keys, "_hour", "left")
+    counted = marked.groupBy(*month_keys).agg(
+        F.count(F.lit(1)).alias("trips"), F.count("_matched").alias("matched_trips")
+    )
+    joined = span.join(covered, ["year", "month"], "full").join(counted, ["year", "month"], "full")
+    zero = F.lit(0).cast("bigint")
+    hours = F.coalesce(F.col("hours"), zero)
+    trips_n = F.coalesce(F.col("trips"), zero)
+    matched = F.coalesce(F.col("matched_trips"), zero)
+    return joined.select(
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        hours.alias("hours"),
+        F.coalesce(F.col("weather_hours"), zero).alias("weather_hours"),
+        F.when(hours > 0, F.coalesce(F.col("weather_hours"), zero) / hours).alias("coverage"),
+        trips_n.alias("trips"),
+        matched.alias("matched_trips"),
+        (trips_n - matched).alias("lost_trips"),
+    )

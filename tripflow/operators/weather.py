@@ -85,23 +85,12 @@ def weather_code_classes(raw: DataFrame) -> DataFrame:
 
 
 def missing_weather_hours(spark: SparkSession, raw: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Hours of the report span with no hourly weather, with the reason and the reports seen.
-
-    The span's hours come from ``spark.range`` over the span length, so they
-    are generated in parallel; only two scalars (start and length) pass
-    through the driver.
-    """
+    """Hours of the report span with no hourly weather, with the reason and the reports seen."""
     reports = parse_reports(raw)
     per_hour = reports.groupBy(F.col("time").alias("hour_start")).agg(F.count(F.lit(1)).alias("reports"))
-    span = reports.agg(
-        F.min("time").cast("string").alias("start"),
-        F.timestamp_diff("HOUR", F.min("time"), F.max("time")).alias("hours"),
-    ).first()
-    if span is None or span["start"] is None:
+    hours = span_hours(spark, raw)
+    if hours is None:
         return spark.createDataFrame([], "hour_start timestamp_ntz, reason string, reports bigint")
-    hours = spark.range(0, int(span["hours"]) + 1).select(
-        F.timestamp_add("HOUR", F.col("id"), F.lit(span["start"]).cast("timestamp_ntz")).alias("hour_start")
-    )
     kept = hourly.select(F.col("time").alias("hour_start"))
     missing = hours.join(kept, "hour_start", "left_anti")
     return missing.join(per_hour, "hour_start", "left").select(
@@ -109,3 +98,22 @@ def missing_weather_hours(spark: SparkSession, raw: DataFrame, hourly: DataFrame
         F.when(F.col("reports").isNull(), F.lit("no_report")).otherwise(F.lit("no_temperature")).alias("reason"),
         F.coalesce(F.col("reports"), F.lit(0)).cast("bigint").alias("reports"),
     )
+
+
+def span_hours(spark: SparkSession, raw: DataFrame) -> DataFrame | None:
+    """Every hour from the first to the last report hour, as ``hour_start`` (None without reports).
+
+    The hours come from ``spark.range`` over the span length, so they are
+    generated in parallel; only two scalars (start and length) pass through
+    the driver.
+    """
+    reports = parse_reports(raw)
+    span = reports.agg(
+        F.min("time").cast("string").alias("start"),
+        F.timestamp_diff("HOUR", F.min("time"), F.max("time")).alias("hours"),
+    ).first()
+    if span is None or span["start"] is None:
+        return None
+    return spark.range(0, int(span["hours"]) + 1).select(
+        F.timestamp_add("HOUR", F.col("id"), F.lit(span["start"]).cast("timestamp_ntz")).alias("hour_start")
+    )

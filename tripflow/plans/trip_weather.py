@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import reports as R
-from tripflow.operators.joins import unmatched_hours
+from tripflow.operators.joins import monthly_weather_coverage, unmatched_hours
+from tripflow.operators.weather import span_hours
 from tripflow.plans.common import clean_trips, hourly_weather, trip_weather
-from tripflow.sources.sinks import register_views, write_csv_report
+from tripflow.sources.sinks import register_views, write_csv_report, write_table
+from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
 
 
@@ -62,8 +64,6 @@ def report_totals_agreement(spark: SparkSession, folder: str) -> DataFrame:
     The trip-weather rows are stored once in the shared folder, so the
     three reports and the row count read the same rows.
     """
-    from tripflow.sources.sinks import write_table
-
     tw = write_table(trip_weather(spark, folder), output_path(spark, folder, "tables", "trip_weather"))
     n = tw.count()
     return R.report_totals(
@@ -127,3 +127,11 @@ def weather_class_trip_rate(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
         (F.coalesce(F.col("trips"), F.lit(0)) / F.col("hours")).alias("trips_per_hour"),
     )
+
+
+def hourly_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: report-span hours, hours with usable weather, and clean trips kept or lost by the join."""
+    hours = span_hours(spark, read_table(spark, folder, "weather_reports"))
+    if hours is None:
+        hours = spark.createDataFrame([], "hour_start timestamp_ntz")
+    return monthly_weather_coverage(hours, hourly_weather(spark, folder), clean_trips(spark, folder), broadcast_limit=None)

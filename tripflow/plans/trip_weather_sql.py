@@ -197,3 +197,25 @@ t AS (SELECT weather, count(*) AS trips FROM trip_weather GROUP BY ALL)
 SELECT h.weather, h.hours, coalesce(t.trips, 0)::BIGINT AS trips, coalesce(t.trips, 0) / h.hours AS trips_per_hour
 FROM h LEFT JOIN t USING (weather)"""
 )
+
+HOURLY_WEATHER_COVERAGE_SQL = (
+    WITH_CLEAN_TRIPS
+    + ","
+    + _hourly_weather_cte(False)
+    + """,
+span AS (SELECT unnest(generate_series(min(time), max(time), INTERVAL 1 HOUR)) AS t FROM reports),
+s AS (SELECT year(t) AS year, month(t) AS month, count(*) AS hours FROM span GROUP BY ALL),
+c AS (SELECT year(time) AS year, month(time) AS month, count(*) AS weather_hours FROM hourly_weather GROUP BY ALL),
+k AS (
+    SELECT year(pickup_time) AS year, month(pickup_time) AS month, count(*) AS trips,
+           count(*) FILTER (WHERE date_trunc('hour', pickup_time) IN (SELECT time FROM hourly_weather)) AS matched
+    FROM clean_trips WHERE pickup_time IS NOT NULL GROUP BY ALL
+),
+m AS (SELECT year, month FROM s UNION SELECT year, month FROM c UNION SELECT year, month FROM k)
+SELECT CAST(m.year AS INTEGER) AS year, CAST(m.month AS INTEGER) AS month,
+       coalesce(s.hours, 0)::BIGINT AS hours, coalesce(c.weather_hours, 0)::BIGINT AS weather_hours,
+       CASE WHEN coalesce(s.hours, 0) > 0 THEN coalesce(c.weather_hours, 0) / s.hours END AS coverage,
+       coalesce(k.trips, 0)::BIGINT AS trips, coalesce(k.matched, 0)::BIGINT AS matched_trips,
+       (coalesce(k.trips, 0) - coalesce(k.matched, 0))::BIGINT AS lost_trips
+FROM m LEFT JOIN s USING (year, month) LEFT JOIN c USING (year, month) LEFT JOIN k USING (year, month)"""
+)
