@@ -192,3 +192,12 @@ def test_ride_hail_service_names_are_normalized(spark):
 
 def test_yellow_layouts_cover_the_study_years():
     assert sorted(YELLOW_TABLES) == ["yellow_2013", "yellow_2014", "yellow_2015"]
+
+
+def test_weather_lift_matches_brute_force(spark):
+    hourly_rows = [(dt.datetime(2015, 1, 1, h), "normal" if h < 4 else "rain", 1.0, 3) for h in range(6)]
+    hourly = spark.createDataFrame(hourly_rows, "time timestamp_ntz, weather string, temp double, dayofweek int")
+    zoned_rows = [(0, "normal")] * 8 + [(0, "rain")] * 6 + [(1, "rain")] * 2
+    zoned = spark.createDataFrame(zoned_rows, "zone int, weather string")
+    got = {(r.zone, r.weather): (r.hours, r.trips, r.trips_per_hour, r.lift) for r in R.weather_lift(zoned, hourly).collect()}
+    assert got == {(0, "normal"): (4, 8, 2.0, 1.0), (0, "rain"): (2, 6, 3.0, 1.5), (1, "rain"): (2, 2, 1.0, None)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import reports as R
 from tripflow.operators import zones as Z
-from tripflow.plans.common import memoized, trip_weather
+from tripflow.plans.common import hourly_weather, memoized, trip_weather
 from tripflow.plans.ingest import ingest_typed_2016_trips, legacy_sweep_points
 from tripflow.sources.sinks import latest_complete, new_run_folder, write_csv_report
 from tripflow.workspace import output_path
@@ -135,3 +135,8 @@ def legacy_pickup_k_sweep(
     rows = Z.sweep_k(points, list(ks), max_iter=max_iter, seed=SEED)
     frame = _sweep_frame(spark, rows).select("k", "sse")
     return write_csv_report(frame, output_path(spark, folder, "reports", "legacy_sse_k"))
+
+
+def zone_weather_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup zone and weather class: trips per hour of the class and its ratio to normal weather."""
+    return R.weather_lift(zoned_trip_weather(spark, folder), hourly_weather(spark, folder))
