@@ -4,8 +4,10 @@ Each job reads a folder of landing tables.  The stages several jobs use are
 built here: clean taxi trips, prepared hourly weather, trip-weather rows
 and the zone model.  Hourly weather is small and fixed by the span of hours,
 so it is prepared once per session and input folder, stored as a table in
-the shared folder and read back from there; larger stages stay lazy so each
-job's plan is optimized end to end.
+the shared folder and read back from there.  Clean trips and trip-weather
+rows are stored the same way for the many jobs that start from them, so the
+raw text is parsed once per session; the flagship report and the streams
+still run straight from the raw tables.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import HOURLY_BROADCAST_LIMIT, join_weather
-from tripflow.operators.trips import clean_yellow_trips
+from tripflow.operators.trips import TRIP_COLUMNS, clean_yellow_trips, with_pickup_partition
 from tripflow.operators.weather import prepare_hourly_weather
 from tripflow.sources.layouts import YELLOW_TABLES
 from tripflow.sources.sinks import latest_complete, write_table
@@ -78,5 +80,33 @@ def hourly_weather(spark: SparkSession, folder: str, keep: str = "last") -> Data
 
 
 def trip_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean trips joined to the weather of their pickup hour (lazy)."""
+    """Clean trips joined to the weather of their pickup hour (lazy, straight from the raw tables)."""
     return join_weather(clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None)
+
+
+def stored_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips stored once per session, partitioned by pickup year and month.
+
+    Many jobs start from the clean trips; reading the typed, partitioned
+    table is far cheaper than parsing every raw text field again, and the
+    stored files also cut lineage for later stages.
+    """
+
+    def build() -> str:
+        base = output_path(spark, folder, "tables", "clean_trips")
+        write_table(with_pickup_partition(clean_trips(spark, folder)), base, partition_by=["year", "month"])
+        return latest_complete(spark, base)
+
+    return spark.read.parquet(memoized(spark, ("clean_trips", folder), build)).select(*TRIP_COLUMNS)
+
+
+def stored_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip-weather rows stored once per session; the reports, zones and demand jobs read them."""
+
+    def build() -> str:
+        base = output_path(spark, folder, "tables", "trip_weather")
+        joined = join_weather(stored_clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None)
+        write_table(joined, base)
+        return latest_complete(spark, base)
+
+    return spark.read.parquet(memoized(spark, ("trip_weather", folder), build))

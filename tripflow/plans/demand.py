@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import demand as D
 from tripflow.operators import zones as Z
-from tripflow.plans.common import memoized, trip_weather
+from tripflow.plans.common import memoized, stored_trip_weather
 from tripflow.plans.zones import saved_zone_model, zone_centers
 from tripflow.sources.sinks import latest_complete, new_run_folder, write_table
 from tripflow.workspace import output_path
@@ -19,7 +19,7 @@ FOREST = {"num_trees": 500, "max_bins": 32, "max_depth": 5, "train_fraction": 0.
 
 def weather_index_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Weather classes numbered by trip count, most frequent first."""
-    return D.weather_index_mapping(trip_weather(spark, folder))
+    return D.weather_index_mapping(stored_trip_weather(spark, folder))
 
 
 def _model_tag(spark: SparkSession, folder: str) -> str:
@@ -31,7 +31,7 @@ def demand_table(spark: SparkSession, folder: str) -> DataFrame:
     tag = _model_tag(spark, folder)
 
     def build() -> str:
-        zoned = Z.assign_zones(trip_weather(spark, folder), zone_centers(spark, folder))
+        zoned = Z.assign_zones(stored_trip_weather(spark, folder), zone_centers(spark, folder))
         demand = D.hourly_demand(zoned)
         base = output_path(spark, folder, "tables", "hourly_zone_demand", tag)
         # The table is small (one row per zone-hour) but feeds many passes of

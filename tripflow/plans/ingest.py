@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geo import NYC_BOX, inside_box
 from tripflow.operators.trips import (
-    TRIP_COLUMNS,
     clean_typed_2016,
     cleaning_audit,
     repeated_rows,
     with_pickup_partition,
 )
-from tripflow.plans.common import clean_trips, yellow_raw
+from tripflow.plans.common import clean_trips, stored_clean_trips, yellow_raw
 from tripflow.sources.layouts import LAYOUT_2016, YELLOW_TABLES, normalize_layout
-from tripflow.sources.sinks import land_partitioned, write_table
+from tripflow.sources.sinks import land_partitioned
 from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
 
@@ -25,15 +24,11 @@ from tripflow.workspace import output_path
 def ingest_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips of 2013-2015 in one typed layout, stored partitioned by pickup year and month.
 
-    The cleaned rows are written once into a new folder of the shared
-    output area and returned read back, so the result is the stored table.
+    The cleaned rows are written once per session into a new folder of the
+    shared output area and returned read back, so the result is the stored
+    table that the other jobs read too.
     """
-    landed = write_table(
-        with_pickup_partition(clean_trips(spark, folder)),
-        output_path(spark, folder, "tables", "clean_trips"),
-        partition_by=["year", "month"],
-    )
-    return landed.select(*TRIP_COLUMNS)
+    return stored_clean_trips(spark, folder)
 
 
 def trip_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:

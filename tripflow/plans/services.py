@@ -9,7 +9,7 @@ from tripflow.operators import reports as R
 from tripflow.operators import services as SV
 from tripflow.operators import zones as Z
 from tripflow.operators.joins import attach_hour_weather
-from tripflow.plans.common import clean_trips, hourly_weather
+from tripflow.plans.common import hourly_weather, stored_clean_trips
 from tripflow.plans.zones import zone_centers
 from tripflow.sources.sinks import write_csv_report, write_table
 from tripflow.sources.tables import read_table
@@ -27,7 +27,7 @@ def ridehail_trips(spark: SparkSession, folder: str) -> DataFrame:
 def service_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Taxi, bike and ride-hail trips in one layout (lazy)."""
     return SV.unify_services(
-        SV.taxi_to_service(clean_trips(spark, folder)), bike_trips(spark, folder), ridehail_trips(spark, folder)
+        SV.taxi_to_service(stored_clean_trips(spark, folder)), bike_trips(spark, folder), ridehail_trips(spark, folder)
     )
 
 

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from tripflow.operators import reports as R
 from tripflow.operators.joins import monthly_weather_coverage, unmatched_hours
 from tripflow.operators.weather import span_hours
-from tripflow.plans.common import clean_trips, hourly_weather, trip_weather
-from tripflow.sources.sinks import register_views, write_csv_report, write_table
+from tripflow.plans.common import hourly_weather, stored_clean_trips, stored_trip_weather, trip_weather
+from tripflow.sources.sinks import register_views, write_csv_report
 from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
 
 
 def build_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Clean taxi trips with the weather of their pickup hour, also exposed as view ``trip_weather``."""
-    tw = trip_weather(spark, folder)
+    tw = stored_trip_weather(spark, folder)
     register_views(spark, trip_weather=tw)
     return tw
 
 
 def unmatched_trip_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips lost by the weather join, per pickup hour."""
-    return unmatched_hours(clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None)
+    return unmatched_hours(stored_clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None)
 
 
 def _publish(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
@@ -42,29 +42,29 @@ def conditions_trip_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per calendar month, all years pooled; written as CSV."""
-    return _publish(spark, folder, "monthly", R.counts_by_month(trip_weather(spark, folder)))
+    return _publish(spark, folder, "monthly", R.counts_by_month(stored_trip_weather(spark, folder)))
 
 
 def temperature_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per exact hourly temperature; written as CSV."""
-    return _publish(spark, folder, "temperature", R.counts_by_temp(trip_weather(spark, folder)))
+    return _publish(spark, folder, "temperature", R.counts_by_temp(stored_trip_weather(spark, folder)))
 
 
 def weather_class_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return R.counts_by_weather(trip_weather(spark, folder))
+    return R.counts_by_weather(stored_trip_weather(spark, folder))
 
 
 def hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return R.counts_by_hour(trip_weather(spark, folder))
+    return R.counts_by_hour(stored_trip_weather(spark, folder))
 
 
 def report_totals_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the month, temperature and conditions reports each cover every trip-weather row.
 
-    The trip-weather rows are stored once in the shared folder, so the
-    three reports and the row count read the same rows.
+    The three reports and the row count read the same stored trip-weather
+    rows.
     """
-    tw = write_table(trip_weather(spark, folder), output_path(spark, folder, "tables", "trip_weather"))
+    tw = stored_trip_weather(spark, folder)
     n = tw.count()
     return R.report_totals(
         {
@@ -77,25 +77,25 @@ def report_totals_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def peak_hour_overall(spark: SparkSession, folder: str) -> DataFrame:
-    return R.peak_hours(trip_weather(spark, folder))
+    return R.peak_hours(stored_trip_weather(spark, folder))
 
 
 def peak_hours_per_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return R.peak_hours(trip_weather(spark, folder), by=("dayofweek",))
+    return R.peak_hours(stored_trip_weather(spark, folder), by=("dayofweek",))
 
 
 def peak_hours_per_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return R.peak_hours(trip_weather(spark, folder), by=("weather",))
+    return R.peak_hours(stored_trip_weather(spark, folder), by=("weather",))
 
 
 def pickup_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-weather pickups merged into 0.01-degree cells."""
-    return R.grid_density(trip_weather(spark, folder), "pickup_latitude", "pickup_longitude")
+    return R.grid_density(stored_trip_weather(spark, folder), "pickup_latitude", "pickup_longitude")
 
 
 def dropoff_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Clean-trip drop-offs merged into 0.01-degree cells (no weather join)."""
-    return R.grid_density(clean_trips(spark, folder), "dropoff_latitude", "dropoff_longitude")
+    return R.grid_density(stored_clean_trips(spark, folder), "dropoff_latitude", "dropoff_longitude")
 
 
 def approx_temperature_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
@@ -105,7 +105,7 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str, accuracy: int
     them; its rank error is at most one ``accuracy``-th of the row count.
     """
     qs = [0.1, 0.5, 0.9]
-    tw = trip_weather(spark, folder)
+    tw = stored_trip_weather(spark, folder)
     agg = tw.agg(F.percentile_approx("temp", qs, accuracy).alias("t"))
     return agg.select(F.posexplode("t").alias("i", "temp")).select(
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), F.col("temp").cast("double")
@@ -119,7 +119,7 @@ def weather_class_trip_rate(spark: SparkSession, folder: str) -> DataFrame:
     rate per hour compares classes fairly.  Both sides come from the same
     hourly weather table, so hours without trips still count as hours.
     """
-    trips = R.counts_by_weather(trip_weather(spark, folder)).withColumnRenamed("num", "trips")
+    trips = R.counts_by_weather(stored_trip_weather(spark, folder)).withColumnRenamed("num", "trips")
     hours = hourly_weather(spark, folder).groupBy("weather").agg(F.count(F.lit(1)).alias("hours"))
     return hours.join(trips, "weather", "left").select(
         "weather",
@@ -134,4 +134,4 @@ def hourly_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
     hours = span_hours(spark, read_table(spark, folder, "weather_reports"))
     if hours is None:
         hours = spark.createDataFrame([], "hour_start timestamp_ntz")
-    return monthly_weather_coverage(hours, hourly_weather(spark, folder), clean_trips(spark, folder), broadcast_limit=None)
+    return monthly_weather_coverage(hours, hourly_weather(spark, folder), stored_clean_trips(spark, folder), broadcast_limit=None)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import reports as R
 from tripflow.operators import zones as Z
-from tripflow.plans.common import hourly_weather, memoized, trip_weather
+from tripflow.plans.common import hourly_weather, memoized, stored_trip_weather
 from tripflow.plans.ingest import ingest_typed_2016_trips, legacy_sweep_points
 from tripflow.sources.sinks import latest_complete, new_run_folder, write_csv_report
 from tripflow.workspace import output_path
@@ -25,7 +25,7 @@ def zone_model_base(spark: SparkSession, folder: str, k: int) -> str:
 
 def fit_and_save_zones(spark: SparkSession, folder: str, k: int, max_iter: int, seed: int = SEED) -> str:
     """Fit k-means on all trip-weather pickups and save the model in a new folder."""
-    points = Z.point_features(trip_weather(spark, folder))
+    points = Z.point_features(stored_trip_weather(spark, folder))
     model = Z.fit_zones(points, k=k, max_iter=max_iter, seed=seed)
     path = new_run_folder(zone_model_base(spark, folder, k))
     Z.save_zones(model, path)
@@ -65,7 +65,7 @@ def train_pickup_zones_k80(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zoned_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return Z.assign_zones(trip_weather(spark, folder), zone_centers(spark, folder))
+    return Z.assign_zones(stored_trip_weather(spark, folder), zone_centers(spark, folder))
 
 
 def assign_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def zone_pickup_counts(spark: SparkSession, folder: str) -> DataFrame:
 def zone_heat_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's pickup count at its centre; written as headed CSV for the heat map."""
     centers = zone_centers(spark, folder)
-    counts = R.counts_by(Z.assign_zones(trip_weather(spark, folder), centers), "zone")
+    counts = R.counts_by(Z.assign_zones(stored_trip_weather(spark, folder), centers), "zone")
     points = counts.join(F.broadcast(Z.centers_frame(spark, centers)), "zone", "inner").select(
         "zone", "num", "latitude", "longitude"
     )
@@ -90,14 +90,14 @@ def zone_heat_points(spark: SparkSession, folder: str) -> DataFrame:
 def weighted_zone_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Zone heat points merged into 0.01-degree cells, weighted by pickups."""
     centers = zone_centers(spark, folder)
-    counts = R.counts_by(Z.assign_zones(trip_weather(spark, folder), centers), "zone")
+    counts = R.counts_by(Z.assign_zones(stored_trip_weather(spark, folder), centers), "zone")
     points = counts.join(F.broadcast(Z.centers_frame(spark, centers)), "zone", "inner")
     return R.weighted_cells(points)
 
 
 def zone_sse(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of squared distances of trip-weather pickups to the nearest saved centre."""
-    return Z.zone_sse(trip_weather(spark, folder), zone_centers(spark, folder))
+    return Z.zone_sse(stored_trip_weather(spark, folder), zone_centers(spark, folder))
 
 
 def zone_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
