@@ -9,6 +9,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tripflow.operators import services as SV
@@ -16,7 +17,7 @@ from tripflow.operators import weather as W
 from tripflow.operators.trips import clean_yellow_trips
 from tripflow.sources.layouts import YELLOW_TABLES
 from tripflow.streaming import jobs as J
-from tripflow.streaming.sinks import append_updates, latest_per_key
+from tripflow.streaming.sinks import append_updates, compact_updates, latest_per_key
 
 ROUTE_SCHEMA = "pickup_latitude double, pickup_longitude double, dropoff_latitude double, dropoff_longitude double, num bigint"
 
@@ -65,6 +66,7 @@ def test_route_counts_survive_restart_and_replay(spark, sf001, tmp_path):
     for p in staged[:2]:
         os.link(p, live / os.path.basename(p))
     run()
+    assert compact_updates(spark, sink, SV.ROUTE, ["num"]) is not None
     for p in staged[2:]:
         os.link(p, live / os.path.basename(p))
     run()
@@ -127,3 +129,18 @@ def test_streaming_job_equals_batch_job(spark, sf001, job, batch):
     assert_same_rows(got, batch_jobs[batch](spark, sf001).toPandas())
     again = getattr(J, job)(spark, sf001).toPandas()
     assert_same_rows(again, got)
+
+
+def test_compaction_keeps_the_latest_rows(spark, tmp_path):
+    schema = "k string, num bigint"
+    sink = str(tmp_path / "sink")
+    batches = [[("a", 1), ("b", 1)], [("a", 3)], [("c", 2), ("b", 4)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema).withColumn("batch_id", F.lit(i).cast("bigint"))
+        df.write.mode("append").partitionBy("batch_id").parquet(sink)
+        if i == 1:
+            compact_updates(spark, sink, ["k"], ["num"])
+    got = {r.k: r.num for r in latest_per_key(spark, sink, ["k"], ["num"], schema).collect()}
+    assert got == {"a": 3, "b": 4, "c": 2}
+    compact_updates(spark, sink, ["k"], ["num"])
+    assert {r.k: r.num for r in latest_per_key(spark, sink, ["k"], ["num"], schema).collect()} == got

@@ -35,7 +35,7 @@ from tripflow.workspace import output_path
 
 # Bumped whenever a job's state layout changes, so an old checkpoint is
 # never resumed by a job that cannot read it.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def stream_table(
