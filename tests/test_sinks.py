@@ -93,3 +93,20 @@ def test_prepared_weather_csv_reader(spark, tmp_path):
     write_csv_report(hourly, str(ours))
     back = read_hourly_weather_csv(spark, str(ours) + "/*").collect()
     assert back == hourly.collect()
+
+
+def test_land_job_rerun_of_one_month_leaves_other_partitions(spark, sf001):
+    import glob
+
+    from tripflow.plans import ingest
+
+    full = {(r.year, r.month): r.trips for r in ingest.land_trip_month_partitions(spark, sf001).collect()}
+    path = ingest.trip_table_path(spark, sf001)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/year=2014/month=*/*.parquet")}
+    month = min(k for k in full if k[0] == 2013)
+    rerun = ingest.land_trip_month_partitions(spark, sf001, months=[month]).collect()
+    assert [(r.year, r.month, r.trips) for r in rerun] == [(*month, full[month])]
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/year=2014/month=*/*.parquet")}
+    assert before == after
+    again = {(r.year, r.month): r["count"] for r in spark.read.parquet(path).groupBy("year", "month").count().collect()}
+    assert again == full
