@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows
 from tripflow.operators import weather as W
 from tripflow.plans.weather import HourlyWeatherStore
-from tripflow.sources.sinks import land_partitioned, latest_complete, write_csv_report
+from pyspark.sql import types as T
+
+from tripflow.sources.sinks import (
+    land_partitions,
+    latest_complete,
+    latest_partitions,
+    read_latest_partitions,
+    write_csv_report,
+)
 from tripflow.sources.tables import read_hourly_weather_csv, read_raw_weather_csv, read_trip_csv, read_typed_trip_csv
 
 
@@ -22,18 +30,23 @@ def test_csv_report_round_trip_keeps_types_and_nulls(spark, tmp_path):
 
 
 def test_month_rerun_replaces_only_that_partition(spark, tmp_path):
-    path = str(tmp_path / "trips")
-    schema = "pickup_time timestamp_ntz, year int, month int"
+    base = str(tmp_path / "trips")
+    schema = "pickup_time timestamp_ntz, n int, year int, month int"
+    stored = T.StructType([T.StructField("pickup_time", T.TimestampNTZType()), T.StructField("n", T.IntegerType())])
     first = spark.createDataFrame(
-        [(dt.datetime(2015, m, 1), 2015, m) for m in (1, 2, 2)] + [(None, None, None)], schema
+        [(dt.datetime(2015, m, 1), i, 2015, m) for i, m in enumerate((1, 2, 2))] + [(None, 9, None, None)], schema
     )
-    land_partitioned(first, path, ["year", "month"])
-    rerun = spark.createDataFrame([(dt.datetime(2015, 2, 9), 2015, 2)], schema)
-    table = land_partitioned(rerun, path, ["year", "month"])
-    counts = {(r.year, r.month): r["count"] for r in table.groupBy("year", "month").count().collect()}
-    assert counts == {(2015, 1): 1, (2015, 2): 1, (None, None): 1}
-    again = land_partitioned(rerun, path, ["year", "month"])
-    assert again.count() == 3
+    land_partitions(first, base, ["year", "month"])
+    rerun = spark.createDataFrame([(dt.datetime(2015, 2, 9), 5, 2015, 2)], schema)
+    land_partitions(rerun, base, ["year", "month"])
+    table = read_latest_partitions(spark, base, 2, stored)
+    assert sorted(r.n for r in table.collect()) == [0, 5, 9]
+    land_partitions(rerun, base, ["year", "month"])
+    assert sorted(r.n for r in read_latest_partitions(spark, base, 2, stored).collect()) == [0, 5, 9]
+    # A run stopped before its commit has no success marker and is never read.
+    os.makedirs(os.path.join(base, "99999999T999999999999-stopped", "year=2015", "month=1"))
+    assert sorted(r.n for r in read_latest_partitions(spark, base, 2, stored).collect()) == [0, 5, 9]
+    assert len(latest_partitions(spark, base, 2)) == 3
 
 
 def test_upsert_store_equals_full_preparation(spark, sf001, tmp_path):
@@ -102,11 +115,13 @@ def test_land_job_rerun_of_one_month_leaves_other_partitions(spark, sf001):
 
     full = {(r.year, r.month): r.trips for r in ingest.land_trip_month_partitions(spark, sf001).collect()}
     path = ingest.trip_table_path(spark, sf001)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/year=2014/month=*/*.parquet")}
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/year=2014/month=*/*.parquet")}
     month = min(k for k in full if k[0] == 2013)
     rerun = ingest.land_trip_month_partitions(spark, sf001, months=[month]).collect()
     assert [(r.year, r.month, r.trips) for r in rerun] == [(*month, full[month])]
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/year=2014/month=*/*.parquet")}
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/year=2014/month=*/*.parquet")}
     assert before == after
-    again = {(r.year, r.month): r["count"] for r in spark.read.parquet(path).groupBy("year", "month").count().collect()}
+    table = ingest.with_pickup_partition(ingest.landed_trips(spark, sf001))
+    again = {(r.year, r.month): r["count"] for r in table.groupBy("year", "month").count().collect()}
     assert again == full
+    assert_same_rows(ingest.landed_trips(spark, sf001).toPandas(), ingest.ingest_yellow_trips(spark, sf001).toPandas())

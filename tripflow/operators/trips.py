@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions.geo import NYC_BOX, BoundingBox, inside_box
 from tripflow.functions.parsing import parse_decimal, parse_iso_second
@@ -26,6 +27,10 @@ TRIP_COLUMNS = [
     "dropoff_longitude",
 ]
 COORDINATES = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
+TRIP_SCHEMA = T.StructType(
+    [T.StructField("pickup_time", T.TimestampNTZType()), T.StructField("dropoff_time", T.TimestampNTZType())]
+    + [T.StructField(c, T.DoubleType()) for c in COORDINATES]
+)
 
 
 def vendor_ok(vendor: Column | str) -> Column:

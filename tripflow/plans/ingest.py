@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geo import NYC_BOX, inside_box
 from tripflow.operators.trips import (
+    TRIP_SCHEMA,
     clean_typed_2016,
     cleaning_audit,
     repeated_rows,
@@ -16,7 +17,7 @@ from tripflow.operators.trips import (
 )
 from tripflow.plans.common import clean_trips, stored_clean_trips, yellow_raw
 from tripflow.sources.layouts import LAYOUT_2016, YELLOW_TABLES, normalize_layout
-from tripflow.sources.sinks import land_partitioned
+from tripflow.sources.sinks import land_partitions, read_latest_partitions
 from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
 
@@ -48,15 +49,21 @@ def trip_table_path(spark: SparkSession, folder: str) -> str:
     return output_path(spark, folder, "tables", "trips_by_month")
 
 
+def landed_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed trip table: every month from the newest complete run that wrote it."""
+    return read_latest_partitions(spark, trip_table_path(spark, folder), 2, TRIP_SCHEMA)
+
+
 def land_trip_month_partitions(
     spark: SparkSession, folder: str, months: list[tuple[int, int]] | None = None
 ) -> DataFrame:
     """Land clean trips partitioned by pickup year and month; report rows per written partition.
 
-    With ``months`` only those (year, month) partitions are rewritten and the
-    rest of the table is left as it is; without, every partition present in
-    the input is replaced.  Trips with no pickup time land in the partition
-    whose year and month are NULL.
+    With ``months`` only those (year, month) partitions are written, and
+    every other month of the table stays as an earlier run left it; without,
+    every month present in the input is written.  Trips with no pickup time
+    land in the partition whose year and month are NULL.  A rerun month
+    replaces its partition for readers; nothing is overwritten or deleted.
     """
     trips = with_pickup_partition(clean_trips(spark, folder))
     if months is not None:
@@ -64,12 +71,8 @@ def land_trip_month_partitions(
         for y, m in months:
             wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
         trips = trips.filter(wanted)
-        wanted_months = wanted
-    path = trip_table_path(spark, folder)
-    table = land_partitioned(trips, path, ["year", "month"])
-    if months is not None:
-        table = table.filter(wanted_months)
-    counts = table.groupBy("year", "month").agg(F.count(F.lit(1)).alias("trips"))
+    run = land_partitions(trips, trip_table_path(spark, folder), ["year", "month"])
+    counts = spark.read.parquet(run).groupBy("year", "month").agg(F.count(F.lit(1)).alias("trips"))
     return counts.select(F.col("year").cast("int"), F.col("month").cast("int"), "trips")
 
 

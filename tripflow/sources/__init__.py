@@ -11,7 +11,9 @@ from tripflow.sources.layouts import (
     trim_column_names,
 )
 from tripflow.sources.sinks import (
-    land_partitioned,
+    land_partitions,
+    latest_partitions,
+    read_latest_partitions,
     latest_complete,
     register_views,
     write_csv_report,
@@ -33,7 +35,9 @@ __all__ = [
     "TripLayout",
     "normalize_layout",
     "trim_column_names",
-    "land_partitioned",
+    "land_partitions",
+    "latest_partitions",
+    "read_latest_partitions",
     "latest_complete",
     "register_views",
     "write_csv_report",

@@ -4,9 +4,9 @@ partitioned by pickup year and month, and named views for ad-hoc SQL.
 Outputs are never overwritten in place.  Each write goes to a new folder
 named by a sortable run stamp, and readers pick the newest complete one, so
 a stopped job leaves earlier results intact and no job deletes anything.
-The landed trip table is the one exception by design: rerunning a month
-replaces exactly that month's partition, through Spark's dynamic partition
-overwrite, which commits new files before swapping the partition.
+The landed trip table applies the same rule per partition: a rerun writes
+only its months, as a new run, and readers take each month from the newest
+complete run that holds it.
 """
 
 from __future__ import annotations
@@ -92,31 +92,58 @@ def read_latest_table(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def land_partitioned(
-    df: DataFrame, path: str, partition_by: list[str], schema: T.StructType | None = None
-) -> DataFrame:
-    """Write ``df`` into the table at ``path``, replacing only the partitions it holds.
+def land_partitions(df: DataFrame, base: str, partition_by: list[str]) -> str:
+    """Write ``df`` partitioned by ``partition_by`` as a new run of the table at ``base``.
 
-    Dynamic partition overwrite stages the new files and swaps each touched
-    partition at job commit, so a rerun month replaces its partition, other
-    partitions stay as they are, and a stopped job leaves no partial or
-    doubled partition behind.
+    Each run is a new folder; a run replaces, for readers, exactly the
+    partitions it holds (see ``latest_partitions``).  Nothing is
+    overwritten or deleted, and a run stopped before its commit has no
+    ``_SUCCESS`` marker, so readers never see it: no partial or doubled
+    partition.
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    run = new_run_folder(base)
+    df.write.partitionBy(*partition_by).parquet(run)
+    return run
+
+
+def _partition_dirs(fs, jvm, folder: str, depth: int) -> list[str]:
+    if depth == 0:
+        return [folder]
+    out = []
+    for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
+        name = status.getPath().getName()
+        if status.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+            out.extend(_partition_dirs(fs, jvm, f"{folder}/{name}", depth - 1))
+    return out
+
+
+def latest_partitions(spark: SparkSession, base: str, depth: int) -> dict[tuple[str, ...], str]:
+    """For every partition of the table at ``base``, the folder of the newest complete run holding it."""
+    fs, jpath = _fs(spark, base)
+    if not fs.exists(jpath):
+        return {}
+    jvm = spark.sparkContext._jvm
+    runs = sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+    latest: dict[tuple[str, ...], str] = {}
+    for name in runs:
+        run = f"{base.rstrip('/')}/{name}"
+        if name.startswith(("_", ".")) or not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{run}/_SUCCESS")):
+            continue
+        for leaf in _partition_dirs(fs, jvm, run, depth):
+            latest[tuple(leaf[len(run) + 1 :].split("/"))] = leaf
+    return latest
+
+
+def read_latest_partitions(spark: SparkSession, base: str, depth: int, schema: T.StructType) -> DataFrame:
+    """The table at ``base`` as readers see it: each partition from its newest complete run.
+
+    The partition folders are read as plain folders, so the result holds
+    the stored columns only; partition values follow from them.
+    """
+    paths = sorted(latest_partitions(spark, base, depth).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def register_views(spark: SparkSession, **tables: DataFrame) -> None:
