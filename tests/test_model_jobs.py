@@ -74,6 +74,10 @@ def test_demand_jobs_laws(spark, sf001, fitted):
     imp = demand.demand_feature_importances(spark, sf001).collect()
     assert [r.feature for r in imp] == ["hour", "temp", "weather_index", "dayofweek", "zone"]
     assert all(0 <= r.importance <= 1 for r in imp) and abs(sum(r.importance for r in imp) - 1) < 1e-9
+    by_band = demand.forest_error_by_band(spark, sf001).collect()
+    assert sum(r.rows for r in by_band) == fit.test_rows
+    overall = math.sqrt(sum(r.rows * r.rmse**2 for r in by_band) / fit.test_rows)
+    assert math.isclose(overall, fit.rmse, rel_tol=1e-9)
     preds = demand.predict_hourly_demand(spark, sf001)
     lo, hi = table.agg(F.min("num"), F.max("num")).first()
     p = preds.agg(F.min("prediction"), F.max("prediction"), F.count(F.lit(1))).first()

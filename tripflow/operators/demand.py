@@ -159,6 +159,17 @@ def rmse(predictions: DataFrame, label: str = "num") -> DataFrame:
     return predictions.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def error_by_band(predictions: DataFrame, edges: tuple[float, float, float] = (100, 300, 1000)) -> DataFrame:
+    """Forecast error per demand band of the observed count: rows, RMSE, mean observed and mean predicted."""
+    err = F.col("prediction") - F.col("num").cast("double")
+    return demand_bands(predictions, edges).groupBy("band").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg("num").alias("mean_num"),
+        F.avg("prediction").alias("mean_prediction"),
+    )
+
+
 def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each feature's share of the forest's total impurity reduction."""
     vec = model.stages[-1].featureImportances.toArray()

@@ -93,3 +93,9 @@ def predict_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     forest = demand_forest(spark, folder)
     preds = D.predict_demand(forest.model, demand_table(spark, folder))
     return preds.select("year", "month", "day", "hour", "zone", "num", F.col("prediction").cast("double"))
+
+
+def forest_error_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out forecast error of the demand forest per band of observed hourly pickups."""
+    forest = demand_forest(spark, folder)
+    return D.error_by_band(D.predict_demand(forest.model, forest.test))
