@@ -49,6 +49,7 @@ def hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand rows and their pickups per band of hourly pickups (edges 100, 300, 1000; NULL on an edge)."""
     return D.band_counts(demand_table(spark, folder))
 
 
@@ -84,6 +85,7 @@ def train_demand_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each demand feature's share of the forest's total impurity reduction."""
     forest = demand_forest(spark, folder)
     return spark.createDataFrame(D.feature_importances(forest.model), "feature string, importance double")
 

@@ -46,6 +46,7 @@ def repeated_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_table_path(spark: SparkSession, folder: str) -> str:
+    """Folder of the landed, month-partitioned trip table for ``folder``."""
     return output_path(spark, folder, "tables", "trips_by_month")
 
 

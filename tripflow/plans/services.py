@@ -17,10 +17,12 @@ from tripflow.workspace import output_path
 
 
 def bike_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Bike rides in the common trip layout (lazy)."""
     return SV.bike_to_trips(read_table(spark, folder, "bike_trips"))
 
 
 def ridehail_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride-hail pickups in the common trip layout (lazy)."""
     return SV.ridehail_to_trips(read_table(spark, folder, "ridehail_pickups"))
 
 
@@ -48,14 +50,17 @@ def unify_service_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def service_monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Service trips per service, calendar year and month of pickup."""
     return SV.monthly_profile(service_trips(spark, folder))
 
 
 def service_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Service trips per service and hour of day of pickup."""
     return SV.hourly_profile(service_trips(spark, folder))
 
 
 def service_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Service trips per service and weekday of pickup (Monday 0)."""
     return SV.weekday_profile(service_trips(spark, folder))
 
 
@@ -78,11 +83,13 @@ def service_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def service_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest hour of the day per service; ties go to the earlier hour."""
     profile = SV.hourly_profile(service_trips(spark, folder))
     return R.peak_of_counts(profile, ("service",), "hour", "num")
 
 
 def bike_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bike rides per directed origin-destination route, by exact coordinates."""
     return SV.route_counts(bike_trips(spark, folder))
 
 
@@ -98,10 +105,12 @@ def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bike_station_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest start hour per bike station, with the station's registered name."""
     return SV.station_peak_hours(read_table(spark, folder, "bike_trips"), read_table(spark, folder, "bike_stations"))
 
 
 def ridehail_pickup_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride-hail pickups per company merged into 0.01-degree cells."""
     return R.grid_density(ridehail_trips(spark, folder), "pickup_latitude", "pickup_longitude", by=("service",))
 
 

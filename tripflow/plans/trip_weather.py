@@ -51,10 +51,12 @@ def temperature_trip_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_class_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip-weather rows per weather class."""
     return R.counts_by_weather(stored_trip_weather(spark, folder))
 
 
 def hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip-weather rows per hour of day: the daily demand curve."""
     return R.counts_by_hour(stored_trip_weather(spark, folder))
 
 
@@ -77,14 +79,17 @@ def report_totals_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def peak_hour_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest hour of the day over all trip-weather rows; ties go to the earlier hour."""
     return R.peak_hours(stored_trip_weather(spark, folder))
 
 
 def peak_hours_per_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest hour of the day for each weekday."""
     return R.peak_hours(stored_trip_weather(spark, folder), by=("dayofweek",))
 
 
 def peak_hours_per_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest hour of the day in each weather class."""
     return R.peak_hours(stored_trip_weather(spark, folder), by=("weather",))
 
 

@@ -70,4 +70,5 @@ class HourlyWeatherStore:
 
 
 def hourly_weather_store(spark: SparkSession, folder: str, name: str = "hourly_weather_store") -> HourlyWeatherStore:
+    """The upsert store of hourly weather for ``folder`` in the shared output area."""
     return HourlyWeatherStore(spark, output_path(spark, folder, "tables", name))

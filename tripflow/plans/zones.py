@@ -20,6 +20,7 @@ SEED = 42
 
 
 def zone_model_base(spark: SparkSession, folder: str, k: int) -> str:
+    """Folder holding the saved runs of the ``k``-zone model for ``folder``."""
     return output_path(spark, folder, "models", f"pickup_zones_k{k}")
 
 
@@ -65,6 +66,7 @@ def train_pickup_zones_k80(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zoned_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trip-weather rows with the zone of the saved zone model (lazy)."""
     return Z.assign_zones(stored_trip_weather(spark, folder), zone_centers(spark, folder))
 
 
@@ -74,6 +76,7 @@ def assign_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_pickup_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per zone of the saved zone model."""
     return R.counts_by(zoned_trip_weather(spark, folder), "zone")
 
 
@@ -101,6 +104,7 @@ def zone_sse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest hour of the day for each pickup zone."""
     return R.peak_hours(zoned_trip_weather(spark, folder), by=("zone",))
 
 
