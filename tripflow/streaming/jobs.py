@@ -200,7 +200,7 @@ def hourly_weather_from_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def streaming_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly weather maintained from the report stream; the stored hourly table is rewritten after each run."""
+    """Hourly weather maintained from the report stream; each run stores the resulting hourly table anew."""
     sink, checkpoint = _paths(spark, folder, "hourly_weather")
     append_updates(weather_winner_updates(stream_table(spark, folder, "weather_reports")), sink, checkpoint).awaitTermination()
     hourly = hourly_weather_from_sink(spark, sink)
