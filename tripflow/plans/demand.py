@@ -14,6 +14,10 @@ from tripflow.workspace import output_path
 
 # Forest settings of the study: 500 trees, 32 bins (raised when a
 # categorical feature has more values), depth 5, 70/30 split.
+# Upper bound on the files of the stored demand table: enough for parallel
+# training on a large cluster without a flood of tiny files.
+DEMAND_FILES = 256
+
 FOREST = {"num_trees": 500, "max_bins": 32, "max_depth": 5, "train_fraction": 0.7, "seed": 42}
 
 
@@ -35,9 +39,11 @@ def demand_table(spark: SparkSession, folder: str) -> DataFrame:
         demand = D.hourly_demand(zoned)
         base = output_path(spark, folder, "tables", "hourly_zone_demand", tag)
         # The table is small (one row per zone-hour) but feeds many passes of
-        # forest training and scoring, so it is stored spread over all cores
-        # rather than in the one file an adaptive shuffle would coalesce to.
-        write_table(demand.repartition(spark.sparkContext.defaultParallelism), base)
+        # forest training and scoring, so it is stored spread over the cores
+        # (at most DEMAND_FILES files) rather than in the one file an adaptive
+        # shuffle would coalesce it to.
+        files = max(1, min(spark.sparkContext.defaultParallelism, DEMAND_FILES))
+        write_table(demand.repartition(files), base)
         return latest_complete(spark, base)
 
     return spark.read.parquet(memoized(spark, ("demand", folder, tag), build))
