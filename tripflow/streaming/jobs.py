@@ -37,9 +37,13 @@ from tripflow.workspace import output_path
 # never resumed by a job that cannot read it.
 STATE_VERSION = "v3"
 
+# Files per micro-batch: bounds the size of one batch on a landing folder
+# with very many files, and sets how much work a restart can repeat.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """A landing table read as a file stream with its stored schema.
 
@@ -64,7 +68,9 @@ def _paths(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-def yellow_streams(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+def yellow_streams(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> dict[str, DataFrame]:
     return {name: stream_table(spark, folder, name, max_files_per_trigger) for name in YELLOW_TABLES}
 
 
