@@ -144,3 +144,18 @@ def test_compaction_keeps_the_latest_rows(spark, tmp_path):
     assert got == {"a": 3, "b": 4, "c": 2}
     compact_updates(spark, sink, ["k"], ["num"])
     assert {r.k: r.num for r in latest_per_key(spark, sink, ["k"], ["num"], schema).collect()} == got
+
+
+def test_maybe_compact_waits_for_enough_batches(spark, tmp_path):
+    from tripflow.streaming.sinks import batches_since_snapshot, maybe_compact
+
+    sink = str(tmp_path / "sink")
+    for i in range(4):
+        spark.createDataFrame([("a", i)], "k string, num bigint").withColumn(
+            "batch_id", F.lit(i).cast("bigint")
+        ).write.mode("append").partitionBy("batch_id").parquet(sink)
+    assert batches_since_snapshot(spark, sink) == 4
+    assert maybe_compact(spark, sink, ["k"], ["num"], every=10) is None
+    assert maybe_compact(spark, sink, ["k"], ["num"], every=3) is not None
+    assert batches_since_snapshot(spark, sink) == 0
+    assert latest_per_key(spark, sink, ["k"], ["num"], "k string, num bigint").collect()[0].num == 3

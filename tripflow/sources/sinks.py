@@ -24,20 +24,21 @@ def new_run_folder(base: str) -> str:
     return f"{base.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def latest_complete(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
     """Newest child folder of ``base`` that holds ``marker`` (a finished write)."""
-    fs, jpath = _fs(spark, base)
+    fs, jpath = filesystem(spark, base)
     if not fs.exists(jpath):
         return None
     names = sorted((s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()), reverse=True)
@@ -119,7 +120,7 @@ def _partition_dirs(fs, jvm, folder: str, depth: int) -> list[str]:
 
 def latest_partitions(spark: SparkSession, base: str, depth: int) -> dict[tuple[str, ...], str]:
     """For every partition of the table at ``base``, the folder of the newest complete run holding it."""
-    fs, jpath = _fs(spark, base)
+    fs, jpath = filesystem(spark, base)
     if not fs.exists(jpath):
         return {}
     jvm = spark.sparkContext._jvm

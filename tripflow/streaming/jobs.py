@@ -30,7 +30,7 @@ from tripflow.plans.zones import saved_zone_model, zone_centers
 from tripflow.sources.layouts import YELLOW_TABLES
 from tripflow.sources.sinks import write_table
 from tripflow.sources.tables import table_path
-from tripflow.streaming.sinks import append_updates, latest_per_key
+from tripflow.streaming.sinks import append_updates, latest_per_key, maybe_compact
 from tripflow.workspace import output_path
 
 # Bumped whenever a job's state layout changes, so an old checkpoint is
@@ -117,6 +117,7 @@ def streaming_hourly_pickup_counts(spark: SparkSession, folder: str) -> DataFram
     sink, checkpoint = _paths(spark, folder, "hourly_pickups")
     updates = hourly_pickup_updates(clean_yellow_trips(yellow_streams(spark, folder)))
     append_updates(updates, sink, checkpoint).awaitTermination()
+    maybe_compact(spark, sink, ["hour_start"], ["num"])
     return latest_per_key(spark, sink, ["hour_start"], ["num"], "hour_start timestamp_ntz, num bigint")
 
 
@@ -134,6 +135,7 @@ def streaming_conditions_report(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _paths(spark, folder, "conditions")
     updates = conditions_updates(clean_yellow_trips(yellow_streams(spark, folder)), hourly_weather(spark, folder))
     append_updates(updates, sink, checkpoint).awaitTermination()
+    maybe_compact(spark, sink, ["weather", "hour", "dayofweek"], ["num"])
     return latest_per_key(
         spark, sink, ["weather", "hour", "dayofweek"], ["num"], "weather string, hour int, dayofweek int, num bigint"
     )
@@ -156,6 +158,7 @@ def streaming_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
         clean_yellow_trips(yellow_streams(spark, folder)), hourly_weather(spark, folder), zone_centers(spark, folder)
     )
     append_updates(updates, sink, checkpoint).awaitTermination()
+    maybe_compact(spark, sink, D.ZONE_HOUR_KEYS, ["num"])
     counts = latest_per_key(
         spark,
         sink,
@@ -177,6 +180,7 @@ def streaming_bike_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bike rides per directed route, maintained from the ride stream."""
     sink, checkpoint = _paths(spark, folder, "bike_routes")
     append_updates(route_updates(stream_table(spark, folder, "bike_trips")), sink, checkpoint).awaitTermination()
+    maybe_compact(spark, sink, SV.ROUTE, ["num"])
     return latest_per_key(
         spark,
         sink,
@@ -209,5 +213,6 @@ def streaming_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly weather maintained from the report stream; each run stores the resulting hourly table anew."""
     sink, checkpoint = _paths(spark, folder, "hourly_weather")
     append_updates(weather_winner_updates(stream_table(spark, folder, "weather_reports")), sink, checkpoint).awaitTermination()
+    maybe_compact(spark, sink, ["time"], ["w"])
     hourly = hourly_weather_from_sink(spark, sink)
     return write_table(hourly, output_path(spark, folder, "tables", "hourly_weather_streamed"))

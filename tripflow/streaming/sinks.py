@@ -12,7 +12,9 @@ A long-running stream adds one row per touched key per batch.
 ``compact_updates`` writes the latest row of every key as a snapshot beside
 the sink, stamped with the last batch it covers; reads then take the newest
 snapshot plus only the batch folders after it (partition pruning), so read
-cost follows the number of keys, not the age of the stream.
+cost follows the number of keys, not the age of the stream.  The jobs call
+``maybe_compact`` after each run, which compacts once enough batches have
+piled up since the last snapshot.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.sources.sinks import latest_complete, path_exists, write_table
+from tripflow.sources.sinks import filesystem, latest_complete, path_exists, write_table
 
 
 def append_updates(
@@ -89,3 +91,27 @@ def compact_updates(spark: SparkSession, sink: str, keys: list[str], values: lis
         return None
     write_table(_latest(rows, keys, values), _snapshots(sink))
     return latest_complete(spark, _snapshots(sink))
+
+
+def batches_since_snapshot(spark: SparkSession, sink: str) -> int:
+    """Number of batch folders in ``sink`` newer than its latest snapshot (a folder listing)."""
+    snapshot_path = latest_complete(spark, _snapshots(sink))
+    upto = -1
+    if snapshot_path is not None:
+        upto = spark.read.parquet(snapshot_path).agg(F.max("batch_id")).first()[0]
+    fs, jpath = filesystem(spark, sink)
+    if not fs.exists(jpath):
+        return 0
+    ids = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sum(1 for i in ids if i > upto)
+
+
+def maybe_compact(spark: SparkSession, sink: str, keys: list[str], values: list[str], every: int = 50) -> str | None:
+    """Compact the sink once more than ``every`` batches have arrived since its last snapshot."""
+    if batches_since_snapshot(spark, sink) > every:
+        return compact_updates(spark, sink, keys, values)
+    return None
