@@ -82,7 +82,9 @@ def band_counts(demand: DataFrame, edges: tuple[float, float, float] = (100, 300
     )
 
 
-def keyed_split(df: DataFrame, keys: list[str], train_fraction: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+def keyed_split(
+    df: DataFrame, keys: list[str], train_fraction: float = 0.7, seed: int = 42
+) -> tuple[DataFrame, DataFrame]:
     """Deterministic random split by a seeded hash of each row's key.
 
     Unlike ``randomSplit`` it gives the same rows whatever the partitioning

@@ -102,7 +102,8 @@ def monthly_weather_coverage(
     covered = hourly.select(F.col("time").alias("t")).groupBy(*month_keys).agg(
         F.count(F.lit(1)).alias("weather_hours")
     )
-    keys = bounded_broadcast(hourly.select(hour_key("time").alias("_hour"), F.lit(1).alias("_matched")), broadcast_limit)
+    hour_keys = hourly.select(hour_key("time").alias("_hour"), F.lit(1).alias("_matched"))
+    keys = bounded_broadcast(hour_keys, broadcast_limit)
     timed = trips.select(F.col("pickup_time").alias("t")).filter(F.col("t").isNotNull())
     marked = timed.withColumn("_hour", hour_key("t")).join(keys, "_hour", "left")
     counted = marked.groupBy(*month_keys).agg(

@@ -49,7 +49,12 @@ def peak_hours(df: DataFrame, by: tuple[str, ...] = (), hour_col: str = "hour",
 
 
 def peak_of_counts(
-    counts: DataFrame, by: tuple[str, ...], hour_col: str, num_col: str, hour_name: str = "hour", count_name: str = "num"
+    counts: DataFrame,
+    by: tuple[str, ...],
+    hour_col: str,
+    num_col: str,
+    hour_name: str = "hour",
+    count_name: str = "num",
 ) -> DataFrame:
     """Row of largest ``num_col`` per group of an existing count table, earlier hour on ties."""
     best = counts.filter(F.col(hour_col).isNotNull()).groupBy(*by).agg(

@@ -34,7 +34,8 @@ def bike_to_trips(raw: DataFrame, box: BoundingBox = NYC_BOX) -> DataFrame:
         F.col("end_station_longitude").cast("double").alias("dropoff_longitude"),
     )
     return trips.filter(
-        inside_box("pickup_latitude", "pickup_longitude", box) & inside_box("dropoff_latitude", "dropoff_longitude", box)
+        inside_box("pickup_latitude", "pickup_longitude", box)
+        & inside_box("dropoff_latitude", "dropoff_longitude", box)
     )
 
 
@@ -85,7 +86,9 @@ def weekday_profile(service_trips: DataFrame) -> DataFrame:
     )
 
 
-def aligned_daily_counts(service_trips: DataFrame, services: tuple[str, ...] = ("taxi", "uber", "lyft", "bike")) -> DataFrame:
+def aligned_daily_counts(
+    service_trips: DataFrame, services: tuple[str, ...] = ("taxi", "uber", "lyft", "bike")
+) -> DataFrame:
     """Per pickup day, the trip count of each listed service side by side (0 where none).
 
     A conditional count per service is a fixed-width pivot: one aggregation,

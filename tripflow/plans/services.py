@@ -45,7 +45,8 @@ def ingest_ridehail_pickups(spark: SparkSession, folder: str) -> DataFrame:
 
 def unify_service_trips(spark: SparkSession, folder: str) -> DataFrame:
     """All service trips, stored partitioned by service and returned from the stored table."""
-    stored = write_table(service_trips(spark, folder), output_path(spark, folder, "tables", "service_trips"), ["service"])
+    base = output_path(spark, folder, "tables", "service_trips")
+    stored = write_table(service_trips(spark, folder), base, ["service"])
     return stored.select(*SV.SERVICE_COLUMNS)
 
 

@@ -139,4 +139,5 @@ def hourly_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
     hours = span_hours(spark, read_table(spark, folder, "weather_reports"))
     if hours is None:
         hours = spark.createDataFrame([], "hour_start timestamp_ntz")
-    return monthly_weather_coverage(hours, hourly_weather(spark, folder), stored_clean_trips(spark, folder), broadcast_limit=None)
+    hourly = hourly_weather(spark, folder)
+    return monthly_weather_coverage(hours, hourly, stored_clean_trips(spark, folder), broadcast_limit=None)
