@@ -91,6 +91,10 @@ def test_service_zone_counts_cover_every_service_trip(spark, sf001):
     for r in services.service_zone_counts(spark, sf001).collect():
         got[r.service] = got.get(r.service, 0) + r.num
     assert got == per_service
+    shares = {}
+    for r in services.service_zone_share(spark, sf001).collect():
+        shares[r.zone] = shares.get(r.zone, 0.0) + r.share
+    assert all(abs(v - 1.0) < 1e-12 for v in shares.values())
 
 
 def test_approx_top_routes_within_bounds(spark, sf01):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators import reports as R
@@ -119,3 +119,10 @@ def service_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups of every service per taxi pickup zone of the saved zone model."""
     zoned = Z.assign_zones(service_trips(spark, folder), zone_centers(spark, folder))
     return R.counts_by(zoned, "service", "zone")
+
+
+def service_zone_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's share of all pickups in every taxi pickup zone of the saved zone model."""
+    counts = service_zone_counts(spark, folder)
+    total = F.sum("num").over(Window.partitionBy("zone"))
+    return counts.select("service", "zone", "num", (F.col("num") / total).alias("share"))
