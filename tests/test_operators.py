@@ -201,3 +201,26 @@ def test_weather_lift_matches_brute_force(spark):
     zoned = spark.createDataFrame(zoned_rows, "zone int, weather string")
     got = {(r.zone, r.weather): (r.hours, r.trips, r.trips_per_hour, r.lift) for r in R.weather_lift(zoned, hourly).collect()}
     assert got == {(0, "normal"): (4, 8, 2.0, 1.0), (0, "rain"): (2, 6, 3.0, 1.5), (1, "rain"): (2, 2, 1.0, None)}
+
+
+def test_join_keys_ignore_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist on the New York clock that night; the data's clock has no zone.
+        times = [dt.datetime(2015, 3, 8, 2, 30), dt.datetime(2015, 3, 8, 3, 30), dt.datetime(2015, 11, 1, 1, 30)]
+        trips = spark.createDataFrame(
+            [(t, t, 40.7, -73.9, 40.7, -73.9) for t in times],
+            "pickup_time timestamp_ntz, dropoff_time timestamp_ntz, pickup_latitude double, pickup_longitude double, dropoff_latitude double, dropoff_longitude double",
+        )
+        hours = [(dt.datetime(2015, 3, 8, 2), "rain"), (dt.datetime(2015, 3, 8, 3), "snow"), (dt.datetime(2015, 11, 1, 1), "fog")]
+        hourly = spark.createDataFrame([(h, w, 1.0, 6) for h, w in hours], "time timestamp_ntz, weather string, temp double, dayofweek int")
+        out = sorted((r.day, r.hour, r.weather) for r in join_weather(trips, hourly).collect())
+        raw = spark.createDataFrame(
+            [("S", "2015-03-08 01:51", "FM-15", None, "1.0"), ("S", "2015-03-08 03:51", "FM-15", None, "M")],
+            "STATION string, DATE string, REPORTTYPE string, HOURLYPRSENTWEATHERTYPE string, HOURLYDRYBULBTEMPC string",
+        )
+        missing = W.missing_weather_hours(spark, raw, W.prepare_hourly_weather(raw)).orderBy("hour_start").collect()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert out == [(1, 1, "fog"), (8, 2, "rain"), (8, 3, "snow")]
+    assert [(r.hour_start.hour, r.reason) for r in missing] == [(2, "no_report"), (3, "no_temperature")]

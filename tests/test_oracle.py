@@ -66,3 +66,24 @@ def test_job_matches_expected_sql(spark, folder, name):
     got = job(spark, folder).toPandas()
     want = duck_views(folder).execute(sql).df()
     assert_same_rows(got, want)
+
+
+def test_weather_join_in_a_new_york_session_matches_sql(spark, odd):
+    from tripflow.operators import reports as R
+    from tripflow.operators.joins import unmatched_hours
+    from tripflow.operators.weather import missing_weather_hours
+    from tripflow.plans import common
+    from tripflow.sources.tables import read_table
+
+    con = duck_views(odd)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hourly = common.hourly_weather(spark, odd)
+        report = R.counts_by_conditions(common.trip_weather(spark, odd)).toPandas()
+        lost = unmatched_hours(common.clean_trips(spark, odd), hourly).toPandas()
+        gaps = missing_weather_hours(spark, read_table(spark, odd, "weather_reports"), hourly).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert_same_rows(report, con.execute(trip_weather_sql.CONDITIONS_TRIP_REPORT_SQL).df())
+    assert_same_rows(lost, con.execute(trip_weather_sql.UNMATCHED_TRIP_HOURS_SQL).df())
+    assert_same_rows(gaps, con.execute(weather_sql.MISSING_WEATHER_HOURS_SQL).df())

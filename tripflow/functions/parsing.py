@@ -97,25 +97,35 @@ def hour_start(ts: ColumnOrName) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-# Origin of the hour numbering used as a join key.
-HOUR_KEY_ORIGIN = "0001-01-01 00:00:00"
-
-
 def hour_key(ts: ColumnOrName) -> Column:
-    """Whole hours since 0001-01-01 of a zone-free time: equal for two times of the same clock hour.
+    """The clock hour of a zone-free time as text, 'yyyy-MM-dd HH': equal for two times of the same hour.
 
     One reference to ``ts`` (unlike a key built from year, month, day and
     hour), so the time text behind it is parsed once wherever the key is
-    used, including the not-NULL filter Catalyst adds below a join.
+    used, including the not-NULL filter Catalyst adds below a join.  Casting
+    a zone-free time to text never consults the session time zone, unlike
+    ``date_trunc`` or ``timestamp_diff``, which move hours around
+    daylight-saving changes.
     """
-    origin = F.lit(HOUR_KEY_ORIGIN).cast("timestamp_ntz")
-    return F.timestamp_diff("HOUR", origin, _col(ts))
+    return F.substring(_col(ts).cast("string"), 1, 13)
 
 
 def hour_from_key(key: ColumnOrName) -> Column:
     """The hour start (zone-free) of an ``hour_key``."""
-    origin = F.lit(HOUR_KEY_ORIGIN).cast("timestamp_ntz")
-    return F.timestamp_add("HOUR", _col(key), origin)
+    return F.concat(_col(key), F.lit(":00:00")).cast("timestamp_ntz")
+
+
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole clock hours from ``start`` to ``end`` (zone-free times), from calendar day and hour."""
+    def index(c: Column) -> Column:
+        return F.unix_date(c.cast("date")).cast("bigint") * 24 + F.hour(c)
+
+    return index(_col(end)) - index(_col(start))
+
+
+def add_hours(ts: ColumnOrName, hours: ColumnOrName) -> Column:
+    """A zone-free time moved by whole ``hours`` (wall clock, no time zone involved)."""
+    return _col(ts) + F.make_dt_interval(F.lit(0), _col(hours).cast("int"))
 
 
 def day_of_week(ts: ColumnOrName) -> Column:

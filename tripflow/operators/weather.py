@@ -14,7 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.parsing import day_of_week, hour_start, is_decimal_text, parse_decimal, parse_iso_minute
+from tripflow.functions.parsing import (
+    add_hours,
+    day_of_week,
+    hour_start,
+    hours_between,
+    is_decimal_text,
+    parse_decimal,
+    parse_iso_minute,
+)
 from tripflow.functions.weather import weather_class
 
 HOURLY_COLUMNS = ["time", "weather", "temp", "dayofweek"]
@@ -110,10 +118,9 @@ def span_hours(spark: SparkSession, raw: DataFrame) -> DataFrame | None:
     reports = parse_reports(raw)
     span = reports.agg(
         F.min("time").cast("string").alias("start"),
-        F.timestamp_diff("HOUR", F.min("time"), F.max("time")).alias("hours"),
+        hours_between(F.min("time"), F.max("time")).alias("hours"),
     ).first()
     if span is None or span["start"] is None:
         return None
-    return spark.range(0, int(span["hours"]) + 1).select(
-        F.timestamp_add("HOUR", F.col("id"), F.lit(span["start"]).cast("timestamp_ntz")).alias("hour_start")
-    )
+    start = F.lit(span["start"]).cast("timestamp_ntz")
+    return spark.range(0, int(span["hours"]) + 1).select(add_hours(start, F.col("id")).alias("hour_start"))
