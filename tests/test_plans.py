@@ -43,3 +43,9 @@ def test_zone_assignment_is_arrow_batched_and_shuffle_free(spark, sf001):
     plan = plan_of(Z.assign_zones(tw, [(40.7, -74.0), (40.8, -73.9)]))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_conditions_report_shuffles_once(spark, sf001):
+    plan = plan_of(trip_weather.R.counts_by_conditions(common.trip_weather(spark, sf001)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("BroadcastExchange") == 1
