@@ -144,3 +144,24 @@ def test_saved_zone_model_reloads_in_a_new_session(spark, sf001, fitted):
     out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=300, check=True)
     reloaded = json.loads(out.stdout.strip().splitlines()[-1])
     assert reloaded == [[c.latitude, c.longitude] for c in centers]
+
+
+def _total_ss(points):
+    return float(((points - points.mean(axis=0)) ** 2).sum())
+
+
+def test_sse_sweeps_obey_their_laws(spark, sf001):
+    from tripflow.plans import ingest
+
+    trips = ingest.ingest_typed_2016_trips(spark, sf001).toPandas()
+    bounds = {
+        "pickup": _total_ss(trips[["pickup_latitude", "pickup_longitude"]].to_numpy()),
+        "dropoff": _total_ss(trips[["dropoff_latitude", "dropoff_longitude"]].to_numpy()),
+    }
+    rows = zones.sse_k_sweep(spark, sf001).collect()
+    assert sorted((r.end, r.k) for r in rows) == sorted((e, k) for e in bounds for k in range(3, 301))
+    assert all(0 <= r.sse <= bounds[r.end] * (1 + 1e-9) for r in rows)
+    legacy_pts = ingest.legacy_sweep_points(spark, sf001).toPandas().to_numpy()
+    legacy = zones.legacy_pickup_k_sweep(spark, sf001).collect()
+    assert sorted(r.k for r in legacy) == list(range(2, 101))
+    assert all(0 <= r.sse <= _total_ss(legacy_pts) * (1 + 1e-9) for r in legacy)
