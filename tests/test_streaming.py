@@ -159,3 +159,21 @@ def test_maybe_compact_waits_for_enough_batches(spark, tmp_path):
     assert maybe_compact(spark, sink, ["k"], ["num"], every=3) is not None
     assert batches_since_snapshot(spark, sink) == 0
     assert latest_per_key(spark, sink, ["k"], ["num"], "k string, num bigint").collect()[0].num == 3
+
+
+def test_late_trips_still_count_in_their_own_hour(spark, sf001, tmp_path):
+    """Later years arrive first; the earlier year's trips, arriving last, still count in their hours."""
+    from tripflow.operators.trips import clean_yellow_trips as clean
+
+    live = {name: tmp_path / name for name in YELLOW_TABLES}
+    for d in live.values():
+        d.mkdir()
+    schemas = {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")).schema for n in YELLOW_TABLES}
+    streams = {n: stream_dir(spark, str(live[n]), schemas[n]) for n in YELLOW_TABLES}
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    for name in ["yellow_2015", "yellow_2014", "yellow_2013"]:
+        split_table(os.path.join(sf001, f"{name}.parquet"), str(live[name]), 2)
+        append_updates(J.hourly_pickup_updates(clean(streams)), sink, ck).awaitTermination()
+    got = latest_per_key(spark, sink, ["hour_start"], ["num"], "hour_start timestamp_ntz, num bigint").toPandas()
+    batch = clean({n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in YELLOW_TABLES})
+    assert_same_rows(got, J.hourly_pickup_updates(batch).toPandas())
