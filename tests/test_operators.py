@@ -13,8 +13,9 @@ from tripflow.operators import zones as Z
 from tripflow.operators.joins import join_weather
 from tripflow.sources.layouts import LAYOUT_2013, LAYOUT_2015, YELLOW_TABLES
 
-RAW_2013 = "vendor_id string, pickup_datetime string, dropoff_datetime string, pickup_latitude string, pickup_longitude string, dropoff_latitude string, dropoff_longitude string"
-RAW_2015 = "VendorID string, tpep_pickup_datetime string, tpep_dropoff_datetime string, pickup_latitude string, pickup_longitude string, dropoff_latitude string, dropoff_longitude string"
+COORDS = "pickup_latitude string, pickup_longitude string, dropoff_latitude string, dropoff_longitude string"
+RAW_2013 = "vendor_id string, pickup_datetime string, dropoff_datetime string, " + COORDS
+RAW_2015 = "VendorID string, tpep_pickup_datetime string, tpep_dropoff_datetime string, " + COORDS
 GOOD = ("2015-01-01 05:06:07", "2015-01-01 05:20:00", "40.75", "-73.98", "40.70", "-73.95")
 
 

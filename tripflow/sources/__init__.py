@@ -20,6 +20,7 @@ from tripflow.sources.sinks import (
     write_table,
 )
 from tripflow.sources.tables import (
+    read_hourly_weather_csv,
     read_raw_weather_csv,
     read_table,
     read_trip_csv,
@@ -42,6 +43,7 @@ __all__ = [
     "register_views",
     "write_csv_report",
     "write_table",
+    "read_hourly_weather_csv",
     "read_raw_weather_csv",
     "read_table",
     "read_trip_csv",
