@@ -85,3 +85,48 @@ def test_grid_cell_is_floor_of_ratio(spark):
     df = spark.createDataFrame([(40.70,), (-73.99,), (0.0,)], "x double")
     got = [r[0] for r in df.select(grid_cell("x")).collect()]
     assert got == [math.floor(40.70 / 0.01), math.floor(-73.99 / 0.01), 0]
+
+
+DECIMAL_GRAMMAR = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *"
+ISO_GRAMMAR = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def test_decimal_mask_accepts_exactly_the_grammar(spark):
+    import random
+    import re
+
+    rng = random.Random(5)
+    alphabet = " 0123456789.+-eEdDfFxN\t"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(3000)]
+    values += ["40.75", " -73.9857 ", "5.", ".5", "+.5", "-", ".", "1e5", "12d", "NaN", "Infinity", "1 2", "--1"]
+    got = one_col(spark, values, parse_decimal)
+    for text, value in zip(values, got):
+        want = float(text.strip(" ")) if re.fullmatch(DECIMAL_GRAMMAR, text) else None
+        assert value == want, text
+
+
+def test_iso_mask_accepts_exactly_the_grammar(spark):
+    import random
+    import re
+
+    rng = random.Random(9)
+    base = "2015-03-08 02:30:45"
+    values = []
+    for _ in range(2000):
+        chars = list(base)
+        for _ in range(rng.randint(0, 3)):
+            i = rng.randrange(len(chars))
+            chars[i] = rng.choice("0123456789 -:T.x")
+        if rng.random() < 0.2:
+            chars = chars[: rng.randint(0, len(chars))]
+        values.append("".join(chars))
+    got = one_col(spark, values, parse_iso_second)
+    for text, value in zip(values, got):
+        if not re.fullmatch(ISO_GRAMMAR, text):
+            assert value is None, text
+        else:
+            try:
+                want = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                want = None
+            assert value == want, text
