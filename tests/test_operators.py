@@ -225,3 +225,9 @@ def test_join_keys_ignore_session_time_zone(spark):
         spark.conf.unset("spark.sql.session.timeZone")
     assert out == [(1, 1, "fog"), (8, 2, "rain"), (8, 3, "snow")]
     assert [(r.hour_start.hour, r.reason) for r in missing] == [(2, "no_report"), (3, "no_temperature")]
+
+
+def test_service_impact_lists_every_service_without_days(spark):
+    empty = spark.createDataFrame([], "day date, taxi bigint, uber bigint, lyft bigint, bike bigint")
+    out = sorted((r.service, r.days, r.trips, r.share, r.taxi_correlation) for r in SV.service_impact(empty).collect())
+    assert out == [("bike", 0, 0, None, None), ("lyft", 0, 0, None, None), ("uber", 0, 0, None, None)]

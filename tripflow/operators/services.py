@@ -123,12 +123,16 @@ def service_impact(
     # constant series has deviation 0, and try_divide turns that into NULL
     # where ``corr`` would fail under ANSI mode.
     r = F.try_divide(F.col("cov"), F.col("sn") * F.col("sb"))
+    # Every listed service gets a row, even when no day has any trips at all.
+    names = aligned.sparkSession.createDataFrame([(s,) for s in others], "service string")
+    agg = names.join(agg, "service", "left")
+    days = F.coalesce(F.col("days"), F.lit(0)).cast("bigint")
     return agg.select(
         "service",
-        "days",
-        "trips",
-        F.when(F.col("days") > 0, F.col("trips") / (F.col("trips") + F.col("base_trips"))).alias("share"),
-        F.when((F.col("days") >= 2) & (F.col("sn") > 0) & (F.col("sb") > 0), r).alias("taxi_correlation"),
+        days.alias("days"),
+        F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
+        F.when(days > 0, F.col("trips") / (F.col("trips") + F.col("base_trips"))).alias("share"),
+        F.when((days >= 2) & (F.col("sn") > 0) & (F.col("sb") > 0), r).alias("taxi_correlation"),
     )
 
 
