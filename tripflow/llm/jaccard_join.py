@@ -7,10 +7,12 @@ sets keep the join from comparing most pairs:
 Index lists, skipped by position.  The line of shingle hashes is cut into
 blocks, and each block of a set is filed under its position and content.  Two
 linked sets differ in at most ``d`` shingles, so with ``d + 1`` blocks one
-block at the same position is the same in both.  A set therefore reads only
-the lists of its own blocks and skips all other positions and contents.  A
-passage shared by very many documents forms no list of its own, because a
-block must agree as a whole.
+block at the same position is the same in both.  With ``2 * e`` more blocks
+each set can leave out its ``e`` smallest ones, which agree by chance, and one
+common block is still filed by both.  A set therefore reads only the lists of
+its own blocks and skips all other positions and contents.  A passage shared by
+very many documents forms no list of its own, because a block must agree as a
+whole.
 
 Answers, derived from a similar set.  Within a group of candidates only one
 set reads the index in full; sets close to it derive their answers from its
@@ -32,7 +34,9 @@ from tripflow.llm.scratch import Scratch, small_side
 from tripflow.llm.words import chunks, find_words, mix, shingle_sets
 
 # Sets are filed by size classes, each this many times as wide as the last.
-CLASS_RATIO = 1.5
+CLASS_RATIO = 1.25
+# One block in so many may be left out for being small.
+SMALL_BLOCKS = 16
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,10 +62,13 @@ def block_keys(items: np.ndarray, percent: int) -> np.ndarray:
     for c in range(own, len(bounds)):
         if c > own and 100 * n < percent * (int(bounds[c - 1]) + 1):
             break
-        blocks = (100 - percent) * 2 * int(bounds[c]) // (100 + percent) + 1
+        differing = (100 - percent) * 2 * int(bounds[c]) // (100 + percent)
+        spare = differing // SMALL_BLOCKS
+        blocks = differing + 1 + 2 * spare
         cuts = np.searchsorted(((items >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32), np.arange(blocks + 1))
         place = mix(np.arange(1, blocks + 1, dtype=np.uint64) + (np.uint64(c + 1) << np.uint64(40)))
-        keys.append(mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ place))
+        key = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ place)
+        keys.append(key[np.argsort(np.diff(cuts), kind="stable")[spare:]])
     return np.concatenate(keys)
 
 

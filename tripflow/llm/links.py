@@ -23,7 +23,9 @@ from tripflow.llm.scratch import Scratch
 
 # Shingles of one group that a task compares at a time (8 bytes each).
 # Larger groups are dealt out in parts; every pair of parts is one task's work.
-PART_SHINGLES = 4_000_000
+PART_SHINGLES = 2_000_000
+# Overlap tables kept for derivation while one tree of links is followed.
+DERIVED_DEPTH = 32
 
 
 def linked_by_key(keys: DataFrame, repeats: bool = False) -> DataFrame:
@@ -172,9 +174,9 @@ def linked_sets(sets: list[np.ndarray], num: int, den: int) -> list[tuple[int, i
         if not free[root]:
             continue
         free[root] = False
-        stack = [(root, None, None)]
+        stack = [(root, None, None, 0)]
         while stack:
-            at, source, overlap = stack.pop()
+            at, source, overlap, depth = stack.pop()
             if source is None:
                 overlap = listed(ids[at])
             else:
@@ -186,7 +188,10 @@ def linked_sets(sets: list[np.ndarray], num: int, den: int) -> list[tuple[int, i
             near = np.flatnonzero(free & (overlap > 0) & (den * overlap >= num * (size + size[at] - overlap)))
             free[near] = False
             links += [(at, int(k)) for k in near]
-            stack += [(int(k), at, overlap) for k in near]
+            if source is None:
+                of_root = overlap
+            known = (at, overlap) if depth < DERIVED_DEPTH else (root, of_root)
+            stack += [(int(k), *known, depth + 1) for k in near]
     return links
 
 
