@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.links import components, jaccard_links, linked_by_key
@@ -29,6 +29,9 @@ RECALL = 0.99
 # Shorter paragraphs carry too little to call them copied text; they go only
 # between two removed ones.
 MIN_WORDS = 10
+# Repeated paragraphs count from this many words in a row; a lone stock
+# sentence that many documents share is not copied text.
+MIN_PASSAGE_WORDS = 20
 
 
 def choose_bands(similarity: float, recall: float = RECALL, rows: int = 1) -> int:
@@ -65,6 +68,7 @@ class Paragraphs:
         self.doc = words.doc[first]
         self.start = words.start[first] - offsets[self.doc]
         self.length = words.end[last] - words.start[first]
+        self.word = first - np.searchsorted(words.doc, self.doc)
         hashes, at = windows(words, SHINGLE_WORDS)
         owner = np.searchsorted(bounds, at, side="right") - 1
         inside = at + SHINGLE_WORDS <= bounds[1:][owner]
@@ -98,7 +102,8 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
     ``doc_id``, ``start`` and ``length`` (UTF-8 bytes from 0), ``words``,
     ``group_id``, ``kept_doc_id`` (the document whose occurrence stays) and
     ``removed``.  The occurrence with the smallest ``doc_id`` and ``start``
-    stays; a repeat inside one document counts as well.
+    stays; a repeat inside one document counts as well.  Neighbouring repeated
+    paragraphs must hold ``MIN_PASSAGE_WORDS`` words together.
 
     Paragraphs of fewer than ``MIN_WORDS`` words take no part.  Null and empty
     texts have no paragraphs, and rows without ``doc_id`` are left out.  Of
@@ -177,16 +182,15 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(x[use])
-                        for x in (ids[first + found.doc], found.start, found.length, found.words, found.node)
+                        for x in (ids[first + found.doc], found.start, found.length, found.words, found.word, found.node)
                     ],
-                    ["doc_id", "start", "length", "words", "node"],
+                    ["doc_id", "start", "length", "words", "word", "node"],
                 )
 
-    occurrences = docs.mapInArrow(places, "doc_id long, start long, length long, words long, node long")
+    occurrences = docs.mapInArrow(places, "doc_id long, start long, length long, words long, word long, node long")
     found = scratch.keep(occurrences.join(small_side(scratch.keep(final)), "node").drop("node").distinct())
-    firsts = found.groupBy("group_id").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n"))
-    repeated = small_side(scratch.keep(firsts.where("n > 1").drop("n")))
-    return found.join(repeated, "group_id").select(
+    passages = scratch.keep(_in_long_runs(_repeated(found, scratch).drop("kept")))
+    return _repeated(passages, scratch).select(
         "doc_id",
         "start",
         "length",
@@ -197,6 +201,22 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
     )
 
 
+def _repeated(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
+    """Occurrences of groups that have two or more, with the first one as ``kept``."""
+    firsts = occurrences.groupBy("group_id").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n"))
+    return occurrences.join(small_side(scratch.keep(firsts.where("n > 1").drop("n"))), "group_id")
+
+
+def _in_long_runs(occurrences: DataFrame) -> DataFrame:
+    """Occurrences whose run of neighbours in the same document holds ``MIN_PASSAGE_WORDS`` words."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    gap = F.col("word") - F.lag(F.col("word") + F.col("words")).over(in_order)
+    starts = F.coalesce((gap >= MIN_WORDS).cast("long"), F.lit(0))
+    runs = occurrences.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
+    total = F.sum("words").over(Window.partitionBy("doc_id", "run"))
+    return runs.withColumn("total", total).where(F.col("total") >= MIN_PASSAGE_WORDS).drop("starts", "run", "total")
+
+
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> str:
     """``text`` without the spans (start, length) and without short rests between neighbouring ones."""
     merged: list[list[int]] = []

@@ -7,11 +7,32 @@ result for the whole corpus.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripflow.llm.exact_topk import exact_top_k
 from tripflow.llm.jaccard_join import jaccard_groups
+from tripflow.llm.line_rules import judge_lines
+from tripflow.llm.paragraph_dedup import repeated_passages
 from tripflow.sources.tables import read_table
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets overlap by 90 percent or more."""
     return jaccard_groups(read_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all vectors."""
+    return exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-based quality statistics and verdict of every document."""
+    judged = judge_lines(read_table(spark, folder, "documents"))
+    statistics = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", "n_words", *statistics, "base_failed", "kept", "n_failed_words")
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place where a passage stands that other places repeat, and which of them goes."""
+    return repeated_passages(read_table(spark, folder, "documents"))
