@@ -140,7 +140,7 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     by_id = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
     texts = by_id.join(small_side(wanted), "doc_id").select("text", "component", "node")
     sets = scratch.keep(texts.mapInArrow(read_sets, "component long, node long, items array<long>"))
-    linked = components(jaccard_links(sets, percent, 100), scratch).withColumnRenamed("component", "linked")
+    linked = components(scratch.keep(jaccard_links(sets, percent, 100)), scratch).withColumnRenamed("component", "linked")
     by_node = indexed.select("doc_id", "n_shingles", "node").join(small_side(scratch.keep(linked)), "node", "left")
     member = by_node.select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("linked", "node")).alias("group")

@@ -169,11 +169,23 @@ def linked_sets(sets: list[np.ndarray], num: int, den: int) -> list[tuple[int, i
             return np.zeros(n, np.int64)
         return np.bincount(np.concatenate([postings[begin[t] : begin[t + 1]] for t in tokens]), minlength=n)
 
+    def alone(at: int) -> bool:
+        """Whether no free set links with this one, told from its short lists alone."""
+        lists = [postings[begin[t] : begin[t + 1]] for t in ids[at] if begin[t + 1] - begin[t] > 1]
+        if sum(map(len, lists)) > n:
+            return False
+        if not lists:
+            return True
+        other, both = np.unique(np.concatenate(lists), return_counts=True)
+        return not (free[other] & (den * both >= num * (size[other] + size[at] - both))).any()
+
     links, free = [], np.ones(n, bool)
     for root in range(n):
         if not free[root]:
             continue
         free[root] = False
+        if alone(root):
+            continue
         stack = [(root, None, None, 0)]
         while stack:
             at, source, overlap, depth = stack.pop()

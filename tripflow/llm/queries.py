@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.exact_topk import exact_top_k
+from tripflow.llm.hyper_langid import held_out, identify, learn_prototypes
 from tripflow.llm.jaccard_join import jaccard_groups
 from tripflow.llm.line_rules import judge_lines
 from tripflow.llm.paragraph_dedup import repeated_passages
+from tripflow.llm.quality_ftrl import fit, score_quality, training_rows
+from tripflow.llm.scratch import small_side
 from tripflow.sources.tables import read_table
 
 
@@ -36,3 +39,21 @@ def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every place where a passage stands that other places repeat, and which of them goes."""
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    prototypes = learn_prototypes(docs.where(~held_out(5, 0)))
+    found = identify(docs.select("doc_id", "text"), prototypes)
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    chosen = training_rows(labels.where(~held_out(4, 2) & F.col("label").isNotNull()))
+    weights = fit(docs.join(small_side(chosen), "doc_id"))
+    scored = score_quality(docs, weights)
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")
