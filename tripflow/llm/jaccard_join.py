@@ -151,3 +151,17 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     return member.join(shared, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def one_per_group(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
+    """``docs`` with only the smallest ``doc_id`` of every group, and repeated rows once.
+
+    All columns stay.  Rows without ``doc_id`` are kept.
+    """
+    scratch = Scratch(docs.sparkSession, "one-per-group")
+    groups = scratch.keep(jaccard_groups(docs.select("doc_id", "text"), size, percent).where("doc_id IS NOT NULL"))
+    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    twice = scratch.keep(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single = docs.join(small_side(scratch.keep(gone.union(twice).distinct())), "doc_id", "left_anti")
+    again = docs.join(small_side(twice), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(again.select(*single.columns)).select(*docs.columns)

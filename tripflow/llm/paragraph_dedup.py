@@ -234,9 +234,10 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> str:
 
 
 def without_repeats(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``docs`` with repeated paragraphs cut from ``text``; all other columns stay as they are.
+    """``docs`` with repeated paragraphs cut from ``text``; all other columns stay.
 
-    A document of which nothing is left keeps its row with an empty text.
+    ``n_chars``, where there is such a column, follows the new text.  A
+    document of which nothing is left keeps its row with an empty text.
     Null texts stay null, and rows without ``doc_id`` are not changed.
     """
     scratch = Scratch(docs.sparkSession, "paragraph-cuts")
@@ -256,4 +257,7 @@ def without_repeats(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names, text_at = docs.columns, docs.columns.index("text")
-    return marked.select(*[docs[c] for c in names], "_spans").mapInArrow(cut, docs.schema)
+    shorter = marked.select(*[docs[c] for c in names], "_spans").mapInArrow(cut, docs.schema)
+    if "n_chars" not in names:
+        return shorter
+    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

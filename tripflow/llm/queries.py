@@ -6,6 +6,8 @@ result for the whole corpus.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,19 @@ from tripflow.llm.exact_topk import exact_top_k
 from tripflow.llm.hyper_langid import held_out, identify, learn_prototypes
 from tripflow.llm.jaccard_join import jaccard_groups
 from tripflow.llm.line_rules import judge_lines
+from tripflow.llm.packing import pack_documents
 from tripflow.llm.paragraph_dedup import repeated_passages
 from tripflow.llm.quality_ftrl import fit, score_quality, training_rows
 from tripflow.llm.scratch import small_side
+from tripflow.llm.token_counts import section_tokens
 from tripflow.sources.tables import read_table
 
 
+def vocabulary(name: str) -> str:
+    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets overlap by 90 percent or more."""
     return jaccard_groups(read_table(spark, folder, "documents"), size=3, percent=90)
@@ -57,3 +66,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     weights = fit(docs.join(small_side(chosen), "doc_id"))
     scored = score_quality(docs, weights)
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces in sequences of at most 2048 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, each document encoded as a whole."""
+    return section_tokens(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
