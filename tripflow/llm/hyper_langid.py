@@ -25,6 +25,8 @@ UNKNOWN = "und"
 # Letters are folded to this many codes; code 0 is the gap between words.
 CODES = 64
 _SEED = 20240229
+# Texts share their trigrams' vectors within a run of this many bytes.
+RUN_BYTES = 1 << 20
 
 
 @cache
@@ -113,7 +115,7 @@ def learn_prototypes(docs: DataFrame) -> Prototypes:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             lang = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, data, offsets in chunks(batch.column(0)):
+            for first, data, offsets in chunks(batch.column(0), RUN_BYTES):
                 doc, gram, count = trigram_counts(data, offsets)
                 share = count / np.maximum(np.bincount(doc, weights=count, minlength=len(offsets) - 1), 1)[doc]
                 own = lang[first + doc]
@@ -153,7 +155,7 @@ def identify(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in chunks(batch.column(position)):
+            for first, data, offsets in chunks(batch.column(position), RUN_BYTES):
                 best, score = prototypes.classify(data, offsets)
                 own = [c.slice(first, len(best)) for c in batch.columns]
                 yield pa.RecordBatch.from_arrays(

@@ -17,6 +17,7 @@ from tripflow.llm.jaccard_join import jaccard_groups
 from tripflow.llm.line_rules import judge_lines
 from tripflow.llm.packing import pack_documents
 from tripflow.llm.paragraph_dedup import repeated_passages
+from tripflow.llm.piece_nbest import segment_documents
 from tripflow.llm.quality_ftrl import fit, score_quality, training_rows
 from tripflow.llm.scratch import small_side
 from tripflow.llm.token_counts import section_tokens
@@ -76,3 +77,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, each document encoded as a whole."""
     return section_tokens(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The two best segmentations of every document: score, number of pieces and their digest."""
+    found = segment_documents(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"), n=2)
+    return found.select("doc_id", "rank", "score", F.size("pieces").alias("n_pieces"), F.hash("pieces").alias("pieces_hash"))

@@ -2,40 +2,67 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from tokenizers import Tokenizer
 
-from tripflow.llm.words import find_words
+from tripflow.llm.words import Words, find_words, running_hash, span_hash
 
 # Words remembered per task; the memory is emptied when full.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+# Words of letters alone that are encoded in one call; each ends with a token that ends a word.
+TOGETHER = 2000
+_CLOSING = np.zeros(256, bool)
+_CLOSING[list(b".,!?")] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[97:123] = True
+
+
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Bytes of a-z and of the letters from U+00C0 to U+00FF."""
+    found = _LETTER[data] | (data == 0xC3)
+    found[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    return found
+
+
+def _cut_closing_marks(words: Words) -> Words:
+    """Words with their last mark, where one of ``.,!?`` follows a letter, as a word of its own."""
+    cut = (words.end - words.start > 1) & _CLOSING[words.data[words.end - 1]] & _LETTER[words.data[words.end - 2]]
+    at = np.flatnonzero(cut)
+    start = np.insert(words.start, at + 1, words.end[at] - 1)
+    end = np.insert(np.where(cut, words.end - 1, words.end), at + 1, words.end[at])
+    doc = np.insert(words.doc, at + 1, words.doc[at])
+    return Words(words.data, words.offsets, start, end, doc, span_hash(running_hash(words.data), start, end))
 
 
 class WordTokens:
     """Encodes each distinct word once and copies its ids to all its places.
 
-    Gives the ids of encoding the whole text, for a tokenizer that drops white
-    space and never joins characters across it.
+    Gives the ids of encoding the whole text, for a tokenizer that folds case,
+    drops white space, and joins neither characters across it nor letters with
+    closing marks.
     """
 
     def __init__(self, tokenizer_file: str):
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.word_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.word_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[int, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, bounds of each text), with ``end_id`` after every text."""
-        words = find_words(data, offsets)
+        # Names of special tokens hold "<|" and are told apart by case.
+        words = _cut_closing_marks(find_words(data, offsets, lower=b"<|" not in data.tobytes()))
         distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [k for k, key in enumerate(keys) if key not in self.known]
         if new:
-            raw = data.tobytes()
-            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
-            encoded = self.tokenizer.encode_batch([raw[a:b].decode("utf-8", "replace") for a, b in spans], add_special_tokens=False)
-            for k, found in zip(new, encoded, strict=True):
-                self.known[keys[k]] = np.array(found.ids, "<u4").tobytes()
+            self._learn([keys[k] for k in new], words, first[new])
         own = [self.known[key] for key in keys]
         flat = np.append(np.frombuffer(b"".join(own), "<u4"), np.uint32(end_id))
         size = np.array([len(x) // 4 for x in own], np.int64)
@@ -48,3 +75,21 @@ class WordTokens:
         ends = np.cumsum(size)
         ids = flat[np.repeat(begin - (ends - size), size) + np.arange(ends[-1])]
         return ids, np.concatenate([[0], ends[after + np.arange(docs)]])
+
+    def _learn(self, keys: list[int], words: Words, at: np.ndarray) -> None:
+        """Encode new words: those of letters alone many at a time, the others one by one."""
+        raw = words.data.tobytes()
+        start, end = words.start[at], words.end[at]
+        other = np.concatenate([[0], np.cumsum(~_letters(words.data))])
+        plain = other[end] == other[start]
+        text = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+        together = np.flatnonzero(plain).tolist()
+        for first in range(0, len(together), TOGETHER):
+            part = together[first : first + TOGETHER]
+            ids = np.array(self.tokenizer.encode(" ".join([text[k] for k in part]), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.word_end[ids]) + 1
+            for k, own in zip(part, np.split(ids, ends[:-1]), strict=True):
+                self.known[keys[k]] = own.tobytes()
+        rest = np.flatnonzero(~plain).tolist()
+        for k, found in zip(rest, self.tokenizer.encode_batch_fast([text[k] for k in rest], add_special_tokens=False), strict=True):
+            self.known[keys[k]] = np.array(found.ids, "<u4").tobytes()

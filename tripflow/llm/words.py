@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 BLANKS = b" \t\n\x0b\x0c\r"
-CHUNK_BYTES = 2 << 20
+# Bytes worked on at a time; tables of 8 bytes per byte of text stay small.
+CHUNK_BYTES = 512 << 10
 _BASE = np.uint64(0x9E3779B97F4A7C13 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers: dict[int, np.ndarray] = {}
@@ -34,11 +35,23 @@ def _powers_of(base: np.uint64, n: int) -> np.ndarray:
         table = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
         table[0] = 1
         table = np.cumprod(table, dtype=np.uint64)
-        if n <= CHUNK_BYTES + 1:
+        if n <= 4 * CHUNK_BYTES:
             _powers[int(base)] = table
     return table[:n]
 
 
+def running_hash(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hash`` gives the hash of any stretch of ``data``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of stretches; equal bytes have equal hashes wherever they stand."""
+    return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, len(sums))[start])
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: ``start`` and ``end`` are byte positions in ``data``."""
@@ -97,11 +110,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     after[:-1] = ~inside[1:]
     start = np.flatnonzero(inside & (before | edge[:-1]))
     end = np.flatnonzero(inside & (after | edge[1:])) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, n), out=sums[1:])
-    raw = (sums[end] - sums[start]) * _powers_of(_INVERSE, n + 1)[start]
     doc = np.searchsorted(offsets, start, side="right") - 1
-    return Words(data, offsets, start, end, doc, mix(raw))
+    return Words(data, offsets, start, end, doc, span_hash(running_hash(data), start, end))
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
