@@ -84,7 +84,9 @@ def parse_us_second(c: ColumnOrName) -> Column:
     c = _col(c)
     parts = F.split(c, "[/ :]")
     month, day, year, hour, minute, second = [parts.getItem(i).cast("int") for i in range(6)]
-    return F.when(_mask(c).isin(*US_SECOND_MASKS), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    # A second of 60 would otherwise become the next minute.
+    valid = _mask(c).isin(*US_SECOND_MASKS) & (parts.getItem(5).try_cast("int") < 60)
+    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def hour_start(ts: ColumnOrName) -> Column:

@@ -36,6 +36,9 @@ def weather_index_mapping(trip_weather: DataFrame) -> DataFrame:
 
 ZONE_HOUR_KEYS = ["year", "month", "day", "hour", "weather", "temp", "zone", "dayofweek"]
 
+# A demand row's key, which decides its side of the train and test split.
+SPLIT_KEYS = ["year", "month", "day", "hour", "zone"]
+
 
 def zone_hour_counts(zoned: DataFrame) -> DataFrame:
     """Pickups per clock hour and zone, keyed by weather class (partial aggregation on the map side)."""
@@ -129,7 +132,7 @@ def fit_demand_forest(
     indexer_model = indexer.fit(assembler.transform(demand))
     categorical = {int(k): len(v) for k, v in indexer_model.categoryMaps.items()}
     bins = max([max_bins, *categorical.values()])
-    train, test = keyed_split(demand, split_keys or ["year", "month", "day", "hour", "zone"], train_fraction, seed)
+    train, test = keyed_split(demand, split_keys or SPLIT_KEYS, train_fraction, seed)
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -151,6 +154,14 @@ def fit_demand_forest(
     return DemandForest(model=model, max_bins=bins, categorical=categorical, train=train, test=test)
 
 
+def load_demand_forest(path: str, demand: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> DemandForest:
+    """A saved forest with the same split of ``demand`` that it was trained on."""
+    model = PipelineModel.load(path)
+    categorical = {int(k): len(v) for k, v in model.stages[1].categoryMaps.items()}
+    train, test = keyed_split(demand, SPLIT_KEYS, train_fraction, seed)
+    return DemandForest(model, model.stages[-1].getOrDefault("maxBins"), categorical, train, test)
+
+
 def predict_demand(model: PipelineModel, demand: DataFrame) -> DataFrame:
     """Add ``prediction`` (predicted pickups) to demand rows."""
     return model.transform(demand).drop("raw_features", "features")

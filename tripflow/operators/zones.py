@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +119,7 @@ def sweep_k(
     seed: int = 42,
     parallelism: int | None = None,
 ) -> list[tuple[str, int, float]]:
-    """One k-means fit per (end, k); returns ``(end, k, sse)`` with ``sse`` the training cost.
+    """One k-means fit per (end, k); returns ``(end, k, sse)``, the cost of the fitted centres.
 
     Each fit is itself distributed.  The fits are independent, so several
     are submitted at once from a thread pool (by default four per core,
@@ -133,14 +134,40 @@ def sweep_k(
         spark = next(iter(cached.values())).sparkSession
         workers = parallelism or min(32, max(4, 4 * spark.sparkContext.defaultParallelism))
 
-        def fit(task: tuple[str, int]) -> tuple[str, int, float]:
+        def fit(task: tuple[str, int]) -> tuple[str, int, np.ndarray]:
             end, k = task
             model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(cached[end])
-            return end, k, float(model.summary.trainingCost)
+            return end, k, np.array(model.clusterCenters())
 
         tasks = [(end, k) for end in cached for k in ks]
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            return list(pool.map(fit, tasks))
+            fitted = list(pool.map(fit, tasks))
+        costs = {end: fitted_costs(df, {k: c for e, k, c in fitted if e == end}) for end, df in cached.items()}
+        return [(end, k, costs[end][k]) for end, k, _ in fitted]
     finally:
         for df in cached.values():
             df.unpersist()
+
+
+def fitted_costs(points: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, float]:
+    """Sum of squared distances of ``features`` to the nearest centre, for every model in one pass.
+
+    A fit's own summary gives the cost before its last update of the centres,
+    which differs unless the fit has converged.
+    """
+
+    def partial(batches):
+        total = dict.fromkeys(centers, 0.0)
+        for batch in batches:
+            xy = np.stack([batch["x"].to_numpy(), batch["y"].to_numpy()], axis=1)
+            for k, table in centers.items():
+                step = max(1, 1_000_000 // len(table))
+                for i in range(0, len(xy), step):
+                    d = xy[i : i + step, None, :] - table[None, :, :]
+                    total[k] += float((d * d).sum(axis=2).min(axis=1).sum())
+        yield pd.DataFrame({"k": list(total), "cost": list(total.values())})
+
+    point = vector_to_array("features")
+    rows = points.select(point[0].alias("x"), point[1].alias("y")).mapInPandas(partial, "k long, cost double")
+    found = {r["k"]: r["cost"] for r in rows.groupBy("k").agg(F.sum("cost").alias("cost")).collect()}
+    return {k: found.get(k, 0.0) for k in centers}

@@ -3,15 +3,16 @@
 Each job reads a folder of landing tables.  The stages several jobs use are
 built here: clean taxi trips, prepared hourly weather, trip-weather rows
 and the zone model.  Hourly weather is small and fixed by the span of hours,
-so it is prepared once per session and input folder, stored as a table in
-the shared folder and read back from there.  Clean trips and trip-weather
-rows are stored the same way for the many jobs that start from them, so the
-raw text is parsed once per session; the flagship report and the streams
-still run straight from the raw tables.
+so it is prepared once for the present input files, stored as a table in the
+shared folder and read back from there.  Clean trips and trip-weather rows are
+stored the same way for the many jobs that start from them, so the raw text is
+parsed once; when files arrive or change, the next job stores a new copy.  The
+flagship report and the streams run straight from the raw tables.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,15 @@ from tripflow.operators.joins import HOURLY_BROADCAST_LIMIT, join_weather
 from tripflow.operators.trips import TRIP_COLUMNS, clean_yellow_trips, with_pickup_partition
 from tripflow.operators.weather import prepare_hourly_weather
 from tripflow.sources.layouts import YELLOW_TABLES
-from tripflow.sources.sinks import latest_complete, write_table
-from tripflow.sources.tables import read_table
+from tripflow.sources.sinks import filesystem, latest_complete, write_table
+from tripflow.sources.tables import read_table, table_path
 from tripflow.workspace import output_path
 
+WEATHER_TABLES = ["weather_reports"]
+TRIP_WEATHER_TABLES = [*YELLOW_TABLES, *WEATHER_TABLES]
+# Part of every stored stage's version; raise it when a cleaning rule changes.
+STAGE_VERSION = 1
+
 _memo: dict[tuple, object] = {}
 _lock = threading.Lock()
 
@@ -45,9 +51,34 @@ def memoized(spark: SparkSession, key: tuple, build):
         return _memo[k]
 
 
-def forget(spark: SparkSession, *key) -> None:
-    with _lock:
-        _memo.pop(_memo_key(spark, *key), None)
+def input_version(spark: SparkSession, folder: str, tables: list[str]) -> str:
+    """A text that changes whenever a file of the tables is added, removed or rewritten."""
+    files = []
+    for name in tables:
+        fs, path = filesystem(spark, table_path(folder, name))
+        waiting = [path]
+        while waiting:
+            for status in fs.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr((STAGE_VERSION, sorted(files))).encode()).hexdigest()[:16]
+
+
+def stored_stage(
+    spark: SparkSession, folder: str, name: str, tables: list[str], build, partition_by: list[str] | None = None
+) -> DataFrame:
+    """The stage ``name`` as stored for the present files of ``tables``.
+
+    The folder carries the version of the input, so new files lead to a new
+    copy, and an unchanged input reuses the complete copy of any session.
+    """
+    base = output_path(spark, folder, "tables", name, input_version(spark, folder, tables))
+    planned = build()
+    if latest_complete(spark, base) is None:
+        write_table(planned, base, partition_by=partition_by)
+    return spark.read.schema(planned.schema).parquet(latest_complete(spark, base))
 
 
 def yellow_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -60,23 +91,22 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_weather(spark: SparkSession, folder: str, keep: str = "last") -> DataFrame:
-    """Prepared hourly weather, stored once per session in the shared folder.
+    """Prepared hourly weather, stored in the shared folder until the reports change.
 
-    Its row count is taken once when it is stored; when it is within
+    When its row count is within
     ``HOURLY_BROADCAST_LIMIT`` the returned table carries a broadcast hint,
     so every join with it ships it to the executors instead of shuffling
     the trips.
     """
 
-    def build() -> tuple[str, int]:
-        hourly = prepare_hourly_weather(read_table(spark, folder, "weather_reports"), keep=keep)
-        base = output_path(spark, folder, "tables", f"hourly_weather_{keep}")
-        stored = write_table(hourly, base)
-        return latest_complete(spark, base), stored.count()
-
-    path, rows = memoized(spark, ("hourly_weather", folder, keep), build)
-    table = spark.read.parquet(path)
-    return F.broadcast(table) if rows <= HOURLY_BROADCAST_LIMIT else table
+    table = stored_stage(
+        spark,
+        folder,
+        f"hourly_weather_{keep}",
+        WEATHER_TABLES,
+        lambda: prepare_hourly_weather(read_table(spark, folder, "weather_reports"), keep=keep),
+    )
+    return F.broadcast(table) if table.count() <= HOURLY_BROADCAST_LIMIT else table
 
 
 def trip_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,28 +115,31 @@ def trip_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean trips stored once per session, partitioned by pickup year and month.
+    """Clean trips of the present input, stored partitioned by pickup year and month.
 
     Many jobs start from the clean trips; reading the typed, partitioned
     table is far cheaper than parsing every raw text field again, and the
     stored files also cut lineage for later stages.
     """
 
-    def build() -> str:
-        base = output_path(spark, folder, "tables", "clean_trips")
-        write_table(with_pickup_partition(clean_trips(spark, folder)), base, partition_by=["year", "month"])
-        return latest_complete(spark, base)
-
-    return spark.read.parquet(memoized(spark, ("clean_trips", folder), build)).select(*TRIP_COLUMNS)
+    stored = stored_stage(
+        spark,
+        folder,
+        "clean_trips",
+        list(YELLOW_TABLES),
+        lambda: with_pickup_partition(clean_trips(spark, folder)),
+        partition_by=["year", "month"],
+    )
+    return stored.select(*TRIP_COLUMNS)
 
 
 def stored_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Trip-weather rows stored once per session; the reports, zones and demand jobs read them."""
-
-    def build() -> str:
-        base = output_path(spark, folder, "tables", "trip_weather")
-        joined = join_weather(stored_clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None)
-        write_table(joined, base)
-        return latest_complete(spark, base)
-
-    return spark.read.parquet(memoized(spark, ("trip_weather", folder), build))
+    """Trip-weather rows of the present input, stored; the reports, zones and demand jobs read them."""
+
+    return stored_stage(
+        spark,
+        folder,
+        "trip_weather",
+        TRIP_WEATHER_TABLES,
+        lambda: join_weather(stored_clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None),
+    )

@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import demand as D
 from tripflow.operators import zones as Z
-from tripflow.plans.common import memoized, stored_trip_weather
+from tripflow.plans.common import TRIP_WEATHER_TABLES, input_version, memoized, stored_stage, stored_trip_weather
 from tripflow.plans.zones import saved_zone_model, zone_centers
-from tripflow.sources.sinks import latest_complete, new_run_folder, write_table
+from tripflow.sources.sinks import latest_complete, mark_complete, new_run_folder
 from tripflow.workspace import output_path
 
 # Forest settings of the study: 500 trees, 32 bins (raised when a
 # categorical feature has more values), depth 5, 70/30 split.
-# Upper bound on the files of the stored demand table: enough for parallel
-# training on a large cluster without a flood of tiny files.
-DEMAND_FILES = 256
-
 FOREST = {"num_trees": 500, "max_bins": 32, "max_depth": 5, "train_fraction": 0.7, "seed": 42}
 
 
@@ -31,22 +27,15 @@ def _model_tag(spark: SparkSession, folder: str) -> str:
 
 
 def demand_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly zone demand table for the saved zone model, written once per session."""
-    tag = _model_tag(spark, folder)
-
-    def build() -> str:
+    """The hourly zone demand table for the saved zone model and the present input, stored."""
+    def build() -> DataFrame:
         zoned = Z.assign_zones(stored_trip_weather(spark, folder), zone_centers(spark, folder))
-        demand = D.hourly_demand(zoned)
-        base = output_path(spark, folder, "tables", "hourly_zone_demand", tag)
         # The table is small (one row per zone-hour) but feeds many passes of
         # forest training and scoring, so it is stored spread over the cores
-        # (at most DEMAND_FILES files) rather than in the one file an adaptive
-        # shuffle would coalesce it to.
-        files = max(1, min(spark.sparkContext.defaultParallelism, DEMAND_FILES))
-        write_table(demand.repartition(files), base)
-        return latest_complete(spark, base)
+        # rather than in the one file an adaptive shuffle would coalesce it to.
+        return D.hourly_demand(zoned).repartition(max(1, spark.sparkContext.defaultParallelism))
 
-    return spark.read.parquet(memoized(spark, ("demand", folder, tag), build))
+    return stored_stage(spark, folder, f"hourly_zone_demand/{_model_tag(spark, folder)}", TRIP_WEATHER_TABLES, build)
 
 
 def hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,22 +49,23 @@ def demand_band_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_forest(spark: SparkSession, folder: str) -> D.DemandForest:
-    """The forest trained on the current demand table, once per session; the model is saved too."""
-    tag = _model_tag(spark, folder)
+    """The forest of the current demand table: loaded if one was saved for it, else trained and saved."""
+    tag, version = _model_tag(spark, folder), input_version(spark, folder, TRIP_WEATHER_TABLES)
+    settings = "-".join(str(v) for v in FOREST.values())
+    base = output_path(spark, folder, "models", "demand_forest", tag, version, settings)
 
     def build() -> D.DemandForest:
-        forest = D.fit_demand_forest(
-            demand_table(spark, folder),
-            num_trees=FOREST["num_trees"],
-            max_bins=FOREST["max_bins"],
-            max_depth=FOREST["max_depth"],
-            train_fraction=FOREST["train_fraction"],
-            seed=FOREST["seed"],
-        )
-        forest.model.save(new_run_folder(output_path(spark, folder, "models", "demand_forest", tag)))
+        demand = demand_table(spark, folder)
+        saved = latest_complete(spark, base)
+        if saved:
+            return D.load_demand_forest(saved, demand, FOREST["train_fraction"], FOREST["seed"])
+        forest = D.fit_demand_forest(demand, **FOREST)
+        path = new_run_folder(base)
+        forest.model.save(path)
+        mark_complete(spark, path)
         return forest
 
-    return memoized(spark, ("forest", folder, tag), build)
+    return memoized(spark, ("forest", base), build)
 
 
 def train_demand_forest(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tripflow.workspace import output_path
 def ingest_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips of 2013-2015 in one typed layout, stored partitioned by pickup year and month.
 
-    The cleaned rows are written once per session into a new folder of the
+    The cleaned rows of the present input are written once into a new folder of the
     shared output area and returned read back, so the result is the stored
     table that the other jobs read too.
     """
@@ -73,7 +73,7 @@ def land_trip_month_partitions(
             wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
         trips = trips.filter(wanted)
     run = land_partitions(trips, trip_table_path(spark, folder), ["year", "month"])
-    counts = spark.read.parquet(run).groupBy("year", "month").agg(F.count(F.lit(1)).alias("trips"))
+    counts = spark.read.schema(trips.schema).parquet(run).groupBy("year", "month").agg(F.count(F.lit(1)).alias("trips"))
     return counts.select(F.col("year").cast("int"), F.col("month").cast("int"), "trips")
 
 

@@ -51,6 +51,12 @@ def latest_complete(spark: SparkSession, base: str, marker: str = "_SUCCESS") ->
     return None
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark an output made of several writes as finished, so that ``latest_complete`` finds it."""
+    fs, marker = filesystem(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+
+
 def write_csv_report(df: DataFrame, base: str, single_file: bool = True) -> DataFrame:
     """Write a report as headed CSV into a new run folder and return it read back.
 
@@ -81,16 +87,19 @@ def write_table(df: DataFrame, base: str, partition_by: list[str] | None = None)
     rather than recomputing the plan, which also survives executor loss.
     """
     path = new_run_folder(base)
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _writer(df, partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_latest_table(spark: SparkSession, base: str) -> DataFrame | None:
-    path = latest_complete(spark, base)
-    return spark.read.parquet(path) if path else None
+def _writer(df: DataFrame, partition_by: list[str] | None):
+    """A writer whose file count follows the size of each partition, not tasks times partitions.
+
+    The rebalance hint lets adaptive execution merge a partition's small
+    pieces and split a large one over several tasks.
+    """
+    if not partition_by:
+        return df.write
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
 def land_partitions(df: DataFrame, base: str, partition_by: list[str]) -> str:
@@ -103,7 +112,7 @@ def land_partitions(df: DataFrame, base: str, partition_by: list[str]) -> str:
     partition.
     """
     run = new_run_folder(base)
-    df.write.partitionBy(*partition_by).parquet(run)
+    _writer(df, partition_by).parquet(run)
     return run
 
 

@@ -23,7 +23,7 @@ from tripflow.operators import services as SV
 from tripflow.operators import weather as W
 from tripflow.operators import zones as Z
 from tripflow.operators import demand as D
-from tripflow.operators.joins import join_weather
+from tripflow.operators.joins import attach_hour_weather
 from tripflow.operators.trips import TRIP_COLUMNS, clean_yellow_trips, with_pickup_partition
 from tripflow.plans.common import hourly_weather
 from tripflow.plans.zones import saved_zone_model, zone_centers
@@ -35,7 +35,7 @@ from tripflow.workspace import output_path
 
 # Bumped whenever a job's state layout changes, so an old checkpoint is
 # never resumed by a job that cannot read it.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 # Files per micro-batch: bounds the size of one batch on a landing folder
 # with very many files, and sets how much work a restart can repeat.
@@ -124,49 +124,51 @@ def streaming_hourly_pickup_counts(spark: SparkSession, folder: str) -> DataFram
 # -- conditions report -------------------------------------------------------
 
 
-def conditions_updates(trips: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Counts per weather class, hour and weekday; ``hourly`` is the static (broadcast) weather table."""
-    tw = join_weather(trips, hourly, broadcast_limit=None)
-    return tw.groupBy("weather", "hour", "dayofweek").agg(F.count(F.lit(1)).alias("num"))
+def conditions_from_hours(hours: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Counts per weather class, hour and weekday from pickups per clock hour and current weather."""
+    timed = hours.withColumnRenamed("hour_start", "pickup_time")
+    joined = attach_hour_weather(timed, hourly, ["weather", "dayofweek"], broadcast_limit=None)
+    by = joined.groupBy("weather", F.hour("pickup_time").alias("hour"), "dayofweek")
+    return by.agg(F.sum("num").alias("num"))
 
 
 def streaming_conditions_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The weather x hour x weekday report kept current from the raw trip streams."""
-    sink, checkpoint = _paths(spark, folder, "conditions")
-    updates = conditions_updates(clean_yellow_trips(yellow_streams(spark, folder)), hourly_weather(spark, folder))
-    append_updates(updates, sink, checkpoint).awaitTermination()
-    maybe_compact(spark, sink, ["weather", "hour", "dayofweek"], ["num"])
-    return latest_per_key(
-        spark, sink, ["weather", "hour", "dayofweek"], ["num"], "weather string, hour int, dayofweek int, num bigint"
-    )
+    """The weather x hour x weekday report kept current from the raw trip streams.
+
+    The stream keeps pickups per hour, and the weather is joined when the
+    report is read.  A trip therefore counts even if its weather arrives later.
+    """
+    return conditions_from_hours(streaming_hourly_pickup_counts(spark, folder), hourly_weather(spark, folder))
 
 
 # -- zone demand -------------------------------------------------------------
 
 
-def zone_demand_updates(trips: DataFrame, hourly: DataFrame, centers: Z.Centers) -> DataFrame:
-    """Zone-hour counts keyed by weather class; the class is numbered when the table is read."""
-    zoned = Z.assign_zones(join_weather(trips, hourly, broadcast_limit=None), centers)
-    return D.zone_hour_counts(zoned)
+def zone_hour_updates(trips: DataFrame, centers: Z.Centers) -> DataFrame:
+    """Pickups per clock hour and zone; weather plays no part yet."""
+    zoned = Z.assign_zones(trips.filter(F.col("pickup_time").isNotNull()), centers)
+    return zoned.groupBy(hour_start("pickup_time").alias("hour_start"), "zone").agg(F.count(F.lit(1)).alias("num"))
 
 
 def streaming_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly zone demand kept current from the trip streams with the saved zone model."""
+    """Hourly zone demand kept current from the trip streams with the saved zone model.
+
+    Weather is joined when the table is read, so trips may arrive before it.
+    """
     tag = saved_zone_model(spark, folder).rstrip("/").split("/")[-1]
     sink, checkpoint = _paths(spark, folder, f"zone_demand/{tag}")
-    updates = zone_demand_updates(
-        clean_yellow_trips(yellow_streams(spark, folder)), hourly_weather(spark, folder), zone_centers(spark, folder)
-    )
+    updates = zone_hour_updates(clean_yellow_trips(yellow_streams(spark, folder)), zone_centers(spark, folder))
     append_updates(updates, sink, checkpoint).awaitTermination()
-    maybe_compact(spark, sink, D.ZONE_HOUR_KEYS, ["num"])
+    maybe_compact(spark, sink, ["hour_start", "zone"], ["num"])
     counts = latest_per_key(
-        spark,
-        sink,
-        D.ZONE_HOUR_KEYS,
-        ["num"],
-        "year int, month int, day int, hour int, weather string, temp double, zone int, dayofweek int, num bigint",
+        spark, sink, ["hour_start", "zone"], ["num"], "hour_start timestamp_ntz, zone int, num bigint"
+    ).withColumnRenamed("hour_start", "pickup_time")
+    joined = attach_hour_weather(
+        counts, hourly_weather(spark, folder), ["weather", "temp", "dayofweek"], broadcast_limit=None
     )
-    return D.demand_from_counts(counts)
+    parts = {"year": F.year, "month": F.month, "day": F.dayofmonth, "hour": F.hour}
+    timed = joined.select("*", *[part("pickup_time").alias(name) for name, part in parts.items()])
+    return D.demand_from_counts(timed.select(*D.ZONE_HOUR_KEYS, "num"))
 
 
 # -- bike routes -------------------------------------------------------------
