@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 from tripflow.llm.words import Words, find_words, running_hash, span_hash
 
-# Words remembered per task; the memory is emptied when full.
-REMEMBERED = 200_000
+# Words remembered per task.  When so many are new, those not met since the last time are forgotten.
+REMEMBERED = 250_000
 # Words of letters alone that are encoded in one call; each ends with a token that ends a word.
 TOGETHER = 2000
 _CLOSING = np.zeros(256, bool)
@@ -51,6 +51,7 @@ class WordTokens:
         self.word_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.word_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, bounds of each text), with ``end_id`` after every text."""
@@ -59,8 +60,14 @@ class WordTokens:
         distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
+            self.older, self.known = self.known, {}
+        missing = [k for k, key in enumerate(keys) if key not in self.known]
+        new = []
+        for k in missing:
+            if (found := self.older.get(keys[k])) is None:
+                new.append(k)
+            else:
+                self.known[keys[k]] = found
         if new:
             self._learn([keys[k] for k in new], words, first[new])
         own = [self.known[key] for key in keys]
@@ -87,9 +94,10 @@ class WordTokens:
         for first in range(0, len(together), TOGETHER):
             part = together[first : first + TOGETHER]
             ids = np.array(self.tokenizer.encode(" ".join([text[k] for k in part]), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.word_end[ids]) + 1
-            for k, own in zip(part, np.split(ids, ends[:-1]), strict=True):
-                self.known[keys[k]] = own.tobytes()
+            ends = (4 * (np.flatnonzero(self.word_end[ids]) + 1)).tolist()
+            encoded = ids.tobytes()
+            for k, a, b in zip(part, [0, *ends[:-1]], ends, strict=True):
+                self.known[keys[k]] = encoded[a:b]
         rest = np.flatnonzero(~plain).tolist()
         for k, found in zip(rest, self.tokenizer.encode_batch_fast([text[k] for k in rest], add_special_tokens=False), strict=True):
             self.known[keys[k]] = np.array(found.ids, "<u4").tobytes()
