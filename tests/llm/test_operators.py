@@ -1,0 +1,225 @@
+"""Training-data operators against brute force, exact round trips and held-out accuracy, on rows made here.
+
+All texts, ids and vectors are made up for these tests.
+"""
+
+import os
+import random
+import re
+import zlib
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tripflow.llm.chat_format import PART_TYPE, chat_digests, format_chats, read_back
+from tripflow.llm.exact_topk import exact_top_k
+from tripflow.llm.hyper_langid import UNKNOWN, identify, learn_prototypes
+from tripflow.llm.jaccard_join import jaccard_groups, one_per_group
+from tripflow.llm.line_rules import clean_documents, judge_lines
+from tripflow.llm.links import linked_sets
+from tripflow.llm.packing import crc_of_rest, make_plan, pack_documents
+from tripflow.llm.paragraph_dedup import repeated_passages, without_repeats
+from tripflow.llm.piece_nbest import Pieces, segment_documents
+from tripflow.llm.quality_ftrl import fit, score_quality
+from tripflow.llm.token_counts import ByteTokens, section_tokens
+
+DOCS = "doc_id long, text string, node string, lang string"
+WORD = re.compile("[^\x20\x09-\x0d]+")
+
+
+def vocabulary(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def prose(rng, words):
+    return " ".join("".join(rng.choice(["ka", "lo", "mi", "ter", "un", "ves"]) for _ in range(3)) for _ in range(words))
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    """Plain and copied texts, odd rows, and a column that clashes with names the operators use inside."""
+    rng = random.Random(1)
+    rows = []
+    for k in range(30):
+        text = prose(rng, 120)
+        rows.append((3 * k, text))
+        if k % 3 == 0:
+            words = text.split()
+            words[60] = "changed"
+            rows += [(3 * k + 1, " ".join(words)), (3 * k + 2, text.upper())]
+    rows += [(1000, None), (1001, ""), (1002, " \n "), (1003, "two words"), (1004, "Two Words"), (1005, "é ß 漢字"), (0, rows[0][1])]
+    rows.append((1006, prose(rng, 20_000)))
+    return spark.createDataFrame([(i, t, "x", "aa") for i, t in rows], DOCS).cache()
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], DOCS)
+
+
+def test_jaccard_groups_equal_brute_force(docs):
+    fold = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    sets = {}
+    for row in docs.collect():
+        w = WORD.findall((row.text or "").translate(fold))
+        sets[row.doc_id] = {tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
+    group = {i: i for i in sets}
+    for _ in range(3):
+        for a in sets:
+            for b in sets:
+                both = len(sets[a] & sets[b])
+                if both and 100 * both >= 90 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = jaccard_groups(docs).collect()
+    assert len(found) == docs.count()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
+    kept = one_per_group(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
+    assert kept.columns == docs.columns
+
+
+def test_linked_sets_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(3)
+    base = rng.choice(2000, 60, replace=False)
+    sets = []
+    for _ in range(60):
+        own = base.copy()
+        own[rng.choice(60, rng.integers(0, 6), replace=False)] = rng.integers(2000, 2400)
+        sets.append(np.unique(own).astype(np.uint64))
+
+    def groups(pairs):
+        label = list(range(len(sets)))
+        for a, b in pairs:
+            label = [min(label[a], label[b]) if x in (label[a], label[b]) else x for x in label]
+        return label
+
+    linked = [
+        (a, b)
+        for a in range(60)
+        for b in range(a)
+        if 10 * len(np.intersect1d(sets[a], sets[b])) >= 9 * len(np.union1d(sets[a], sets[b]))
+    ]
+    assert groups(linked_sets(sets, 9, 10)) == groups(linked)
+
+
+def test_repeated_passage_is_found_and_cut_once(spark):
+    rng = random.Random(2)
+    passage = " ".join(prose(rng, 18).capitalize() + "." for _ in range(4))
+    own = {i: prose(rng, 40).capitalize() + "." for i in range(6)}
+    rows = [(i, f"{t} {passage}" if i in (1, 4) else t, "x", None) for i, t in own.items()]
+    table = spark.createDataFrame([*rows, (9, None, None, None), (None, passage, None, None)], DOCS)
+    found = repeated_passages(table).collect()
+    assert {(r.doc_id, r.removed) for r in found} == {(1, False), (4, True)}
+    left = {r.doc_id: r.text for r in without_repeats(table).collect() if r.doc_id is not None}
+    assert left == {i: own[4] if i == 4 else t for i, t, *_ in rows} | {9: None}
+
+
+def test_packing_returns_every_token_once(docs):
+    from tokenizers import Tokenizer
+
+    file = vocabulary("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    pieces = pack_documents(docs.dropDuplicates(["doc_id"]), file).toPandas()
+    for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
+        ids = np.array([*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, 1], "<u4")
+        assert own.start.tolist() == (own.length.cumsum() - own.length).tolist() and own.length.sum() == len(ids)
+        for p in own.itertuples():
+            assert zlib.crc32(ids[p.start : p.start + p.length].tobytes()) == p.ids_crc32
+    in_place = pieces.sort_values(["sequence_id", "offset"])
+    ends = in_place.groupby("sequence_id").length.cumsum()
+    assert (ends - in_place.length == in_place.offset).all() and ends.max() <= 2048
+
+
+def test_plan_fills_windows_for_one_hot_length():
+    histogram = np.zeros(2049, np.int64)
+    histogram[[1500, 548, 300, 2048]] = 10_000, 500, 40, 7
+    plan = make_plan(histogram)
+    loose = int((plan.step > 0).any())
+    assert plan.windows >= 507 and loose
+    assert crc_of_rest(zlib.crc32(b"abcdef"), zlib.crc32(b"ab"), 4) == zlib.crc32(b"cdef")
+
+
+def test_section_tokens_add_up(docs):
+    file = vocabulary("byte_bpe_50k.tiktoken")
+    encoder = ByteTokens(file)
+    for row in section_tokens(docs, file).groupBy("doc_id", "doc_tokens").agg(F.sum("n_tokens").alias("n")).collect():
+        assert row.n % max(row.doc_tokens, 1) == 0
+    assert encoder.starts("a\nb").tolist() == [0, 1, 2]
+
+
+def test_segmentations_decode_to_their_text(docs):
+    file = vocabulary("piece_bpe_32k.model")
+    pieces = Pieces(file)
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    found = segment_documents(docs.where("doc_id < 1006"), file, n=3).collect()
+    for row in found:
+        assert pieces.decode(row.pieces) == texts[row.doc_id]
+    best = {r.doc_id: r.score for r in found if r["rank"] == 1}
+    assert all(r.score <= best[r.doc_id] for r in found)
+
+
+def test_top_k_equals_brute_force_with_ties(spark):
+    rng = np.random.default_rng(4)
+    vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(250)} | {300: [1.0] * 8, 301: [1.0] * 8}
+    odd = [(400, None), (401, [None] * 8), (402, [float("nan")] * 8)]
+    table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<double>")
+    whole = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in vectors.items()}
+    want = set()
+    for q in (i for i in whole if i % 100 == 0):
+        ranked = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:10]
+        want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(ranked)}
+    assert {tuple(r) for r in exact_top_k(table, F.col("vec_id") % 100 == 0).collect()} == want
+
+
+def test_chats_read_back_with_attachments(spark):
+    text = "</s>[INST] <|end|> <\\ [\\ ok"
+    part = {"type": "text", "text": text, "ref": None, "width": None, "height": None, "seconds": None, "pages": None}
+    image = part | {"type": "image", "text": None, "ref": "a.png", "width": 56, "height": 30}
+    rows = [(1, 0, "user", [part, image]), (1, 1, "assistant", [part]), (1, 2, None, None)]
+    table = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{PART_TYPE}>")
+    row = read_back(format_chats(table)).first()
+    assert row.loss_text == text
+    assert [tuple(t) for t in row.turns] == [("user", text + "<|image:1|>"), ("assistant", text), ("", "")]
+    assert [tuple(a) for a in row.attachments] == [(1, "image", "a.png", 4)]
+
+
+def test_language_and_quality_learn_from_few_texts(spark):
+    rng = random.Random(5)
+    syllables = {"aa": ["the", "ing", "wh"], "bb": ["sch", "ung", "ein"]}
+    rows = [(k, " ".join("".join(rng.choices(syllables[s], k=3)) for _ in range(30)), None, s) for k in range(120) for s in [rng.choice(["aa", "bb"])]]
+    table = spark.createDataFrame([*rows, (900, None, None, "aa"), (901, "12 34", None, None)], DOCS)
+    found = {r.doc_id: r for r in identify(table, learn_prototypes(table.where("doc_id < 60"))).collect()}
+    assert all(found[k].lang_pred == lang for k, _, _, lang in rows)
+    assert found[900].lang_pred == found[901].lang_pred == UNKNOWN
+    weights = fit(table.where("doc_id < 60").withColumn("label", (F.col("lang") == "aa").cast("int")))
+    scored = {r.doc_id: r.score for r in score_quality(table, weights).collect()}
+    assert np.mean([(scored[k] > 0.5) == (lang == "aa") for k, _, _, lang in rows]) > 0.95
+    assert 0 <= scored[900] <= 1
+
+
+def test_line_rules_drop_menus_and_keep_prose(spark):
+    good = prose(random.Random(6), 40) + "."
+    menu = "Home | News | About | Login | Help | More"
+    table = spark.createDataFrame([(1, f"{good}\n{menu}", "x", None), (2, "\n".join([menu] * 9), None, None), (3, None, None, None)], DOCS)
+    assert {r.doc_id: r.kept for r in judge_lines(table).collect()} == {1: True, 2: False, 3: False}
+    assert [r.text for r in clean_documents(table).collect()] == [good + "\n"]
+
+
+def test_empty_tables_give_empty_results(spark, empty):
+    weights = np.zeros((1 << 18) + 1)
+    results = [
+        jaccard_groups(empty),
+        repeated_passages(empty),
+        judge_lines(empty),
+        identify(empty, learn_prototypes(empty)),
+        score_quality(empty, weights),
+        pack_documents(empty, vocabulary("word_bpe_49k.json")),
+        section_tokens(empty, vocabulary("byte_bpe_50k.tiktoken")),
+        segment_documents(empty, vocabulary("piece_bpe_32k.model")),
+        exact_top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") % 100 == 0),
+        chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
+    ]
+    assert [r.count() for r in results] == [0] * len(results)
+    assert np.array_equal(fit(empty.withColumn("label", F.lit(1))), weights)

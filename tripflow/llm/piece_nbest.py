@@ -28,6 +28,8 @@ SPACE = 32
 # Scores below this mark pieces that a model never uses.
 UNUSED = -1e8
 UNKNOWN_PENALTY = 10.0
+# Texts share the lattices of their common units within a run of this many bytes.
+RUN_BYTES = 1_500_000
 
 
 class Pieces:
@@ -240,7 +242,7 @@ def segment_documents(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model_file)
         for batch in batches:
-            for first, data, offsets in chunks(batch.column(1), 1 << 20):
+            for first, data, offsets in chunks(batch.column(1), RUN_BYTES):
                 found = segment(pieces, data, offsets, n)
                 rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 flat = [answer for f in found for answer in f]
