@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tripflow.llm.words import Words, find_words, running_hash, span_hash
+from tripflow.llm.words import Words, lower_letters, running_hash, span_hash, word_bounds
 
 # Words remembered per task.  When so many are new, those not met since the last time are forgotten.
 REMEMBERED = 250_000
@@ -26,14 +27,15 @@ def _letters(data: np.ndarray) -> np.ndarray:
     return found
 
 
-def _cut_closing_marks(words: Words) -> Words:
-    """Words with their last mark, where one of ``.,!?`` follows a letter, as a word of its own."""
-    cut = (words.end - words.start > 1) & _CLOSING[words.data[words.end - 1]] & _LETTER[words.data[words.end - 2]]
+def _words_and_marks(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """All words; a last mark of ``.,!?`` that follows a letter is a word of its own."""
+    start, end, doc = word_bounds(data, offsets)
+    cut = (end - start > 1) & _CLOSING[data[end - 1]] & _LETTER[data[end - 2]]
     at = np.flatnonzero(cut)
-    start = np.insert(words.start, at + 1, words.end[at] - 1)
-    end = np.insert(np.where(cut, words.end - 1, words.end), at + 1, words.end[at])
-    doc = np.insert(words.doc, at + 1, words.doc[at])
-    return Words(words.data, words.offsets, start, end, doc, span_hash(running_hash(words.data), start, end))
+    start = np.insert(start, at + 1, end[at] - 1)
+    end = np.insert(end - cut, at + 1, end[at])
+    doc = np.insert(doc, at + 1, doc[at])
+    return Words(data, offsets, start, end, doc, span_hash(running_hash(data), start, end))
 
 
 class WordTokens:
@@ -56,23 +58,23 @@ class WordTokens:
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, bounds of each text), with ``end_id`` after every text."""
         # Names of special tokens hold "<|" and are told apart by case.
-        words = _cut_closing_marks(find_words(data, offsets, lower=b"<|" not in data.tobytes()))
+        words = _words_and_marks(data if b"<|" in data.tobytes() else lower_letters(data), offsets)
         distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
-        missing = [k for k, key in enumerate(keys) if key not in self.known]
+        own = list(map(self.known.get, keys))
         new = []
-        for k in missing:
-            if (found := self.older.get(keys[k])) is None:
+        for k in [k for k, ids in enumerate(own) if ids is None]:
+            if (ids := self.older.get(keys[k])) is None:
                 new.append(k)
             else:
-                self.known[keys[k]] = found
+                own[k] = self.known[keys[k]] = ids
         if new:
-            self._learn([keys[k] for k in new], words, first[new])
-        own = [self.known[key] for key in keys]
+            for k, ids in zip(new, self._encode_words(words, first[new]), strict=True):
+                own[k] = self.known[keys[k]] = ids
         flat = np.append(np.frombuffer(b"".join(own), "<u4"), np.uint32(end_id))
-        size = np.array([len(x) // 4 for x in own], np.int64)
+        size = np.fromiter(map(len, own), np.int64, len(own)) // 4
         begin = np.cumsum(size) - size
         # The end id is one more word after the last word of every text.
         docs = len(offsets) - 1
@@ -83,21 +85,26 @@ class WordTokens:
         ids = flat[np.repeat(begin - (ends - size), size) + np.arange(ends[-1])]
         return ids, np.concatenate([[0], ends[after + np.arange(docs)]])
 
-    def _learn(self, keys: list[int], words: Words, at: np.ndarray) -> None:
-        """Encode new words: those of letters alone many at a time, the others one by one."""
+    def _encode_words(self, words: Words, at: np.ndarray) -> list[bytes]:
+        """Ids of the words at these places: those of letters alone many at a time, the others one by one."""
         raw = words.data.tobytes()
         start, end = words.start[at], words.end[at]
         other = np.concatenate([[0], np.cumsum(~_letters(words.data))])
         plain = other[end] == other[start]
-        text = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+        text = [raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+        found = [b""] * len(text)
         together = np.flatnonzero(plain).tolist()
         for first in range(0, len(together), TOGETHER):
             part = together[first : first + TOGETHER]
-            ids = np.array(self.tokenizer.encode(" ".join([text[k] for k in part]), add_special_tokens=False).ids, "<u4")
+            joined = b" ".join([text[k] for k in part]).decode("utf-8", "replace")
+            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
             ends = (4 * (np.flatnonzero(self.word_end[ids]) + 1)).tolist()
             encoded = ids.tobytes()
             for k, a, b in zip(part, [0, *ends[:-1]], ends, strict=True):
-                self.known[keys[k]] = encoded[a:b]
+                found[k] = encoded[a:b]
         rest = np.flatnonzero(~plain).tolist()
-        for k, found in zip(rest, self.tokenizer.encode_batch_fast([text[k] for k in rest], add_special_tokens=False), strict=True):
-            self.known[keys[k]] = np.array(found.ids, "<u4").tobytes()
+        others = [text[k].decode("utf-8", "replace") for k in rest]
+        for k, one in zip(rest, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            ids = one.ids
+            found[k] = pack(f"<{len(ids)}I", *ids)
+        return found

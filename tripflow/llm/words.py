@@ -20,6 +20,10 @@ CHUNK_BYTES = 512 << 10
 _BASE = np.uint64(0x9E3779B97F4A7C13 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers: dict[int, np.ndarray] = {}
+_BLANK = np.zeros(256, bool)
+_BLANK[list(BLANKS)] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -94,14 +98,15 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """All words of the texts, in order, with their hashes; ``lower`` folds A-Z first."""
-    if lower:
-        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data).astype(np.uint8)
+def lower_letters(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z folded to a-z."""
+    return _LOWER[data]
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the text that it stands in."""
     n = len(data)
-    blank = np.zeros(256, bool)
-    blank[list(BLANKS)] = True
-    inside = ~blank[data]
+    inside = ~_BLANK[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before = np.ones(n, bool)
@@ -110,7 +115,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     after[:-1] = ~inside[1:]
     start = np.flatnonzero(inside & (before | edge[:-1]))
     end = np.flatnonzero(inside & (after | edge[1:])) + 1
-    doc = np.searchsorted(offsets, start, side="right") - 1
+    return start, end, np.searchsorted(offsets, start, side="right") - 1
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
+    """All words of the texts, in order, with their hashes; ``lower`` folds A-Z first."""
+    if lower:
+        data = lower_letters(data)
+    start, end, doc = word_bounds(data, offsets)
     return Words(data, offsets, start, end, doc, span_hash(running_hash(data), start, end))
 
 
