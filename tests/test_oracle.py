@@ -38,6 +38,9 @@ CASES = {
     "ingest_bike_trips": (services.ingest_bike_trips, services_sql.INGEST_BIKE_TRIPS_SQL),
     "ingest_ridehail_pickups": (services.ingest_ridehail_pickups, services_sql.INGEST_RIDEHAIL_PICKUPS_SQL),
     "unify_service_trips": (services.unify_service_trips, services_sql.UNIFY_SERVICE_TRIPS_SQL),
+    "ingest_mapped_services": (services.ingest_mapped_services, services_sql.INGEST_MAPPED_SERVICES_SQL),
+    "service_trip_durations": (services.service_trip_durations, services_sql.SERVICE_TRIP_DURATIONS_SQL),
+    "service_route_comparison": (services.service_route_comparison, services_sql.SERVICE_ROUTE_COMPARISON_SQL),
     "service_monthly_profile": (services.service_monthly_profile, services_sql.SERVICE_MONTHLY_PROFILE_SQL),
     "service_hourly_profile": (services.service_hourly_profile, services_sql.SERVICE_HOURLY_PROFILE_SQL),
     "service_weekday_profile": (services.service_weekday_profile, services_sql.SERVICE_WEEKDAY_PROFILE_SQL),

@@ -125,6 +125,15 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return index(_col(end)) - index(_col(start))
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from ``start`` to ``end`` (zone-free times) on the wall clock, across midnight too."""
+    def index(c: Column) -> Column:
+        seconds = F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+        return F.unix_date(c.cast("date")).cast("bigint") * 86400 + seconds
+
+    return index(_col(end)) - index(_col(start))
+
+
 def add_hours(ts: ColumnOrName, hours: ColumnOrName) -> Column:
     """A zone-free time moved by whole ``hours`` (wall clock, no time zone involved)."""
     return _col(ts) + F.make_dt_interval(F.lit(0), _col(hours).cast("int"))

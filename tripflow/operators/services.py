@@ -6,13 +6,15 @@ four coordinates, so every comparison is a group-by over the union.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import NYC_BOX, BoundingBox, inside_box
-from tripflow.functions.parsing import day_of_week, parse_us_second
+from tripflow.functions.parsing import day_of_week, parse_decimal, parse_iso_second, parse_us_second
 from tripflow.operators.joins import bounded_broadcast
-from tripflow.operators.trips import TRIP_COLUMNS
+from tripflow.operators.trips import TRIP_COLUMNS, filter_bbox
 
 # A docking-station table is a small dimension; up to this many stations it
 # is shipped to every executor, beyond it the name lookup shuffles.
@@ -53,6 +55,54 @@ def ridehail_to_trips(raw: DataFrame, box: BoundingBox = NYC_BOX) -> DataFrame:
     return trips.filter(inside_box("pickup_latitude", "pickup_longitude", box))
 
 
+@dataclass(frozen=True)
+class ServiceMapping:
+    """How one service's table fills the common trip layout.
+
+    The four coordinates and the two times name columns.  ``service`` is a
+    fixed name; where ``service_column`` is given, that column names the
+    service instead (trimmed, lower-cased).  ``us_times`` says that times
+    read 'M/d/yyyy H:mm:ss' and not 'yyyy-MM-dd HH:mm:ss'.
+    """
+
+    pickup_time: str
+    dropoff_time: str
+    pickup_latitude: str
+    pickup_longitude: str
+    dropoff_latitude: str
+    dropoff_longitude: str
+    service: str | None = None
+    service_column: str | None = None
+    us_times: bool = False
+
+
+def mapped_to_trips(raw: DataFrame, mapping: ServiceMapping, box: BoundingBox = NYC_BOX) -> DataFrame:
+    """Trips of any service by its ``mapping``, both ends strictly inside ``box``.
+
+    Text that does not read as a time or a decimal number becomes NULL; a
+    NULL coordinate drops the trip, a NULL time does not.  A mapping that
+    names a missing column raises ``ValueError``.
+    """
+    if (mapping.service is None) == (mapping.service_column is None):
+        raise ValueError("a mapping needs either service or service_column")
+    named = [mapping.service_column, *[getattr(mapping, c) for c in TRIP_COLUMNS]]
+    missing = [c for c in named if c is not None and c not in raw.columns]
+    if missing:
+        raise ValueError(f"the mapping names missing columns: {', '.join(missing)}")
+    types = dict(raw.dtypes)
+    read_time = parse_us_second if mapping.us_times else parse_iso_second
+
+    def value(target: str) -> Column:
+        source = getattr(mapping, target)
+        if target.endswith("_time"):
+            return read_time(source)
+        return parse_decimal(source) if types[source] == "string" else F.col(source).cast("double")
+
+    service = F.lit(mapping.service) if mapping.service else F.lower(F.trim(F.col(mapping.service_column)))
+    trips = raw.select(service.alias("service"), *[value(c).alias(c) for c in TRIP_COLUMNS])
+    return filter_bbox(trips, box)
+
+
 def taxi_to_service(trips: DataFrame) -> DataFrame:
     return trips.select(F.lit("taxi").alias("service"), *TRIP_COLUMNS)
 

@@ -6,15 +6,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators import reports as R
+from tripflow.operators import service_comparison as SC
 from tripflow.operators import services as SV
 from tripflow.operators import zones as Z
 from tripflow.operators.joins import attach_hour_weather
-from tripflow.plans.common import hourly_weather, stored_clean_trips
+from tripflow.plans.common import hourly_weather, stored_clean_trips, stored_stage
 from tripflow.plans.zones import zone_centers
-from tripflow.sources.sinks import write_csv_report, write_table
+from tripflow.sources.layouts import YELLOW_TABLES
+from tripflow.sources.sinks import write_csv_report
 from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
 
+# Services beyond taxi, bike and ride-hail pickups, by landing table.
+FURTHER_SERVICES = {
+    "ridehail_trips": SV.ServiceMapping(
+        service_column="company",
+        pickup_time="pickup_datetime",
+        dropoff_time="dropoff_datetime",
+        pickup_latitude="pickup_lat",
+        pickup_longitude="pickup_lon",
+        dropoff_latitude="dropoff_lat",
+        dropoff_longitude="dropoff_lon",
+        us_times=True,
+    ),
+    "carshare_trips": SV.ServiceMapping(
+        service="carshare",
+        pickup_time="rental_start",
+        dropoff_time="rental_end",
+        pickup_latitude="start_lat",
+        pickup_longitude="start_lon",
+        dropoff_latitude="end_lat",
+        dropoff_longitude="end_lon",
+    ),
+}
+
 
 def bike_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Bike rides in the common trip layout (lazy)."""
@@ -44,10 +69,32 @@ def ingest_ridehail_pickups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unify_service_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """All service trips, stored partitioned by service and returned from the stored table."""
-    base = output_path(spark, folder, "tables", "service_trips")
-    stored = write_table(service_trips(spark, folder), base, ["service"])
-    return stored.select(*SV.SERVICE_COLUMNS)
+    """All service trips, stored once for the present input and returned from the stored table."""
+    tables = [*YELLOW_TABLES, "bike_trips", "ridehail_pickups"]
+    return stored_stage(spark, folder, "service_trips", tables, lambda: service_trips(spark, folder))
+
+
+def ingest_mapped_services(
+    spark: SparkSession, folder: str, mappings: dict[str, SV.ServiceMapping] = FURTHER_SERVICES
+) -> DataFrame:
+    """Trips of further services in the common layout, each table by the mapping given for it."""
+    return SV.unify_services(*[SV.mapped_to_trips(read_table(spark, folder, t), m) for t, m in mappings.items()])
+
+
+def whole_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of all services that record both ends (lazy)."""
+    taxi = SV.taxi_to_service(stored_clean_trips(spark, folder))
+    return SV.unify_services(taxi, bike_trips(spark, folder), ingest_mapped_services(spark, folder))
+
+
+def service_trip_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """How long trips of each service take, by hour of pickup."""
+    return SC.durations_by_hour(whole_trips(spark, folder))
+
+
+def service_route_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Who carries the trips and who is fastest on routes that several services serve."""
+    return SC.shared_routes(whole_trips(spark, folder))
 
 
 def service_monthly_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripflow.plans.trip_weather_sql import _BOX, _CLEAN_TRIPS_CTE, _hourly_weather_cte
+from tripflow.plans.trip_weather_sql import _BOX, _CLEAN_TRIPS_CTE, _dec, _hourly_weather_cte, _ts
 
 # 'M/d/yyyy H:mm:ss', leading zeros optional.
 _US = r"'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$'"
@@ -162,3 +162,58 @@ SELECT service, CAST(floor(pickup_latitude / 0.01) AS BIGINT) AS cell_lat,
        count(*) AS num, avg(pickup_latitude) AS latitude, avg(pickup_longitude) AS longitude
 FROM ridehail GROUP BY ALL"""
 )
+
+_WHOLE_TRIPS_CTE = (
+    _SERVICE_CTE
+    + f""",
+mapped AS (
+    SELECT * FROM (
+        SELECT lower(trim(company)) AS service, {_us('pickup_datetime')} AS pickup_time,
+               {_us('dropoff_datetime')} AS dropoff_time,
+               pickup_lat AS pickup_latitude, pickup_lon AS pickup_longitude,
+               dropoff_lat AS dropoff_latitude, dropoff_lon AS dropoff_longitude
+        FROM ridehail_trips
+        UNION ALL
+        SELECT 'carshare', {_ts('rental_start')}, {_ts('rental_end')},
+               {_dec('start_lat')}, {_dec('start_lon')}, {_dec('end_lat')}, {_dec('end_lon')}
+        FROM carshare_trips)
+    WHERE {_BOX}
+),
+whole_trips AS (
+    SELECT *, CASE WHEN dropoff_time > pickup_time THEN date_diff('second', pickup_time, dropoff_time) END AS seconds
+    FROM (SELECT 'taxi' AS service, * FROM clean_trips
+          UNION ALL SELECT * FROM bike
+          UNION ALL SELECT * FROM mapped)
+)"""
+)
+
+INGEST_MAPPED_SERVICES_SQL = "WITH " + _WHOLE_TRIPS_CTE + "\nSELECT * FROM mapped"
+
+SERVICE_TRIP_DURATIONS_SQL = (
+    "WITH "
+    + _WHOLE_TRIPS_CTE
+    + """
+SELECT service, CAST(hour(pickup_time) AS INTEGER) AS hour, count(*) AS trips, count(seconds) AS timed_trips,
+       quantile_disc(seconds, 0.5) AS median_seconds, quantile_disc(seconds, 0.9) AS p90_seconds
+FROM whole_trips WHERE pickup_time IS NOT NULL GROUP BY ALL"""
+)
+
+SERVICE_ROUTE_COMPARISON_SQL = (
+    "WITH "
+    + _WHOLE_TRIPS_CTE
+    + """,
+per_service AS (
+    SELECT CAST(floor(pickup_latitude / 0.01) AS BIGINT) AS from_cell_lat,
+           CAST(floor(pickup_longitude / 0.01) AS BIGINT) AS from_cell_lon,
+           CAST(floor(dropoff_latitude / 0.01) AS BIGINT) AS to_cell_lat,
+           CAST(floor(dropoff_longitude / 0.01) AS BIGINT) AS to_cell_lon,
+           service, count(*) AS trips, quantile_disc(seconds, 0.5) AS median_seconds
+    FROM whole_trips GROUP BY ALL
+)
+SELECT from_cell_lat, from_cell_lon, to_cell_lat, to_cell_lon, service, trips,
+       trips / sum(trips) OVER route AS share, median_seconds,
+       coalesce(median_seconds = min(median_seconds) OVER route, false) AS fastest
+FROM per_service
+WINDOW route AS (PARTITION BY from_cell_lat, from_cell_lon, to_cell_lat, to_cell_lon)
+QUALIFY count(*) OVER route > 1"""
+)
