@@ -11,6 +11,7 @@ from tripflow.plans import demand, ingest, ingest_sql, services, services_sql, t
 
 CASES = {
     "ingest_yellow_trips": (ingest.ingest_yellow_trips, ingest_sql.INGEST_YELLOW_TRIPS_SQL),
+    "taxi_revenue_report": (ingest.taxi_revenue_report, ingest_sql.TAXI_REVENUE_REPORT_SQL),
     "trip_cleaning_audit": (ingest.trip_cleaning_audit, ingest_sql.TRIP_CLEANING_AUDIT_SQL),
     "repeated_trip_rows": (ingest.repeated_trip_rows, ingest_sql.REPEATED_TRIP_ROWS_SQL),
     "land_trip_month_partitions": (ingest.land_trip_month_partitions, ingest_sql.LAND_TRIP_MONTH_PARTITIONS_SQL),

@@ -125,3 +125,27 @@ def test_land_job_rerun_of_one_month_leaves_other_partitions(spark, sf001):
     again = {(r.year, r.month): r["count"] for r in table.groupBy("year", "month").count().collect()}
     assert again == full
     assert_same_rows(ingest.landed_trips(spark, sf001).toPandas(), ingest.ingest_yellow_trips(spark, sf001).toPandas())
+
+
+def test_vanished_months_vanish_from_the_landed_table(spark, tmp_path):
+    base = str(tmp_path / "trips")
+    stored = T.StructType([T.StructField("n", T.IntegerType())])
+    months = spark.createDataFrame([(m, 2015, m) for m in (1, 2, 3)], "n int, year int, month int")
+
+    def landed():
+        return sorted(r.n for r in read_latest_partitions(spark, base, 2, stored).collect())
+
+    land_partitions(months, base, ["year", "month"], whole=True)
+    assert landed() == [1, 2, 3]
+    # A rerun of month 3 alone that finds no trips.
+    land_partitions(months.where("false"), base, ["year", "month"], emptied=["year=2015/month=3"])
+    assert landed() == [1, 2]
+    land_partitions(months.where("month <> 2"), base, ["year", "month"], whole=True)
+    assert landed() == [1, 3]
+
+
+def test_csv_report_lines_are_ordered(spark, tmp_path):
+    df = spark.createDataFrame([(3, 1), (1, 5), (2, 9)], "month int, num int").repartition(3)
+    write_csv_report(df, str(tmp_path / "r"), ["month"])
+    lines = next((tmp_path / "r").glob("*/part-*.csv")).read_text().split()
+    assert lines == ["month,num", "1,5", "2,9", "3,1"]

@@ -23,7 +23,7 @@ from tripflow.operators.trips import TRIP_COLUMNS, clean_yellow_trips, with_pick
 from tripflow.operators.weather import prepare_hourly_weather
 from tripflow.sources.layouts import YELLOW_TABLES
 from tripflow.sources.sinks import filesystem, latest_complete, write_table
-from tripflow.sources.tables import read_table, table_path
+from tripflow.sources.tables import landed_path, read_table
 from tripflow.workspace import output_path
 
 WEATHER_TABLES = ["weather_reports"]
@@ -55,7 +55,7 @@ def input_version(spark: SparkSession, folder: str, tables: list[str]) -> str:
     """A text that changes whenever a file of the tables is added, removed or rewritten."""
     files = []
     for name in tables:
-        fs, path = filesystem(spark, table_path(folder, name))
+        fs, path = filesystem(spark, landed_path(spark, folder, name))
         waiting = [path]
         while waiting:
             for status in fs.listStatus(waiting.pop()):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import NYC_BOX, inside_box
+from tripflow.operators.revenue import payments, revenue_by_month
 from tripflow.operators.trips import (
     TRIP_SCHEMA,
     clean_typed_2016,
@@ -63,8 +64,10 @@ def land_trip_month_partitions(
     With ``months`` only those (year, month) partitions are written, and
     every other month of the table stays as an earlier run left it; without,
     every month present in the input is written.  Trips with no pickup time
-    land in the partition whose year and month are NULL.  A rerun month
-    replaces its partition for readers; nothing is overwritten or deleted.
+    land in the partition whose year and month are NULL.  For readers, a
+    rerun month replaces its partition, even if it has no trips any more,
+    and a run of all months replaces the table; nothing is overwritten or
+    deleted.
     """
     trips = with_pickup_partition(clean_trips(spark, folder))
     if months is not None:
@@ -72,11 +75,23 @@ def land_trip_month_partitions(
         for y, m in months:
             wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
         trips = trips.filter(wanted)
-    run = land_partitions(trips, trip_table_path(spark, folder), ["year", "month"])
+    run = land_partitions(
+        trips,
+        trip_table_path(spark, folder),
+        ["year", "month"],
+        whole=months is None,
+        emptied=[f"year={y}/month={m}" for y, m in months or []],
+    )
     counts = spark.read.schema(trips.schema).parquet(run).groupBy("year", "month").agg(F.count(F.lit(1)).alias("trips"))
     return counts.select(F.col("year").cast("int"), F.col("month").cast("int"), "trips")
 
 
+def taxi_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, fares, tips and totals of four years per pickup month and way of payment."""
+    layouts = {**YELLOW_TABLES, "yellow_2016": LAYOUT_2016}
+    return revenue_by_month([payments(read_table(spark, folder, name), layout) for name, layout in layouts.items()])
+
+
 def ingest_typed_2016_trips(spark: SparkSession, folder: str) -> DataFrame:
     """2016 trips with a vendor and both ends strictly inside the city box, for the zone sweep."""
     return clean_typed_2016(read_table(spark, folder, "yellow_2016"))

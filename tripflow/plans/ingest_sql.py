@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripflow.plans.trip_weather_sql import _BOX, _ts, _yellow, WITH_CLEAN_TRIPS
+from tripflow.plans.trip_weather_sql import _BOX, _dec, _ts, _yellow, WITH_CLEAN_TRIPS
 
 INGEST_YELLOW_TRIPS_SQL = WITH_CLEAN_TRIPS + "\nSELECT * FROM clean_trips"
 
@@ -67,3 +67,30 @@ HOURLY_PICKUP_COUNTS_SQL = (
 SELECT date_trunc('hour', pickup_time) AS hour_start, count(*) AS num
 FROM clean_trips WHERE pickup_time IS NOT NULL GROUP BY ALL"""
 )
+
+
+def _paid(table: str, vendor: str, pickup: str) -> str:
+    point = [f"{_dec(c)} AS {c}" for c in ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")]
+    return f"""
+    SELECT {_ts(pickup)} AS pickup_time, {", ".join(point)}, payment_type AS code,
+           {_dec('fare_amount')} AS fare, {_dec('tip_amount')} AS tip, {_dec('total_amount')} AS total
+    FROM {table} WHERE {vendor} IS NOT NULL AND NOT contains({vendor}, 'end')"""
+
+
+TAXI_REVENUE_REPORT_SQL = f"""
+WITH paid AS (
+    {_paid('yellow_2013', 'vendor_id', 'pickup_datetime')}
+    UNION ALL {_paid('yellow_2014', 'vendor_id', 'pickup_datetime')}
+    UNION ALL {_paid('yellow_2015', 'VendorID', 'tpep_pickup_datetime')}
+    UNION ALL
+    SELECT {_ts('tpep_pickup_datetime')}, Pickup_latitude, Pickup_longitude, Dropoff_latitude, Dropoff_longitude,
+           CAST(Payment_type AS VARCHAR), Fare_amount, Tip_amount, Total_amount
+    FROM yellow_2016 WHERE VendorID IS NOT NULL
+)
+SELECT CAST(year(pickup_time) AS INTEGER) AS year, CAST(month(pickup_time) AS INTEGER) AS month,
+       CASE upper(trim(code)) WHEN 'CRD' THEN 'card' WHEN '1' THEN 'card' WHEN 'CSH' THEN 'cash' WHEN '2' THEN 'cash'
+           WHEN 'NOC' THEN 'no charge' WHEN '3' THEN 'no charge' WHEN 'DIS' THEN 'dispute' WHEN '4' THEN 'dispute'
+           ELSE 'other' END AS payment,
+       count(*) AS trips, sum(coalesce(fare, 0)) AS fares, sum(coalesce(tip, 0)) AS tips,
+       sum(coalesce(total, 0)) AS totals
+FROM paid WHERE {_BOX} GROUP BY ALL"""

@@ -7,7 +7,9 @@ headed CSV under the shared output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators import reports as R
@@ -32,7 +34,8 @@ def unmatched_trip_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    return write_csv_report(df, output_path(spark, folder, "reports", name))
+    keys = [c for c in df.columns if c != "num"]
+    return write_csv_report(df, output_path(spark, folder, "reports", name), keys)
 
 
 def conditions_trip_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +53,21 @@ def temperature_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, folder, "temperature", R.counts_by_temp(stored_trip_weather(spark, folder)))
 
 
+def published_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly, temperature and conditions reports as published, line by line in the order of their keys."""
+    jobs = {"monthly": monthly_trip_report, "temperature": temperature_trip_report, "conditions": conditions_trip_report}
+    types = {"month": "int", "temp": "double", "weather": "string", "hour": "int", "dayofweek": "int"}
+    parts = []
+    for name, job in jobs.items():
+        report = job(spark, folder)
+        keys = [c for c in report.columns if c != "num"]
+        # A report has one row per key, few enough for one task.
+        line = F.row_number().over(Window.orderBy(*keys))
+        columns = [(F.col(c) if c in keys else F.lit(None)).cast(kind).alias(c) for c, kind in types.items()]
+        parts.append(report.select(F.lit(name).alias("report"), line.alias("line"), *columns, "num"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def weather_class_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-weather rows per weather class."""
     return R.counts_by_weather(stored_trip_weather(spark, folder))

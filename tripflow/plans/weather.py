@@ -19,7 +19,7 @@ def weather_code_classes(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
     """One weather row per hour (the last report decides); stored as a table and as headed CSV."""
     hourly = hourly_weather(spark, folder, keep="last")
-    write_csv_report(hourly, output_path(spark, folder, "reports", "hourly_weather"))
+    write_csv_report(hourly, output_path(spark, folder, "reports", "hourly_weather"), ["time"])
     return hourly
 
 

@@ -52,7 +52,7 @@ def _train(spark: SparkSession, folder: str, k: int, max_iter: int) -> DataFrame
     path = fit_and_save_zones(spark, folder, k, max_iter)
     centers = Z.model_centers(Z.load_zones(path))
     frame = Z.centers_frame(spark, centers)
-    return write_csv_report(frame, output_path(spark, folder, "reports", f"zone_centers_k{k}"))
+    return write_csv_report(frame, output_path(spark, folder, "reports", f"zone_centers_k{k}"), ["zone"])
 
 
 def train_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def zone_heat_points(spark: SparkSession, folder: str) -> DataFrame:
     points = counts.join(F.broadcast(Z.centers_frame(spark, centers)), "zone", "inner").select(
         "zone", "num", "latitude", "longitude"
     )
-    return write_csv_report(points, output_path(spark, folder, "reports", "zone_heat_points"))
+    return write_csv_report(points, output_path(spark, folder, "reports", "zone_heat_points"), ["zone"])
 
 
 def weighted_zone_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +127,7 @@ def sse_k_sweep(
         write_csv_report(
             frame.filter(F.col("end") == end).select("k", "sse"),
             output_path(spark, folder, "reports", f"sse_k_{end}"),
+            ["k"],
         )
     return frame
 
@@ -138,7 +139,7 @@ def legacy_pickup_k_sweep(
     points = {"pickup": Z.point_features(legacy_sweep_points(spark, folder))}
     rows = Z.sweep_k(points, list(ks), max_iter=max_iter, seed=SEED)
     frame = _sweep_frame(spark, rows).select("k", "sse")
-    return write_csv_report(frame, output_path(spark, folder, "reports", "legacy_sse_k"))
+    return write_csv_report(frame, output_path(spark, folder, "reports", "legacy_sse_k"), ["k"])
 
 
 def zone_weather_lift(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,20 +57,22 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     fs.create(marker).close()
 
 
-def write_csv_report(df: DataFrame, base: str, single_file: bool = True) -> DataFrame:
-    """Write a report as headed CSV into a new run folder and return it read back.
+def write_csv_report(df: DataFrame, base: str, order_by: list[str] | None = None) -> DataFrame:
+    """Write a report as one headed CSV file, its lines ordered by ``order_by``, and return it read back.
 
     Reading back with the report's own schema gives the same typed rows and
-    means the report is computed once, by the write.  ``single_file`` is for
-    reports whose size is bounded by their key space (hours, classes,
-    zones); it coalesces the already-aggregated rows into one file.
+    means the report is computed once, by the write.  One file holds it,
+    because the size of a report is bounded by its key space (hours,
+    classes, zones).
     NULL is written as an empty field, so empty text reads back as NULL;
     the published reports have no empty text keys.
     """
     spark = df.sparkSession
     schema = df.schema
     path = new_run_folder(base)
-    out = df.coalesce(1) if single_file else df
+    out = df.coalesce(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     out.write.option("header", "true").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
     return (
         spark.read.schema(schema)
@@ -102,17 +104,29 @@ def _writer(df: DataFrame, partition_by: list[str] | None):
     return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
-def land_partitions(df: DataFrame, base: str, partition_by: list[str]) -> str:
+# Ends the folder name of a run that replaces the whole table.
+WHOLE_RUN = "-whole"
+
+
+def land_partitions(
+    df: DataFrame, base: str, partition_by: list[str], whole: bool = False, emptied: list[str] | None = None
+) -> str:
     """Write ``df`` partitioned by ``partition_by`` as a new run of the table at ``base``.
 
     Each run is a new folder; a run replaces, for readers, exactly the
-    partitions it holds (see ``latest_partitions``).  Nothing is
+    partitions it holds (see ``latest_partitions``).  A ``whole`` run
+    replaces the table, so partitions that vanished from the input vanish
+    for readers.  ``emptied`` names partitions (``year=2015/month=2``) that
+    the run replaces even if it has no rows for them.  Nothing is
     overwritten or deleted, and a run stopped before its commit has no
     ``_SUCCESS`` marker, so readers never see it: no partial or doubled
     partition.
     """
-    run = new_run_folder(base)
+    run = new_run_folder(base) + (WHOLE_RUN if whole else "")
     _writer(df, partition_by).parquet(run)
+    for partition in emptied or []:
+        fs, folder = filesystem(df.sparkSession, f"{run}/{partition}")
+        fs.mkdirs(folder)
     return run
 
 
@@ -139,6 +153,8 @@ def latest_partitions(spark: SparkSession, base: str, depth: int) -> dict[tuple[
         run = f"{base.rstrip('/')}/{name}"
         if name.startswith(("_", ".")) or not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{run}/_SUCCESS")):
             continue
+        if name.endswith(WHOLE_RUN):
+            latest.clear()
         for leaf in _partition_dirs(fs, jvm, run, depth):
             latest[tuple(leaf[len(run) + 1 :].split("/"))] = leaf
     return latest

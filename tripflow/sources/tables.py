@@ -12,14 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tripflow.sources.sinks import path_exists
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def landed_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the table lies: ``<name>.csv`` if there is one, else ``<name>.parquet``."""
+    csv = f"{folder.rstrip('/')}/{name}.csv"
+    return csv if path_exists(spark, csv) else table_path(folder, name)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landing table by name from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one landing table by name from ``folder``, as Parquet or as headed CSV."""
+    path = landed_path(spark, folder, name)
+    return read_text_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+
+
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV files, every field as text exactly as written.
+
+    Quoted fields may hold commas, line breaks and doubled quotes.  An empty
+    field is NULL and a quoted empty one is empty text; Spark tells them
+    apart only if some other text than the empty one stands for NULL.  A file
+    is read by one task, so large tables should come in many files.
+    """
+    return (
+        spark.read.option("header", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("nullValue", "\\N")
+        .csv(path)
+    )
 
 
 def read_trip_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
