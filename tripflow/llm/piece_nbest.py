@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tripflow.llm.words import chunks, running_hash, span_hash
+from tripflow.llm.words import chunks, hash_parts, mix, running_hash, span_hash
 
 SPACE = 32
 # Scores below this mark pieces that a model never uses.
@@ -81,54 +81,73 @@ class Lattice:
     ``start`` and ``end`` bound the units in ``data``.  Every byte has an arc of
     its own as fallback: the first byte of a character costs the unknown score,
     the others nothing, and pieces never begin or end inside a character.
+
+    Nodes are numbered place by place, and within a place from the longest unit
+    to the shortest.  All units then advance together over plain slices.
     """
 
     def __init__(self, pieces: Pieces, data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray):
         size = end - start
-        self.first = np.cumsum(size + 1) - size - 1
-        self.last = self.first + size
-        unit = np.repeat(np.arange(len(start)), size)
-        place = np.arange(len(unit)) - np.repeat(np.cumsum(size) - size, size)
-        byte, node, left = start[unit] + place, self.first[unit] + place, size[unit] - place
-        lead = (data[byte] & 0xC0) != 0x80
-        arcs = [(node, node + 1, pieces.byte_ids[data[byte]], np.where(lead, pieces.unknown, 0.0), place + 1)]
+        by_size = np.argsort(-size, kind="stable")
+        self.first = np.empty(len(size), np.int64)
+        self.first[by_size] = np.arange(len(size))
+        # Units that reach each place, and the first node of each place.
+        reach = len(size) - np.searchsorted(size[by_size[::-1]], np.arange(size.max() + 1))
+        base = np.append(0, np.cumsum(reach))
+        self.last = base[size] + self.first
+        place = np.repeat(np.arange(len(reach)), reach)
+        rank = np.arange(base[-1]) - base[place]
+        unit = by_size[rank]
+        byte, left = start[unit] + place, size[unit] - place
+        total, factor = hash_parts(sums, byte)
+        inner = np.flatnonzero(left > 0)
+        value = data[byte[inner]]
+        lead = (value & 0xC0) != 0x80
+        arcs = [(inner, base[place[inner] + 1] + rank[inner], pieces.byte_ids[value], np.where(lead, pieces.unknown, 0.0))]
+        open_nodes = inner[lead]
         for length in pieces.lengths:
-            fits = np.flatnonzero((left >= length) & lead)
-            if not len(fits):
+            open_nodes = open_nodes[left[open_nodes] >= length]
+            if not len(open_nodes):
                 break
-            key = span_hash(sums, byte[fits], byte[fits] + length)
-            likely = pieces.maybe[key >> np.uint64(44)]
-            key, fits = key[likely], fits[likely]
+            to = base[place[open_nodes] + length] + rank[open_nodes]
+            key = mix((total[to] - total[open_nodes]) * factor[open_nodes])
+            likely = np.flatnonzero(pieces.maybe[key >> np.uint64(44)])
+            key = key[likely]
             at = np.minimum(np.searchsorted(pieces.keys, key), len(pieces.keys) - 1)
             hit = pieces.keys[at] == key
-            at, fits = at[hit], fits[hit]
-            arcs.append((node[fits], node[fits] + length, pieces.ids[at], pieces.scores[at], place[fits] + length))
-        source, target, piece, score, level = (np.concatenate(x) for x in zip(*arcs, strict=True))
+            at, likely = at[hit], likely[hit]
+            arcs.append((open_nodes[likely], to[likely], pieces.ids[at], pieces.scores[at]))
+        source, target, piece, score = (np.concatenate(x) for x in zip(*arcs, strict=True))
         order = np.argsort(target, kind="stable")
         self.source, self.target, self.piece, self.score = source[order], target[order], piece[order], score[order]
-        self.forward = self._best(self.source, self.target, level[order], self.first, np.arange(len(order)))
-        self._follow_best(size)
+        ahead = list(zip(base[1:-1].tolist(), base[2:].tolist(), strict=True))
+        self.forward = self._best(self.source, self.target, self.score, ahead)
+        order = np.argsort(source, kind="stable")
+        behind = list(zip(base[:-2].tolist(), (base[:-2] + reach[1:]).tolist(), strict=True))[::-1]
+        backward = self._best(target[order], source[order], score[order], behind)
+        self._follow_best(size, backward, unit)
+
+    def _best(self, source: np.ndarray, target: np.ndarray, score: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+        """Best score of a way to every node, over arcs sorted by target.
 
-    def _best(self, source: np.ndarray, target: np.ndarray, level: np.ndarray, roots: np.ndarray, by_node: np.ndarray) -> np.ndarray:
-        """Best score from a root to every node, all units advancing together; ``by_node`` sorts arcs by target."""
-        best = np.full(self.last[-1] + 1, -np.inf)
-        best[roots] = 0
-        order = by_node[np.argsort(level[by_node].astype(np.uint16 if level.max() < 1 << 16 else np.int64), kind="stable")]
-        source, target, score, level = source[order], target[order], self.score[order], level[order]
-        cuts = np.append(np.flatnonzero(np.diff(level, prepend=-1)), len(level))
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            to = target[a:b]
-            groups = np.flatnonzero(np.diff(to, prepend=-1))
-            best[to[groups]] = np.maximum.reduceat(best[source[a:b]] + score[a:b], groups)
+        ``spans`` are the nodes to solve, one place after another; every one of
+        them has an arc, and all other nodes score 0.
+        """
+        best = np.zeros(int(self.last.max()) + 1)
+        begin = np.append(0, np.cumsum(np.bincount(target, minlength=len(best))))
+        for low, high in spans:
+            a, b = begin[low], begin[high]
+            best[low:high] = np.maximum.reduceat(best[source[a:b]] + score[a:b], begin[low:high] - a)
         return best
 
-    def _follow_best(self, size: np.ndarray) -> None:
+    def _follow_best(self, size: np.ndarray, backward: np.ndarray, unit_of: np.ndarray) -> None:
         """Pieces of the best segmentation of every unit, and how far its second best falls short."""
         through = self.forward[self.source] + self.score
         tight = np.flatnonzero(through == self.forward[self.target])
-        ends, at = np.unique(self.target[tight], return_index=True)
+        ends = self.target[tight]
+        new = np.diff(ends, prepend=-1) > 0
         back = np.zeros(len(self.forward), np.int64)
-        back[ends] = tight[at]
+        back[ends[new]] = tight[new]
         units, node, steps, on_best = np.arange(len(size)), self.last.copy(), [], np.zeros(len(self.source), bool)
         while len(units):
             arc = back[node]
@@ -143,11 +162,9 @@ class Lattice:
         turn = np.repeat(np.arange(len(steps)), [len(s[0]) for s in steps])
         self.best = np.zeros(len(unit), np.int64)
         self.best[self.begin[unit] + self.count[unit] - 1 - turn] = np.concatenate([s[1] for s in steps])
-        owner = np.searchsorted(self.first, self.source, side="right") - 1
-        backward = self._best(self.target, self.source, self.last[owner] - self.source, self.last, np.argsort(self.source, kind="stable"))
         other = np.where(on_best, -np.inf, through + backward[self.target])
         second = np.full(len(size), -np.inf)
-        np.maximum.at(second, owner, other)
+        np.maximum.at(second, unit_of[self.source], other)
         self.gap = self.forward[self.last] - second
 
     def n_best(self, unit: int, n: int) -> list[tuple[float, list[int]]]:

@@ -56,6 +56,14 @@ def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, len(sums))[start])
 
 
+def hash_parts(sums: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors at chosen places, for hashing many stretches between them.
+
+    ``mix((sum at end - sum at start) * factor at start)`` equals ``span_hash``.
+    """
+    return sums[at], _powers_of(_INVERSE, len(sums))[at]
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: ``start`` and ``end`` are byte positions in ``data``."""
