@@ -1,6 +1,6 @@
 """Physical plans: broadcast weather join, pushed-down filters, pruned scans, no Python in hot paths."""
 
-from tripflow.plans import common, trip_weather
+from tripflow.plans import common, trip_weather, zones
 
 
 def plan_of(df) -> str:
@@ -49,3 +49,12 @@ def test_conditions_report_shuffles_once(spark, sf001):
     plan = plan_of(trip_weather.R.counts_by_conditions(common.trip_weather(spark, sf001)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("BroadcastExchange") == 1
+
+
+def test_zone_reports_are_sums_over_stored_counts(spark, sf001):
+    jobs = [zones.zone_pickup_counts, zones.zone_heat_points, zones.weighted_zone_cells, zones.zone_peak_hours, zones.zone_weather_lift]
+    for job in jobs:
+        assert "EvalPython" not in plan_of(job(spark, sf001)), job.__name__
+    zoned = zones.zoned_trip_weather(spark, sf001)
+    assert sorted(zones.zone_pickup_counts(spark, sf001).collect()) == sorted(trip_weather.R.counts_by(zoned, "zone").collect())
+    assert sorted(zones.zone_peak_hours(spark, sf001).collect()) == sorted(trip_weather.R.peak_hours(zoned, by=("zone",)).collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tripflow.operators import weather as W
-from tripflow.plans.weather import HourlyWeatherStore
+from tripflow.plans.weather_store import HourlyWeatherStore
 from pyspark.sql import types as T
 
 from tripflow.sources.sinks import (

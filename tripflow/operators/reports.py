@@ -7,7 +7,7 @@ point, one weather class) never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import grid_cell
@@ -108,17 +108,21 @@ def report_totals(reports: dict[str, DataFrame], trip_weather_rows: int) -> Data
     return out.select("report", "total", n.alias("trip_weather_rows"), (F.col("total") == n).alias("agree"))
 
 
-def weather_lift(zoned: DataFrame, hourly: DataFrame, by: str = "zone", baseline: str = "normal") -> DataFrame:
+def weather_lift(
+    zoned: DataFrame, hourly: DataFrame, by: str = "zone", baseline: str = "normal", trips: Column | None = None
+) -> DataFrame:
     """Per group and weather class: trips per hour of that class, and its ratio to the baseline class.
 
     Hours come from the hourly weather table (all hours of a class count,
     with or without trips); there are at most four classes, so the hour
     counts are broadcast.  The ratio compares each group with itself, and
-    is NULL where the group has no trips in baseline hours.
+    is NULL where the group has no trips in baseline hours.  ``trips`` is the
+    aggregate that counts them, by default one per row.
     """
     hours = F.broadcast(hourly.groupBy("weather").agg(F.count(F.lit(1)).alias("hours")))
-    trips = zoned.groupBy(by, "weather").agg(F.count(F.lit(1)).alias("trips"))
-    rated = trips.join(hours, "weather", "inner").withColumn("trips_per_hour", F.col("trips") / F.col("hours"))
+    counted = F.count(F.lit(1)) if trips is None else trips
+    per_class = zoned.groupBy(by, "weather").agg(counted.alias("trips"))
+    rated = per_class.join(hours, "weather", "inner").withColumn("trips_per_hour", F.col("trips") / F.col("hours"))
     base = F.max(F.when(F.col("weather") == baseline, F.col("trips_per_hour"))).over(Window.partitionBy(by))
     lift = F.try_divide(F.col("trips_per_hour"), base).alias("lift")
     return rated.select(by, "weather", "hours", "trips", "trips_per_hour", lift)

@@ -26,6 +26,10 @@ from tripflow.functions.parsing import (
 from tripflow.functions.weather import weather_class
 
 HOURLY_COLUMNS = ["time", "weather", "temp", "dayofweek"]
+# What ``hourly_winners`` returns, for reading it back from storage.
+WINNERS_SCHEMA = (
+    "time timestamp_ntz, w struct<report_time: timestamp_ntz, report_type: string, temp_text: string, code: string>"
+)
 
 
 def parse_reports(raw: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ Each job reads a folder of landing tables.  The stages several jobs use are
 built here: clean taxi trips, prepared hourly weather, trip-weather rows
 and the zone model.  Hourly weather is small and fixed by the span of hours,
 so it is prepared once for the present input files, stored as a table in the
-shared folder and read back from there.  Clean trips and trip-weather rows are
-stored the same way for the many jobs that start from them, so the raw text is
-parsed once; when files arrive or change, the next job stores a new copy.  The
-flagship report and the streams run straight from the raw tables.
+shared folder and read back from there.  Clean trips are stored the same way
+for the many jobs that start from them, so the raw text is parsed once; when
+files arrive or change, the next job stores a new copy.  The flagship report
+and the streams run straight from the raw tables.
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.joins import HOURLY_BROADCAST_LIMIT, join_weather
 from tripflow.operators.trips import TRIP_COLUMNS, clean_yellow_trips, with_pickup_partition
-from tripflow.operators.weather import prepare_hourly_weather
+from tripflow.operators.weather import hourly_from_winners, hourly_winners, merge_winners
+from tripflow.plans.weather_store import hourly_weather_store
 from tripflow.sources.layouts import YELLOW_TABLES
 from tripflow.sources.sinks import filesystem, latest_complete, write_table
 from tripflow.sources.tables import landed_path, read_table
 from tripflow.workspace import output_path
 
 WEATHER_TABLES = ["weather_reports"]
+# Ways to choose the report that decides an hour.
+WEATHER_KEEPS = ["last", "last_valid"]
 TRIP_WEATHER_TABLES = [*YELLOW_TABLES, *WEATHER_TABLES]
 # Part of every stored stage's version; raise it when a cleaning rule changes.
 STAGE_VERSION = 1
@@ -63,6 +66,9 @@ def input_version(spark: SparkSession, folder: str, tables: list[str]) -> str:
                     waiting.append(status.getPath())
                 else:
                     files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    if set(WEATHER_TABLES) & set(tables):
+        merged = [hourly_weather_store(spark, folder, keep).version() for keep in WEATHER_KEEPS]
+        files.extend((version, 0, 0) for version in merged if version)
     return hashlib.sha1(repr((STAGE_VERSION, sorted(files))).encode()).hexdigest()[:16]
 
 
@@ -91,7 +97,7 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_weather(spark: SparkSession, folder: str, keep: str = "last") -> DataFrame:
-    """Prepared hourly weather, stored in the shared folder until the reports change.
+    """Hourly weather of the landed reports and those merged later, stored until either changes.
 
     When its row count is within
     ``HOURLY_BROADCAST_LIMIT`` the returned table carries a broadcast hint,
@@ -99,13 +105,12 @@ def hourly_weather(spark: SparkSession, folder: str, keep: str = "last") -> Data
     the trips.
     """
 
-    table = stored_stage(
-        spark,
-        folder,
-        f"hourly_weather_{keep}",
-        WEATHER_TABLES,
-        lambda: prepare_hourly_weather(read_table(spark, folder, "weather_reports"), keep=keep),
-    )
+    def build() -> DataFrame:
+        winners = hourly_winners(read_table(spark, folder, "weather_reports"), keep)
+        merged = hourly_weather_store(spark, folder, keep).winners()
+        return hourly_from_winners(winners if merged is None else merge_winners(winners, merged))
+
+    table = stored_stage(spark, folder, f"hourly_weather_{keep}", WEATHER_TABLES, build)
     return F.broadcast(table) if table.count() <= HOURLY_BROADCAST_LIMIT else table
 
 
@@ -133,13 +138,10 @@ def stored_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*TRIP_COLUMNS)
 
 
-def stored_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Trip-weather rows of the present input, stored; the reports, zones and demand jobs read them."""
+def typed_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip-weather rows from the stored clean trips; the reports, zones and demand jobs start here.
 
-    return stored_stage(
-        spark,
-        folder,
-        "trip_weather",
-        TRIP_WEATHER_TABLES,
-        lambda: join_weather(stored_clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None),
-    )
+    The weather is small enough to join whenever the rows are read, so the
+    trips are not stored a second time.
+    """
+    return join_weather(stored_clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import demand as D
-from tripflow.operators import zones as Z
-from tripflow.plans.common import TRIP_WEATHER_TABLES, input_version, memoized, stored_stage, stored_trip_weather
-from tripflow.plans.zones import saved_zone_model, zone_centers
+from tripflow.plans.common import TRIP_WEATHER_TABLES, input_version, memoized, stored_stage, typed_trip_weather
+from tripflow.plans.zones import saved_zone_model, zone_hours
 from tripflow.sources.sinks import latest_complete, mark_complete, new_run_folder
 from tripflow.workspace import output_path
 
@@ -19,7 +18,7 @@ FOREST = {"num_trees": 500, "max_bins": 32, "max_depth": 5, "train_fraction": 0.
 
 def weather_index_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Weather classes numbered by trip count, most frequent first."""
-    return D.weather_index_mapping(stored_trip_weather(spark, folder))
+    return D.weather_index_mapping(typed_trip_weather(spark, folder))
 
 
 def _model_tag(spark: SparkSession, folder: str) -> str:
@@ -29,11 +28,11 @@ def _model_tag(spark: SparkSession, folder: str) -> str:
 def demand_table(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly zone demand table for the saved zone model and the present input, stored."""
     def build() -> DataFrame:
-        zoned = Z.assign_zones(stored_trip_weather(spark, folder), zone_centers(spark, folder))
         # The table is small (one row per zone-hour) but feeds many passes of
         # forest training and scoring, so it is stored spread over the cores
         # rather than in the one file an adaptive shuffle would coalesce it to.
-        return D.hourly_demand(zoned).repartition(max(1, spark.sparkContext.defaultParallelism))
+        counts = zone_hours(spark, folder)
+        return D.demand_from_counts(counts).repartition(max(1, spark.sparkContext.defaultParallelism))
 
     return stored_stage(spark, folder, f"hourly_zone_demand/{_model_tag(spark, folder)}", TRIP_WEATHER_TABLES, build)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import reports as R
 from tripflow.operators.joins import monthly_weather_coverage, unmatched_hours
 from tripflow.operators.weather import span_hours
-from tripflow.plans.common import hourly_weather, stored_clean_trips, stored_trip_weather, trip_weather
+from tripflow.plans.common import hourly_weather, stored_clean_trips, typed_trip_weather, trip_weather
 from tripflow.sources.sinks import register_views, write_csv_report
 from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
@@ -23,7 +23,7 @@ from tripflow.workspace import output_path
 
 def build_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Clean taxi trips with the weather of their pickup hour, also exposed as view ``trip_weather``."""
-    tw = stored_trip_weather(spark, folder)
+    tw = typed_trip_weather(spark, folder)
     register_views(spark, trip_weather=tw)
     return tw
 
@@ -45,12 +45,12 @@ def conditions_trip_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per calendar month, all years pooled; written as CSV."""
-    return _publish(spark, folder, "monthly", R.counts_by_month(stored_trip_weather(spark, folder)))
+    return _publish(spark, folder, "monthly", R.counts_by_month(typed_trip_weather(spark, folder)))
 
 
 def temperature_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per exact hourly temperature; written as CSV."""
-    return _publish(spark, folder, "temperature", R.counts_by_temp(stored_trip_weather(spark, folder)))
+    return _publish(spark, folder, "temperature", R.counts_by_temp(typed_trip_weather(spark, folder)))
 
 
 def published_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,21 +70,21 @@ def published_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_class_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-weather rows per weather class."""
-    return R.counts_by_weather(stored_trip_weather(spark, folder))
+    return R.counts_by_weather(typed_trip_weather(spark, folder))
 
 
 def hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-weather rows per hour of day: the daily demand curve."""
-    return R.counts_by_hour(stored_trip_weather(spark, folder))
+    return R.counts_by_hour(typed_trip_weather(spark, folder))
 
 
 def report_totals_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the month, temperature and conditions reports each cover every trip-weather row.
 
-    The three reports and the row count read the same stored trip-weather
-    rows.
+    The three reports and the row count read the same stored trips
+    and weather.
     """
-    tw = stored_trip_weather(spark, folder)
+    tw = typed_trip_weather(spark, folder)
     n = tw.count()
     return R.report_totals(
         {
@@ -98,22 +98,22 @@ def report_totals_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_hour_overall(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest hour of the day over all trip-weather rows; ties go to the earlier hour."""
-    return R.peak_hours(stored_trip_weather(spark, folder))
+    return R.peak_hours(typed_trip_weather(spark, folder))
 
 
 def peak_hours_per_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest hour of the day for each weekday."""
-    return R.peak_hours(stored_trip_weather(spark, folder), by=("dayofweek",))
+    return R.peak_hours(typed_trip_weather(spark, folder), by=("dayofweek",))
 
 
 def peak_hours_per_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest hour of the day in each weather class."""
-    return R.peak_hours(stored_trip_weather(spark, folder), by=("weather",))
+    return R.peak_hours(typed_trip_weather(spark, folder), by=("weather",))
 
 
 def pickup_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-weather pickups merged into 0.01-degree cells."""
-    return R.grid_density(stored_trip_weather(spark, folder), "pickup_latitude", "pickup_longitude")
+    return R.grid_density(typed_trip_weather(spark, folder), "pickup_latitude", "pickup_longitude")
 
 
 def dropoff_grid_density(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str, accuracy: int
     them; its rank error is at most one ``accuracy``-th of the row count.
     """
     qs = [0.1, 0.5, 0.9]
-    tw = stored_trip_weather(spark, folder)
+    tw = typed_trip_weather(spark, folder)
     agg = tw.agg(F.percentile_approx("temp", qs, accuracy).alias("t"))
     return agg.select(F.posexplode("t").alias("i", "temp")).select(
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), F.col("temp").cast("double")
@@ -142,7 +142,7 @@ def weather_class_trip_rate(spark: SparkSession, folder: str) -> DataFrame:
     rate per hour compares classes fairly.  Both sides come from the same
     hourly weather table, so hours without trips still count as hours.
     """
-    trips = R.counts_by_weather(stored_trip_weather(spark, folder)).withColumnRenamed("num", "trips")
+    trips = R.counts_by_weather(typed_trip_weather(spark, folder)).withColumnRenamed("num", "trips")
     hours = hourly_weather(spark, folder).groupBy("weather").agg(F.count(F.lit(1)).alias("hours"))
     return hours.join(trips, "weather", "left").select(
         "weather",

@@ -1,12 +1,13 @@
-"""Weather jobs: code classes, hourly preparation, gaps, and the upsert store."""
+"""Weather jobs: code classes, hourly preparation, gaps, and late reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import weather as W
-from tripflow.plans.common import hourly_weather
-from tripflow.sources.sinks import latest_complete, write_csv_report, write_table
+from tripflow.plans.common import WEATHER_KEEPS, hourly_weather
+from tripflow.plans.weather_store import hourly_weather_store
+from tripflow.sources.sinks import write_csv_report
 from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
 
@@ -34,41 +35,8 @@ def missing_weather_hours(spark: SparkSession, folder: str) -> DataFrame:
     return W.missing_weather_hours(spark, raw, hourly_weather(spark, folder))
 
 
-class HourlyWeatherStore:
-    """The stored hourly weather table, kept current by merging report batches.
-
-    The store keeps each hour's deciding report (the ordering struct), not
-    just the derived row, so a late report can still win its hour and a
-    late summary report without temperature can remove it.  Each merge
-    writes a new version next to the old ones and never edits files in
-    place; merging is a ``max`` per hour, so delivering a batch twice
-    changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keep: str = "last"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keep = keep
-
-    def winners(self) -> DataFrame | None:
-        latest = latest_complete(self.spark, self.path)
-        return self.spark.read.parquet(latest) if latest else None
-
-    def merge(self, reports: DataFrame) -> DataFrame:
-        """Merge one batch of raw reports by hour and return the updated hourly table."""
-        batch = W.hourly_winners(reports, keep=self.keep)
-        current = self.winners()
-        merged = batch if current is None else W.merge_winners(current, batch)
-        stored = write_table(merged, self.path)
-        return W.hourly_from_winners(stored)
-
-    def table(self) -> DataFrame:
-        current = self.winners()
-        if current is None:
-            return self.spark.createDataFrame([], "time timestamp_ntz, weather string, temp double, dayofweek int")
-        return W.hourly_from_winners(current)
-
-
-def hourly_weather_store(spark: SparkSession, folder: str, name: str = "hourly_weather_store") -> HourlyWeatherStore:
-    """The upsert store of hourly weather for ``folder`` in the shared output area."""
-    return HourlyWeatherStore(spark, output_path(spark, folder, "tables", name))
+def merge_weather_reports(spark: SparkSession, folder: str, reports: DataFrame) -> DataFrame:
+    """Merge late station reports into the hourly weather that every trip report reads; return that table."""
+    for keep in WEATHER_KEEPS:
+        hourly_weather_store(spark, folder, keep).merge(reports)
+    return hourly_weather(spark, folder)

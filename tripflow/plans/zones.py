@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators import demand as D
 from tripflow.operators import reports as R
 from tripflow.operators import zones as Z
-from tripflow.plans.common import hourly_weather, memoized, stored_trip_weather
+from tripflow.plans.common import TRIP_WEATHER_TABLES, hourly_weather, memoized, stored_stage, typed_trip_weather
 from tripflow.plans.ingest import ingest_typed_2016_trips, legacy_sweep_points
 from tripflow.sources.sinks import latest_complete, new_run_folder, write_csv_report
 from tripflow.workspace import output_path
@@ -26,7 +27,7 @@ def zone_model_base(spark: SparkSession, folder: str, k: int) -> str:
 
 def fit_and_save_zones(spark: SparkSession, folder: str, k: int, max_iter: int, seed: int = SEED) -> str:
     """Fit k-means on all trip-weather pickups and save the model in a new folder."""
-    points = Z.point_features(stored_trip_weather(spark, folder))
+    points = Z.point_features(typed_trip_weather(spark, folder))
     model = Z.fit_zones(points, k=k, max_iter=max_iter, seed=seed)
     path = new_run_folder(zone_model_base(spark, folder, k))
     Z.save_zones(model, path)
@@ -66,8 +67,8 @@ def train_pickup_zones_k80(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zoned_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored trip-weather rows with the zone of the saved zone model (lazy)."""
-    return Z.assign_zones(stored_trip_weather(spark, folder), zone_centers(spark, folder))
+    """Trip-weather rows with the zone of the saved zone model (lazy)."""
+    return Z.assign_zones(typed_trip_weather(spark, folder), zone_centers(spark, folder))
 
 
 def assign_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,37 +76,52 @@ def assign_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
     return zoned_trip_weather(spark, folder)
 
 
+def zone_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per clock hour and zone with the hour's weather, stored for the present input and zone model.
+
+    Zone reports and the demand table are sums over this table, so every
+    trip is assigned to its zone once.
+    """
+    tag = saved_zone_model(spark, folder).rstrip("/").split("/")[-1]
+    return stored_stage(
+        spark,
+        folder,
+        f"zone_hours/{tag}",
+        TRIP_WEATHER_TABLES,
+        lambda: D.zone_hour_counts(zoned_trip_weather(spark, folder)),
+    )
+
+
 def zone_pickup_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups per zone of the saved zone model."""
-    return R.counts_by(zoned_trip_weather(spark, folder), "zone")
+    return zone_hours(spark, folder).groupBy("zone").agg(F.sum("num").alias("num"))
+
+
+def _zone_points(spark: SparkSession, folder: str) -> DataFrame:
+    centers = Z.centers_frame(spark, zone_centers(spark, folder))
+    return zone_pickup_counts(spark, folder).join(F.broadcast(centers), "zone", "inner")
 
 
 def zone_heat_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's pickup count at its centre; written as headed CSV for the heat map."""
-    centers = zone_centers(spark, folder)
-    counts = R.counts_by(Z.assign_zones(stored_trip_weather(spark, folder), centers), "zone")
-    points = counts.join(F.broadcast(Z.centers_frame(spark, centers)), "zone", "inner").select(
-        "zone", "num", "latitude", "longitude"
-    )
+    points = _zone_points(spark, folder).select("zone", "num", "latitude", "longitude")
     return write_csv_report(points, output_path(spark, folder, "reports", "zone_heat_points"), ["zone"])
 
 
 def weighted_zone_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Zone heat points merged into 0.01-degree cells, weighted by pickups."""
-    centers = zone_centers(spark, folder)
-    counts = R.counts_by(Z.assign_zones(stored_trip_weather(spark, folder), centers), "zone")
-    points = counts.join(F.broadcast(Z.centers_frame(spark, centers)), "zone", "inner")
-    return R.weighted_cells(points)
+    return R.weighted_cells(_zone_points(spark, folder))
 
 
 def zone_sse(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of squared distances of trip-weather pickups to the nearest saved centre."""
-    return Z.zone_sse(stored_trip_weather(spark, folder), zone_centers(spark, folder))
+    return Z.zone_sse(typed_trip_weather(spark, folder), zone_centers(spark, folder))
 
 
 def zone_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest hour of the day for each pickup zone."""
-    return R.peak_hours(zoned_trip_weather(spark, folder), by=("zone",))
+    counts = zone_hours(spark, folder).groupBy("zone", "hour").agg(F.sum("num").alias("num"))
+    return R.peak_of_counts(counts, ("zone",), "hour", "num")
 
 
 def _sweep_frame(spark: SparkSession, rows: list[tuple[str, int, float]]) -> DataFrame:
@@ -144,4 +160,4 @@ def legacy_pickup_k_sweep(
 
 def zone_weather_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup zone and weather class: trips per hour of the class and its ratio to normal weather."""
-    return R.weather_lift(zoned_trip_weather(spark, folder), hourly_weather(spark, folder))
+    return R.weather_lift(zone_hours(spark, folder), hourly_weather(spark, folder), trips=F.sum("num"))

@@ -201,14 +201,7 @@ def weather_winner_updates(reports: DataFrame, keep: str = "last") -> DataFrame:
 
 
 def hourly_weather_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    winners = latest_per_key(
-        spark,
-        sink,
-        ["time"],
-        ["w"],
-        "time timestamp_ntz, w struct<report_time: timestamp_ntz, report_type: string, temp_text: string, code: string>",
-    )
-    return W.hourly_from_winners(winners)
+    return W.hourly_from_winners(latest_per_key(spark, sink, ["time"], ["w"], W.WINNERS_SCHEMA))
 
 
 def streaming_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
