@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripflow.llm.chat_format import PART_TYPE, chat_digests, format_chats, read_back
 from tripflow.llm.exact_topk import exact_top_k
 from tripflow.llm.hyper_langid import UNKNOWN, identify, learn_prototypes
@@ -79,6 +80,14 @@ def test_jaccard_groups_equal_brute_force(docs):
     assert kept.columns == docs.columns
 
 
+def test_near_copy_with_a_longer_tail_goes(spark):
+    rng = random.Random(7)
+    text = prose(rng, 200)
+    rows = [(1, text), (2, f"{text} {prose(rng, 30)}"), (3, f"{text} {prose(rng, 80)}")]
+    table = spark.createDataFrame([(i, t, "x", "aa") for i, t in rows], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.near_duplicates(spark, table, "").collect()) == [1, 3]
+
+
 def test_linked_sets_connect_what_all_pairs_connect():
     rng = np.random.default_rng(3)
     base = rng.choice(2000, 60, replace=False)
