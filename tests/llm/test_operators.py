@@ -20,10 +20,11 @@ from tripflow.llm.jaccard_join import jaccard_groups, one_per_group
 from tripflow.llm.line_rules import clean_documents, judge_lines
 from tripflow.llm.links import linked_sets
 from tripflow.llm.packing import crc_of_rest, make_plan, pack_documents
-from tripflow.llm.paragraph_dedup import repeated_passages, without_repeats
+from tripflow.llm.paragraph_dedup import repeated_passages, sentence_ends, without_repeats
 from tripflow.llm.piece_nbest import Pieces, segment_documents
 from tripflow.llm.quality_ftrl import fit, score_quality
 from tripflow.llm.token_counts import ByteTokens, section_tokens
+from tripflow.llm.words import find_words
 
 DOCS = "doc_id long, text string, node string, lang string"
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -232,3 +233,23 @@ def test_empty_tables_give_empty_results(spark, empty):
     ]
     assert [r.count() for r in results] == [0] * len(results)
     assert np.array_equal(fit(empty.withColumn("label", F.lit(1))), weights)
+
+
+def test_passage_without_stops_is_found_inside_long_lines(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 60)
+    hosts = {i: (prose(rng, 50), prose(rng, 50)) for i in (1, 4)}
+    rows = [(i, f"{a} {passage} {b}", "x", None) for i, (a, b) in hosts.items()]
+    table = spark.createDataFrame([*rows, (6, prose(rng, 200), "x", None), (7, "ka lo mi " * 40, "x", None)], DOCS)
+    left = {r.doc_id: r.text for r in without_repeats(table).collect()}
+    assert all(left[r.doc_id] == r.text for r in table.where("doc_id <> 4").collect())
+    before, after = hosts[4]
+    assert left[4].startswith(before) and left[4].endswith(after)
+    assert len(left[4].split()) <= 100 + 20
+
+
+def test_sentences_end_before_closing_signs():
+    text = "one. two.) three?” four。」 five। six!'\" seven, eight) nine .x"
+    data = np.frombuffer(text.encode(), np.uint8)
+    ends = sentence_ends(find_words(data, np.array([0, len(data)])))
+    assert ends.tolist() == [True] * 6 + [False] * 4

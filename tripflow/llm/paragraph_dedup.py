@@ -8,6 +8,12 @@ A passage is often glued into a longer line.  Paragraphs therefore end at line
 ends and at sentence ends: a sentence of ``MIN_WORDS`` words or more stands
 alone, and shorter ones between two such sentences form one paragraph.  The
 same passage is so cut alike wherever it stands.
+
+Lists, code and short sentences give no such ends, and a passage in them would
+share its paragraph with the text around it.  Long paragraphs are therefore
+also read through windows of ``MIN_PASSAGE_WORDS`` words that begin at places
+chosen by the words there, hence at the same places of the same passage.
+Windows match only as a whole.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.links import components, jaccard_links, linked_by_key
@@ -32,6 +38,12 @@ MIN_WORDS = 10
 # Repeated paragraphs count from this many words in a row; a lone stock
 # sentence that many documents share is not copied text.
 MIN_PASSAGE_WORDS = 20
+# Paragraphs from this many words on are also read through windows, which begin
+# where a shingle's hash is the smallest among this many on either side.
+LONG_WORDS = 30
+WINDOW_REACH = 3
+STOPS = ".!?…。．！？।॥؟۔"
+CLOSERS = "\"')]}”’»›）】」』"
 
 
 def choose_bands(similarity: float, recall: float = RECALL, rows: int = 1) -> int:
@@ -39,40 +51,83 @@ def choose_bands(similarity: float, recall: float = RECALL, rows: int = 1) -> in
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
 
+def _ending(words: Words, end: np.ndarray, signs: str) -> np.ndarray:
+    """Bytes of the sign of ``signs`` that each word cut off at ``end`` closes with, or 0."""
+    found = np.zeros(len(end), np.int64)
+    last = np.zeros(256, bool)
+    last[[sign.encode()[-1] for sign in signs]] = True
+    likely = np.flatnonzero((end > words.start) & last[words.data[end - 1]])
+    for sign in signs:
+        raw = sign.encode()
+        same = end[likely] - words.start[likely] >= len(raw)
+        for k, byte in enumerate(reversed(raw), 1):
+            same &= words.data[end[likely] - k] == byte
+        found[likely[same]] = len(raw)
+    return found
+
+
+def sentence_ends(words: Words) -> np.ndarray:
+    """Whether each word ends a sentence: with a stop, which closing quotes and brackets may follow."""
+    end = words.end.copy()
+    while (closing := _ending(words, end, CLOSERS)).any():
+        end -= closing
+    return _ending(words, end, STOPS) > 0
+
+
 def paragraph_bounds(words: Words) -> np.ndarray:
     """Index of each paragraph's first word, and the number of words at the end."""
     n = len(words.start)
     if not n:
         return np.zeros(1, np.int64)
-    stops = np.zeros(256, bool)
-    stops[list(b".!?")] = True
     gaps = np.concatenate([[0], np.cumsum(words.data == 10)])
     new_line = np.ones(n, bool)
     new_line[1:] = (gaps[words.start[1:]] > gaps[words.end[:-1]]) | (words.doc[1:] != words.doc[:-1])
     sentence = new_line.copy()
-    sentence[1:] |= stops[words.data[words.end[:-1] - 1]]
+    sentence[1:] |= sentence_ends(words)[:-1]
     first = np.flatnonzero(sentence)
     long = np.diff(np.append(first, n)) >= MIN_WORDS
     after_long = np.concatenate([[True], long[:-1]])
     return np.append(first[long | after_long | new_line[first]], n)
 
 
+def window_starts(hashes: np.ndarray, reach: int = WINDOW_REACH) -> np.ndarray:
+    """Places whose hash is smaller than the ``reach`` before it and not larger than those after it."""
+    padded = np.concatenate([np.full(reach, ~np.uint64(0)), hashes, np.full(reach, ~np.uint64(0))])
+    n, least = len(hashes), np.ones(len(hashes), bool)
+    for k in range(reach):
+        least &= (hashes < padded[k : k + n]) & (hashes <= padded[k + reach + 1 : k + reach + 1 + n])
+    return np.flatnonzero(least)
+
+
 class Paragraphs:
-    """Paragraphs of a run of texts: places, sizes, distinct shingles and node ids."""
+    """Paragraphs and windows of a run of texts: places, sizes, distinct shingles and node ids."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         words = find_words(data, offsets, lower=True)
         bounds = paragraph_bounds(words)
-        first, last = bounds[:-1], bounds[1:] - 1
-        self.words = np.diff(bounds)
+        hashes, at = windows(words, SHINGLE_WORDS)
+        opening = window_starts(hashes)
+        long = np.diff(bounds)[np.searchsorted(bounds, at[opening], side="right") - 1] >= LONG_WORDS
+        # A window may run over the end of its paragraph, but not of its text.
+        opening = opening[long & (at[opening] + MIN_PASSAGE_WORDS <= np.cumsum(words.counts())[words.doc[at[opening]]])]
+        first = np.append(bounds[:-1], at[opening])
+        after = np.append(bounds[1:], at[opening] + MIN_PASSAGE_WORDS)
+        # All shingles of a window make one, so that only equal windows match and no text beside a copy goes.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
+        whole = mix(sums[opening + MIN_PASSAGE_WORDS - SHINGLE_WORDS + 1] - sums[opening])
+        low = np.searchsorted(at, bounds[:-1])
+        size = np.maximum(np.searchsorted(at, bounds[1:] - SHINGLE_WORDS, side="right") - low, 0)
+        low = np.append(low, len(hashes) + np.arange(len(whole)))
+        size = np.append(size, np.ones(len(whole), np.int64))
+        order = np.argsort(first, kind="stable")
+        first, after, low, size = first[order], after[order], low[order], size[order]
+        self.words = after - first
         self.doc = words.doc[first]
         self.start = words.start[first] - offsets[self.doc]
-        self.length = words.end[last] - words.start[first]
+        self.length = words.end[after - 1] - words.start[first]
         self.word = first - np.searchsorted(words.doc, self.doc)
-        hashes, at = windows(words, SHINGLE_WORDS)
-        owner = np.searchsorted(bounds, at, side="right") - 1
-        inside = at + SHINGLE_WORDS <= bounds[1:][owner]
-        hashes, owner = hashes[inside], owner[inside]
+        owner = np.repeat(np.arange(len(first)), size)
+        hashes = np.append(hashes, whole)[np.arange(len(owner)) + np.repeat(low - (np.cumsum(size) - size), size)]
         order = np.lexsort((hashes, owner))
         hashes, owner = hashes[order], owner[order]
         new = np.ones(len(hashes), bool)
@@ -103,7 +158,9 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
     ``group_id``, ``kept_doc_id`` (the document whose occurrence stays) and
     ``removed``.  The occurrence with the smallest ``doc_id`` and ``start``
     stays; a repeat inside one document counts as well.  Neighbouring repeated
-    paragraphs must hold ``MIN_PASSAGE_WORDS`` words together.
+    paragraphs must hold ``MIN_PASSAGE_WORDS`` words together.  Occurrences of
+    different groups may overlap.  Of a passage inside a long paragraph a few
+    words at either end can lie outside all windows.
 
     Paragraphs of fewer than ``MIN_WORDS`` words take no part.  Null and empty
     texts have no paragraphs, and rows without ``doc_id`` are left out.  Of
@@ -197,20 +254,27 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
         "words",
         "group_id",
         F.col("kept.doc_id").alias("kept_doc_id"),
-        (F.struct("doc_id", "start") != F.col("kept")).alias("removed"),
+        ((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") != F.col("kept.start"))).alias("removed"),
     )
 
 
 def _repeated(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
-    """Occurrences of groups that have two or more, with the first one as ``kept``."""
-    firsts = occurrences.groupBy("group_id").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n"))
-    return occurrences.join(small_side(scratch.keep(firsts.where("n > 1").drop("n"))), "group_id")
+    """Occurrences of groups that have two or more apart from each other, with the first one as ``kept``."""
+    place = F.struct("doc_id", "start")
+    firsts = occurrences.groupBy("group_id").agg(F.min(F.struct("doc_id", "start", "length")).alias("kept"), F.max(place).alias("last"))
+
+    def apart(doc_id: str, start: str) -> Column:
+        return (F.col(doc_id) != F.col("kept.doc_id")) | (F.col(start) >= F.col("kept.start") + F.col("kept.length"))
+
+    repeating = small_side(scratch.keep(firsts.where(apart("last.doc_id", "last.start")).drop("last")))
+    # What overlaps the first one in its own text is no copy of it.
+    return occurrences.join(repeating, "group_id").where(apart("doc_id", "start") | (F.col("start") == F.col("kept.start")))
 
 
 def _in_long_runs(occurrences: DataFrame) -> DataFrame:
     """Occurrences whose run of neighbours in the same document holds ``MIN_PASSAGE_WORDS`` words."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    gap = F.col("word") - F.lag(F.col("word") + F.col("words")).over(in_order)
+    gap = F.col("word") - F.max(F.col("word") + F.col("words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce((gap >= MIN_WORDS).cast("long"), F.lit(0))
     runs = occurrences.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
     total = F.sum("words").over(Window.partitionBy("doc_id", "run"))
