@@ -21,7 +21,7 @@ from tripflow.llm.line_rules import clean_documents, judge_lines
 from tripflow.llm.links import linked_sets
 from tripflow.llm.packing import crc_of_rest, make_plan, pack_documents
 from tripflow.llm.paragraph_dedup import repeated_passages, sentence_ends, without_repeats
-from tripflow.llm.piece_nbest import Pieces, segment_documents
+from tripflow.llm.piece_nbest import decode_pieces, segment_documents
 from tripflow.llm.quality_ftrl import fit, score_quality
 from tripflow.llm.token_counts import ByteTokens, section_tokens
 from tripflow.llm.words import find_words
@@ -161,11 +161,10 @@ def test_section_tokens_add_up(docs):
 
 def test_segmentations_decode_to_their_text(docs):
     file = vocabulary("piece_bpe_32k.model")
-    pieces = Pieces(file)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
-    found = segment_documents(docs.where("doc_id < 1006"), file, n=3).collect()
+    found = decode_pieces(segment_documents(docs.where("doc_id < 1006"), file, n=3), file).collect()
     for row in found:
-        assert pieces.decode(row.pieces) == texts[row.doc_id]
+        assert row.text == texts[row.doc_id]
     best = {r.doc_id: r.score for r in found if r["rank"] == 1}
     assert all(r.score <= best[r.doc_id] for r in found)
 
@@ -253,3 +252,13 @@ def test_sentences_end_before_closing_signs():
     data = np.frombuffer(text.encode(), np.uint8)
     ends = sentence_ends(find_words(data, np.array([0, len(data)])))
     assert ends.tolist() == [True] * 6 + [False] * 4
+
+
+def test_decoded_tables_equal_their_texts(spark, docs):
+    file = vocabulary("piece_bpe_32k.model")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    found = decode_pieces(segment_documents(docs, file, n=2), file).collect()
+    assert {r.doc_id for r in found} == set(texts)
+    assert all(r.text == texts[r.doc_id] for r in found)
+    odd = spark.createDataFrame([(1, None), (2, [])], "doc_id long, pieces array<int>")
+    assert {r.doc_id: r.text for r in decode_pieces(odd, file).collect()} == {1: None, 2: ""}

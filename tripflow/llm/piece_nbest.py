@@ -30,6 +30,7 @@ UNUSED = -1e8
 UNKNOWN_PENALTY = 10.0
 # Texts share the lattices of their common units within a run of this many bytes.
 RUN_BYTES = 1_500_000
+DECODED_ROWS = 256
 
 
 class Pieces:
@@ -64,15 +65,35 @@ class Pieces:
             if model.is_byte(i):
                 self.byte_ids[int(model.id_to_piece(i)[3:5], 16)] = i
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation; bytes that are no valid text become replacement marks."""
-        raw = b"".join(
-            bytes([int(self.model.id_to_piece(i)[3:5], 16)])
-            if self.model.is_byte(i)
-            else self.model.id_to_piece(i).replace("▁", " ").encode()
-            for i in ids
-        )
-        return raw.decode("utf-8", "replace")[1:]
+
+class PieceTexts:
+    """The bytes that every piece of a model stands for, for decoding whole columns of segmentations."""
+
+    def __init__(self, model_file: str):
+        model = SentencePieceProcessor(model_file=model_file)
+
+        def text(i: int) -> bytes:
+            if model.is_control(i):
+                return b""
+            if model.is_unknown(i):
+                return " ⁇ ".encode()
+            piece = model.id_to_piece(i)
+            return bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
+
+        texts = [text(i) for i in range(model.get_piece_size())]
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        self.size = np.array([len(t) for t in texts])
+        self.start = np.cumsum(self.size) - self.size
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """Texts of the segmentations ``ids[bounds[k]:bounds[k + 1]]``, without the space added before each."""
+        if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.size):
+            raise ValueError("a piece is not in the model")
+        size = self.size[ids]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        raw = self.data[np.arange(ends[-1]) + np.repeat(self.start[ids] - ends[:-1], size)].tobytes()
+        cuts = ends[bounds].tolist()
+        return [raw[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 class Lattice:
@@ -280,3 +301,29 @@ def segment_documents(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame
     return docs.select("doc_id", spaced.alias("text")).mapInArrow(
         encode, f"doc_id {kind}, rank int, score double, pieces array<int>"
     )
+
+
+def decode_pieces(segmented: DataFrame, model_file: str) -> DataFrame:
+    """``segmented`` with ``text`` added (replaced where it exists), decoded from ``pieces``.
+
+    All other columns stay.  Bytes that are no valid text become replacement
+    marks.  No pieces give an empty text, and null pieces a null one.  A piece
+    that the model does not have is an error.
+    """
+    names = [c for c in segmented.columns if c != "text"]
+    position = names.index("pieces")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = PieceTexts(model_file)
+        for batch in batches:
+            # A few rows at a time, because every byte of text takes several in between.
+            for first in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                lists = part.column(position)
+                ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+                found = texts.decode(lists.flatten().to_numpy(zero_copy_only=False), ends.astype(np.int64))
+                column = pa.array(found, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_arrays([*part.columns, column], [*names, "text"])
+
+    rest = segmented.select(*names)
+    return rest.mapInArrow(decode, rest.withColumn("text", F.lit(None).cast("string")).schema)
