@@ -262,3 +262,10 @@ def test_decoded_tables_equal_their_texts(spark, docs):
     assert all(r.text == texts[r.doc_id] for r in found)
     odd = spark.createDataFrame([(1, None), (2, [])], "doc_id long, pieces array<int>")
     assert {r.doc_id: r.text for r in decode_pieces(odd, file).collect()} == {1: None, 2: ""}
+
+
+def test_menus_with_two_byte_separators_fail(spark):
+    good = prose(random.Random(10), 40) + "."
+    menus = "Home » News » Sport » Football\nHome · News · Sport · Football\n"
+    table = spark.createDataFrame([(1, menus + good, "x", None), (2, f"Où est à la été\n{good}", "x", None)], DOCS)
+    assert {r.doc_id: r.text for r in clean_documents(table).collect()} == {1: good, 2: f"Où est à la été\n{good}"}

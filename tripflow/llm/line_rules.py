@@ -57,7 +57,7 @@ def _char_table(chars: bytes) -> np.ndarray:
     return table
 
 
-_SYMBOL, _SEPARATOR = _char_table(SYMBOLS), _char_table(b"|>/\xbb\xb7")
+_SYMBOL, _SEPARATOR = _char_table(SYMBOLS), _char_table(b"|>/")
 _MARK = _char_table(b"!?*#$%&<>|~^_=+")
 _UPPER, _LOWER = np.zeros(256, bool), np.zeros(256, bool)
 _UPPER[65:91] = True
@@ -98,7 +98,10 @@ class Lines:
         last, first = data[words.end - 1], data[words.start]
         marks = np.concatenate([[0], np.cumsum(_MARK[data])])
         marked = marks[words.end] - marks[words.start] >= 2
-        single = words.end - words.start <= 2
+        size = words.end - words.start
+        # » and the middle dot are two bytes each, of which the first is the same.
+        dots = (size == 2) & (first == 0xC2) & ((last == 0xBB) | (last == 0xB7))
+        separators = dots | ((size <= 2) & _SEPARATOR[first] & _SEPARATOR[last])
         again = np.zeros(len(line), bool)
         again[1:] = (words.hash[1:] == words.hash[:-1]) & (line[1:] == line[:-1])
         upper = np.concatenate([[0], np.cumsum(_UPPER[data])])
@@ -107,7 +110,7 @@ class Lines:
         letters = capitals + lower[self.end] - lower[self.start]
         share = np.maximum(self.n_words, 1)
         self.failed = (self.n_words >= MIN_LINE_WORDS) & (
-            (_per(line[single & _SEPARATOR[first] & _SEPARATOR[last]], n) > MAX_SEPARATORS * share)
+            (_per(line[separators], n) > MAX_SEPARATORS * share)
             | (_per(line[marked], n) > MAX_MARKED * share)
             | (capitals > MAX_CAPITALS * np.maximum(letters, 1))
             | (_per(line[again], n) > MAX_STUTTER * share)
