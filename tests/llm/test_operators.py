@@ -269,3 +269,9 @@ def test_menus_with_two_byte_separators_fail(spark):
     menus = "Home » News » Sport » Football\nHome · News · Sport · Football\n"
     table = spark.createDataFrame([(1, menus + good, "x", None), (2, f"Où est à la été\n{good}", "x", None)], DOCS)
     assert {r.doc_id: r.text for r in clean_documents(table).collect()} == {1: good, 2: f"Où est à la été\n{good}"}
+
+
+def test_one_letter_has_a_language(spark):
+    table = spark.createDataFrame([(1, "of the one", "x", "aa"), (2, "I.", "x", None), (3, "Of", "x", None), (4, "1.", "x", None)], DOCS)
+    found = {r.doc_id: r.lang_pred for r in identify(table, learn_prototypes(table)).collect()}
+    assert found == {1: "aa", 2: "aa", 3: "aa", 4: UNKNOWN}

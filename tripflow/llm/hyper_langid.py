@@ -57,13 +57,16 @@ def trigram_vectors(trigrams: np.ndarray) -> np.ndarray:
 def trigram_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct trigrams of every text: (text, trigram, count).
 
-    Runs of non-letters count as one gap; trigrams never span two texts and
-    hold at least one letter.
+    Runs of non-letters count as one gap, and a gap stands before and after
+    every text, so that each letter lies in a trigram.  Trigrams never span two
+    texts and hold at least one letter.
     """
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-    codes = letter_codes()[np.minimum(points, 0x10FFFF)]
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(starts))
+    codes = np.zeros(len(points) + 2 * (len(offsets) - 1), np.uint8)
+    codes[np.arange(len(points)) + 2 * doc + 1] = letter_codes()[np.minimum(points, 0x10FFFF)]
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(starts) + 2)
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] > 0) | (codes[:-1] > 0) | (doc[1:] != doc[:-1])
     codes, doc = codes[keep].astype(np.int64), doc[keep]
