@@ -22,7 +22,7 @@ from tripflow.llm.links import linked_sets
 from tripflow.llm.packing import crc_of_rest, make_plan, pack_documents
 from tripflow.llm.paragraph_dedup import repeated_passages, sentence_ends, without_repeats
 from tripflow.llm.piece_nbest import decode_pieces, segment_documents
-from tripflow.llm.quality_ftrl import fit, score_quality
+from tripflow.llm.quality_ftrl import LEARNERS, fit, score_quality
 from tripflow.llm.token_counts import ByteTokens, section_tokens
 from tripflow.llm.words import find_words
 
@@ -275,3 +275,17 @@ def test_one_letter_has_a_language(spark):
     table = spark.createDataFrame([(1, "of the one", "x", "aa"), (2, "I.", "x", None), (3, "Of", "x", None), (4, "1.", "x", None)], DOCS)
     found = {r.doc_id: r.lang_pred for r in identify(table, learn_prototypes(table)).collect()}
     assert found == {1: "aa", 2: "aa", 3: "aa", 4: UNKNOWN}
+
+
+def test_learners_with_equally_many_rows_all_count(spark):
+    learner = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(LEARNERS))
+    task = F.pmod(F.hash(learner), F.lit(LEARNERS))
+    ids = spark.range(400).select(F.col("id").alias("doc_id"), task.alias("task")).collect()
+    dealt = {t: [r.doc_id for r in ids if r.task == t][:8] for t in {r.task for r in ids}}
+    assert len(dealt) > 1
+    alone, *_ = dealt.values()
+
+    def weights(chosen):
+        return fit(spark.createDataFrame([(i, "one plain text", 1) for i in chosen], "doc_id long, text string, label int"))
+
+    assert np.allclose(weights([i for own in dealt.values() for i in own]), weights(alone))

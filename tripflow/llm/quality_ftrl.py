@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,14 +120,17 @@ def fit(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> np.ndarray:
                 model.update(doc, np.concatenate([r[0] for r in part]), np.concatenate([r[1] for r in part]), np.array([r[2] for r in part]))
         if rows:
             w = model.weights()
-            at = np.flatnonzero(w)
+            # The intercept is stored even at 0, so that no learner goes missing.
+            at = np.append(np.flatnonzero(w[:-1]), 1 << BITS)
+            learner = np.full(len(at), TaskContext.get().partitionId())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(at), pa.array(w[at]), pa.array(np.full(len(at), float(len(rows))))], ["feature", "weight", "rows"]
+                [pa.array(learner), pa.array(at), pa.array(w[at]), pa.array(np.full(len(at), float(len(rows))))],
+                ["learner", "feature", "weight", "rows"],
             )
 
-    learned = scratch.keep(dealt.select("text", "label").mapInArrow(learn, "feature long, weight double, rows double"))
+    learned = scratch.keep(dealt.select("text", "label").mapInArrow(learn, "learner long, feature long, weight double, rows double"))
     total = learned.groupBy("feature").agg(F.sum(F.col("weight") * F.col("rows")).alias("weight")).toPandas()
-    rows = learned.select("rows").distinct().agg(F.sum("rows")).first()[0]
+    rows = learned.select("learner", "rows").distinct().agg(F.sum("rows")).first()[0]
     weights = np.zeros((1 << BITS) + 1)
     if rows:
         weights[total["feature"].to_numpy()] = total["weight"].to_numpy() / rows
