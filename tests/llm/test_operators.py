@@ -289,3 +289,16 @@ def test_learners_with_equally_many_rows_all_count(spark):
         return fit(spark.createDataFrame([(i, "one plain text", 1) for i in chosen], "doc_id long, text string, label int"))
 
     assert np.allclose(weights([i for own in dealt.values() for i in own]), weights(alone))
+
+
+def test_language_stage_names_the_language_and_drops_foreign_texts(spark):
+    rng = random.Random(9)
+
+    def text(syllables):
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(40))
+
+    rows = [(k, text(["the", "ing", "wh"]), "x", "aa") for k in range(40)] + [(k, text(["sch", "ung", "ein"]), "x", "bb") for k in range(40, 80)]
+    odd = [(100, text(["the", "ing", "wh"]), "x", "bb"), (101, text("абвгдежз"), "x", None), (102, text("qxzjvkpy"), "x", None)]
+    table = spark.createDataFrame([*rows, *odd], DOCS)
+    found = {r.doc_id: r.lang for r in corpus_pipeline.language_id(spark, table, "").collect()}
+    assert found == {k: lang for k, _, _, lang in rows} | {100: "aa"}
