@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.byte_bpe import decode_documents, encode_documents
 from tripflow.llm.exact_topk import exact_top_k
 from tripflow.llm.hyper_langid import held_out, identify, learn_prototypes
 from tripflow.llm.jaccard_join import jaccard_groups
@@ -19,8 +20,9 @@ from tripflow.llm.packing import pack_documents
 from tripflow.llm.paragraph_dedup import repeated_passages
 from tripflow.llm.piece_nbest import decode_pieces, segment_documents
 from tripflow.llm.quality_ftrl import fit, score_quality, training_rows
-from tripflow.llm.scratch import small_side
+from tripflow.llm.scratch import Scratch, small_side
 from tripflow.llm.token_counts import section_tokens
+from tripflow.llm.vector_codes import codebook_digest, complete_vectors, encode_vectors, learn_codebooks
 from tripflow.sources.tables import read_table
 
 
@@ -83,3 +85,27 @@ def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The two best segmentations of every document: score, pieces and the text decoded from them."""
     model = vocabulary("piece_bpe_32k.model")
     return decode_pieces(segment_documents(read_table(spark, folder, "documents"), model, n=2), model)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte codes of all complete vectors, with their errors alone and summed over equal labels."""
+    vectors = complete_vectors(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    books = learn_codebooks(vectors.select("vec_id", "embedding"))
+    encoded = Scratch(spark, "vector-codes").keep(encode_vectors(vectors, books))
+    per_label = encoded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return encoded.join(small_side(per_label), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebook_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes decoded from them."""
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_documents(read_table(spark, folder, "documents"), ranks)
+    return decode_documents(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

@@ -6,12 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.workspace import shared_root
 
-# A broadcast side may have this many narrow rows (a few longs each, tens of
-# megabytes); a larger one is joined by shuffling both sides.
-BROADCAST_ROWS = 1_000_000
+# A broadcast side may take this many bytes on every executor; a larger one is
+# joined by shuffling both sides.
+BROADCAST_BYTES = 64 << 20
 
 
 class Scratch:
@@ -42,6 +43,22 @@ class Scratch:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def table_bytes(df: DataFrame) -> int:
+    """Size of a table's rows in memory, from its row count and the lengths of its texts and lists."""
+    size = F.lit(16 + 8 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        kind = field.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(kind, T.ArrayType):
+            width = len(kind.elementType.fields) + 2 if isinstance(kind.elementType, T.StructType) else 1
+            size += F.greatest(F.size(field.name), F.lit(0)) * F.lit(8 * width)
+    return df.agg(F.sum(size)).first()[0] or 0
+
+
 def small_side(df: DataFrame) -> DataFrame:
-    """``df`` with a broadcast hint if its counted rows are within ``BROADCAST_ROWS``."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """``df`` with a broadcast hint if its measured size is within ``BROADCAST_BYTES``.
+
+    A larger table is marked for a join by sorting, whatever Spark's own estimate says.
+    """
+    return F.broadcast(df) if table_bytes(df) <= BROADCAST_BYTES else df.hint("merge")
