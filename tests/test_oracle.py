@@ -8,6 +8,7 @@ import pytest
 
 from helpers import assert_same_rows, duck_views
 from tripflow.plans import demand, ingest, ingest_sql, services, services_sql, trip_weather, trip_weather_sql, weather, weather_sql
+from tripflow.streaming import jobs
 
 CASES = {
     "ingest_yellow_trips": (ingest.ingest_yellow_trips, ingest_sql.INGEST_YELLOW_TRIPS_SQL),
@@ -15,6 +16,7 @@ CASES = {
     "trip_cleaning_audit": (ingest.trip_cleaning_audit, ingest_sql.TRIP_CLEANING_AUDIT_SQL),
     "repeated_trip_rows": (ingest.repeated_trip_rows, ingest_sql.REPEATED_TRIP_ROWS_SQL),
     "land_trip_month_partitions": (ingest.land_trip_month_partitions, ingest_sql.LAND_TRIP_MONTH_PARTITIONS_SQL),
+    "shared_trip_table": (jobs.shared_trip_table, ingest_sql.SHARED_TRIP_TABLE_SQL),
     "ingest_typed_2016_trips": (ingest.ingest_typed_2016_trips, ingest_sql.INGEST_TYPED_2016_TRIPS_SQL),
     "weather_code_classes": (weather.weather_code_classes, weather_sql.WEATHER_CODE_CLASSES_SQL),
     "prepare_hourly_weather": (weather.prepare_hourly_weather, weather_sql.PREPARE_HOURLY_WEATHER_SQL),

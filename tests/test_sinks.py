@@ -114,13 +114,13 @@ def test_land_job_rerun_of_one_month_leaves_other_partitions(spark, sf001):
     from tripflow.plans import ingest
 
     full = {(r.year, r.month): r.trips for r in ingest.land_trip_month_partitions(spark, sf001).collect()}
-    path = ingest.trip_table_path(spark, sf001)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/year=2014/month=*/*.parquet")}
+    path = ingest.trip_table(spark, sf001).base
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/year=2014/month=*/part=*/*.parquet")}
     month = min(k for k in full if k[0] == 2013)
     rerun = ingest.land_trip_month_partitions(spark, sf001, months=[month]).collect()
     assert [(r.year, r.month, r.trips) for r in rerun] == [(*month, full[month])]
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/year=2014/month=*/*.parquet")}
-    assert before == after
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/year=2014/month=*/part=*/*.parquet")}
+    assert before and before == after
     table = ingest.with_pickup_partition(ingest.landed_trips(spark, sf001))
     again = {(r.year, r.month): r["count"] for r in table.groupBy("year", "month").count().collect()}
     assert again == full

@@ -15,6 +15,8 @@ from helpers import assert_same_rows
 from tripflow.operators import services as SV
 from tripflow.operators import weather as W
 from tripflow.operators.trips import clean_yellow_trips
+from tripflow.plans.common import LANDED_TRIPS, ORIGIN
+from tripflow.sources.file_tables import FileTable, tagged
 from tripflow.sources.layouts import YELLOW_TABLES
 from tripflow.streaming import jobs as J
 from tripflow.streaming.sinks import append_updates, compact_updates, latest_per_key
@@ -83,10 +85,12 @@ def test_hourly_weather_stream_handles_late_and_repeated_reports(spark, sf001, t
     live = str(tmp_path / "live")
     split_table(src, live, 5, reverse=True)
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
-    append_updates(J.weather_winner_updates(stream_dir(spark, live, schema)), sink, ck).awaitTermination()
+    table = FileTable(spark, sink, W.WINNERS_SCHEMA)
+    J.land_report_stream(tagged(stream_dir(spark, live, schema), "weather_reports"), {"last": table}, ck)
     drop_last_commit(ck)
-    append_updates(J.weather_winner_updates(stream_dir(spark, live, schema)), sink, ck).awaitTermination()
-    got = J.hourly_weather_from_sink(spark, sink).toPandas()
+    J.land_report_stream(tagged(stream_dir(spark, live, schema), "weather_reports"), {"last": table}, ck)
+    assert len(table.held()) == 5
+    got = W.hourly_from_winners(W.merge_winners(table.read(table.held()))).toPandas()
     want = W.prepare_hourly_weather(spark.read.parquet(src)).toPandas()
     assert_same_rows(got, want)
 
@@ -97,13 +101,14 @@ def test_trip_ingest_stream_lands_each_row_once(spark, sf001, tmp_path):
         src = os.path.join(sf001, f"{name}.parquet")
         live = str(tmp_path / name)
         split_table(src, live, 3)
-        streams[name] = stream_dir(spark, live, spark.read.parquet(src).schema)
+        streams[name] = tagged(stream_dir(spark, live, spark.read.parquet(src).schema), name)
         batch[name] = spark.read.parquet(src)
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
-    J.land_trip_stream(clean_yellow_trips(streams), sink, ck)
+    table = FileTable(spark, sink, LANDED_TRIPS, ("year", "month"))
+    J.land_trip_stream(clean_yellow_trips(streams, keep=ORIGIN), table, ck)
     drop_last_commit(ck)
-    J.land_trip_stream(clean_yellow_trips(streams), sink, ck)
-    got = spark.read.parquet(sink).select(*clean_yellow_trips(batch).columns).toPandas()
+    J.land_trip_stream(clean_yellow_trips(streams, keep=ORIGIN), table, ck)
+    got = table.read(table.held()).select(*clean_yellow_trips(batch).columns).toPandas()
     assert_same_rows(got, clean_yellow_trips(batch).toPandas())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import grid_cell
+from tripflow.operators.joins import attach_hour_weather
 
 
 def counts_by(df: DataFrame, *keys: str, name: str = "num") -> DataFrame:
@@ -93,6 +94,14 @@ def weighted_cells(points: DataFrame, weight: str = "num", cell_deg: float = 0.0
     )
 
 
+def conditions_from_hours(hours: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Counts per weather class, hour and weekday from pickups per clock hour (``hour_start``, ``num``) and the weather."""
+    timed = hours.withColumnRenamed("hour_start", "pickup_time")
+    joined = attach_hour_weather(timed, hourly, ["weather", "dayofweek"], broadcast_limit=None)
+    by = joined.groupBy("weather", F.hour("pickup_time").alias("hour"), "dayofweek")
+    return by.agg(F.sum("num").alias("num"))
+
+
 def report_totals(reports: dict[str, DataFrame], trip_weather_rows: int) -> DataFrame:
     """Sum of ``num`` of each report next to the trip-weather row count."""
     parts = [

@@ -83,12 +83,14 @@ def filter_bbox(df: DataFrame, box: BoundingBox = NYC_BOX) -> DataFrame:
     return df.filter(both_ends_inside(box))
 
 
-def clean_trip_layout(raw: DataFrame, layout: TripLayout, box: BoundingBox = NYC_BOX) -> DataFrame:
-    """One year's raw rows to clean trips in the common layout."""
-    trips = normalize_layout(raw, layout)
+def clean_trip_layout(
+    raw: DataFrame, layout: TripLayout, box: BoundingBox = NYC_BOX, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One year's raw rows to clean trips in the common layout, with the columns of ``keep`` as they are."""
+    trips = normalize_layout(raw, layout, keep=keep)
     trips = drop_header_rows(trips)
     trips = cast_trips(trips)
-    return filter_bbox(trips, box).select(*TRIP_COLUMNS)
+    return filter_bbox(trips, box).select(*TRIP_COLUMNS, *keep)
 
 
 def union_trips(*dfs: DataFrame) -> DataFrame:
@@ -96,9 +98,11 @@ def union_trips(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def clean_yellow_trips(raw_tables: dict[str, DataFrame], box: BoundingBox = NYC_BOX) -> DataFrame:
+def clean_yellow_trips(
+    raw_tables: dict[str, DataFrame], box: BoundingBox = NYC_BOX, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Clean every yearly taxi table by its own layout and union them."""
-    parts = [clean_trip_layout(df, YELLOW_TABLES[name], box) for name, df in raw_tables.items()]
+    parts = [clean_trip_layout(df, YELLOW_TABLES[name], box, keep) for name, df in raw_tables.items()]
     return union_trips(*parts)
 
 

@@ -11,6 +11,8 @@ reports costs no more than any other.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ WINNERS_SCHEMA = (
 )
 
 
-def parse_reports(raw: DataFrame) -> DataFrame:
+def parse_reports(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw reports to (time, report_time, report_type, temp_text, code); unreadable DATE ignored."""
     return (
         raw.select(
@@ -40,6 +42,7 @@ def parse_reports(raw: DataFrame) -> DataFrame:
             F.col("REPORTTYPE").alias("report_type"),
             F.col("HOURLYDRYBULBTEMPC").alias("temp_text"),
             F.col("HOURLYPRSENTWEATHERTYPE").alias("code"),
+            *keep,
         )
         .filter(F.col("report_time").isNotNull())
         .withColumn("time", hour_start("report_time"))
@@ -50,24 +53,24 @@ def _ordering() -> Column:
     return F.struct("report_time", "report_type", "temp_text", "code")
 
 
-def hourly_winners(raw: DataFrame, keep: str = "last") -> DataFrame:
-    """The deciding report of every hour, as ``(time, w)`` with ``w`` a struct.
+def hourly_winners(raw: DataFrame, keep: str = "last", by: tuple[str, ...] = ()) -> DataFrame:
+    """The deciding report of every hour, as ``(time, w)`` with ``w`` a struct; with ``by``, in each group.
 
     ``keep="last"``: the latest report wins even without a temperature, so a
     summary report at 23:59 removes hour 23.  ``keep="last_valid"``: only
     reports with a numeric temperature compete.
     """
-    reports = parse_reports(raw)
+    reports = parse_reports(raw, by)
     if keep == "last_valid":
         reports = reports.filter(is_decimal_text("temp_text"))
     elif keep != "last":
         raise ValueError("keep must be 'last' or 'last_valid'")
-    return reports.groupBy("time").agg(F.max(_ordering()).alias("w"))
+    return reports.groupBy("time", *by).agg(F.max(_ordering()).alias("w"))
 
 
-def merge_winners(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two winner tables hour by hour; idempotent, so a repeated batch changes nothing."""
-    return a.unionByName(b).groupBy("time").agg(F.max("w").alias("w"))
+def merge_winners(*tables: DataFrame) -> DataFrame:
+    """Combine winner tables hour by hour; idempotent, so a repeated batch changes nothing."""
+    return reduce(DataFrame.unionByName, tables).groupBy("time").agg(F.max("w").alias("w"))
 
 
 def hourly_from_winners(winners: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Shared building blocks of the end-to-end jobs.
 
 Each job reads a folder of landing tables.  The stages several jobs use are
-built here: clean taxi trips, prepared hourly weather, trip-weather rows
-and the zone model.  Hourly weather is small and fixed by the span of hours,
-so it is prepared once for the present input files, stored as a table in the
-shared folder and read back from there.  Clean trips are stored the same way
-for the many jobs that start from them, so the raw text is parsed once; when
-files arrive or change, the next job stores a new copy.  The flagship report
-and the streams run straight from the raw tables.
+built here: clean taxi trips, pickups per hour, hourly weather, trip-weather
+rows and the zone model.  Trips, pickups per hour and the deciding weather
+reports are stored per landing file, so the next job reads only files that are
+new or rewritten, and files that were withdrawn no longer count.  The flagship
+report runs straight from the raw tables.
 """
 
 from __future__ import annotations
@@ -18,13 +16,15 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.parsing import hour_start
 from tripflow.operators.joins import HOURLY_BROADCAST_LIMIT, join_weather
-from tripflow.operators.trips import TRIP_COLUMNS, clean_yellow_trips, with_pickup_partition
-from tripflow.operators.weather import hourly_from_winners, hourly_winners, merge_winners
-from tripflow.plans.weather_store import hourly_weather_store
+from tripflow.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA, clean_yellow_trips, with_pickup_partition
+from tripflow.operators.weather import WINNERS_SCHEMA, hourly_from_winners, hourly_winners, merge_winners
+from tripflow.plans.weather_store import late_deliveries
+from tripflow.sources.file_tables import FileTable, landing_files, read_landed
 from tripflow.sources.layouts import YELLOW_TABLES
-from tripflow.sources.sinks import filesystem, latest_complete, write_table
-from tripflow.sources.tables import landed_path, read_table
+from tripflow.sources.sinks import latest_complete, write_table
+from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
 
 WEATHER_TABLES = ["weather_reports"]
@@ -32,7 +32,10 @@ WEATHER_TABLES = ["weather_reports"]
 WEATHER_KEEPS = ["last", "last_valid"]
 TRIP_WEATHER_TABLES = [*YELLOW_TABLES, *WEATHER_TABLES]
 # Part of every stored stage's version; raise it when a cleaning rule changes.
-STAGE_VERSION = 1
+STAGE_VERSION = 2
+# What a stored row keeps of where it came from: the landing table and the file's key.
+ORIGIN = ("source", "file")
+LANDED_TRIPS = TRIP_SCHEMA.add("source", "string").add("file", "string")
 
 _memo: dict[tuple, object] = {}
 _lock = threading.Lock()
@@ -56,20 +59,10 @@ def memoized(spark: SparkSession, key: tuple, build):
 
 def input_version(spark: SparkSession, folder: str, tables: list[str]) -> str:
     """A text that changes whenever a file of the tables is added, removed or rewritten."""
-    files = []
-    for name in tables:
-        fs, path = filesystem(spark, landed_path(spark, folder, name))
-        waiting = [path]
-        while waiting:
-            for status in fs.listStatus(waiting.pop()):
-                if status.isDirectory():
-                    waiting.append(status.getPath())
-                else:
-                    files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    parts = sorted(key for name in tables for key in landing_files(spark, folder, name))
     if set(WEATHER_TABLES) & set(tables):
-        merged = [hourly_weather_store(spark, folder, keep).version() for keep in WEATHER_KEEPS]
-        files.extend((version, 0, 0) for version in merged if version)
-    return hashlib.sha1(repr((STAGE_VERSION, sorted(files))).encode()).hexdigest()[:16]
+        parts += sorted(store.version() or "" for keep in WEATHER_KEEPS for store in late_deliveries(spark, folder, keep))
+    return hashlib.sha1(repr((STAGE_VERSION, parts)).encode()).hexdigest()[:16]
 
 
 def stored_stage(
@@ -96,21 +89,41 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     return clean_yellow_trips(yellow_raw(spark, folder))
 
 
+def weather_table(spark: SparkSession, folder: str, keep: str = "last") -> FileTable:
+    """The deciding report of every hour, for each file of station reports."""
+    path = output_path(spark, folder, "tables", f"deciding_reports_{keep}_v{STAGE_VERSION}")
+    return FileTable(spark, path, WINNERS_SCHEMA)
+
+
+def store_reports(table: FileTable, reports: DataFrame, keep: str, files: list[str] | None = None) -> None:
+    """Add the deciding reports of newly landed files, each file by itself."""
+    table.add(hourly_winners(reports, keep, by=("file",)), files)
+
+
+def deciding_reports(spark: SparkSession, folder: str, keep: str) -> DataFrame:
+    """The deciding report of every hour over all landed files and later deliveries."""
+    table, files = weather_table(spark, folder, keep), landing_files(spark, folder, "weather_reports")
+    if new := {key: path for key, path in files.items() if key not in table.held()}:
+        store_reports(table, read_landed(spark, folder, "weather_reports", new), keep, list(new))
+    late = [store.winners() for store in late_deliveries(spark, folder, keep)]
+    return merge_winners(table.read(set(files)), *late)
+
+
 def hourly_weather(spark: SparkSession, folder: str, keep: str = "last") -> DataFrame:
-    """Hourly weather of the landed reports and those merged later, stored until either changes.
+    """Hourly weather of the landed reports and those delivered later, stored until either changes.
 
     When its row count is within
     ``HOURLY_BROADCAST_LIMIT`` the returned table carries a broadcast hint,
     so every join with it ships it to the executors instead of shuffling
     the trips.
     """
-
-    def build() -> DataFrame:
-        winners = hourly_winners(read_table(spark, folder, "weather_reports"), keep)
-        merged = hourly_weather_store(spark, folder, keep).winners()
-        return hourly_from_winners(winners if merged is None else merge_winners(winners, merged))
-
-    table = stored_stage(spark, folder, f"hourly_weather_{keep}", WEATHER_TABLES, build)
+    table = stored_stage(
+        spark,
+        folder,
+        f"hourly_weather_{keep}",
+        WEATHER_TABLES,
+        lambda: hourly_from_winners(deciding_reports(spark, folder, keep)),
+    )
     return F.broadcast(table) if table.count() <= HOURLY_BROADCAST_LIMIT else table
 
 
@@ -119,23 +132,56 @@ def trip_weather(spark: SparkSession, folder: str) -> DataFrame:
     return join_weather(clean_trips(spark, folder), hourly_weather(spark, folder), broadcast_limit=None)
 
 
+def trip_table(spark: SparkSession, folder: str) -> FileTable:
+    """The landed trip table: clean trips by pickup year, month and landing file.
+
+    Batches, streams and month reruns all write to it.
+    """
+    path = output_path(spark, folder, "tables", f"trips_by_month_v{STAGE_VERSION}")
+    return FileTable(spark, path, LANDED_TRIPS, ("year", "month"))
+
+
+def trip_files(spark: SparkSession, folder: str, tables: list[str] = list(YELLOW_TABLES)) -> dict[str, dict[str, str]]:
+    """Landing files of each trip table, path by key."""
+    return {name: landing_files(spark, folder, name) for name in tables}
+
+
+def clean_files(spark: SparkSession, folder: str, files: dict[str, dict[str, str]]) -> DataFrame:
+    """Clean trips of chosen landing files, with their origin and partition."""
+    raw = {name: read_landed(spark, folder, name, own) for name, own in files.items() if own}
+    return with_pickup_partition(clean_yellow_trips(raw, keep=ORIGIN))
+
+
+def land_new_trips(spark: SparkSession, folder: str, tables: list[str] = list(YELLOW_TABLES)) -> set[str]:
+    """Land the trips of files that the trip table does not hold yet; return the keys of all present files."""
+    table, files = trip_table(spark, folder), trip_files(spark, folder, tables)
+    held = table.held()
+    new = {name: {k: p for k, p in own.items() if k not in held} for name, own in files.items()}
+    if any(new.values()):
+        table.add(clean_files(spark, folder, new), [key for own in new.values() for key in own])
+    return {key for own in files.values() for key in own}
+
+
 def stored_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean trips of the present input, stored partitioned by pickup year and month.
+    """Clean trips of all present files, from the landed trip table.
 
     Many jobs start from the clean trips; reading the typed, partitioned
-    table is far cheaper than parsing every raw text field again, and the
-    stored files also cut lineage for later stages.
+    table is far cheaper than parsing every raw text field again.
     """
-
-    stored = stored_stage(
-        spark,
-        folder,
-        "clean_trips",
-        list(YELLOW_TABLES),
-        lambda: with_pickup_partition(clean_trips(spark, folder)),
-        partition_by=["year", "month"],
-    )
-    return stored.select(*TRIP_COLUMNS)
+    keys = land_new_trips(spark, folder)
+    return trip_table(spark, folder).read(keys).select(*TRIP_COLUMNS)
+
+
+def pickup_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips per clock hour of pickup and landing file, counted once for each file."""
+    path = output_path(spark, folder, "tables", f"pickup_hours_v{STAGE_VERSION}")
+    counts = FileTable(spark, path, "hour_start timestamp_ntz, num bigint, file string")
+    keys = land_new_trips(spark, folder)
+    if new := keys - counts.held():
+        timed = trip_table(spark, folder).read(new).where(F.col("pickup_time").isNotNull())
+        per_hour = timed.groupBy(hour_start("pickup_time").alias("hour_start"), "file").agg(F.count(F.lit(1)).alias("num"))
+        counts.add(per_hour, list(new))
+    return counts.read(keys)
 
 
 def typed_trip_weather(spark: SparkSession, folder: str) -> DataFrame:

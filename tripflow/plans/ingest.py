@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import NYC_BOX, inside_box
 from tripflow.operators.revenue import payments, revenue_by_month
 from tripflow.operators.trips import (
-    TRIP_SCHEMA,
     clean_typed_2016,
     cleaning_audit,
     repeated_rows,
     with_pickup_partition,
 )
-from tripflow.plans.common import clean_trips, stored_clean_trips, yellow_raw
+from tripflow.plans.common import clean_files, stored_clean_trips, trip_files, trip_table, yellow_raw
 from tripflow.sources.layouts import LAYOUT_2016, YELLOW_TABLES, normalize_layout
-from tripflow.sources.sinks import land_partitions, read_latest_partitions
 from tripflow.sources.tables import read_table
-from tripflow.workspace import output_path
 
 
 def ingest_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,14 +43,9 @@ def repeated_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def trip_table_path(spark: SparkSession, folder: str) -> str:
-    """Folder of the landed, month-partitioned trip table for ``folder``."""
-    return output_path(spark, folder, "tables", "trips_by_month")
-
-
 def landed_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed trip table: every month from the newest complete run that wrote it."""
-    return read_latest_partitions(spark, trip_table_path(spark, folder), 2, TRIP_SCHEMA)
+    """The landed trip table: clean trips of all present files, however they were landed."""
+    return stored_clean_trips(spark, folder)
 
 
 def land_trip_month_partitions(
@@ -61,27 +53,25 @@ def land_trip_month_partitions(
 ) -> DataFrame:
     """Land clean trips partitioned by pickup year and month; report rows per written partition.
 
-    With ``months`` only those (year, month) partitions are written, and
-    every other month of the table stays as an earlier run left it; without,
-    every month present in the input is written.  Trips with no pickup time
-    land in the partition whose year and month are NULL.  For readers, a
-    rerun month replaces its partition, even if it has no trips any more,
-    and a run of all months replaces the table; nothing is overwritten or
-    deleted.
+    With ``months`` only those (year, month) partitions are written anew from
+    all present files, and every other month stays as it is; without, the
+    whole table is written.  Trips with no pickup time land in the partition
+    whose year and month are NULL.  For readers, a rerun month replaces its
+    partition, even if it has no trips any more; nothing is overwritten or
+    deleted.  Streams write to the same table, and a rerun includes what they
+    have landed.
     """
-    trips = with_pickup_partition(clean_trips(spark, folder))
-    if months is not None:
-        wanted = F.lit(False)
-        for y, m in months:
-            wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-        trips = trips.filter(wanted)
-    run = land_partitions(
-        trips,
-        trip_table_path(spark, folder),
-        ["year", "month"],
-        whole=months is None,
-        emptied=[f"year={y}/month={m}" for y, m in months or []],
-    )
+    table, files = trip_table(spark, folder), trip_files(spark, folder)
+    if not any(files.values()):
+        return spark.createDataFrame([], "year int, month int, trips bigint")
+    trips = clean_files(spark, folder, files)
+    if months is None:
+        run = table.add(trips, [key for own in files.values() for key in own], replace=True)
+    else:
+        wanted = [(F.col("year") == y) & (F.col("month") == m) for y, m in months]
+        folders = {(f"year={y}", f"month={m}") for y, m in months}
+        old = ["/".join(part) for part in table.parts() if part[:2] in folders]
+        run = table.add(trips.where(reduce(Column.__or__, wanted, F.lit(False))), [], emptied=old)
     counts = spark.read.schema(trips.schema).parquet(run).groupBy("year", "month").agg(F.count(F.lit(1)).alias("trips"))
     return counts.select(F.col("year").cast("int"), F.col("month").cast("int"), "trips")
 

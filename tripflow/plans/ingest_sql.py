@@ -94,3 +94,18 @@ SELECT CAST(year(pickup_time) AS INTEGER) AS year, CAST(month(pickup_time) AS IN
        count(*) AS trips, sum(coalesce(fare, 0)) AS fares, sum(coalesce(tip, 0)) AS tips,
        sum(coalesce(total, 0)) AS totals
 FROM paid WHERE {_BOX} GROUP BY ALL"""
+
+
+def _landed(table: str, vendor: str, pickup: str, dropoff: str) -> str:
+    return f"""
+SELECT pickup_time, {table == 'yellow_2015'} AS streamed FROM ({_yellow(table, vendor, pickup, dropoff)})
+WHERE vendor IS NOT NULL AND NOT contains(vendor, 'end') AND {_BOX}"""
+
+
+SHARED_TRIP_TABLE_SQL = f"""
+SELECT CAST(year(pickup_time) AS INTEGER) AS year, CAST(month(pickup_time) AS INTEGER) AS month,
+       count(*) FILTER (WHERE NOT streamed) AS batch_trips, count(*) FILTER (WHERE streamed) AS streamed_trips
+FROM ({_landed('yellow_2013', 'vendor_id', 'pickup_datetime', 'dropoff_datetime')}
+    UNION ALL {_landed('yellow_2014', 'vendor_id', 'pickup_datetime', 'dropoff_datetime')}
+    UNION ALL {_landed('yellow_2015', 'VendorID', 'tpep_pickup_datetime', 'tpep_dropoff_datetime')})
+GROUP BY ALL"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import reports as R
 from tripflow.operators.joins import monthly_weather_coverage, unmatched_hours
 from tripflow.operators.weather import span_hours
-from tripflow.plans.common import hourly_weather, stored_clean_trips, typed_trip_weather, trip_weather
+from tripflow.plans.common import hourly_weather, pickup_hours, stored_clean_trips, typed_trip_weather, trip_weather
 from tripflow.sources.sinks import register_views, write_csv_report
 from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
@@ -43,6 +43,17 @@ def conditions_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, folder, "conditions", R.counts_by_conditions(trip_weather(spark, folder)))
 
 
+def refresh_conditions_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The conditions report after a delivery of trips or weather; written as CSV.
+
+    Equals ``conditions_trip_report``, but reads only files that are new: each
+    file's trips are counted per clock hour once, and the weather of the hours
+    is joined to these counts.  Trips may therefore arrive before their weather.
+    """
+    hours = pickup_hours(spark, folder).groupBy("hour_start").agg(F.sum("num").alias("num"))
+    return _publish(spark, folder, "conditions", R.conditions_from_hours(hours, hourly_weather(spark, folder)))
+
+
 def monthly_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per calendar month, all years pooled; written as CSV."""
     return _publish(spark, folder, "monthly", R.counts_by_month(typed_trip_weather(spark, folder)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import weather as W
-from tripflow.sources.sinks import latest_complete, write_table
+from tripflow.sources.sinks import filesystem, latest_complete, write_table
 from tripflow.workspace import output_path
 
 
@@ -46,6 +46,12 @@ class HourlyWeatherStore:
             return W.hourly_from_winners(current)
         return W.hourly_from_winners(write_table(W.merge_winners(current, batch), self.path))
 
+    def replace(self, reports: DataFrame) -> None:
+        """Store this batch instead of all earlier ones; reports that it no longer has are gone."""
+        batch, current = W.hourly_winners(reports, keep=self.keep), self.winners()
+        if current is None or not batch.exceptAll(current).isEmpty() or not current.exceptAll(batch).isEmpty():
+            write_table(batch, self.path)
+
     def table(self) -> DataFrame:
         current = self.winners()
         if current is None:
@@ -53,6 +59,15 @@ class HourlyWeatherStore:
         return W.hourly_from_winners(current)
 
 
-def hourly_weather_store(spark: SparkSession, folder: str, keep: str = "last") -> HourlyWeatherStore:
-    """The store of later reports for ``folder``; ``common.hourly_weather`` reads it beside the landed reports."""
-    return HourlyWeatherStore(spark, output_path(spark, folder, "tables", f"merged_weather_{keep}"), keep)
+def late_delivery(spark: SparkSession, folder: str, keep: str = "last", name: str = "late") -> HourlyWeatherStore:
+    """The store of one delivery of later reports for ``folder``."""
+    return HourlyWeatherStore(spark, output_path(spark, folder, "tables", f"late_reports_{keep}", name), keep)
+
+
+def late_deliveries(spark: SparkSession, folder: str, keep: str = "last") -> list[HourlyWeatherStore]:
+    """Stores of all deliveries of later reports; ``common.hourly_weather`` reads them beside the landed reports."""
+    base = output_path(spark, folder, "tables", f"late_reports_{keep}")
+    fs, path = filesystem(spark, base)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+    stores = [HourlyWeatherStore(spark, f"{base}/{name}", keep) for name in names]
+    return [store for store in stores if store.version()]

@@ -87,12 +87,14 @@ def trim_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*trimmed)
 
 
-def normalize_layout(df: DataFrame, layout: TripLayout, keep_vendor: bool = True) -> DataFrame:
-    """Select one year's columns under the common names, as raw values."""
+def normalize_layout(
+    df: DataFrame, layout: TripLayout, keep_vendor: bool = True, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Select one year's columns under the common names, as raw values, and the columns of ``keep`` as they are."""
     df = trim_column_names(df)
     cols = []
     for name, source in layout.fields().items():
         if name == "vendor" and not keep_vendor:
             continue
         cols.append((F.col(source) if source is not None else F.lit(None).cast("string")).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)

@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from tripflow.sources.sinks import path_exists
 
 
+# How headed CSV files of text are read.
+TEXT_CSV = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\\N"}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -28,10 +32,15 @@ def landed_path(spark: SparkSession, folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landing table by name from ``folder``, as Parquet or as headed CSV."""
     path = landed_path(spark, folder, name)
-    return read_text_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    return read_files(spark, path, [path])
+
+
+def read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    """Chosen files of the landing table at ``table``."""
+    return read_text_csv(spark, *paths) if table.endswith(".csv") else spark.read.parquet(*paths)
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """Headed CSV files, every field as text exactly as written.
 
     Quoted fields may hold commas, line breaks and doubled quotes.  An empty
@@ -39,13 +48,7 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     apart only if some other text than the empty one stands for NULL.  A file
     is read by one task, so large tables should come in many files.
     """
-    return (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("nullValue", "\\N")
-        .csv(path)
-    )
+    return spark.read.options(**TEXT_CSV).csv(list(paths))
 
 
 def read_trip_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:

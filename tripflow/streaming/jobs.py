@@ -20,22 +20,33 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.parsing import hour_start
 from tripflow.operators import services as SV
-from tripflow.operators import weather as W
 from tripflow.operators import zones as Z
 from tripflow.operators import demand as D
 from tripflow.operators.joins import attach_hour_weather
-from tripflow.operators.trips import TRIP_COLUMNS, clean_yellow_trips, with_pickup_partition
-from tripflow.plans.common import hourly_weather
+from tripflow.operators.reports import conditions_from_hours
+from tripflow.operators.trips import clean_yellow_trips, with_pickup_partition
+from tripflow.plans.common import (
+    ORIGIN,
+    WEATHER_KEEPS,
+    hourly_weather,
+    land_new_trips,
+    store_reports,
+    stored_clean_trips,
+    trip_table,
+    weather_table,
+)
+from tripflow.plans.ingest import land_trip_month_partitions
 from tripflow.plans.zones import saved_zone_model, zone_centers
+from tripflow.sources.file_tables import FileTable, tagged
 from tripflow.sources.layouts import YELLOW_TABLES
-from tripflow.sources.sinks import write_table
-from tripflow.sources.tables import table_path
+from tripflow.sources.sinks import filesystem
+from tripflow.sources.tables import TEXT_CSV, landed_path, read_table
 from tripflow.streaming.sinks import append_updates, latest_per_key, maybe_compact
 from tripflow.workspace import output_path
 
 # Bumped whenever a job's state layout changes, so an old checkpoint is
 # never resumed by a job that cannot read it.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 
 # Files per micro-batch: bounds the size of one batch on a landing folder
 # with very many files, and sets how much work a restart can repeat.
@@ -45,22 +56,23 @@ MAX_FILES_PER_TRIGGER = 1000
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """A landing table read as a file stream with its stored schema.
+    """A landing table, Parquet or headed CSV, read as a file stream with its stored schema.
 
     A table stored as a folder of files is streamed directly; a table
     stored as a single file is streamed from its folder with a file-name
     filter.
     """
-    path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    path = landed_path(spark, folder, name)
+    kind = path.rsplit(".", 1)[1]
+    reader = spark.readStream.format(kind).schema(read_table(spark, folder, name).schema)
+    if kind == "csv":
+        reader = reader.options(**TEXT_CSV)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, fs_path = filesystem(spark, path)
     if fs.getFileStatus(fs_path).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.{kind}").load(folder.rstrip("/"))
 
 
 def _paths(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
@@ -77,28 +89,48 @@ def yellow_streams(
 # -- trip ingest -------------------------------------------------------------
 
 
-def land_trip_stream(trips: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append clean trips to a Parquet table partitioned by pickup year and month.
+def land_trip_stream(trips: DataFrame, table: FileTable, checkpoint: str) -> None:
+    """Land clean trips, tagged with their origin, in the trip table that batches write to as well.
 
-    The file sink commits each batch in its metadata log, so a replayed
-    batch is never written twice and readers see only committed files.
+    A batch that is replayed after a stop writes the same files' rows again,
+    and readers take each file's rows from one run only.
     """
-    query = (
-        with_pickup_partition(trips)
-        .writeStream.format("parquet")
-        .partitionBy("year", "month")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(sink)
-    )
-    query.awaitTermination()
+
+    def land(batch: DataFrame, _: int) -> None:
+        table.add(batch)
+
+    writer = with_pickup_partition(trips).writeStream.foreachBatch(land)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def land_trip_streams(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Land the files of these trip tables that their stream has not seen yet."""
+    _, checkpoint = _paths(spark, folder, f"trip_ingest/{'-'.join(names)}")
+    streams = {name: tagged(stream_table(spark, folder, name), name) for name in names}
+    land_trip_stream(clean_yellow_trips(streams, keep=ORIGIN), trip_table(spark, folder), checkpoint)
 
 
 def streaming_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the yearly taxi tables as streams into the partitioned trip table; return its rows."""
-    sink, checkpoint = _paths(spark, folder, "trip_ingest")
-    land_trip_stream(clean_yellow_trips(yellow_streams(spark, folder)), sink, checkpoint)
-    return spark.read.parquet(sink).select(*TRIP_COLUMNS)
+    land_trip_streams(spark, folder, list(YELLOW_TABLES))
+    return stored_clean_trips(spark, folder)
+
+
+def shared_trip_table(spark: SparkSession, folder: str, rerun: tuple[int, int] = (2014, 12)) -> DataFrame:
+    """Trips per month of the landed table after a batch, a stream and the rerun of a month have written to it.
+
+    The older years are landed as a batch and the latest year as a stream; the
+    rerun month can hold trips of both.  Returns the trips of either kind.
+    """
+    *batch, streamed = YELLOW_TABLES
+    land_new_trips(spark, folder, batch)
+    land_trip_streams(spark, folder, [streamed])
+    land_trip_month_partitions(spark, folder, [rerun])
+    trips = with_pickup_partition(trip_table(spark, folder).read(land_new_trips(spark, folder)))
+    from_stream = F.col("source") == streamed
+    return trips.groupBy("year", "month").agg(
+        F.count_if(~from_stream).alias("batch_trips"), F.count_if(from_stream).alias("streamed_trips")
+    )
 
 
 # -- hourly pickup counts ----------------------------------------------------
@@ -124,14 +156,6 @@ def streaming_hourly_pickup_counts(spark: SparkSession, folder: str) -> DataFram
 # -- conditions report -------------------------------------------------------
 
 
-def conditions_from_hours(hours: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Counts per weather class, hour and weekday from pickups per clock hour and current weather."""
-    timed = hours.withColumnRenamed("hour_start", "pickup_time")
-    joined = attach_hour_weather(timed, hourly, ["weather", "dayofweek"], broadcast_limit=None)
-    by = joined.groupBy("weather", F.hour("pickup_time").alias("hour"), "dayofweek")
-    return by.agg(F.sum("num").alias("num"))
-
-
 def streaming_conditions_report(spark: SparkSession, folder: str) -> DataFrame:
     """The weather x hour x weekday report kept current from the raw trip streams.
 
@@ -195,19 +219,24 @@ def streaming_bike_route_counts(spark: SparkSession, folder: str) -> DataFrame:
 # -- hourly weather ----------------------------------------------------------
 
 
-def weather_winner_updates(reports: DataFrame, keep: str = "last") -> DataFrame:
-    """Running deciding report per hour; a late report that sorts later replaces it."""
-    return W.hourly_winners(reports, keep=keep)
+def land_report_stream(reports: DataFrame, tables: dict[str, FileTable], checkpoint: str) -> None:
+    """Keep each file's deciding reports in the tables that the hourly weather is made from.
+
+    ``tables`` has one table for each way to choose the deciding report.  Late
+    reports need no state, because hours are decided over all files when read.
+    """
 
+    def land(batch: DataFrame, _: int) -> None:
+        for keep, table in tables.items():
+            store_reports(table, batch, keep)
 
-def hourly_weather_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return W.hourly_from_winners(latest_per_key(spark, sink, ["time"], ["w"], W.WINNERS_SCHEMA))
+    writer = reports.writeStream.foreachBatch(land)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def streaming_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly weather maintained from the report stream; each run stores the resulting hourly table anew."""
-    sink, checkpoint = _paths(spark, folder, "hourly_weather")
-    append_updates(weather_winner_updates(stream_table(spark, folder, "weather_reports")), sink, checkpoint).awaitTermination()
-    maybe_compact(spark, sink, ["time"], ["w"])
-    hourly = hourly_weather_from_sink(spark, sink)
-    return write_table(hourly, output_path(spark, folder, "tables", "hourly_weather_streamed"))
+    """Update the stored hourly weather from the stream of station reports, and return it."""
+    _, checkpoint = _paths(spark, folder, "hourly_weather")
+    tables = {keep: weather_table(spark, folder, keep) for keep in WEATHER_KEEPS}
+    land_report_stream(tagged(stream_table(spark, folder, "weather_reports"), "weather_reports"), tables, checkpoint)
+    return hourly_weather(spark, folder)
