@@ -66,6 +66,35 @@ def hourly_demand(zoned: DataFrame) -> DataFrame:
     return demand_from_counts(zone_hour_counts(zoned))
 
 
+def typical_weather(counts: DataFrame) -> DataFrame:
+    """Per weather class its index and typical temperature: the lowest that at least half of its trips do not exceed.
+
+    ``counts`` are pickups per zone and hour.  The windows run over one row per
+    class and temperature.
+    """
+    per_temp = counts.groupBy("weather", "temp").agg(F.sum("num").alias("num"))
+    whole, ordered = Window.partitionBy("weather"), Window.partitionBy("weather").orderBy("temp")
+    covered = per_temp.select("*", F.sum("num").over(ordered).alias("upto"), F.sum("num").over(whole).alias("trips"))
+    typical = covered.where(F.col("upto") * 2 >= F.col("trips")).groupBy("weather", "trips").agg(F.min("temp").alias("temp"))
+    index = F.row_number().over(Window.orderBy(F.desc("trips"), F.asc("weather"))) - 1
+    return typical.select("weather", "temp", index.cast("double").alias("weather_index"))
+
+
+def demand_scenarios(demand: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every combination of the zones, weekdays and hours of ``demand`` with every row of ``classes``.
+
+    The values are few (zones of the model, 7 weekdays, 24 hours) and are listed
+    into each class's row; combinations that never occurred are included.
+    """
+    names = ["zone", "dayofweek", "hour"]
+    values = demand.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in names]).first()
+    grid = classes
+    for name in names:
+        kind = demand.schema[name].dataType
+        grid = grid.withColumn(name, F.explode(F.array(*[F.lit(v).cast(kind) for v in values[name]]).cast(f"array<{kind.simpleString()}>")))
+    return grid
+
+
 def demand_bands(demand: DataFrame, edges: tuple[float, float, float] = (100, 300, 1000)) -> DataFrame:
     """Band 0 below the first edge, 1 and 2 strictly between edges, 3 above the last; NULL on an edge."""
     a, b, c = edges

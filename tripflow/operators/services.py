@@ -238,3 +238,20 @@ def station_peak_hours(raw_bike: DataFrame, stations: DataFrame) -> DataFrame:
         stations.select(F.col("station_id").alias("start_station_id"), "station_name"), STATION_BROADCAST_LIMIT
     )
     return peaks.join(names, "start_station_id", "left").select("start_station_id", "station_name", "hour", "rides")
+
+
+def rebalancing_moves(raw_bike: DataFrame) -> DataFrame:
+    """Moves of bikes between rides, per pair of stations: the next ride starts elsewhere than the last one ended.
+
+    Each bike's distinct rides stand in order of start, then end, then
+    stations, NULL lowest.  A ride without a readable start is left out.  After
+    a ride without an end station the bike's place is unknown, so the ride that
+    follows shows no move.
+    """
+    order = [F.asc_nulls_first(c) for c in ("start", "stop", "start_station_id", "end_station_id")]
+    times = [parse_us_second("starttime").alias("start"), parse_us_second("stoptime").alias("stop")]
+    rides = raw_bike.select("bikeid", *times, "start_station_id", "end_station_id").where("start IS NOT NULL").distinct()
+    left_at = F.lag("end_station_id").over(Window.partitionBy("bikeid").orderBy(*order))
+    moves = rides.select(left_at.alias("from_station_id"), F.col("start_station_id").alias("to_station_id"))
+    moved = moves.where(F.col("from_station_id") != F.col("to_station_id"))
+    return moved.groupBy("from_station_id", "to_station_id").agg(F.count(F.lit(1)).alias("moves"))

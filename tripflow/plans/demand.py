@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import demand as D
 from tripflow.plans.common import TRIP_WEATHER_TABLES, input_version, memoized, stored_stage, typed_trip_weather
 from tripflow.plans.zones import saved_zone_model, zone_hours
-from tripflow.sources.sinks import latest_complete, mark_complete, new_run_folder
+from tripflow.sources.sinks import latest_complete, mark_complete, new_run_folder, write_table
 from tripflow.workspace import output_path
 
 # Forest settings of the study: 500 trees, 32 bins (raised when a
@@ -96,3 +96,12 @@ def forest_error_by_band(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out forecast error of the demand forest per band of observed hourly pickups."""
     forest = demand_forest(spark, folder)
     return D.error_by_band(D.predict_demand(forest.model, forest.test))
+
+
+def forecast_demand_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast pickups for every zone, weekday, hour and weather class, with the class's typical temperature; stored."""
+    forest, demand = demand_forest(spark, folder), demand_table(spark, folder)
+    scenarios = D.demand_scenarios(demand, D.typical_weather(zone_hours(spark, folder)))
+    forecast = D.predict_demand(forest.model, scenarios)
+    columns = ["zone", "dayofweek", "hour", "weather", "temp", "prediction"]
+    return write_table(forecast.select(*columns), output_path(spark, folder, "tables", "demand_forecast"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripflow.operators import lagged_impact as LI
+from tripflow.operators import map_layers as ML
 from tripflow.operators import reports as R
 from tripflow.operators import service_comparison as SC
 from tripflow.operators import services as SV
@@ -13,7 +15,7 @@ from tripflow.operators.joins import attach_hour_weather
 from tripflow.plans.common import hourly_weather, stored_clean_trips, stored_stage
 from tripflow.plans.zones import zone_centers
 from tripflow.sources.layouts import YELLOW_TABLES
-from tripflow.sources.sinks import write_csv_report
+from tripflow.sources.sinks import write_csv_layers, write_csv_report, write_table
 from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
 
@@ -173,3 +175,22 @@ def service_zone_share(spark: SparkSession, folder: str) -> DataFrame:
     counts = service_zone_counts(spark, folder)
     total = F.sum("num").over(Window.partitionBy("zone"))
     return counts.select("service", "zone", "num", (F.col("num") / total).alias("share"))
+
+
+def bike_rebalancing_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How often bikes were moved, not ridden, from one station to another."""
+    return SV.rebalancing_moves(read_table(spark, folder, "bike_trips"))
+
+
+def lagged_service_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether taxi demand follows or precedes unusual demand for other services, by hours of lag."""
+    trips = service_trips(spark, folder)
+    # A few rows per hour, which the comparison reads several times.
+    counts = write_table(LI.hourly_service_counts(trips), output_path(spark, folder, "tables", "service_hours"))
+    return LI.lagged_impact(counts)
+
+
+def map_layers_every_zoom(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups and drop-offs of every service in nested map cells; each layer is written as headed CSV."""
+    layers = ML.map_layers(ML.trip_ends(service_trips(spark, folder)))
+    return write_csv_layers(layers, output_path(spark, folder, "reports", "map_layers"), ["zoom", "service", "end"])

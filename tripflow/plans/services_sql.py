@@ -217,3 +217,70 @@ FROM per_service
 WINDOW route AS (PARTITION BY from_cell_lat, from_cell_lon, to_cell_lat, to_cell_lon)
 QUALIFY count(*) OVER route > 1"""
 )
+
+BIKE_REBALANCING_MOVES_SQL = f"""
+WITH rides AS (
+    SELECT DISTINCT bikeid, {_us('starttime')} AS start, {_us('stoptime')} AS stop, start_station_id, end_station_id
+    FROM bike_trips WHERE {_us('starttime')} IS NOT NULL
+),
+placed AS (
+    SELECT start_station_id AS to_station_id, lag(end_station_id) OVER (
+        PARTITION BY bikeid ORDER BY start, stop NULLS FIRST, start_station_id NULLS FIRST, end_station_id NULLS FIRST
+    ) AS from_station_id
+    FROM rides
+)
+SELECT from_station_id, to_station_id, count(*) AS moves FROM placed
+WHERE from_station_id <> to_station_id GROUP BY ALL"""
+
+MAP_LAYERS_EVERY_ZOOM_SQL = (
+    WITH_SERVICE_TRIPS
+    + """,
+points AS (
+    SELECT service, 'pickup' AS "end", pickup_latitude AS lat, pickup_longitude AS lon FROM service_trips
+    UNION ALL SELECT service, 'dropoff', dropoff_latitude, dropoff_longitude FROM service_trips
+),
+zooms AS (SELECT CAST(unnest(range(10, 19)) AS INTEGER) AS zoom)
+SELECT zoom, service, "end", CAST(floor(lat / (360 / pow(2, zoom + 2))) AS BIGINT) AS cell_lat,
+       CAST(floor(lon / (360 / pow(2, zoom + 2))) AS BIGINT) AS cell_lon,
+       count(*) AS num, avg(lat) AS latitude, avg(lon) AS longitude
+FROM points, zooms WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL"""
+)
+
+LAGGED_SERVICE_IMPACT_SQL = (
+    WITH_SERVICE_TRIPS
+    + """,
+counts AS (
+    SELECT service, date_trunc('hour', pickup_time) AS t, count(*) AS num
+    FROM service_trips WHERE pickup_time IS NOT NULL GROUP BY ALL
+),
+days AS (SELECT DISTINCT service, CAST(t AS DATE) AS day FROM counts),
+shared AS (
+    SELECT o.service AS other, o.day FROM days o JOIN days b ON o.day = b.day AND b.service = 'taxi'
+    WHERE o.service IN ('uber', 'lyft', 'bike')
+),
+hours AS (
+    SELECT other, day + to_hours(h) AS t, s.service
+    FROM shared, (SELECT unnest(range(24)) AS h), (SELECT unnest(['uber', 'lyft', 'bike', 'taxi']) AS service) s
+    WHERE s.service IN (other, 'taxi')
+),
+filled AS (
+    SELECT hours.*, coalesce(num, 0) AS num FROM hours LEFT JOIN counts ON hours.t = counts.t AND hours.service = counts.service
+),
+rest AS (
+    SELECT other, service, t,
+           num - avg(num) OVER (PARTITION BY other, service, year(t), month(t), isodow(t), hour(t)) AS rest
+    FROM filled
+),
+lags AS (SELECT service, CAST(lag AS INTEGER) AS lag
+         FROM (SELECT unnest(['uber', 'lyft', 'bike']) AS service), (SELECT unnest(range(-24, 25)) AS lag)),
+pairs AS (
+    SELECT x.other, lag, x.rest AS x, y.rest AS y
+    FROM rest x JOIN lags ON lags.service = x.other
+    JOIN rest y ON y.other = x.other AND y.service = 'taxi' AND y.t = x.t + to_hours(lag)
+    WHERE x.service = x.other
+)
+SELECT lags.service, lags.lag, count(x) AS pairs,
+       CASE WHEN count(x) > 1 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation
+FROM lags LEFT JOIN pairs ON pairs.other = lags.service AND pairs.lag = lags.lag GROUP BY ALL"""
+)

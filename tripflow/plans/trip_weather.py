@@ -12,11 +12,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.parsing import parse_decimal, seconds_between
 from tripflow.operators import reports as R
-from tripflow.operators.joins import monthly_weather_coverage, unmatched_hours
+from tripflow.operators.joins import attach_hour_weather, monthly_weather_coverage, unmatched_hours
+from tripflow.operators.medians import lower_medians
+from tripflow.operators.trips import clean_yellow_trips
 from tripflow.operators.weather import span_hours
-from tripflow.plans.common import hourly_weather, pickup_hours, stored_clean_trips, typed_trip_weather, trip_weather
-from tripflow.sources.sinks import register_views, write_csv_report
+from tripflow.plans.common import (
+    TRIP_WEATHER_TABLES,
+    hourly_weather,
+    pickup_hours,
+    stored_clean_trips,
+    stored_stage,
+    trip_weather,
+    typed_trip_weather,
+    yellow_raw,
+)
+from tripflow.sources.sinks import register_views, write_csv_report, write_table
 from tripflow.sources.tables import read_table
 from tripflow.workspace import output_path
 
@@ -170,3 +182,25 @@ def hourly_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
         hours = spark.createDataFrame([], "hour_start timestamp_ntz")
     hourly = hourly_weather(spark, folder)
     return monthly_weather_coverage(hours, hourly, stored_clean_trips(spark, folder), broadcast_limit=None)
+
+
+def taxi_speed_by_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical taxi speed in miles per hour per weather class, hour and weekday.
+
+    Counts clean trips with a drop-off after the pickup and a distance above 0.
+    The median speed is the smallest that at least half of the trips do not
+    exceed, and no speed is left out as implausible.
+    """
+
+    def build() -> DataFrame:
+        trips = clean_yellow_trips(yellow_raw(spark, folder), keep=("trip_distance",))
+        miles, hours = parse_decimal("trip_distance"), seconds_between("pickup_time", "dropoff_time") / 3600
+        timed = trips.where((F.col("dropoff_time") > F.col("pickup_time")) & (miles > 0))
+        timed = timed.select("pickup_time", (miles / hours).alias("mph"))
+        joined = attach_hour_weather(timed, hourly_weather(spark, folder), ["weather", "dayofweek"], broadcast_limit=None)
+        return joined.select("weather", F.hour("pickup_time").alias("hour"), "dayofweek", "mph")
+
+    speeds = stored_stage(spark, folder, "taxi_speeds", TRIP_WEATHER_TABLES, build)
+    states = output_path(spark, folder, "tables", "speed_ranges")
+    medians = lower_medians(speeds, ["weather", "hour", "dayofweek"], "mph", lambda state: write_table(state, states))
+    return medians.withColumnsRenamed({"n": "trips", "median": "median_mph"})

@@ -219,3 +219,29 @@ SELECT CAST(m.year AS INTEGER) AS year, CAST(m.month AS INTEGER) AS month,
        (coalesce(k.trips, 0) - coalesce(k.matched, 0))::BIGINT AS lost_trips
 FROM m LEFT JOIN s USING (year, month) LEFT JOIN c USING (year, month) LEFT JOIN k USING (year, month)"""
 )
+
+
+
+def _timed(table: str, vendor: str, pickup: str, dropoff: str) -> str:
+    distance = f"{_dec('trip_distance')} AS miles, {vendor} AS vendor"
+    return _yellow(table, vendor, pickup, dropoff).replace(f"{vendor} AS vendor", distance, 1)
+
+
+TAXI_SPEED_BY_CONDITIONS_SQL = f"""{WITH_HOURLY_WEATHER},
+trips AS (
+    {_timed('yellow_2013', 'vendor_id', 'pickup_datetime', 'dropoff_datetime')}
+    UNION ALL {_timed('yellow_2014', 'vendor_id', 'pickup_datetime', 'dropoff_datetime')}
+    UNION ALL {_timed('yellow_2015', 'VendorID', 'tpep_pickup_datetime', 'tpep_dropoff_datetime')}
+),
+speeds AS (
+    SELECT w.weather, CAST(hour(pickup_time) AS INTEGER) AS hour, w.dayofweek,
+           miles / (date_diff('second', pickup_time, dropoff_time) / 3600.0) AS mph
+    FROM trips JOIN hourly_weather w ON date_trunc('hour', pickup_time) = w.time
+    WHERE vendor IS NOT NULL AND NOT contains(vendor, 'end') AND {_BOX} AND dropoff_time > pickup_time AND miles > 0
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY weather, hour, dayofweek ORDER BY mph) AS place,
+           count(*) OVER (PARTITION BY weather, hour, dayofweek) AS trips
+    FROM speeds
+)
+SELECT weather, hour, dayofweek, trips, mph AS median_mph FROM placed WHERE place = (trips + 1) // 2"""

@@ -82,6 +82,13 @@ def write_csv_report(df: DataFrame, base: str, order_by: list[str] | None = None
     )
 
 
+def write_csv_layers(df: DataFrame, base: str, layer_by: list[str]) -> DataFrame:
+    """Write a report too large for one file as headed CSV, a folder for each layer, and return it read back."""
+    path = new_run_folder(base)
+    _writer(df, layer_by).option("header", "true").csv(path)
+    return df.sparkSession.read.schema(df.schema).option("header", "true").csv(path).select(*df.columns)
+
+
 def write_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write typed Parquet into a new run folder and return the table read back.
 
