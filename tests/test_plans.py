@@ -36,12 +36,12 @@ def test_no_job_plans_a_cartesian_product_or_row_python(spark, sf001):
         assert "BatchEvalPython" not in plan, name
 
 
-def test_zone_assignment_is_arrow_batched_and_shuffle_free(spark, sf001):
+def test_zone_assignment_stays_in_the_jvm_without_a_shuffle(spark, sf001):
     from tripflow.operators import zones as Z
 
     tw = common.trip_weather(spark, sf001)
     plan = plan_of(Z.assign_zones(tw, [(40.7, -74.0), (40.8, -73.9)]))
-    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+    assert "EvalPython" not in plan and "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
 
 

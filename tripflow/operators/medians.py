@@ -34,7 +34,7 @@ def lower_medians(
     a small table, one row per group, and returns it as read back.  NULL values
     and groups with a NULL key are left out; values must be finite.
     """
-    rows = rows.select(*by, value).where(F.col(value).isNotNull())
+    rows = rows.select(*by, value).dropna()
     state = keep(
         rows.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))

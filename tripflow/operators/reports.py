@@ -60,7 +60,7 @@ def peak_of_counts(
     """Row of largest ``num_col`` per group of an existing count table, earlier hour on ties."""
     best = counts.filter(F.col(hour_col).isNotNull()).groupBy(*by).agg(
         F.max(F.struct(F.col(num_col).alias("n"), (-F.col(hour_col)).alias("neg_hour"))).alias("best")
-    )
+    ).filter(F.col("best").isNotNull())
     return best.select(
         *by,
         (-F.col("best.neg_hour")).cast("int").alias(hour_name),

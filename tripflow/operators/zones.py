@@ -2,13 +2,12 @@
 
 Fitting is MLlib's distributed k-means (k-means|| start, Lloyd iterations)
 on unscaled ``[latitude, longitude]`` in degrees.  Only the k centres reach
-the driver.  Assignment is an exact argmin over the centres, computed per
-Arrow batch with numpy: the squared distance to every centre, then the first
-minimum, so an exact tie goes to the lower zone id.  It needs no shuffle and
-ships only the k centres to the tasks.  (A plain column expression over 150
-centres is correct too, but its generated code grows with k until it no
-longer compiles, and MLlib's own ``transform`` rounds distances through a
-norm identity, which can break exact ties.)
+the driver.
+
+Assignment is exact and stays in the JVM.  The map is cut into cells, and each
+cell lists the few centres that can be nearest to a point in it.  This index is
+broadcast, and each point is compared with its cell's centres only.  An exact tie
+goes to the lower zone id.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 
 Centers = list[tuple[float, float]]
 
+# Map cells per side of the index of centres, and how far a rounded cell number can be off, in degrees.
+CELLS = 128
+CELL_SLACK = 1e-9
+
 
 def point_features(df: DataFrame, lat: str = "pickup_latitude", lon: str = "pickup_longitude") -> DataFrame:
     """``features = [latitude, longitude]``, unscaled, and nothing else."""
@@ -59,57 +63,63 @@ def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
     return spark.createDataFrame(rows, "zone int, latitude double, longitude double")
 
 
-def _nearest_udf(centers: Centers):
-    """Arrow-batched nearest-centre search returning ``(zone, d2)`` per row.
+def candidate_centers(centers: Centers) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """The map cells around the centres, with the centres that can be nearest to a point of each.
 
-    For every batch of rows numpy forms the (rows x k) matrix of squared
-    distances ``(lat - c_lat)^2 + (lon - c_lon)^2`` and takes the first
-    minimum, which is the lower zone id on an exact tie.  Rows are processed
-    in slices so memory stays bounded for any k; a NULL coordinate gives a
-    NULL zone.  The centre array (k x 2) is the only state shipped to tasks.
+    Returns the lower corner and the size of a cell, and a table of ``cell``
+    (number, by latitude, then longitude) and ``near``.  A centre is listed
+    unless another one is nearer to the whole cell.  Cell -1 stands for the rest
+    of the world and lists all centres.
     """
     table = np.asarray(centers, dtype="float64").reshape(-1, 2)
-    c_lat, c_lon = table[:, 0], table[:, 1]
-    step = max(1, 2_000_000 // max(1, len(table)))
-
-    @F.pandas_udf("zone int, d2 double")
-    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
-        la = lat.to_numpy(dtype="float64", na_value=np.nan)
-        lo = lon.to_numpy(dtype="float64", na_value=np.nan)
-        zone = np.zeros(len(la), dtype="int64")
-        dist = np.full(len(la), np.nan)
-        for i in range(0, len(la), step):
-            dlat = la[i : i + step, None] - c_lat[None, :]
-            dlon = lo[i : i + step, None] - c_lon[None, :]
-            d2 = dlat * dlat + dlon * dlon
-            best = d2.argmin(axis=1)
-            zone[i : i + step] = best
-            dist[i : i + step] = d2[np.arange(len(best)), best]
-        missing = np.isnan(la) | np.isnan(lo)
-        zones = pd.array(zone, dtype="Int32")
-        zones[missing] = pd.NA
-        dist[missing] = np.nan
-        return pd.DataFrame({"zone": zones, "d2": dist})
-
-    return nearest
-
-
-def nearest_zone(lat: Column, lon: Column, centers: Centers) -> Column:
-    """``struct(zone, d2)``: the nearest centre id (lower id on ties) and its squared distance."""
-    return _nearest_udf(centers)(lat, lon)
+    margin = 0.02 + 0.2 * np.ptp(table, axis=0)
+    corner = table.min(axis=0) - margin
+    size = (np.ptp(table, axis=0) + 2 * margin) / CELLS
+    cell = np.stack(np.divmod(np.arange(CELLS * CELLS), CELLS), axis=1)
+    low = corner + cell * size - CELL_SLACK
+    high = low + size + 2 * CELL_SLACK
+    least, most = np.zeros((len(cell), len(table))), np.zeros((len(cell), len(table)))
+    for d in range(2):
+        below, above = low[:, d, None] - table[None, :, d], table[None, :, d] - high[:, d, None]
+        least += np.maximum(0, np.maximum(below, above)) ** 2
+        most += np.maximum(np.abs(below), np.abs(above)) ** 2
+    row, zone = np.nonzero(np.vstack([least <= most.min(axis=1, keepdims=True), np.ones(len(table), bool)]))
+    ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(cell) + 1))).astype(np.int32)
+    places = [pa.array(table[zone, 0]), pa.array(table[zone, 1]), pa.array(zone.astype(np.int32))]
+    near = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(places, ["lat", "lon", "zone"]))
+    return corner, size, pa.table({"_cell": np.append(np.arange(len(cell)), -1), "_near": near})
+
+
+def with_nearest(df: DataFrame, centers: Centers, lat: str, lon: str) -> DataFrame:
+    """Add ``_nearest``: the nearest centre's squared distance ``d2`` and ``zone``, NULL without a position."""
+    if not centers:
+        return df.withColumn("_nearest", F.lit(None).cast("struct<d2: double, zone: int>"))
+    corner, size, cells = candidate_centers(centers)
+    place = [F.floor((F.col(c) - F.lit(float(o))) / F.lit(float(s))) for c, o, s in zip((lat, lon), corner, size, strict=True)]
+    inside = place[0].between(0, CELLS - 1) & place[1].between(0, CELLS - 1)
+    index = df.sparkSession.createDataFrame(cells)
+    found = df.withColumn("_cell", F.when(inside, place[0] * CELLS + place[1]).otherwise(-1)).join(F.broadcast(index), "_cell", "left")
+
+    def measured(center: Column) -> Column:
+        dlat, dlon = F.col(lat) - center["lat"], F.col(lon) - center["lon"]
+        return F.struct((dlat * dlat + dlon * dlon).alias("d2"), center["zone"].alias("zone"))
+
+    known = ~(F.col(lat).isNull() | F.col(lon).isNull() | F.isnan(lat) | F.isnan(lon))
+    nearest = F.when(known, F.array_min(F.transform("_near", measured)))
+    return found.withColumn("_nearest", nearest).drop("_cell", "_near")
 
 
 def assign_zones(
     df: DataFrame, centers: Centers, lat: str = "pickup_latitude", lon: str = "pickup_longitude", name: str = "zone"
 ) -> DataFrame:
     """Add the nearest zone id to every row; one row out per row in, no shuffle."""
-    return df.withColumn(name, nearest_zone(F.col(lat), F.col(lon), centers).getField("zone"))
+    return with_nearest(df, centers, lat, lon).withColumn(name, F.col("_nearest.zone")).drop("_nearest")
 
 
 def zone_sse(df: DataFrame, centers: Centers, lat: str = "pickup_latitude", lon: str = "pickup_longitude") -> DataFrame:
     """Sum of squared distances to the nearest centre, and the number of points."""
-    near = df.select(nearest_zone(F.col(lat), F.col(lon), centers).alias("n"))
-    return near.agg(F.sum("n.d2").alias("sse"), F.count(F.lit(1)).alias("points"))
+    near = with_nearest(df.select(lat, lon), centers, lat, lon)
+    return near.agg(F.sum("_nearest.d2").alias("sse"), F.count(F.lit(1)).alias("points"))
 
 
 def sweep_k(
@@ -126,17 +136,22 @@ def sweep_k(
     at most 32); Spark schedules their jobs side by side, which keeps the
     cluster busy between the many short iterations of small fits.  Inputs
     are cached once and released after.
+
+    Trips often share a point, above all at the airport.  Each distinct point
+    is read once, with its number of trips as weight.  Without points every cost is 0.
     """
-    cached = {end: df.persist(StorageLevel.MEMORY_AND_DISK) for end, df in points_by_end.items()}
+    cached = {end: weighted_points(df).persist(StorageLevel.MEMORY_AND_DISK) for end, df in points_by_end.items()}
     try:
-        for df in cached.values():
-            df.count()
+        filled = {end for end, df in cached.items() if df.count()}
         spark = next(iter(cached.values())).sparkSession
         workers = parallelism or min(32, max(4, 4 * spark.sparkContext.defaultParallelism))
 
         def fit(task: tuple[str, int]) -> tuple[str, int, np.ndarray]:
             end, k = task
-            model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(cached[end])
+            if end not in filled:
+                return end, k, np.zeros((1, 2))
+            means = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", weightCol="weight")
+            model = means.fit(cached[end])
             return end, k, np.array(model.clusterCenters())
 
         tasks = [(end, k) for end in cached for k in ks]
@@ -149,8 +164,13 @@ def sweep_k(
             df.unpersist()
 
 
+def weighted_points(points: DataFrame) -> DataFrame:
+    """Each distinct point of ``features`` once, with its number of rows as ``weight``."""
+    return points.groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def fitted_costs(points: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, float]:
-    """Sum of squared distances of ``features`` to the nearest centre, for every model in one pass.
+    """Sum of squared distances of weighted points to the nearest centre, for every model in one pass.
 
     A fit's own summary gives the cost before its last update of the centres,
     which differs unless the fit has converged.
@@ -159,15 +179,15 @@ def fitted_costs(points: DataFrame, centers: dict[int, np.ndarray]) -> dict[int,
     def partial(batches):
         total = dict.fromkeys(centers, 0.0)
         for batch in batches:
-            xy = np.stack([batch["x"].to_numpy(), batch["y"].to_numpy()], axis=1)
+            xy, weight = np.stack([batch["x"].to_numpy(), batch["y"].to_numpy()], axis=1), batch["weight"].to_numpy()
             for k, table in centers.items():
                 step = max(1, 1_000_000 // len(table))
                 for i in range(0, len(xy), step):
                     d = xy[i : i + step, None, :] - table[None, :, :]
-                    total[k] += float((d * d).sum(axis=2).min(axis=1).sum())
+                    total[k] += float((d * d).sum(axis=2).min(axis=1) @ weight[i : i + step])
         yield pd.DataFrame({"k": list(total), "cost": list(total.values())})
 
     point = vector_to_array("features")
-    rows = points.select(point[0].alias("x"), point[1].alias("y")).mapInPandas(partial, "k long, cost double")
+    rows = points.select(point[0].alias("x"), point[1].alias("y"), "weight").mapInPandas(partial, "k long, cost double")
     found = {r["k"]: r["cost"] for r in rows.groupBy("k").agg(F.sum("cost").alias("cost")).collect()}
     return {k: found.get(k, 0.0) for k in centers}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import demand as D
 from tripflow.plans.common import TRIP_WEATHER_TABLES, input_version, memoized, stored_stage, typed_trip_weather
-from tripflow.plans.zones import saved_zone_model, zone_hours
+from tripflow.plans.zones import zone_hours, zones_key
 from tripflow.sources.sinks import latest_complete, mark_complete, new_run_folder, write_table
 from tripflow.workspace import output_path
 
@@ -21,10 +21,6 @@ def weather_index_mapping(spark: SparkSession, folder: str) -> DataFrame:
     return D.weather_index_mapping(typed_trip_weather(spark, folder))
 
 
-def _model_tag(spark: SparkSession, folder: str) -> str:
-    return saved_zone_model(spark, folder).rstrip("/").split("/")[-1]
-
-
 def demand_table(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly zone demand table for the saved zone model and the present input, stored."""
     def build() -> DataFrame:
@@ -34,7 +30,7 @@ def demand_table(spark: SparkSession, folder: str) -> DataFrame:
         counts = zone_hours(spark, folder)
         return D.demand_from_counts(counts).repartition(max(1, spark.sparkContext.defaultParallelism))
 
-    return stored_stage(spark, folder, f"hourly_zone_demand/{_model_tag(spark, folder)}", TRIP_WEATHER_TABLES, build)
+    return stored_stage(spark, folder, f"hourly_zone_demand/{zones_key(spark, folder)}", TRIP_WEATHER_TABLES, build)
 
 
 def hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +43,12 @@ def demand_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     return D.band_counts(demand_table(spark, folder))
 
 
-def demand_forest(spark: SparkSession, folder: str) -> D.DemandForest:
-    """The forest of the current demand table: loaded if one was saved for it, else trained and saved."""
-    tag, version = _model_tag(spark, folder), input_version(spark, folder, TRIP_WEATHER_TABLES)
+def demand_forest(spark: SparkSession, folder: str) -> D.DemandForest | None:
+    """The forest of the current demand table: loaded if one was saved for it, else trained and saved.
+
+    There is none without demand rows to train on.
+    """
+    tag, version = zones_key(spark, folder), input_version(spark, folder, TRIP_WEATHER_TABLES)
     settings = "-".join(str(v) for v in FOREST.values())
     base = output_path(spark, folder, "models", "demand_forest", tag, version, settings)
 
@@ -58,6 +57,8 @@ def demand_forest(spark: SparkSession, folder: str) -> D.DemandForest:
         saved = latest_complete(spark, base)
         if saved:
             return D.load_demand_forest(saved, demand, FOREST["train_fraction"], FOREST["seed"])
+        if D.keyed_split(demand, D.SPLIT_KEYS, FOREST["train_fraction"], FOREST["seed"])[0].isEmpty():
+            return None
         forest = D.fit_demand_forest(demand, **FOREST)
         path = new_run_folder(base)
         forest.model.save(path)
@@ -70,6 +71,8 @@ def demand_forest(spark: SparkSession, folder: str) -> D.DemandForest:
 def train_demand_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out RMSE of the demand forest with the train and test row counts."""
     forest = demand_forest(spark, folder)
+    if forest is None:
+        return spark.createDataFrame([(None, 0, demand_table(spark, folder).count())], "rmse double, train_rows bigint, test_rows bigint")
     err = D.rmse(D.predict_demand(forest.model, forest.test)).first()["rmse"]
     train_rows = forest.train.count()
     test_rows = forest.test.count()
@@ -82,26 +85,29 @@ def train_demand_forest(spark: SparkSession, folder: str) -> DataFrame:
 def demand_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Each demand feature's share of the forest's total impurity reduction."""
     forest = demand_forest(spark, folder)
-    return spark.createDataFrame(D.feature_importances(forest.model), "feature string, importance double")
+    return spark.createDataFrame(D.feature_importances(forest.model) if forest else [], "feature string, importance double")
+
+
+def forecast(forest: D.DemandForest | None, rows: DataFrame) -> DataFrame:
+    """Rows with the forest's ``prediction``, NULL if there is no forest."""
+    return D.predict_demand(forest.model, rows) if forest else rows.withColumn("prediction", F.lit(None).cast("double"))
 
 
 def predict_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Forest predictions for every demand row, next to the observed count."""
-    forest = demand_forest(spark, folder)
-    preds = D.predict_demand(forest.model, demand_table(spark, folder))
+    preds = forecast(demand_forest(spark, folder), demand_table(spark, folder))
     return preds.select("year", "month", "day", "hour", "zone", "num", F.col("prediction").cast("double"))
 
 
 def forest_error_by_band(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out forecast error of the demand forest per band of observed hourly pickups."""
     forest = demand_forest(spark, folder)
-    return D.error_by_band(D.predict_demand(forest.model, forest.test))
+    return D.error_by_band(forecast(forest, forest.test if forest else demand_table(spark, folder)))
 
 
 def forecast_demand_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast pickups for every zone, weekday, hour and weather class, with the class's typical temperature; stored."""
     forest, demand = demand_forest(spark, folder), demand_table(spark, folder)
     scenarios = D.demand_scenarios(demand, D.typical_weather(zone_hours(spark, folder)))
-    forecast = D.predict_demand(forest.model, scenarios)
     columns = ["zone", "dayofweek", "hour", "weather", "temp", "prediction"]
-    return write_table(forecast.select(*columns), output_path(spark, folder, "tables", "demand_forecast"))
+    return write_table(forecast(forest, scenarios).select(*columns), output_path(spark, folder, "tables", "demand_forecast"))

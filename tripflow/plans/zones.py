@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,18 @@ def zone_model_base(spark: SparkSession, folder: str, k: int) -> str:
     return output_path(spark, folder, "models", f"pickup_zones_k{k}")
 
 
-def fit_and_save_zones(spark: SparkSession, folder: str, k: int, max_iter: int, seed: int = SEED) -> str:
-    """Fit k-means on all trip-weather pickups and save the model in a new folder."""
+def fit_and_save_zones(spark: SparkSession, folder: str, k: int, max_iter: int, seed: int = SEED) -> str | None:
+    """Fit k-means on all trip-weather pickups and save the model in a new folder; no points, no model."""
     points = Z.point_features(typed_trip_weather(spark, folder))
+    if points.isEmpty():
+        return None
     model = Z.fit_zones(points, k=k, max_iter=max_iter, seed=seed)
     path = new_run_folder(zone_model_base(spark, folder, k))
     Z.save_zones(model, path)
     return path
 
 
-def saved_zone_model(spark: SparkSession, folder: str, k: int = MAIN_ZONES["k"]) -> str:
+def saved_zone_model(spark: SparkSession, folder: str, k: int = MAIN_ZONES["k"]) -> str | None:
     """Folder of the newest saved zone model; the main model is fitted first if none is saved."""
     path = latest_complete(spark, zone_model_base(spark, folder, k), marker="data/_SUCCESS")
     if path is None:
@@ -44,15 +48,19 @@ def saved_zone_model(spark: SparkSession, folder: str, k: int = MAIN_ZONES["k"])
 
 
 def zone_centers(spark: SparkSession, folder: str, k: int = MAIN_ZONES["k"]) -> Z.Centers:
-    """Centres of the saved zone model, loaded from storage (k pairs on the driver)."""
+    """Centres of the saved zone model, loaded from storage (k pairs on the driver); none without pickups."""
     path = saved_zone_model(spark, folder, k)
-    return memoized(spark, ("centers", path), lambda: Z.model_centers(Z.load_zones(path)))
+    return memoized(spark, ("centers", path), lambda: Z.model_centers(Z.load_zones(path))) if path else []
+
+
+def zones_key(spark: SparkSession, folder: str) -> str:
+    """A short name of the present centres; fitting the same centres again keeps all that was made from them."""
+    return hashlib.sha1(repr(zone_centers(spark, folder)).encode()).hexdigest()[:16]
 
 
 def _train(spark: SparkSession, folder: str, k: int, max_iter: int) -> DataFrame:
     path = fit_and_save_zones(spark, folder, k, max_iter)
-    centers = Z.model_centers(Z.load_zones(path))
-    frame = Z.centers_frame(spark, centers)
+    frame = Z.centers_frame(spark, Z.model_centers(Z.load_zones(path)) if path else [])
     return write_csv_report(frame, output_path(spark, folder, "reports", f"zone_centers_k{k}"), ["zone"])
 
 
@@ -82,11 +90,10 @@ def zone_hours(spark: SparkSession, folder: str) -> DataFrame:
     Zone reports and the demand table are sums over this table, so every
     trip is assigned to its zone once.
     """
-    tag = saved_zone_model(spark, folder).rstrip("/").split("/")[-1]
     return stored_stage(
         spark,
         folder,
-        f"zone_hours/{tag}",
+        f"zone_hours/{zones_key(spark, folder)}",
         TRIP_WEATHER_TABLES,
         lambda: D.zone_hour_counts(zoned_trip_weather(spark, folder)),
     )

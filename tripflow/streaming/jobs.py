@@ -18,12 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.geo import grid_cell
 from tripflow.functions.parsing import hour_start
 from tripflow.operators import services as SV
 from tripflow.operators import zones as Z
 from tripflow.operators import demand as D
 from tripflow.operators.joins import attach_hour_weather
 from tripflow.operators.reports import conditions_from_hours
+from tripflow.operators.service_comparison import ROUTE_CELLS
 from tripflow.operators.trips import clean_yellow_trips, with_pickup_partition
 from tripflow.plans.common import (
     ORIGIN,
@@ -36,10 +38,10 @@ from tripflow.plans.common import (
     weather_table,
 )
 from tripflow.plans.ingest import land_trip_month_partitions
-from tripflow.plans.zones import saved_zone_model, zone_centers
+from tripflow.plans.zones import zone_centers, zones_key
 from tripflow.sources.file_tables import FileTable, tagged
 from tripflow.sources.layouts import YELLOW_TABLES
-from tripflow.sources.sinks import filesystem
+from tripflow.sources.sinks import filesystem, latest_complete, write_table
 from tripflow.sources.tables import TEXT_CSV, landed_path, read_table
 from tripflow.streaming.sinks import append_updates, latest_per_key, maybe_compact
 from tripflow.workspace import output_path
@@ -179,8 +181,7 @@ def streaming_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
 
     Weather is joined when the table is read, so trips may arrive before it.
     """
-    tag = saved_zone_model(spark, folder).rstrip("/").split("/")[-1]
-    sink, checkpoint = _paths(spark, folder, f"zone_demand/{tag}")
+    sink, checkpoint = _paths(spark, folder, f"zone_demand/{zones_key(spark, folder)}")
     updates = zone_hour_updates(clean_yellow_trips(yellow_streams(spark, folder)), zone_centers(spark, folder))
     append_updates(updates, sink, checkpoint).awaitTermination()
     maybe_compact(spark, sink, ["hour_start", "zone"], ["num"])
@@ -216,6 +217,54 @@ def streaming_bike_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# -- top taxi routes ---------------------------------------------------------
+
+# Routes that the sketch counts at a time; its counts are off by less than 0.01 percent of all trips.
+ROUTES_TRACKED = 100_000
+
+
+def update_route_sketch(batch: DataFrame, batch_id: int, states: str, tracked: int = ROUTES_TRACKED) -> None:
+    """Merge a batch of clean trips into the sketch of all earlier batches and store the result under its id.
+
+    A replayed batch starts from the same earlier sketch again, so no trip counts twice.
+    """
+    spark = batch.sparkSession
+    cells = F.array(*[grid_cell(c) for c in ROUTE_CELLS.values()])
+    counted = batch.select(F.array_join(cells, "|").alias("route")).where("route IS NOT NULL")
+    sketch = counted.agg(F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"))
+    earlier = latest_complete(spark, f"{states}/{batch_id - 1:09d}") if batch_id else None
+    if earlier:
+        both = write_table(sketch, f"{states}/batches").unionByName(spark.read.parquet(earlier))
+        sketch = both.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    write_table(sketch, f"{states}/{batch_id:09d}")
+
+
+def top_routes_of_sketch(spark: SparkSession, states: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent routes of the newest stored sketch."""
+    schema = f"{', '.join(f'{c} bigint' for c in ROUTE_CELLS)}, est bigint, rank int"
+    fs, path = filesystem(spark, states)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+    stored = [found for name in names if name.isdigit() and (found := latest_complete(spark, f"{states}/{name}"))]
+    if not stored:
+        return spark.createDataFrame([], schema)
+    top = spark.read.parquet(stored[-1]).select(F.posexplode(F.expr(f"approx_top_k_estimate(sketch, {n})")).alias("at", "top"))
+    cells = F.split("top.item", "[|]")
+    return top.select(
+        *[cells[k].cast("bigint").alias(c) for k, c in enumerate(ROUTE_CELLS)],
+        F.col("top.count").cast("bigint").alias("est"),
+        (F.col("at") + 1).cast("int").alias("rank"),
+    )
+
+
+def streaming_top_taxi_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent taxi routes, kept current from the trip streams in a sketch of bounded size."""
+    states, checkpoint = _paths(spark, folder, "top_routes")
+    writer = clean_yellow_trips(yellow_streams(spark, folder)).writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, batch_id: update_route_sketch(batch, batch_id, states))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return top_routes_of_sketch(spark, states)
+
+
 # -- hourly weather ----------------------------------------------------------
 
 

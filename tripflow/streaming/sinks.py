@@ -49,17 +49,21 @@ def _snapshots(sink: str) -> str:
     return sink.rstrip("/") + "_snapshots"
 
 
-def _rows_since_snapshot(spark: SparkSession, sink: str) -> DataFrame | None:
-    """Newest snapshot rows plus sink rows of later batches, or None when nothing was written."""
+def _rows_since_snapshot(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame | None:
+    """Newest snapshot rows plus sink rows of later batches, or None when nothing was written.
+
+    Without a ``schema`` the files must tell it, which they cannot if no batch had rows.
+    """
+    reader = spark.read.schema(f"{schema}, batch_id bigint") if schema else spark.read
     snapshot_path = latest_complete(spark, _snapshots(sink))
     parts = []
     upto = None
     if snapshot_path is not None:
-        snapshot = spark.read.parquet(snapshot_path)
+        snapshot = reader.parquet(snapshot_path)
         upto = snapshot.agg(F.max("batch_id")).first()[0]
         parts.append(snapshot)
     if path_exists(spark, sink):
-        rows = spark.read.parquet(sink)
+        rows = reader.parquet(sink)
         if upto is not None:
             rows = rows.filter(F.col("batch_id") > F.lit(upto))
         parts.append(rows)
@@ -78,7 +82,7 @@ def _latest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, sink: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     """The newest emitted values of every key (an empty table if nothing was written yet)."""
-    rows = _rows_since_snapshot(spark, sink)
+    rows = _rows_since_snapshot(spark, sink, schema)
     if rows is None:
         return spark.createDataFrame([], schema)
     return _latest(rows, keys, values).drop("batch_id")
