@@ -8,8 +8,9 @@ Index lists, skipped by position.  The line of shingle hashes is cut into
 blocks, and each block of a set is filed under its position and content.  Two
 linked sets differ in at most ``d`` shingles, so with ``d + 1`` blocks one
 block at the same position is the same in both.  With ``2 * e`` more blocks
-each set can leave out its ``e`` smallest ones, which agree by chance, and one
-common block is still filed by both.  A set therefore reads only the lists of
+each set can leave out ``e`` of them, and one common block is still filed by
+both.  It leaves out those that agree by chance: empty ones, and those with the
+longest lists.  A set therefore reads only the lists of
 its own blocks and skips all other positions and contents.  A passage shared by
 very many documents forms no list of its own, because a block must agree as a
 whole.
@@ -26,7 +27,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.links import components, jaccard_links, linked_by_key
@@ -35,8 +36,10 @@ from tripflow.llm.words import chunks, find_words, mix, shingle_sets
 
 # Sets are filed by size classes, each this many times as wide as the last.
 CLASS_RATIO = 1.25
-# One block in so many may be left out for being small.
-SMALL_BLOCKS = 16
+# Sets that a task remembers, so that copies of a set are filed once.
+REMEMBERED = 1_000_000
+# A set leaves out one block for so many that may differ.
+SPARE_BLOCKS = 4
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,27 +52,61 @@ def size_classes() -> np.ndarray:
     return np.array(bounds)
 
 
-def block_keys(items: np.ndarray, percent: int) -> np.ndarray:
+def block_keys(items: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index keys of one sorted set: one per block, for each size class a partner may define.
 
     Linked sets lie in the same size class or in adjacent ones; the larger
-    one's class decides the number of blocks.
+    one's class decides the number of blocks.  Returns the keys, each key's class,
+    and how many more keys of that class may be left out.
     """
     n, bounds = len(items), size_classes()
     own = int(np.searchsorted(bounds, n))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(items ^ _GOLDEN), dtype=np.uint64)])
-    keys = []
+    found = []
     for c in range(own, len(bounds)):
         if c > own and 100 * n < percent * (int(bounds[c - 1]) + 1):
             break
         differing = (100 - percent) * 2 * int(bounds[c]) // (100 + percent)
-        spare = differing // SMALL_BLOCKS
+        spare = differing // SPARE_BLOCKS
         blocks = differing + 1 + 2 * spare
         cuts = np.searchsorted(((items >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32), np.arange(blocks + 1))
         place = mix(np.arange(1, blocks + 1, dtype=np.uint64) + (np.uint64(c + 1) << np.uint64(40)))
         key = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ place)
-        keys.append(key[np.argsort(np.diff(cuts), kind="stable")[spare:]])
-    return np.concatenate(keys)
+        empty = np.flatnonzero(cuts[1:] == cuts[:-1])[:spare]
+        key = np.delete(key, empty)
+        found.append((key, np.full(len(key), c, np.int32), np.full(len(key), spare - len(empty), np.int32)))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """Keys (``key``, ``node``, ``size_class``, ``spare``) that several nodes have, without each node's most common ones.
+
+    Every node leaves out up to ``spare`` keys of a size class.  Which ones does
+    not matter for the result, so list lengths are taken per Arrow batch.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, node = (batch.column(k).to_numpy() for k in range(2))
+            new = np.ones(len(key), bool)
+            new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
+            new[0] = (key[0], node[0]) != last
+            last = key[-1], node[-1]
+            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            length = np.add.reduceat(new.astype(np.int64), starts)
+            # The first and the last list may go on in another batch.
+            length[[0, -1]] = np.maximum(length[[0, -1]], 2)
+            length = np.repeat(length, np.diff(np.append(starts, len(key))))
+            kept = batch.append_column("length", pa.array(length))
+            yield kept.filter(pa.array(new & (length > 1)))
+
+    ordered = keys.repartition("key").sortWithinPartitions("key", "node")
+    lists = ordered.mapInArrow(listed, "key long, node long, size_class int, spare int, length long")
+    common = Window.partitionBy("node", "size_class").orderBy(F.desc("length"), "key")
+    return lists.withColumn("place", F.row_number().over(common)).where(F.col("place") > F.col("spare")).select("key", "node")
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -102,30 +139,39 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for first, items, bounds, node in _sets(batch, size):
+            for first, _, bounds, node in _sets(batch, size):
                 n = np.diff(bounds)
-                keys = [
-                    block_keys(items[a:b], percent) if b > a else np.zeros(0, np.uint64)
-                    for a, b in zip(bounds[:-1], bounds[1:], strict=True)
-                ]
-                ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-                flat = pa.array(np.concatenate(keys).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, len(n)), pa.array(n), pa.array(node), pa.ListArray.from_arrays(pa.array(ends), flat)],
-                    ["doc_id", "n_shingles", "node", "keys"],
+                    [batch.column(0).slice(first, len(n)), pa.array(n), pa.array(node)], ["doc_id", "n_shingles", "node"]
                 )
 
-    indexed = scratch.keep(docs.mapInArrow(index, "doc_id long, n_shingles long, node long, keys array<long>"))
-    # One row for each distinct set: exact copies, however many, meet here and nowhere else.
-    distinct = (
-        indexed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    )
-    keys = distinct.select(F.explode("keys").alias("key"), "node", F.coalesce("doc_id", F.lit(-1)).alias("doc_id"))
-    candidates = scratch.keep(linked_by_key(keys.withColumn("copies", F.lit(1).cast("long"))))
+    def file_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, items, bounds, node in _sets(batch, size):
+                if len(seen) > REMEMBERED:
+                    seen = set()
+                found = []
+                for at, own in enumerate(node.tolist()):
+                    if bounds[at + 1] > bounds[at] and own not in seen:
+                        seen.add(own)
+                        key, size_class, spare = block_keys(items[bounds[at] : bounds[at + 1]], percent)
+                        found.append((key.view(np.int64), np.full(len(key), own), size_class, spare))
+                if found:
+                    columns = [pa.array(np.concatenate(part)) for part in zip(*found, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "node", "size_class", "spare"])
+
+    indexed = scratch.keep(docs.mapInArrow(index, "doc_id long, n_shingles long, node long"))
+    # Keys are many, so they are made from the texts again and go straight to the task of their list.
+    keys = shared_keys(docs.mapInArrow(file_blocks, "key long, node long, size_class int, spare int"))
+    one = F.lit(1).cast("long")
+    tied = linked_by_key(keys.select("key", "node", one.alias("doc_id"), one.alias("copies")))
+    candidates = scratch.keep(tied.select("node", "leader").distinct())
     groups = components(candidates.select(F.col("node").alias("a"), F.col("leader").alias("b")), scratch)
-    holders = candidates.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    # One text for each distinct set: exact copies, however many, are told by their node alone.
+    holders = indexed.where("n_shingles > 0").groupBy("node").agg(F.coalesce(F.min("doc_id"), F.lit(-1)).alias("doc_id"))
     wanted = scratch.keep(groups.join(holders, "node").select("doc_id", "node", "component"))
+    scratch.drop(candidates)
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +186,10 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     by_id = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
     texts = by_id.join(small_side(wanted), "doc_id").select("text", "component", "node")
     sets = scratch.keep(texts.mapInArrow(read_sets, "component long, node long, items array<long>"))
-    linked = components(scratch.keep(jaccard_links(sets, percent, 100)), scratch).withColumnRenamed("component", "linked")
-    by_node = indexed.select("doc_id", "n_shingles", "node").join(small_side(scratch.keep(linked)), "node", "left")
+    links = scratch.keep(jaccard_links(sets, percent, 100))
+    scratch.drop(sets)
+    linked = components(links, scratch).withColumnRenamed("component", "linked")
+    by_node = indexed.join(small_side(scratch.keep(linked)), "node", "left")
     member = by_node.select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("linked", "node")).alias("group")
     )
