@@ -6,7 +6,8 @@ A line fails for one of these reasons:
 * punctuation: many of its words end in stray symbols or repeated marks;
 * shouting: most of its letters are capitals;
 * stutter: many of its words equal the word before;
-* boilerplate: it holds a stock phrase of web pages.
+* boilerplate: stock phrases of web pages make up much of it.  An article that
+  mentions one stays.
 
 A document is rejected when its base statistics are poor or when the failing
 lines held too much of its text.
@@ -32,6 +33,8 @@ MAX_REPEAT_PERCENT = 30
 # fewer than MIN_LINE_WORDS words are judged by boilerplate phrases alone.
 MIN_LINE_WORDS = 4
 MAX_SEPARATORS, MAX_MARKED, MAX_CAPITALS, MAX_STUTTER = 0.2, 0.3, 0.7, 0.3
+# A line fails if stock phrases take this share of its bytes.
+MIN_BOILERPLATE = 0.25
 # A document must keep this share of its words.
 MIN_KEPT = 0.5
 #: Stock phrases of web pages, matched without regard to case.
@@ -118,13 +121,15 @@ class Lines:
         self.line_of_word = line
 
     def fail_boilerplate(self, data: np.ndarray) -> None:
-        """Fail every line that holds a stock phrase."""
+        """Fail every line that consists largely of stock phrases."""
         folded = data.tobytes().lower()
-        for phrase in BOILERPLATE:
-            at = folded.find(phrase.encode())
+        covered = np.zeros(len(self.start), np.int64)
+        for phrase in map(str.encode, BOILERPLATE):
+            at = folded.find(phrase)
             while at >= 0:
-                self.failed[np.searchsorted(self.start, at, side="right") - 1] = True
-                at = folded.find(phrase.encode(), at + 1)
+                covered[np.searchsorted(self.start, at, side="right") - 1] += len(phrase)
+                at = folded.find(phrase, at + len(phrase))
+        self.failed |= (covered > 0) & (covered >= MIN_BOILERPLATE * (self.end - self.start))
 
     def repeated(self, data: np.ndarray) -> np.ndarray:
         """Per text, lines with a word that equal an earlier line of the text."""
