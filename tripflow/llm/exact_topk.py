@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.scratch import Scratch
+from tripflow.llm.scratch import BROADCAST_BYTES, Scratch, table_bytes
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 1024
@@ -128,7 +128,9 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                     ["query_id", "vec_id", "score", "lane"],
                 )
 
-    tiles = blocks.join(shards, "lane").select("lane", "q_ids", "q_width", "q_values", "ids", "width", "values")
+    # Every executor gets all blocks only while these are small; Spark cannot tell the size of packed rows.
+    few = table_bytes(asked) * LANES <= BROADCAST_BYTES
+    tiles = shards.join(F.broadcast(blocks) if few else blocks.hint("merge"), "lane").select("lane", "q_ids", "q_width", "q_values", "ids", "width", "values")
     lists = tiles.mapInArrow(score, "query_id long, vec_id long, score long, lane int")
     order = [F.desc("score"), "vec_id"]
     within = F.row_number().over(Window.partitionBy("query_id", "lane").orderBy(*order))
