@@ -9,35 +9,15 @@ byte.  The counts of a document's sections therefore add up to its tokens.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 
+from tripflow.llm.byte_bpe import BytePairs
 from tripflow.llm.words import chunks
 
-#: Split pattern of the byte-level vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-class ByteTokens:
-    """Byte-level encoder that also knows each token's length."""
-
-    def __init__(self, rank_file: str):
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.length = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.length[list(ranks.values())] = [len(token) for token in ranks]
-
-    def starts(self, text: str) -> np.ndarray:
-        """First byte of every token."""
-        size = self.length[self.encoding.encode_ordinary(text)]
-        return np.cumsum(size) - size
-
 
 def line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """First byte of every line that has one; a line includes its line feed."""
@@ -60,25 +40,22 @@ def section_tokens(docs: DataFrame, rank_file: str, find_sections=line_starts) -
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteTokens(rank_file)
+        pairs = BytePairs(rank_file)
         for batch in batches:
             for first, data, offsets in chunks(batch.column(1)):
                 rows = len(offsets) - 1
-                raw = data.tobytes()
-                tokens = [
-                    encoder.starts(raw[a:b].decode("utf-8", "replace")) + a
-                    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
-                ]
+                ids, bounds = pairs.encode(data, offsets)
+                ends = np.cumsum(pairs.size[ids])
                 starts = find_sections(data, offsets)
                 empty = np.flatnonzero(np.diff(offsets) == 0)
                 doc = np.searchsorted(offsets, starts, side="right") - 1
-                inside = np.searchsorted(starts, np.concatenate(tokens), side="right") - 1
+                inside = np.searchsorted(starts, ends - pairs.size[ids], side="right") - 1
                 found = np.bincount(inside.astype(np.int64), minlength=len(starts))
                 length = np.diff(np.append(starts, len(data)))
                 doc, start = np.concatenate([doc, empty]), np.concatenate([starts, offsets[empty]])
                 length, found = (np.concatenate([x, np.zeros(len(empty), np.int64)]) for x in (length, found))
                 section = np.concatenate([np.arange(len(starts)) - np.searchsorted(doc[: len(starts)], doc[: len(starts)]), np.zeros(len(empty), np.int64)])
-                total = np.array([len(t) for t in tokens], np.int64)
+                total = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, rows).take(pa.array(doc)),
