@@ -13,8 +13,9 @@ import pytest
 import tiktoken
 
 from tripflow.llm import byte_bpe, prefix_trie, vector_codes
-from tripflow.llm.token_counts import PATTERN
 
+#: Split pattern of the byte-level vocabularies.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = ["a", "s", "t", "re", "ve", "ll", "d", "m", "'", "'", " ", "  ", "\n", "\t", "　", "1", "²", "!", "é", "漢", "x", "🙂", "."]
 TURNS = "conv_id long, turn long, role string, text string, depth string"
 

@@ -21,9 +21,10 @@ from tripflow.llm.line_rules import clean_documents, judge_lines
 from tripflow.llm.links import linked_sets
 from tripflow.llm.packing import crc_of_rest, make_plan, pack_documents
 from tripflow.llm.paragraph_dedup import repeated_passages, sentence_ends, without_repeats
-from tripflow.llm.piece_nbest import decode_pieces, segment_documents
+from tripflow.llm import piece_nbest
+from tripflow.llm.piece_nbest import Pieces, PieceTexts, decode_pieces, segment, segment_documents
 from tripflow.llm.quality_ftrl import LEARNERS, fit, score_quality
-from tripflow.llm.token_counts import ByteTokens, section_tokens
+from tripflow.llm.token_counts import section_tokens
 from tripflow.llm.words import find_words
 
 DOCS = "doc_id long, text string, node string, lang string"
@@ -153,10 +154,10 @@ def test_plan_fills_windows_for_one_hot_length():
 
 def test_section_tokens_add_up(docs):
     file = vocabulary("byte_bpe_50k.tiktoken")
-    encoder = ByteTokens(file)
     for row in section_tokens(docs, file).groupBy("doc_id", "doc_tokens").agg(F.sum("n_tokens").alias("n")).collect():
         assert row.n % max(row.doc_tokens, 1) == 0
-    assert encoder.starts("a\nb").tolist() == [0, 1, 2]
+    blanks = docs.sparkSession.createDataFrame([(1, "a" + " " * 1_200_000 + "\nb")], "doc_id long, text string")
+    assert [r.start for r in section_tokens(blanks, file).orderBy("section").collect()] == [0, 1_200_002]
 
 
 def test_segmentations_decode_to_their_text(docs):
@@ -257,7 +258,9 @@ def test_sentences_end_before_closing_signs():
 def test_decoded_tables_equal_their_texts(spark, docs):
     file = vocabulary("piece_bpe_32k.model")
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    at_once = segment_documents(docs, file, n=2, decode=True)
     found = decode_pieces(segment_documents(docs, file, n=2), file).collect()
+    assert sorted(map(tuple, at_once.collect())) == sorted(map(tuple, found))
     assert {r.doc_id for r in found} == set(texts)
     assert all(r.text == texts[r.doc_id] for r in found)
     odd = spark.createDataFrame([(1, None), (2, [])], "doc_id long, pieces array<int>")
@@ -302,3 +305,68 @@ def test_language_stage_names_the_language_and_drops_foreign_texts(spark):
     table = spark.createDataFrame([*rows, *odd], DOCS)
     found = {r.doc_id: r.lang for r in corpus_pipeline.language_id(spark, table, "").collect()}
     assert found == {k: lang for k, _, _, lang in rows} | {100: "aa"}
+
+
+def all_segmentations(pieces, text):
+    """Scores of every way to cut ``text`` into pieces of the model, best first."""
+    model = pieces.model
+    known = {model.id_to_piece(i).replace("▁", " "): model.get_score(i) for i in pieces.ids.tolist()}
+
+    def ways(at):
+        if at == len(text):
+            return [0.0]
+        own = [rest + known[text[at:end]] for end in range(at + 1, len(text) + 1) if text[at:end] in known for rest in ways(end)]
+        return own + [rest + pieces.unknown for rest in ways(at + 1)]
+
+    return sorted(ways(0), reverse=True)
+
+
+def test_best_segmentations_equal_all_ways_to_cut():
+    pieces = Pieces(vocabulary("piece_bpe_32k.model"))
+    for text in [" the cat", " aaaaa", " it isn", " qx zz"]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        for n in (1, 2, 5):
+            (found,) = segment(pieces, data, np.array([0, len(data)]), n)
+            assert [score for score, _ in found] == all_segmentations(pieces, text)[:n]
+
+
+@pytest.mark.parametrize("text", ["a" * 30_000, "".join(random.Random(11).choices("abcdefghijklmnopqrstuvwxyz漢", k=300_000))], ids=["one letter", "letters"])
+def test_long_texts_without_blanks_are_segmented_in_parts(text, monkeypatch):
+    file = vocabulary("piece_bpe_32k.model")
+    pieces, data = Pieces(file), np.frombuffer(f" {text}".encode(), np.uint8)
+    (found,) = segment(pieces, data, np.array([0, len(data)]), 2)
+    assert found[0][0] >= found[1][0]
+    for _, ids in found:
+        assert PieceTexts(file).decode(ids, np.array([0, len(ids)])) == [text]
+    short = data[:3000]
+    short = short[: np.flatnonzero((short & 0xC0) != 0x80)[-1]]
+    cut = segment(pieces, short, np.array([0, len(short)]), 2)
+    monkeypatch.setattr(piece_nbest, "LONG_UNIT", 1 << 40)
+    whole = segment(pieces, short, np.array([0, len(short)]), 2)
+    assert [score for score, _ in cut[0]] == [score for score, _ in whole[0]]
+
+
+def test_an_article_that_mentions_a_stock_phrase_stays(spark):
+    article = prose(random.Random(12), 500) + " see our privacy policy for more " + prose(random.Random(13), 500) + "."
+    good = prose(random.Random(14), 40) + "."
+    table = spark.createDataFrame([(1, article, "x", None), (2, f"{good}\n© All rights reserved. Privacy policy", "x", None)], DOCS)
+    assert {r.doc_id: r.text for r in clean_documents(table).collect()} == {1: article, 2: f"{good}\n"}
+
+
+def test_base_statistics_equal_a_plain_count(spark):
+    rng = random.Random(15)
+    texts = {1: None, 2: "", 3: "é 漢字 #1 <b>\n\n \n$5 & |x|"}
+    for k in range(4, 40):
+        lines = [prose(rng, rng.randint(0, 12)) + rng.choice(["", " #", " *é*"]) for _ in range(rng.randint(1, 6))]
+        texts[k] = "\n".join(rng.choices(lines, k=8))
+    found = {r.doc_id: r for r in judge_lines(spark.createDataFrame([(k, t, None, None) for k, t in texts.items()], DOCS)).collect()}
+    for k, text in texts.items():
+        words = WORD.findall(text or "")
+        runs = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        covered = {i + j for i, run in enumerate(runs) if runs.count(run) > 1 for j in range(8)}
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        row = found[k]
+        assert (row.n_words, row.word_chars) == (len(words), sum(map(len, words)))
+        assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert (row.n_dup_lines, row.n_repeat_words) == (len(lines) - len(set(lines)), len(covered))
+        assert row.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))

@@ -8,7 +8,7 @@ than it returns.
 
 No piece holds a space after another character, so a text splits into units
 (spaces and the characters after them) whose segmentations are independent.
-Each distinct unit of a run of texts is solved once, all units side by side.
+Each distinct unit of a run of texts is solved once, many units side by side.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ SPACE = 32
 # Scores below this mark pieces that a model never uses.
 UNUSED = -1e8
 UNKNOWN_PENALTY = 10.0
-# Texts share the lattices of their common units within a run of this many bytes.
-RUN_BYTES = 1_500_000
+# Texts share the segmentations of their common units within a run of this many bytes.
+RUN_BYTES = 768 << 10
+# Bytes of units whose lattices are in memory at a time; each takes about a kilobyte.
+LATTICE_BYTES = 64 << 10
+# Longer units are cut where no piece reaches across, and are searched for such places part by part.
+LONG_UNIT, SCANNED_BYTES = 256, 64 << 10
 DECODED_ROWS = 256
 
 
@@ -206,11 +210,45 @@ class Lattice:
             for arc in range(int(a), int(b)):
                 source, score = int(self.source[arc]), behind + float(self.score[arc])
                 if self.forward[source] > -np.inf:
-                    made += 1
+                    # Of equally good ways the newest goes on, so that one of them soon reaches the start.
+                    made -= 1
                     heapq.heappush(heap, (-(score + self.forward[source]), made, source, score, (int(self.piece[arc]), tail)))
         return found
 
 
+def open_places(pieces: Pieces, data: np.ndarray, sums: np.ndarray, start: int, end: int) -> np.ndarray:
+    """Places inside a long unit that no piece reaches across; segmentations on either side are independent."""
+    found = []
+    longest = pieces.lengths[-1]
+    for low in range(start, end, SCANNED_BYTES):
+        # Pieces that begin before this part can reach into it.
+        first, high = max(start, low - longest), min(low + SCANNED_BYTES, end)
+        begin = np.arange(first, high)
+        total, factor = hash_parts(sums, begin)
+        change = np.zeros(high - first + longest + 1, np.int32)
+        for length in pieces.lengths[1:] if pieces.lengths[0] == 1 else pieces.lengths:
+            n = min(len(begin), end - first - length + 1)
+            if n <= 0:
+                break
+            key = mix((sums[begin[:n] + length] - total[:n]) * factor[:n])
+            likely = np.flatnonzero(pieces.maybe[key >> np.uint64(44)])
+            at = np.minimum(np.searchsorted(pieces.keys, key[likely]), len(pieces.keys) - 1)
+            hit = likely[pieces.keys[at] == key[likely]]
+            np.add.at(change, hit + 1, 1)
+            np.add.at(change, hit + length, -1)
+        free = np.cumsum(change[: high - first]) == 0
+        found.append(first + np.flatnonzero(free & ((data[first:high] & 0xC0) != 0x80) & (begin >= max(low, start + 1))))
+    return np.concatenate(found)
+
+
+def lattices(pieces: Pieces, data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of all units, each with the numbers of its units; units of about one length stand together."""
+    order = np.argsort(end - start, kind="stable")
+    cuts = np.flatnonzero(np.diff(np.cumsum((end - start)[order]) // LATTICE_BYTES)) + 1
+    for group in np.split(order, cuts):
+        yield group, Lattice(pieces, data, sums, start[group], end[group])
+
+
 def segment(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, n: int) -> list[list[tuple[float, np.ndarray]]]:
     """The n best segmentations of every text, each text beginning with its added space.
 
@@ -219,34 +257,44 @@ def segment(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, n: int) -> li
     """
     docs = len(offsets) - 1
     if not len(data):
-        return [[(0.0, np.zeros(0, np.int64))] for _ in range(docs)]
+        return [[(0.0, np.zeros(0, np.int32))] for _ in range(docs)]
     space = data == SPACE
     opens = np.zeros(len(data), bool)
     opens[1:] = space[1:] & ~space[:-1]
     opens[offsets[:-1][np.diff(offsets) > 0]] = True
     start = np.flatnonzero(opens)
-    end = np.append(start[1:], len(data))
     sums = running_hash(data)
+    size = np.diff(np.append(start, len(data)))
+    for at in np.flatnonzero(size > LONG_UNIT):
+        opens[open_places(pieces, data, sums, int(start[at]), int(start[at] + size[at]))] = True
+    start = np.flatnonzero(opens)
+    end = np.append(start[1:], len(data))
     _, sample, unit = np.unique(span_hash(sums, start, end), return_index=True, return_inverse=True)
-    lattice = Lattice(pieces, data, sums, start[sample], end[sample])
-    total = lattice.forward[lattice.last]
+    total, gap = np.zeros(len(sample)), np.zeros(len(sample))
+    count, begin, flat, filled = np.zeros(len(sample), np.int64), np.zeros(len(sample), np.int64), [], 0
+    for group, lattice in lattices(pieces, data, sums, start[sample], end[sample]):
+        total[group], gap[group], count[group] = lattice.forward[lattice.last], lattice.gap, lattice.count
+        begin[group] = lattice.begin + filled
+        flat.append(lattice.best.astype(np.int32))
+        filled += len(flat[-1])
+    pieces_of = np.concatenate(flat)
     bounds = np.searchsorted(start, offsets)
+    texts = [unit[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+    doubtful = [np.sort(np.argsort(gap[own], kind="stable")[: n - 1]) for own in texts]
+    searched = np.unique(np.concatenate([own[at] for own, at in zip(texts, doubtful, strict=True)]).astype(np.int64))
     known: dict[int, list[tuple[float, list[int]]]] = {}
+    if len(searched):
+        for group, lattice in lattices(pieces, data, sums, start[sample[searched]], end[sample[searched]]):
+            known |= {int(searched[k]): lattice.n_best(at, n) for at, k in enumerate(group.tolist())}
     results = []
-    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        own = unit[a:b]
-        size, begin = lattice.count[own], lattice.begin[own]
+    for own, places in zip(texts, doubtful, strict=True):
+        size = count[own]
         ends = np.cumsum(size)
-        best = lattice.best[np.repeat(begin - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-        gaps = lattice.gap[own]
-        doubtful = np.sort(np.argsort(gaps, kind="stable")[: n - 1])
+        best = pieces_of[np.repeat(begin[own] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
         # (loss, changes): changes name the unit and which of its segmentations stands there.
         ranked: list[tuple[float, tuple]] = [(0.0, ())]
-        for at in doubtful.tolist():
-            which = int(own[at])
-            if which not in known:
-                known[which] = lattice.n_best(which, n)
-            choices = known[which]
+        for at in places.tolist():
+            choices = known[int(own[at])]
             ranked = heapq.nsmallest(
                 n,
                 (
@@ -259,47 +307,52 @@ def segment(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, n: int) -> li
         for loss, changes in ranked:
             parts, done = [], 0
             for at, k in changes:
-                parts += [best[done : ends[at] - size[at]], np.array(known[int(own[at])][k][1], np.int64)]
+                parts += [best[done : ends[at] - size[at]], np.array(known[int(own[at])][k][1], np.int32)]
                 done = ends[at]
             answers.append((float(total[own].sum() - loss), np.concatenate([*parts, best[done:]])))
         results.append(answers)
     return results
 
 
-def segment_documents(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame:
+def segment_documents(docs: DataFrame, model_file: str, n: int = 2, decode: bool = False) -> DataFrame:
     """The n best segmentations of every document.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, ``rank`` (from 1, best first), ``score`` (the sum of the
-    pieces' scores) and ``pieces``.  Equal scores come in a fixed order.  Texts
+    pieces' scores) and ``pieces``; with ``decode`` also ``text``, decoded from the
+    pieces by the same task, which spares a second pass of the table.  Equal scores come in a fixed order.  Texts
     with fewer segmentations have fewer rows; a null or empty text has one
     without pieces.  Repeated rows are segmented each.  An empty table gives an
     empty result.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces, texts = Pieces(model_file), PieceTexts(model_file) if decode else None
         for batch in batches:
             for first, data, offsets in chunks(batch.column(1), RUN_BYTES):
                 found = segment(pieces, data, offsets, n)
                 rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 flat = [answer for f in found for answer in f]
                 ends = np.concatenate([[0], np.cumsum([len(ids) for _, ids in flat])]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([ids for _, ids in flat]).astype(np.int32)))
+                ids = np.concatenate([ids for _, ids in flat]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+                decoded = [pa.array(texts.decode(ids, ends), pa.string())] if decode else []
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(first + rows)),
                         pa.array([k + 1 for f in found for k in range(len(f))], pa.int32()),
                         pa.array([score for score, _ in flat], pa.float64()),
                         lists,
+                        *decoded,
                     ],
-                    ["doc_id", "rank", "score", "pieces"],
+                    names,
                 )
 
+    names = ["doc_id", "rank", "score", "pieces", *(["text"] if decode else [])]
     kind = docs.schema["doc_id"].dataType.simpleString()
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
     return docs.select("doc_id", spaced.alias("text")).mapInArrow(
-        encode, f"doc_id {kind}, rank int, score double, pieces array<int>"
+        encode, f"doc_id {kind}, rank int, score double, pieces array<int>{', text string' if decode else ''}"
     )
 
 

@@ -18,7 +18,7 @@ from tripflow.llm.jaccard_join import jaccard_groups
 from tripflow.llm.line_rules import judge_lines
 from tripflow.llm.packing import pack_documents
 from tripflow.llm.paragraph_dedup import repeated_passages
-from tripflow.llm.piece_nbest import decode_pieces, segment_documents
+from tripflow.llm.piece_nbest import segment_documents
 from tripflow.llm.quality_ftrl import fit, score_quality, training_rows
 from tripflow.llm.scratch import Scratch, small_side
 from tripflow.llm.token_counts import section_tokens
@@ -84,7 +84,7 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The two best segmentations of every document: score, pieces and the text decoded from them."""
     model = vocabulary("piece_bpe_32k.model")
-    return decode_pieces(segment_documents(read_table(spark, folder, "documents"), model, n=2), model)
+    return segment_documents(read_table(spark, folder, "documents"), model, n=2, decode=True)
 
 
 def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
