@@ -55,6 +55,8 @@ CASES = {
     "bike_top_routes": (services.bike_top_routes, services_sql.BIKE_TOP_ROUTES_SQL),
     "bike_station_peak_hours": (services.bike_station_peak_hours, services_sql.BIKE_STATION_PEAK_HOURS_SQL),
     "taxi_speed_by_conditions": (trip_weather.taxi_speed_by_conditions, trip_weather_sql.TAXI_SPEED_BY_CONDITIONS_SQL),
+    "weather_spell_impact": (trip_weather.weather_spell_impact, trip_weather_sql.WEATHER_SPELL_IMPACT_SQL),
+    "poolable_trips": (trip_weather.poolable_trips, trip_weather_sql.POOLABLE_TRIPS_SQL),
     "bike_rebalancing_moves": (services.bike_rebalancing_moves, services_sql.BIKE_REBALANCING_MOVES_SQL),
     "lagged_service_impact": (services.lagged_service_impact, services_sql.LAGGED_SERVICE_IMPACT_SQL),
     "map_layers_every_zoom": (services.map_layers_every_zoom, services_sql.MAP_LAYERS_EVERY_ZOOM_SQL),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -139,29 +139,27 @@ class DemandForest:
     test: DataFrame
 
 
-def fit_demand_forest(
-    demand: DataFrame,
-    num_trees: int = 500,
-    max_bins: int = 32,
-    max_depth: int = 5,
+def grow_forest(
+    train: DataFrame,
+    indexed: DataFrame,
+    num_trees: int,
+    max_bins: int,
+    max_depth: int,
     max_categories: int = 100,
-    train_fraction: float = 0.7,
     seed: int = 42,
-    split_keys: list[str] | None = None,
-) -> DemandForest:
-    """Index categorical features over all rows, hold out ``1 - train_fraction``, grow the forest.
+    unseen: str = "error",
+) -> tuple[PipelineModel, dict[int, int], int]:
+    """A forest grown on ``train``, with categories from ``indexed``; also its categorical features and bins.
 
-    ``max_bins`` is raised to the largest categorical feature's number of
-    values, which MLlib requires.  Node ids are cached between levels so
-    each pass does not walk all trees from the root again, which halves
-    training time for a 500-tree forest.
+    With ``unseen="keep"`` values that ``indexed`` lacks share one further category.
     """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
-    indexer = VectorIndexer(inputCol="raw_features", outputCol="features", maxCategories=max_categories)
-    indexer_model = indexer.fit(assembler.transform(demand))
+    indexer = VectorIndexer(
+        inputCol="raw_features", outputCol="features", maxCategories=max_categories, handleInvalid=unseen
+    )
+    indexer_model = indexer.fit(assembler.transform(indexed))
     categorical = {int(k): len(v) for k, v in indexer_model.categoryMaps.items()}
-    bins = max([max_bins, *categorical.values()])
-    train, test = keyed_split(demand, split_keys or SPLIT_KEYS, train_fraction, seed)
+    bins = max([max_bins, *[n + (unseen == "keep") for n in categorical.values()]])
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -178,8 +176,28 @@ def fit_demand_forest(
         maxMemoryInMB=512,
     )
     prepared = indexer_model.transform(assembler.transform(train.withColumn("label", F.col("num").cast("double"))))
-    forest_model = forest.fit(prepared)
-    model = PipelineModel(stages=[assembler, indexer_model, forest_model])
+    return PipelineModel(stages=[assembler, indexer_model, forest.fit(prepared)]), categorical, bins
+
+
+def fit_demand_forest(
+    demand: DataFrame,
+    num_trees: int = 500,
+    max_bins: int = 32,
+    max_depth: int = 5,
+    max_categories: int = 100,
+    train_fraction: float = 0.7,
+    seed: int = 42,
+    split_keys: list[str] | None = None,
+) -> DemandForest:
+    """Index categorical features over all rows, hold out ``1 - train_fraction``, grow the forest.
+
+    ``max_bins`` is raised to the largest categorical feature's number of
+    values, which MLlib requires.  Node ids are cached between levels so
+    each pass does not walk all trees from the root again, which halves
+    training time for a 500-tree forest.
+    """
+    train, test = keyed_split(demand, split_keys or SPLIT_KEYS, train_fraction, seed)
+    model, categorical, bins = grow_forest(train, demand, num_trees, max_bins, max_depth, max_categories, seed)
     return DemandForest(model=model, max_bins=bins, categorical=categorical, train=train, test=test)
 
 
@@ -212,6 +230,29 @@ def error_by_band(predictions: DataFrame, edges: tuple[float, float, float] = (1
     )
 
 
+def with_usual_demand(rows: DataFrame, past: DataFrame) -> DataFrame:
+    """Add ``usual``: the mean ``num`` of past rows of the same zone, weekday and hour, or of all past rows."""
+    slot = ["zone", "dayofweek", "hour"]
+    means = past.groupBy(*slot).agg(F.avg("num").alias("usual"))
+    overall = past.agg(F.avg("num")).first()[0]
+    return rows.join(means, slot, "left").withColumn("usual", F.coalesce("usual", F.lit(overall).cast("double")))
+
+
+def monthly_error(predictions: DataFrame) -> DataFrame:
+    """Per month: rows, observed and predicted pickups, and the error of the forecast and of the usual demand."""
+    def error(column: str) -> Column:
+        miss = F.col(column) - F.col("num")
+        return F.sqrt(F.avg(miss * miss))
+
+    return predictions.groupBy(F.col("month").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("demand_rows"),
+        F.sum("num").cast("bigint").alias("trips"),
+        F.sum("prediction").alias("predicted"),
+        error("prediction").alias("rmse"),
+        error("usual").alias("usual_rmse"),
+    )
+
+
 def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each feature's share of the forest's total impurity reduction."""
     vec = model.stages[-1].featureImportances.toArray()

@@ -81,6 +81,31 @@ def grid_density(
     )
 
 
+def yearly_shift(trips: DataFrame, lat: str = "pickup_latitude", lon: str = "pickup_longitude") -> DataFrame:
+    """Each map cell's share of a year's pickups, and how it changed since the calendar year before.
+
+    One row per year with trips and cell with trips in that year or the one
+    before.  ``change`` is NULL if the year before has no trips at all.  Every
+    count is listed under its own year and the next, so no join is needed; the
+    windows run over one row per cell.
+    """
+    timed = trips.where(F.col("pickup_time").isNotNull())
+    cells = timed.groupBy(F.year("pickup_time").alias("year"), grid_cell(lat).alias("cell_lat"), grid_cell(lon).alias("cell_lon"))
+    counts = cells.agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    own = F.struct(F.col("year"), F.col("n").alias("trips"), none.alias("before"))
+    following = F.struct((F.col("year") + 1).alias("year"), none.alias("trips"), F.col("n").alias("before"))
+    listed = counts.select("cell_lat", "cell_lon", F.inline(F.array(own, following)))
+    both = listed.groupBy("year", "cell_lat", "cell_lon").agg(F.sum("trips").alias("trips"), F.sum("before").alias("before"))
+    year = Window.partitionBy("year")
+    totals = both.select("*", F.sum("trips").over(year).alias("total"), F.sum("before").over(year).alias("total_before"))
+    share = F.col("trips") / F.col("total")
+    change = share - F.try_divide(F.col("before").cast("double"), F.col("total_before").cast("double"))
+    return totals.where("total > 0").select(
+        "year", "cell_lat", "cell_lon", "trips", share.alias("share"), change.alias("change")
+    )
+
+
 def weighted_cells(points: DataFrame, weight: str = "num", cell_deg: float = 0.01) -> DataFrame:
     """Weighted points (zone centres with pickup counts) merged into map cells."""
     w = F.col(weight)

@@ -15,6 +15,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions.parsing import hour_start
 from tripflow.operators.joins import HOURLY_BROADCAST_LIMIT, join_weather
@@ -35,7 +36,7 @@ TRIP_WEATHER_TABLES = [*YELLOW_TABLES, *WEATHER_TABLES]
 STAGE_VERSION = 2
 # What a stored row keeps of where it came from: the landing table and the file's key.
 ORIGIN = ("source", "file")
-LANDED_TRIPS = TRIP_SCHEMA.add("source", "string").add("file", "string")
+LANDED_TRIPS = T.StructType([*TRIP_SCHEMA, *[T.StructField(c, T.StringType()) for c in ORIGIN]])
 
 _memo: dict[tuple, object] = {}
 _lock = threading.Lock()

@@ -111,3 +111,20 @@ def forecast_demand_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     scenarios = D.demand_scenarios(demand, D.typical_weather(zone_hours(spark, folder)))
     columns = ["zone", "dayofweek", "hour", "weather", "temp", "prediction"]
     return write_table(forecast(forest, scenarios).select(*columns), output_path(spark, folder, "tables", "demand_forecast"))
+
+
+def backtest_next_year_demand(spark: SparkSession, folder: str, year: int = 2015) -> DataFrame:
+    """How well the years before ``year`` forecast it, per month, beside simply expecting the usual.
+
+    The forest has the settings of the saved one but sees no row of the tested
+    year, not even for its categories.  Without earlier rows there is no result.
+    """
+    demand = demand_table(spark, folder)
+    past, tested = demand.where(F.col("year") < year), demand.where(F.col("year") == year)
+    if past.isEmpty():
+        return spark.createDataFrame(
+            [], "month int, demand_rows bigint, trips bigint, predicted double, rmse double, usual_rmse double"
+        )
+    settings = {k: v for k, v in FOREST.items() if k != "train_fraction"}
+    model, _, _ = D.grow_forest(past, past, unseen="keep", **settings)
+    return D.monthly_error(D.with_usual_demand(D.predict_demand(model, tested), past))

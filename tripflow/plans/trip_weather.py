@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.parsing import parse_decimal, seconds_between
+from tripflow.operators import pooling
 from tripflow.operators import reports as R
 from tripflow.operators.joins import attach_hour_weather, monthly_weather_coverage, unmatched_hours
 from tripflow.operators.medians import lower_medians
-from tripflow.operators.trips import clean_yellow_trips
+from tripflow.operators.trips import clean_typed_2016, clean_yellow_trips, union_trips
 from tripflow.operators.weather import span_hours
+from tripflow.operators.weather_spells import spell_impact
 from tripflow.plans.common import (
     TRIP_WEATHER_TABLES,
     hourly_weather,
@@ -29,7 +31,7 @@ from tripflow.plans.common import (
     yellow_raw,
 )
 from tripflow.sources.sinks import register_views, write_csv_report, write_table
-from tripflow.sources.tables import read_table
+from tripflow.sources.tables import read_table, read_typed_trip_csv
 from tripflow.workspace import output_path
 
 
@@ -204,3 +206,23 @@ def taxi_speed_by_conditions(spark: SparkSession, folder: str) -> DataFrame:
     states = output_path(spark, folder, "tables", "speed_ranges")
     medians = lower_medians(speeds, ["weather", "hour", "dayofweek"], "mph", lambda state: write_table(state, states))
     return medians.withColumnsRenamed({"n": "trips", "median": "median_mph"})
+
+
+def weather_spell_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken spell of rain, snow or fog, with its taxi trips and those usual at its hours in normal weather."""
+    return spell_impact(hourly_weather(spark, folder, keep="last_valid"), pickup_hours(spark, folder))
+
+
+def poolable_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxi trips per route, and the most pairs of them that could have shared a taxi."""
+    return pooling.poolable_trips(stored_clean_trips(spark, folder))
+
+
+def yearly_pickup_shift(spark: SparkSession, folder: str, positional: str) -> DataFrame:
+    """Where taxi pickups grew or shrank from year to year.
+
+    The trips of 2016 come from the CSV files at ``positional``, which have no
+    header and are read by the position of their fields.
+    """
+    latest = clean_typed_2016(read_typed_trip_csv(spark, positional))
+    return R.yearly_shift(union_trips(stored_clean_trips(spark, folder), latest))

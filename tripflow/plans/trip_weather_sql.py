@@ -245,3 +245,57 @@ placed AS (
     FROM speeds
 )
 SELECT weather, hour, dayofweek, trips, mph AS median_mph FROM placed WHERE place = (trips + 1) // 2"""
+
+WEATHER_SPELL_IMPACT_SQL = (
+    WITH_CLEAN_TRIPS
+    + ","
+    + _hourly_weather_cte(True)
+    + """,
+hours AS (
+    SELECT h.time, h.weather, count(c.pickup_time) AS trips
+    FROM hourly_weather h LEFT JOIN clean_trips c ON date_trunc('hour', c.pickup_time) = h.time GROUP BY ALL
+),
+usual AS (
+    SELECT year(time) AS y, isodow(time) AS d, hour(time) AS h, avg(trips) AS usual
+    FROM hours WHERE weather = 'normal' GROUP BY ALL
+),
+marked AS (
+    SELECT *, time - to_hours(row_number() OVER (PARTITION BY weather ORDER BY time)) AS run
+    FROM hours WHERE weather <> 'normal'
+),
+spells AS (
+    SELECT min(time) AS first_hour, weather, run, count(*) AS hours, CAST(sum(trips) AS BIGINT) AS trips,
+           CASE WHEN count(usual) = count(*) THEN sum(usual) END AS usual_trips
+    FROM marked LEFT JOIN usual ON y = year(time) AND d = isodow(time) AND h = hour(time) GROUP BY weather, run
+)
+SELECT first_hour, weather, hours, trips, usual_trips,
+       CASE WHEN usual_trips > 0 THEN trips / usual_trips END AS ratio
+FROM spells"""
+)
+
+POOLABLE_TRIPS_SQL = (
+    WITH_CLEAN_TRIPS
+    + """,
+routed AS (
+    SELECT CAST(floor(pickup_latitude / 0.01) AS BIGINT) AS from_cell_lat,
+           CAST(floor(pickup_longitude / 0.01) AS BIGINT) AS from_cell_lon,
+           CAST(floor(dropoff_latitude / 0.01) AS BIGINT) AS to_cell_lat,
+           CAST(floor(dropoff_longitude / 0.01) AS BIGINT) AS to_cell_lon, pickup_time
+    FROM (SELECT DISTINCT * FROM clean_trips WHERE pickup_time IS NOT NULL)
+),
+numbered AS (
+    SELECT *, row_number() OVER route AS place,
+           coalesce(date_diff('second', lag(pickup_time) OVER route, pickup_time) > 300, true) AS apart
+    FROM routed
+    WINDOW route AS (PARTITION BY from_cell_lat, from_cell_lon, to_cell_lat, to_cell_lon ORDER BY pickup_time)
+),
+chained AS (
+    SELECT *, max(CASE WHEN apart THEN place END) OVER (
+        PARTITION BY from_cell_lat, from_cell_lon, to_cell_lat, to_cell_lon ORDER BY place
+    ) AS chain
+    FROM numbered
+)
+SELECT from_cell_lat, from_cell_lon, to_cell_lat, to_cell_lon, count(*) AS trips,
+       count(*) FILTER (WHERE (place - chain) % 2 = 1) AS pairs
+FROM chained GROUP BY ALL"""
+)
