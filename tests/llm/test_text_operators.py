@@ -3,6 +3,7 @@
 All texts, ids and vectors are made up for these tests.
 """
 
+import hashlib
 import os
 import random
 import re
@@ -195,6 +196,31 @@ def test_chats_read_back_with_attachments(spark):
     assert [tuple(a) for a in row.attachments] == [(1, "image", "a.png", 4)]
 
 
+def test_chat_digests_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = [None, "", "\ufeffmark \ufeff", "\U0001f600 <|end|>", "[INST] <\\", "e\u0301\n", "plain"]
+    rows = [(c, rng.choice([None, *range(4)]), rng.choice(["user", "assistant", None]), rng.choice(texts)) for c in [1, 2, 3, None] for _ in range(30)]
+    rows += rows[:5]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in chat_digests(table).collect()}
+    assert got.keys() == {1, 2, 3, None}
+    for conv, found in got.items():
+        turns = sorted((-1 if t is None else t, role or "", (text or "").encode()) for c, t, role, text in rows if c == conv)
+        told = b"".join(role.encode() + b"\n" + text + b"\n" for _, role, text in turns)
+        learned = b"".join(text for _, role, text in turns if role == "assistant")
+        assert (found.n_turns, found.turns_sha256) == (len(turns), hashlib.sha256(told).hexdigest())
+        assert (found.loss_chars, found.loss_sha256) == (len(learned.decode()), hashlib.sha256(learned).hexdigest())
+
+
+def test_attachments_are_numbered_through_the_conversation(spark):
+    image = {"type": "image", "text": None, "ref": "a.png", "width": None, "height": None, "seconds": None, "pages": None}
+    rows = [(1, turn, "user", [image | {"ref": f"{turn}-{k}"} for k in range(turn)]) for turn in range(5)]
+    table = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{PART_TYPE}>")
+    row = read_back(format_chats(table)).first()
+    assert [(a.number, a.ref) for a in row.attachments] == [(i + 1, r) for i, r in enumerate(f"{t}-{k}" for t in range(5) for k in range(t))]
+    assert [t.content for t in row.turns][3] == "<|image:4|><|image:5|><|image:6|>"
+
+
 def test_language_and_quality_learn_from_few_texts(spark):
     rng = random.Random(5)
     syllables = {"aa": ["the", "ing", "wh"], "bb": ["sch", "ung", "ein"]}

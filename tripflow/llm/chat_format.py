@@ -16,7 +16,7 @@ can therefore come from a text, and removing the backslashes restores it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -60,6 +60,20 @@ def _is_text(part: Column) -> Column:
     return F.coalesce(part["type"], F.lit("text")) == "text"
 
 
+def visit(parts: Column, before: Column) -> Column:
+    """Parts as one text with placeholders for attachments, numbered after the ``before`` earlier ones."""
+    start = F.struct(F.lit("").alias("out"), before.cast("int").alias("seen"))
+
+    def step(state: Column, part: Column) -> Column:
+        mark = F.concat(F.lit("<|"), F.regexp_replace(part["type"], r"\W", "_"), F.lit(":"), (state["seen"] + 1).cast("string"), F.lit("|>"))
+        return F.struct(
+            F.concat(state["out"], F.when(_is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(mark)).alias("out"),
+            (state["seen"] + F.when(_is_text(part), 0).otherwise(1)).alias("seen"),
+        )
+
+    return F.aggregate(parts, start, step, lambda s: s["out"])
+
+
 def format_chats(messages: DataFrame) -> DataFrame:
     """One formatted text per conversation with its loss mask and attachments.
 
@@ -75,71 +89,67 @@ def format_chats(messages: DataFrame) -> DataFrame:
     type is an attachment of one token.  An empty table gives an empty result.
     """
     parts = F.coalesce("parts", F.array().cast(f"array<{PART_TYPE}>"))
-    turns = (
-        messages.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts")).alias("t"))
-        .groupBy("conv_id")
-        .agg(F.array_sort(F.collect_list("t")).alias("turns"))
+    turns = messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"))
+    found = F.filter("parts", lambda p: ~_is_text(p))
+    conversation = Window.partitionBy("conv_id")
+    content = conversation.orderBy("turn", "role", "parts")
+    # Placeholders are numbered through the conversation, so a turn needs the number of attachments before it.
+    numbered = turns.withColumn("own", F.size(found)).select(
+        "*", F.row_number().over(content).alias("place"), (F.sum("own").over(content.rowsBetween(Window.unboundedPreceding, 0)) - F.col("own")).alias("before")
     )
-    found = F.filter(F.flatten(F.transform("turns", lambda t: t["parts"])), lambda p: ~_is_text(p))
     attachments = F.transform(
         found,
         lambda p, i: F.struct(
-            (i + 1).alias("number"), p["type"].alias("type"), p["ref"].alias("ref"), part_tokens(p).alias("tokens")
+            (F.col("before").cast("int") + i + 1).alias("number"), p["type"].alias("type"), p["ref"].alias("ref"), part_tokens(p).alias("tokens")
         ),
     )
-    # Attachments of earlier turns, so that placeholders are numbered through the conversation.
-    counts = F.transform("turns", lambda t: F.size(F.filter(t["parts"], lambda p: ~_is_text(p))))
-
-    def visit(parts: Column, before: Column) -> Column:
-        """Parts as one text with placeholders, numbered from ``before``."""
-        start = F.struct(F.lit("").alias("out"), before.cast("int").alias("seen"))
-
-        def step(state: Column, part: Column) -> Column:
-            mark = F.concat(F.lit("<|"), F.regexp_replace(part["type"], r"\W", "_"), F.lit(":"), (state["seen"] + 1).cast("string"), F.lit("|>"))
-            return F.struct(
-                F.concat(state["out"], F.when(_is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(mark)).alias("out"),
-                (state["seen"] + F.when(_is_text(part), 0).otherwise(1)).alias("seen"),
-            )
-
-        return F.aggregate(parts, start, step, lambda s: s["out"])
-
-    def earlier(i: Column) -> Column:
-        return F.aggregate(F.slice("counts", F.lit(1), i), F.lit(0), lambda a, c: a + c)
-
-    pieces = F.transform(
-        "turns",
-        lambda t, i: F.struct(
-            (t["role"] == "assistant").alias("learn"),
-            F.concat(F.lit(TURN), escape(t["role"]), F.lit(TEXT)).alias("head"),
-            visit(t["parts"], earlier(i)).alias("body"),
-        ),
+    written = numbered.select(
+        "conv_id",
+        "place",
+        (F.col("role") == "assistant").alias("learn"),
+        F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)).alias("head"),
+        visit(F.col("parts"), F.col("before")).alias("body"),
+        attachments.alias("attachments"),
     )
-    spans = F.aggregate(
-        "pieces",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
-        lambda s, p: F.struct(
-            (s["at"] + F.length(p["head"]) + F.length(p["body"]) + len(END)).alias("at"),
-            F.when(
-                p["learn"],
-                F.concat(
-                    s["spans"],
-                    F.array(F.struct((s["at"] + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length"))),
-                ),
-            )
-            .otherwise(s["spans"])
-            .alias("spans"),
-        ),
-        lambda s: s["spans"],
+    length, upto = F.length("head") + F.length("body") + len(END), conversation.orderBy("place")
+    placed = written.withColumn("start", (F.sum(length).over(upto) - F.length("body") - len(END)).cast("int"))
+    piece = F.struct(
+        "place",
+        F.concat("head", "body", F.lit(END)).alias("text"),
+        "learn",
+        F.struct("start", F.length("body").alias("length")).alias("span"),
+        "attachments",
     )
-    written = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit(END))), "")
     return (
-        turns.withColumn("counts", counts)
-        .withColumn("attachments", attachments)
-        .withColumn("pieces", pieces)
-        .select("conv_id", written.alias("formatted"), spans.alias("loss_spans"), "attachments")
+        placed.groupBy("conv_id")
+        .agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+        .select(
+            "conv_id",
+            F.array_join("pieces.text", "").alias("formatted"),
+            F.transform(F.filter("pieces", lambda p: p["learn"]), lambda p: p["span"]).alias("loss_spans"),
+            F.flatten("pieces.attachments").alias("attachments"),
+        )
     )
 
 
+def texts_at(text: Column, spans: Column) -> Column:
+    """The parts of a text at many spans (start from 0 and length, in code points).
+
+    Places in a text of four bytes a character are found without counting from
+    its start.  The byte-order mark before each part is taken off again by the
+    decoder, which would otherwise take one that belongs to the part.
+    """
+    mark = F.unhex(F.lit("0000FEFF"))
+
+    def cut(wide: Column) -> Column:
+        return F.transform(
+            spans, lambda s: F.decode(F.concat(mark, F.substring(wide, s["start"] * 4 + 1, s["length"] * 4)), "UTF-32")
+        )
+
+    # Bound to a name of its own, the wide text is made once and not for every span.
+    return F.transform(F.array(F.encode(text, "UTF-32")), cut)[0]
+
+
 def read_back(chats: DataFrame) -> DataFrame:
     """Turns and learned texts recovered from formatted conversations.
 
@@ -154,7 +164,7 @@ def read_back(chats: DataFrame) -> DataFrame:
             unescape(F.substring_index(F.substring_index(s, TEXT, -1), END, 1)).alias("content"),
         ),
     )
-    learned = F.transform("loss_spans", lambda s: unescape(F.substring(F.col("formatted"), s["start"] + 1, s["length"])))
+    learned = F.transform(texts_at(F.col("formatted"), F.col("loss_spans")), unescape)
     return chats.withColumn("turns", turns).withColumn("loss_text", F.array_join(learned, ""))
 
 
