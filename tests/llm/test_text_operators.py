@@ -8,12 +8,14 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tripflow.llm import links
 from tripflow.llm.chat_format import PART_TYPE, chat_digests, format_chats, read_back
 from tripflow.llm.exact_topk import exact_top_k
 from tripflow.llm.hyper_langid import UNKNOWN, identify, learn_prototypes
@@ -62,12 +64,20 @@ def empty(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_jaccard_groups_equal_brute_force(docs):
+@pytest.mark.parametrize("part_shingles", [links.PART_SHINGLES, 150])
+def test_jaccard_groups_equal_brute_force(docs, monkeypatch, part_shingles):
+    monkeypatch.setattr(links, "PART_SHINGLES", part_shingles)
     fold = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
     for row in docs.collect():
         w = WORD.findall((row.text or "").translate(fold))
         sets[row.doc_id] = {tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
+    rows = Counter(r.doc_id for r in docs.collect())
+    near = {i: 0 for i in sets}
+    for a in sets:
+        for b in sets:
+            if sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                near[a] += rows[b] - (a == b)
     group = {i: i for i in sets}
     for _ in range(3):
         for a in sets:
@@ -77,7 +87,7 @@ def test_jaccard_groups_equal_brute_force(docs):
                     group[a] = group[b] = min(group[a], group[b])
     found = jaccard_groups(docs).collect()
     assert len(found) == docs.count()
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
+    assert {tuple(r) for r in found} == {(i, len(s), group[i], near[i]) for i, s in sets.items()}
     kept = one_per_group(docs)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
     assert kept.columns == docs.columns

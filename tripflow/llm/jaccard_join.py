@@ -125,8 +125,8 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A-Z are
     folded; words are runs of non-blank characters.  Returns per input row
-    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
-    reachable by links.
+    ``doc_id``, ``n_shingles``, ``component_id``, the smallest ``doc_id``
+    reachable by links, and ``n_links``, the number of other rows it links with.
 
     A text with fewer than ``size`` words is one shingle; an empty or null
     text has none and links with nothing, not even with another empty text.
@@ -169,8 +169,10 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     candidates = scratch.keep(tied.select("node", "leader").distinct())
     groups = components(candidates.select(F.col("node").alias("a"), F.col("leader").alias("b")), scratch)
     # One text for each distinct set: exact copies, however many, are told by their node alone.
-    holders = indexed.where("n_shingles > 0").groupBy("node").agg(F.coalesce(F.min("doc_id"), F.lit(-1)).alias("doc_id"))
-    wanted = scratch.keep(groups.join(holders, "node").select("doc_id", "node", "component"))
+    holders = indexed.where("n_shingles > 0").groupBy("node").agg(
+        F.coalesce(F.min("doc_id"), F.lit(-1)).alias("doc_id"), F.count("*").alias("copies")
+    )
+    wanted = scratch.keep(groups.join(holders, "node").select("doc_id", "node", "component", "copies"))
     scratch.drop(candidates)
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,24 +182,32 @@ def jaccard_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(items.view(np.int64)))
                 asked = batch.column(2).slice(first, rows)
                 same = pa.array(asked.to_numpy(zero_copy_only=False) == node)
-                out = pa.RecordBatch.from_arrays([batch.column(1).slice(first, rows), asked, lists], ["component", "node", "items"])
+                component, copies = (batch.column(k).slice(first, rows) for k in (1, 3))
+                out = pa.RecordBatch.from_arrays([component, asked, lists, copies], ["component", "node", "items", "copies"])
                 yield out.filter(same)
 
     by_id = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
-    texts = by_id.join(small_side(wanted), "doc_id").select("text", "component", "node")
-    sets = scratch.keep(texts.mapInArrow(read_sets, "component long, node long, items array<long>"))
+    texts = by_id.join(small_side(wanted), "doc_id").select("text", "component", "node", "copies")
+    sets = scratch.keep(texts.mapInArrow(read_sets, "component long, node long, items array<long>, copies long"))
     links = scratch.keep(jaccard_links(sets, percent, 100))
     scratch.drop(sets)
-    linked = components(links, scratch).withColumnRenamed("component", "linked")
+    others = links.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
+    linked = components(links.where("a <> b"), scratch).withColumnRenamed("component", "linked")
+    linked = linked.join(others, "node").join(wanted.select("node", "copies"), "node")
+    linked = linked.select("node", "linked", (F.col("others") + F.col("copies") - 1).alias("n_links"))
     by_node = indexed.join(small_side(scratch.keep(linked)), "node", "left")
     member = by_node.select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("linked", "node")).alias("group")
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("linked", "node")).alias("group"), "n_links"
     )
     smallest = member.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
     # Only groups of two or more need looking up; every other document is its own group.
-    shared = small_side(scratch.keep(smallest.where("members > 1").drop("members")))
+    shared = small_side(scratch.keep(smallest.where("members > 1")))
     return member.join(shared, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        # A group without links between different sets holds copies of one set.
+        F.coalesce("n_links", F.col("members") - 1, F.lit(0)).alias("n_links"),
     )
 
 

@@ -12,7 +12,7 @@ listing all pairs of a group:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -120,41 +120,52 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _groups(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Rows (``width`` key columns, node, items) sorted by key and node as (nodes, item arrays) per key."""
+def _groups(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[tuple, np.ndarray, list[np.ndarray]]]:
+    """Groups of rows (``width`` key columns, node, items, part, copies) sorted by key and node.
+
+    Yields per key of two or more nodes: the key, a row of node, part and copies
+    for each node, and the nodes' item arrays.
+    """
     current, nodes, sets = None, [], []
     for batch in batches:
         keys = list(zip(*(batch.column(k).to_pylist() for k in range(width)), strict=True))
-        ids = batch.column(width).to_pylist()
+        ids = list(zip(*(batch.column(width + k).to_pylist() for k in (0, 2, 3)), strict=True))
         items = batch.column(width + 1)
         values = items.values.to_numpy(zero_copy_only=False).view(np.uint64)
         ends = items.offsets.to_numpy()
         for i, (key, node) in enumerate(zip(keys, ids, strict=True)):
             if key != current:
                 if len(nodes) > 1:
-                    yield nodes, sets
+                    yield current, np.array(nodes, np.int64), sets
                 current, nodes, sets = key, [], []
-            if not nodes or nodes[-1] != node:
+            if not nodes or nodes[-1][0] != node[0]:
                 nodes.append(node)
                 sets.append(values[ends[i] : ends[i + 1]].copy())
     if len(nodes) > 1:
-        yield nodes, sets
+        yield current, np.array(nodes, np.int64), sets
 
 
-def linked_sets(sets: list[np.ndarray], num: int, den: int) -> list[tuple[int, int]]:
+def linked_sets(
+    sets: list[np.ndarray], num: int, den: int, answer: Callable[[int, np.ndarray], None] = lambda at, others: None
+) -> list[tuple[int, int]]:
     """Spanning forest of all pairs with ``den * |intersection| >= num * |union|``.
 
     An inverted index lists the sets of every shingle.  The first set of a
     tree gets its overlap with every other set by reading the lists of all its
     shingles.  A set found similar to it reads only the lists of the few
     shingles in which the two differ, and derives its own overlaps from the
-    computed ones.  Sets already in a tree are never linked twice.
+    computed ones.  Sets already in a tree are never linked twice.  ``answer``
+    is told once for every set that links with others which ones these are.
     """
     n = len(sets)
     size = np.array([len(s) for s in sets])
     if n == 2:
         both = len(np.intersect1d(sets[0], sets[1], assume_unique=True))
-        return [(0, 1)] if both and den * both >= num * (size.sum() - both) else []
+        if not both or den * both < num * (size.sum() - both):
+            return []
+        answer(0, np.array([1]))
+        answer(1, np.array([0]))
+        return [(0, 1)]
     token, inverse = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(n), size)
     order = np.argsort(inverse, kind="stable")
@@ -197,7 +208,9 @@ def linked_sets(sets: list[np.ndarray], num: int, den: int) -> list[tuple[int, i
                     - listed(np.setdiff1d(ids[source], ids[at], assume_unique=True))
                     + listed(np.setdiff1d(ids[at], ids[source], assume_unique=True))
                 )
-            near = np.flatnonzero(free & (overlap > 0) & (den * overlap >= num * (size + size[at] - overlap)))
+            linked = np.flatnonzero((overlap > 0) & (den * overlap >= num * (size + size[at] - overlap)))
+            answer(at, linked[linked != at])
+            near = linked[free[linked]]
             free[near] = False
             links += [(at, int(k)) for k in near]
             if source is None:
@@ -208,13 +221,18 @@ def linked_sets(sets: list[np.ndarray], num: int, den: int) -> list[tuple[int, i
 
 
 def jaccard_links(sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Exact links between the sets of each group: (``a``, ``b``).
+    """Exact links between the sets of each group: (``a``, ``b``, ``n``).
 
-    ``sets`` is a stored table with ``component``, ``node`` and ``items``
-    (sorted distinct shingle hashes).  The links are a spanning forest: they
-    connect exactly the sets that a list of all links would connect.  A group
-    too large for one task is dealt out in parts, one task per pair of parts.
+    ``sets`` is a stored table with ``component``, ``node``, ``items`` (sorted
+    distinct shingle hashes) and, if sets stand for several texts, ``copies``.
+    The links are a spanning forest: they connect exactly the sets that a list
+    of all links would connect.  Rows with ``a = b`` count instead: their ``n``
+    sums to the number of texts with other sets that set ``a`` links with.  A
+    group too large for one task is dealt out in parts, one task per pair of
+    parts.
     """
+    if "copies" not in sets.columns:
+        sets = sets.withColumn("copies", F.lit(1).cast("long"))
     parts = sets.groupBy("component").agg(
         F.ceil(F.sum(F.size("items")) / F.lit(PART_SHINGLES)).cast("long").alias("parts"), F.count("*").alias("n")
     )
@@ -223,17 +241,26 @@ def jaccard_links(sets: DataFrame, num: int, den: int) -> DataFrame:
     dealt = (
         sets.join(parts.where("n > 1"), "component")
         .withColumn("part", part)
-        .select("component", "node", "items", "part", other.alias("q"))
-        .select("component", F.least("part", "q").alias("i"), F.greatest("part", "q").alias("j"), "node", "items")
+        .select("component", "node", "items", "part", "copies", other.alias("q"))
+        .select("component", F.least("part", "q").alias("i"), F.greatest("part", "q").alias("j"), "node", "items", "part", "copies")
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, items in _groups(batches, 3):
-            pairs = linked_sets(items, num, den)
+        for (_, i, j), nodes, items in _groups(batches, 3):
+            ids, part, copies = nodes.T
+            counts = np.zeros(len(ids), np.int64)
+
+            def count(at: int, others: np.ndarray) -> None:
+                # Two sets of one part meet in every task of that part, and count in one of them.
+                here = i == 0 and (part[at] == j or j <= 1)
+                counts[at] = copies[others].sum() if here else copies[others[part[others] != part[at]]].sum()
+
+            pairs = linked_sets(items, num, den, count)
             if pairs:
-                a, b = zip(*pairs, strict=True)
-                ids = np.array(nodes, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[list(a)]), pa.array(ids[list(b)])], ["a", "b"])
+                a, b = np.array(pairs).T
+                told = np.flatnonzero(counts)
+                columns = [np.append(ids[a], ids[told]), np.append(ids[b], ids[told]), np.append(np.zeros(len(a), np.int64), counts[told])]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "n"])
 
     keys = ["component", "i", "j"]
-    return dealt.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(verify, "a long, b long")
+    return dealt.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(verify, "a long, b long, n long")

@@ -226,7 +226,7 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
 
     texts = docs.join(small_side(scratch.keep(wanted)), "doc_id").select("text", "wanted")
     sets = scratch.keep(texts.mapInArrow(read_sets, "component long, node long, items array<long>"))
-    linked = components(scratch.keep(jaccard_links(sets, percent, 100)), scratch)
+    linked = components(scratch.keep(jaccard_links(sets, percent, 100).where("a <> b")), scratch)
     # A paragraph without links to others still repeats if it occurs more than once.
     final = known.select("node").join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("group_id"))
 
