@@ -27,6 +27,7 @@ from tripflow.llm.paragraph_dedup import repeated_passages, sentence_ends, witho
 from tripflow.llm import piece_nbest
 from tripflow.llm.piece_nbest import Pieces, PieceTexts, decode_pieces, segment, segment_documents
 from tripflow.llm.quality_ftrl import LEARNERS, fit, score_quality
+from tripflow.llm.scratch import FREE_SHUFFLES, Scratch
 from tripflow.llm.token_counts import section_tokens
 from tripflow.llm.words import find_words
 
@@ -406,3 +407,16 @@ def test_base_statistics_equal_a_plain_count(spark):
         assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
         assert (row.n_dup_lines, row.n_repeat_words) == (len(lines) - len(set(lines)), len(covered))
         assert row.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
+
+
+def shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    setting, before = spark.conf.get(FREE_SHUFFLES), shuffle_files(spark)
+    stored = Scratch(spark, "shuffle-test").keep(spark.range(1000).repartition(4, "id"))
+    assert stored.count() == 1000
+    assert not {name for name in shuffle_files(spark) - before if name.endswith(".data") and os.path.getsize(name) > 1000}
+    assert spark.conf.get(FREE_SHUFFLES) == setting
