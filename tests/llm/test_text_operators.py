@@ -420,3 +420,16 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     assert stored.count() == 1000
     assert not {name for name in shuffle_files(spark) - before if name.endswith(".data") and os.path.getsize(name) > 1000}
     assert spark.conf.get(FREE_SHUFFLES) == setting
+
+
+def test_repeated_passages_keep_only_tables_still_read(spark, monkeypatch):
+    made, dropped = [], []
+    keep, drop = Scratch.keep, Scratch.drop
+    monkeypatch.setattr(Scratch, "keep", lambda self, df: made.append(keep(self, df)) or made[-1])
+    monkeypatch.setattr(Scratch, "drop", lambda self, df: dropped.append(df.columns) or drop(self, df))
+    # Texts made up for the test.
+    line = "a heron stood by the river while the ferry crossed to the far bank and came back again before the night fell"
+    docs = spark.createDataFrame([(1, line), (2, line), (3, "something else")], "doc_id long, text string")
+    assert {(r.doc_id, r.removed) for r in repeated_passages(docs).collect()} == {(1, False), (2, True)}
+    for columns in (["node", "leader", "doc_id"], ["component", "node", "items"], ["doc_id", "node", "component"]):
+        assert columns in dropped
