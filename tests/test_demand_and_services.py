@@ -156,6 +156,30 @@ def test_sweeps_read_each_distinct_point_once(spark):
     assert Z.sweep_k({"pickup": features.limit(0)}, [2, 3]) == [("pickup", 2, 0.0), ("pickup", 3, 0.0)]
 
 
+def test_sweeps_fit_all_k_in_the_same_passes(spark):
+    rng = np.random.default_rng(5)
+    points = spark.createDataFrame(rng.normal([40.7, -74], 0.1, (400, 2)).tolist(), "pickup_latitude double, pickup_longitude double")
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    costs = [sse for _, _, sse in Z.sweep_k({"pickup": Z.point_features(points)}, list(range(2, 62)), max_iter=3)]
+    assert costs[0] > costs[20] > costs[-1] > 0
+    assert len(set(tracker.getJobIdsForGroup(None)) - before) < 60
+
+
+def test_every_point_counts_for_its_nearest_centre_of_each_model(spark):
+    rng = np.random.default_rng(6)
+    rows = np.column_stack([rng.normal(0, 1, (700, 2)).round(1), rng.integers(1, 5, 700)])
+    points = spark.createDataFrame(rows.tolist(), "x double, y double, weight double").sort("y")
+    centers = {k: rng.normal(0, 1, (k, 2)) for k in (1, 7, 40)}
+    centers["twice"] = np.array([[0.5, 0.5], [0.5, 0.5], [-9.0, 0.0]])
+    for k, found in Z.nearest_sums(points, centers).items():
+        distance = ((rows[:, None, :2] - centers[k]) ** 2).sum(axis=2)
+        assert found[:, 3].sum() == pytest.approx(distance.min(axis=1) @ rows[:, 2])
+        assert found[:, 0].sum() == pytest.approx(rows[:, 2].sum())
+        if k != "twice":
+            assert found[:, 0] == pytest.approx(np.bincount(distance.argmin(axis=1), rows[:, 2], len(centers[k])))
+
+
 def test_refitting_equal_zones_keeps_later_stages(spark, sf001):
     zones.train_pickup_zones(spark, sf001)
     stored = zones.zone_hours(spark, sf001).inputFiles()

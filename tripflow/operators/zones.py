@@ -12,10 +12,9 @@ goes to the lower zone id.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from pyspark import StorageLevel
@@ -32,6 +31,12 @@ Centers = list[tuple[float, float]]
 CELLS = 128
 CELL_SLACK = 1e-9
 
+# For fits of many k side by side: how far in degrees a centre may still move at the end, places to start from
+# for each centre of the largest model, and neighbouring points compared at a time.
+TOLERANCE = 1e-4
+CANDIDATES = 4
+BLOCK = 256
+
 
 def point_features(df: DataFrame, lat: str = "pickup_latitude", lon: str = "pickup_longitude") -> DataFrame:
     """``features = [latitude, longitude]``, unscaled, and nothing else."""
@@ -131,37 +136,25 @@ def sweep_k(
 ) -> list[tuple[str, int, float]]:
     """One k-means fit per (end, k); returns ``(end, k, sse)``, the cost of the fitted centres.
 
-    Each fit is itself distributed.  The fits are independent, so several
-    are submitted at once from a thread pool (by default four per core,
-    at most 32); Spark schedules their jobs side by side, which keeps the
-    cluster busy between the many short iterations of small fits.  Inputs
-    are cached once and released after.
+    All fits of an end advance together: each iteration is one pass over the
+    points, whatever the number of fits.  The points are dealt into
+    ``parallelism`` parts (by default four per core), each a strip of the map,
+    cached once and released after.
 
     Trips often share a point, above all at the airport.  Each distinct point
     is read once, with its number of trips as weight.  Without points every cost is 0.
     """
-    cached = {end: weighted_points(df).persist(StorageLevel.MEMORY_AND_DISK) for end, df in points_by_end.items()}
-    try:
-        filled = {end for end, df in cached.items() if df.count()}
-        spark = next(iter(cached.values())).sparkSession
-        workers = parallelism or min(32, max(4, 4 * spark.sparkContext.defaultParallelism))
-
-        def fit(task: tuple[str, int]) -> tuple[str, int, np.ndarray]:
-            end, k = task
-            if end not in filled:
-                return end, k, np.zeros((1, 2))
-            means = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", weightCol="weight")
-            model = means.fit(cached[end])
-            return end, k, np.array(model.clusterCenters())
-
-        tasks = [(end, k) for end in cached for k in ks]
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            fitted = list(pool.map(fit, tasks))
-        costs = {end: fitted_costs(df, {k: c for e, k, c in fitted if e == end}) for end, df in cached.items()}
-        return [(end, k, costs[end][k]) for end, k, _ in fitted]
-    finally:
-        for df in cached.values():
-            df.unpersist()
+    costs = {}
+    for end, df in points_by_end.items():
+        parts = parallelism or 4 * df.sparkSession.sparkContext.defaultParallelism
+        strips = coordinates(weighted_points(df)).repartitionByRange(parts, "x").sortWithinPartitions("y", "x")
+        cached = strips.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            count = cached.count()
+            costs[end] = fitted_costs(cached, fit_together(cached, count, ks, max_iter, seed)) if count else dict.fromkeys(ks, 0.0)
+        finally:
+            cached.unpersist()
+    return [(end, k, costs[end][k]) for end in points_by_end for k in ks]
 
 
 def weighted_points(points: DataFrame) -> DataFrame:
@@ -169,25 +162,124 @@ def weighted_points(points: DataFrame) -> DataFrame:
     return points.groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
+def coordinates(points: DataFrame) -> DataFrame:
+    """Weighted points as ``x``, ``y`` and ``weight``."""
+    point = vector_to_array("features")
+    return points.select(point[0].alias("x"), point[1].alias("y"), "weight")
+
+
+def fit_together(points: DataFrame, count: int, ks: list[int], max_iter: int, seed: int) -> dict[int, np.ndarray]:
+    """Centres of one k-means model for each of ``ks``, fitted side by side.
+
+    Like MLlib's fits they end after ``max_iter`` iterations or when no centre moves
+    by more than ``TOLERANCE``; a centre without points stays where it is.
+    """
+    starts = spread_starts(*start_candidates(points, count, max(ks), seed), max(ks), seed)
+    centers = {k: starts[:k] for k in ks}
+    for _ in range(max_iter):
+        sums = nearest_sums(points, centers)
+        moved = 0.0
+        for k, found in sums.items():
+            held = found[:, 0] > 0
+            means = centers[k].copy()
+            means[held] = found[held, 1:3] / found[held, :1]
+            moved = max(moved, float(((means - centers[k]) ** 2).sum(axis=1).max()))
+            centers[k] = means
+        if moved <= TOLERANCE**2:
+            break
+    return centers
+
+
+def start_candidates(points: DataFrame, count: int, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places to start up to ``most`` centres from, and their weights: the points, or if they are many, MLlib's centres of them."""
+    if count <= CANDIDATES * most:
+        rows = np.array(points.orderBy("x", "y").collect(), dtype="float64").reshape(-1, 3)
+        return rows[:, :2], rows[:, 2]
+    features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
+    model = KMeans(k=CANDIDATES * most, maxIter=1, seed=seed, featuresCol="features", weightCol="weight").fit(features)
+    places = np.array(model.clusterCenters())
+    return places, nearest_sums(points, {0: places})[0][:, 0]
+
+
+def spread_starts(places: np.ndarray, weight: np.ndarray, most: int, seed: int) -> np.ndarray:
+    """Up to ``most`` different places in the order in which k-means++ draws them, so that any first k are its start for k.
+
+    Of a few draws the one that lowers the cost most is taken.
+    """
+    rng = np.random.default_rng(seed)
+    chosen = [int(rng.choice(len(places), p=weight / weight.sum()))]
+    near = ((places - places[chosen[0]]) ** 2).sum(axis=1)
+    while len(chosen) < most and (cost := near * weight).sum() > 0:
+        drawn = rng.choice(len(places), size=2 + int(np.log(most)), p=cost / cost.sum())
+        after = np.minimum(near, ((places[drawn, None, :] - places[None, :, :]) ** 2).sum(axis=2))
+        best = int((after @ weight).argmin())
+        chosen.append(int(drawn[best]))
+        near = after[best]
+    return places[chosen]
+
+
 def fitted_costs(points: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, float]:
     """Sum of squared distances of weighted points to the nearest centre, for every model in one pass.
 
     A fit's own summary gives the cost before its last update of the centres,
     which differs unless the fit has converged.
     """
+    places = coordinates(points) if "features" in points.columns else points
+    return {k: float(found[:, 3].sum()) for k, found in nearest_sums(places, centers).items()}
 
-    def partial(batches):
-        total = dict.fromkeys(centers, 0.0)
+
+def nearest_sums(points: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """For every model, what its centres gather in one pass over weighted points.
+
+    A row per centre: weight, weighted sums of x and y, and cost.  A model's cost is
+    spread over its rows in no fixed way; only their sum has a meaning.
+    """
+    table = np.concatenate(list(centers.values()))
+    begin = np.cumsum([0, *[len(c) for c in centers.values()]])
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(table), 4))
         for batch in batches:
-            xy, weight = np.stack([batch["x"].to_numpy(), batch["y"].to_numpy()], axis=1), batch["weight"].to_numpy()
-            for k, table in centers.items():
-                step = max(1, 1_000_000 // len(table))
-                for i in range(0, len(xy), step):
-                    d = xy[i : i + step, None, :] - table[None, :, :]
-                    total[k] += float((d * d).sum(axis=2).min(axis=1) @ weight[i : i + step])
-        yield pd.DataFrame({"k": list(total), "cost": list(total.values())})
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+            for at in range(0, len(rows), BLOCK):
+                add_block(total, rows[at : at + BLOCK], table, begin[:-1])
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(total[used, c]) for c in range(4)]], ["center", *names])
 
-    point = vector_to_array("features")
-    rows = points.select(point[0].alias("x"), point[1].alias("y"), "weight").mapInPandas(partial, "k long, cost double")
-    found = {r["k"]: r["cost"] for r in rows.groupBy("k").agg(F.sum("cost").alias("cost")).collect()}
-    return {k: found.get(k, 0.0) for k in centers}
+    names = ["weight", "x", "y", "cost"]
+    sums = points.select("x", "y", "weight").mapInArrow(partial, "center long, weight double, x double, y double, cost double")
+    found = sums.groupBy("center").agg(*[F.sum(c).alias(c) for c in names]).toArrow()
+    total = np.zeros((len(table), 4))
+    total[found["center"].to_numpy()] = np.stack([found[c].to_numpy() for c in names], axis=1)
+    return {k: total[begin[i] : begin[i + 1]] for i, k in enumerate(centers)}
+
+
+def add_block(total: np.ndarray, rows: np.ndarray, table: np.ndarray, begin: np.ndarray) -> None:
+    """Add neighbouring points (x, y, weight) to the sums of their nearest centre in each model.
+
+    ``begin`` holds each model's first row in ``table``.  Only centres that can be
+    nearest to a point of the block's rectangle are compared with its points.
+    """
+    low, high = rows[:, :2].min(axis=0), rows[:, :2].max(axis=0)
+    least = (np.maximum(0, np.maximum(low - table, table - high)) ** 2).sum(axis=1)
+    most = (np.maximum(np.abs(table - low), np.abs(table - high)) ** 2).sum(axis=1)
+    size = np.diff(np.append(begin, len(table)))
+    near = np.flatnonzero(least <= np.repeat(np.minimum.reduceat(most, begin), size) * (1 + 1e-9))
+    model = np.repeat(np.arange(len(begin)), size)[near]
+    first = np.flatnonzero(np.diff(model, prepend=-1))
+    count = np.diff(np.append(first, len(near)))
+    # Small numbers around the block's middle keep the distances exact.
+    middle = (low + high) / 2
+    center = table[near] - middle
+    norm = (center**2).sum(axis=1)
+    step = max(1, 1_000_000 // len(near))
+    for at in range(0, len(rows), step):
+        part = rows[at : at + step]
+        place, weight = part[:, :2] - middle, part[:, 2]
+        distance = norm[:, None] - 2 * center @ place.T
+        best = np.minimum.reduceat(distance, first, axis=0)
+        mine = (distance == np.repeat(best, count, axis=0)).astype("float64")
+        if mine.sum() > best.size:  # a point as near to several centres is shared among them
+            mine /= np.repeat(np.add.reduceat(mine, first, axis=0), count, axis=0)
+        total[near, :3] += mine @ np.column_stack([weight, part[:, :2] * weight[:, None]])
+        total[near[first], 3] += np.maximum(best + (place**2).sum(axis=1), 0) @ weight
