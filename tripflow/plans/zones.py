@@ -138,7 +138,10 @@ def _sweep_frame(spark: SparkSession, rows: list[tuple[str, int, float]]) -> Dat
 def sse_k_sweep(
     spark: SparkSession, folder: str, ks: range = range(3, 301), max_iter: int = 10
 ) -> DataFrame:
-    """k-means cost for every k of ``ks``, for 2016 pickups and drop-offs; each curve written as CSV."""
+    """k-means cost for every k of ``ks``, for 2016 pickups and drop-offs; each curve written as CSV.
+
+    An end's fits share their passes over the trips.
+    """
     trips = ingest_typed_2016_trips(spark, folder)
     ends = {
         "pickup": Z.point_features(trips, "pickup_latitude", "pickup_longitude"),
