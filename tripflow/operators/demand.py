@@ -17,6 +17,10 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.operators.parts import bounded_parts
+
+# Rows times trees that a task of forest training keeps in memory, about 12 bytes each.
+ROW_TREES_PER_TASK = 50_000_000
 
 DEMAND_KEYS = ["year", "month", "day", "hour", "weather_index", "temp", "zone", "dayofweek"]
 FEATURES = ["hour", "temp", "weather_index", "dayofweek", "zone"]
@@ -176,7 +180,8 @@ def grow_forest(
         maxMemoryInMB=512,
     )
     prepared = indexer_model.transform(assembler.transform(train.withColumn("label", F.col("num").cast("double"))))
-    return PipelineModel(stages=[assembler, indexer_model, forest.fit(prepared)]), categorical, bins
+    dealt = bounded_parts(prepared, max(1, ROW_TREES_PER_TASK // num_trees), [*FEATURES, "label"])
+    return PipelineModel(stages=[assembler, indexer_model, forest.fit(dealt)]), categorical, bins
 
 
 def fit_demand_forest(
