@@ -180,6 +180,17 @@ def test_every_point_counts_for_its_nearest_centre_of_each_model(spark):
             assert found[:, 0] == pytest.approx(np.bincount(distance.argmin(axis=1), rows[:, 2], len(centers[k])))
 
 
+def test_fits_keep_bounded_parts_in_memory(spark, monkeypatch):
+    sizes = []
+    fit = Z.KMeans.fit
+    monkeypatch.setattr(Z.KMeans, "fit", lambda self, df: sizes.extend(df.rdd.glom().map(len).collect()) or fit(self, df))
+    monkeypatch.setattr(Z, "POINTS_PER_TASK", 20)
+    points = spark.range(2000).selectExpr("40 + id % 50 / 100 AS pickup_latitude", "-74 + id % 7 / 100 AS pickup_longitude")
+    Z.fit_zones(Z.point_features(points.coalesce(1)), k=3)
+    assert sum(sizes) == 2000
+    assert max(sizes) <= 25
+
+
 def test_refitting_equal_zones_keeps_later_stages(spark, sf001):
     zones.train_pickup_zones(spark, sf001)
     stored = zones.zone_hours(spark, sf001).inputFiles()

@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.parts import bounded_parts
 
 Centers = list[tuple[float, float]]
 
@@ -31,6 +32,9 @@ Centers = list[tuple[float, float]]
 CELLS = 128
 CELL_SLACK = 1e-9
 
+# Points that a task of a zone fit keeps in memory, about 250 bytes each.
+POINTS_PER_TASK = 1_000_000
+
 # For fits of many k side by side: how far in degrees a centre may still move at the end, places to start from
 # for each centre of the largest model, and neighbouring points compared at a time.
 TOLERANCE = 1e-4
@@ -47,7 +51,8 @@ def point_features(df: DataFrame, lat: str = "pickup_latitude", lon: str = "pick
 
 def fit_zones(points: DataFrame, k: int = 150, max_iter: int = 3, seed: int = 42) -> KMeansModel:
     """Euclidean k-means on ``features``; the seed is always passed so refits agree."""
-    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(points)
+    dealt = bounded_parts(points, POINTS_PER_TASK, [vector_to_array("features")])
+    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(dealt)
 
 
 def save_zones(model: KMeansModel, path: str) -> None:
