@@ -51,6 +51,12 @@ def test_box_edges_and_zero_drop(spark):
     assert [r.dropoff_latitude for r in out] == [40.8]
 
 
+def test_each_coordinate_text_is_parsed_once(spark):
+    raw = spark.createDataFrame([("2", *GOOD)], RAW_2015)
+    plan = T.clean_trip_layout(raw, LAYOUT_2015)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as double)") == len(T.COORDINATES)
+
+
 def test_cleaning_audit_adds_up(spark):
     rows = [("2", *GOOD), ("VendorID", *GOOD), (None, *GOOD), ("1", GOOD[0], "junk", "0", *GOOD[3:])]
     rows.append(("1", "junk", *GOOD[1:]))
