@@ -23,6 +23,20 @@ def test_kmeans_recovers_planted_centres(planted_points):
     assert got == sorted(PLANTED)
 
 
+def test_zone_fit_reads_its_points_four_times_at_most(spark, planted_points):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    points = planted_points.mapInArrow(counted, planted_points.schema)
+    Z.fit_zones(Z.point_features(points), k=6, max_iter=10, seed=42)
+    # To size its parts, twice to fit, and to sum up the fitted zones.
+    assert read.value <= 4 * planted_points.count()
+
+
 def test_saved_model_reloads_with_same_centres_and_zones(spark, planted_points, tmp_path):
     model = Z.fit_zones(Z.point_features(planted_points), k=6, max_iter=10, seed=42)
     path = str(tmp_path / "zones")

@@ -50,9 +50,13 @@ def point_features(df: DataFrame, lat: str = "pickup_latitude", lon: str = "pick
 
 
 def fit_zones(points: DataFrame, k: int = 150, max_iter: int = 3, seed: int = 42) -> KMeansModel:
-    """Euclidean k-means on ``features``; the seed is always passed so refits agree."""
-    dealt = bounded_parts(points, POINTS_PER_TASK, [vector_to_array("features")])
-    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(dealt)
+    """Euclidean k-means on ``features``; the seed is always passed so refits agree.
+
+    The solver is named, because MLlib would read all points once more to choose it.
+    """
+    point = vector_to_array("features")
+    dealt = bounded_parts(points, POINTS_PER_TASK, [point[0], point[1]])
+    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", solver="row").fit(dealt)
 
 
 def save_zones(model: KMeansModel, path: str) -> None:
