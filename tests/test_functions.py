@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.geo import NYC_BOX, grid_cell, inside_box
 from tripflow.functions.parsing import (
     day_of_week,
+    hour_from_key,
+    hour_key,
     hour_start,
     parse_decimal,
     parse_iso_minute,
@@ -55,6 +57,19 @@ def test_hour_start_ignores_session_time_zone(spark):
     assert got == [dt.datetime(2015, 3, 8, 2, 0)]
 
 
+def test_hour_keys_are_numbers_that_count_clock_hours(spark):
+    # In New York the second of these hours never was.
+    values = ["2015-03-08 01:59:59", "2015-03-08 02:00:00", "2015-03-08 02:59:59", "1969-12-31 23:30:00", "1970-01-01 00:30:00", "0001-01-01 00:00:00", None]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        keys = one_col(spark, values, lambda c: hour_key(parse_iso_second(c)))
+        starts = one_col(spark, values, lambda c: hour_from_key(hour_key(parse_iso_second(c))))
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert [keys[1] - keys[0], keys[2] - keys[1], keys[4] - keys[3], keys[5], keys[6]] == [1, 0, 1, 366 * 24, None]
+    assert starts == [v and dt.datetime.fromisoformat(v).replace(minute=0, second=0) for v in values]
+
+
 def test_day_of_week_monday_is_zero(spark):
     got = one_col(spark, ["2024-01-01 00:00:00", "2024-01-07 12:00:00"], lambda c: day_of_week(parse_iso_second(c)))
     assert got == [0, 6]
