@@ -37,6 +37,19 @@ def test_zone_fit_reads_its_points_four_times_at_most(spark, planted_points):
     assert read.value <= 4 * planted_points.count()
 
 
+def test_zone_fit_works_its_points_out_only_to_count_and_to_keep_them(spark, planted_points):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    points = planted_points.mapInArrow(counted, planted_points.schema)
+    Z.fit_zones(Z.point_features(points), k=6, max_iter=10, seed=42)
+    assert worked_out.value <= 2 * planted_points.count()
+
+
 def test_saved_model_reloads_with_same_centres_and_zones(spark, planted_points, tmp_path):
     model = Z.fit_zones(Z.point_features(planted_points), k=6, max_iter=10, seed=42)
     path = str(tmp_path / "zones")

@@ -52,11 +52,19 @@ def point_features(df: DataFrame, lat: str = "pickup_latitude", lon: str = "pick
 def fit_zones(points: DataFrame, k: int = 150, max_iter: int = 3, seed: int = 42) -> KMeansModel:
     """Euclidean k-means on ``features``; the seed is always passed so refits agree.
 
-    The solver is named, because MLlib would read all points once more to choose it.
+    MLlib reads its input three times before it keeps the points itself, and once
+    more at the end.  The dealt coordinates, 16 bytes a point, are therefore kept
+    meanwhile.  The solver is named, because MLlib would read all points once more
+    to choose it.
     """
     point = vector_to_array("features")
-    dealt = bounded_parts(points, POINTS_PER_TASK, [point[0], point[1]])
-    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", solver="row").fit(dealt)
+    places = points.select(point[0].alias("latitude"), point[1].alias("longitude"))
+    dealt = bounded_parts(places, POINTS_PER_TASK, places.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        features = point_features(dealt, *places.columns)
+        return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", solver="row").fit(features)
+    finally:
+        dealt.unpersist()
 
 
 def save_zones(model: KMeansModel, path: str) -> None:
