@@ -18,6 +18,7 @@ from tripflow.operators import zones as Z
 from tripflow.operators.lagged_impact import lagged_impact
 from tripflow.operators.map_layers import map_layers
 from tripflow.operators.medians import lower_medians
+from tripflow.operators.parts import bounded_parts
 from tripflow.plans import common, demand, zones
 from tripflow.sources.sinks import write_table
 from tripflow.streaming import jobs
@@ -191,6 +192,14 @@ def test_fits_keep_bounded_parts_in_memory(spark, monkeypatch):
     assert max(sizes) <= 25
 
 
+def test_bounded_parts_keep_every_core_busy(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * cores + 1).coalesce(1)
+    dealt = bounded_parts(rows, 50, ["id"])
+    assert dealt.rdd.getNumPartitions() == 3 * cores
+    assert dealt.count() == 100 * cores + 1
+
+
 def test_refitting_equal_zones_keeps_later_stages(spark, sf001):
     zones.train_pickup_zones(spark, sf001)
     stored = zones.zone_hours(spark, sf001).inputFiles()

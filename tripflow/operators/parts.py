@@ -9,10 +9,12 @@ def bounded_parts(rows: DataFrame, most: int, order: list[str | Column]) -> Data
     """``rows`` in equal parts of at most about ``most`` rows, once that takes more parts than there are cores.
 
     MLlib caches its input part by part, and files are read in about one part
-    per core however large they are.  Each part is sorted by ``order``, so a
+    per core however large they are.  The number of parts is a multiple of the
+    cores, so that none is idle while the last parts are worked on.  Each part is sorted by ``order``, so a
     part that is lost comes back with its rows in the same places.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     parts = -(-rows.count() // most)
-    if parts <= rows.sparkSession.sparkContext.defaultParallelism:
+    if parts <= cores:
         return rows
-    return rows.repartition(parts).sortWithinPartitions(*order)
+    return rows.repartition(-(-parts // cores) * cores).sortWithinPartitions(*order)
